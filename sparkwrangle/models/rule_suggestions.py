@@ -1,9 +1,9 @@
 """Suggests which rule of a pattern list an untagged text was meant for, learning from the texts that it tags.
 
-Two things are learnt. *Spelling*: a rare word one slip away from a frequent word of tagged texts is read as that
-word, and the rules run again on the corrected text. *Context*: a word that nearly always comes with a rule, such
-as the name of a housing project, speaks for that rule by itself. Both count distinct texts, so a robot that
-repeats one text teaches nothing.
+A *term* is a word or two neighbouring words. Two things are learnt about terms. *Spelling*: a rare term one slip
+away from a frequent term of tagged texts is read as that term, and the rules run again on the corrected text.
+*Context*: a term that nearly always comes with a rule, such as the name of a housing project, speaks for that rule
+by itself. Both count distinct texts, so a robot that repeats one text teaches nothing.
 """
 
 from __future__ import annotations
@@ -15,100 +15,118 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.joins import join_lookup
+from sparkwrangle.operators.rows import with_computed
 from sparkwrangle.operators.tagging import Rule, first_rule, matching_rules, text_counts
 from sparkwrangle.session import run_together
 from sparkwrangle.storage import materialize
 
-# Shorter words are one slip away from too many others, and longer runs of letters are no words.
+# Shorter terms are one slip away from too many others, and longer runs of letters are no words.
 CORRECTABLE_LENGTHS = (4, 40)
-MIN_FREQUENCY_RATIO = 3
+MIN_FREQUENCY_RATIO = 2
 MIN_CUE_CONFIDENCE = 0.8
 
 
-def _spellings(word: Column) -> Column:
-    """The word, and the word without each of its letters. Words that are one slip apart share one of these."""
+def _terms(text: Column) -> Column:
+    words = F.regexp_extract_all(text, F.lit("[^ ]+"), 0)
+    pairs = F.regexp_extract_all(text, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
+    return F.array_union(words, pairs)
+
+
+def _spellings(term: Column) -> Column:
+    """The term, and the term without each of its characters. Terms that are one slip apart share one of these."""
 
     def without(position: Column) -> Column:
-        return F.concat(F.substr(word, F.lit(1), position - 1), F.substr(word, position + 1))
+        return F.concat(F.substr(term, F.lit(1), position - 1), F.substr(term, position + 1))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(word) + 1), without))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(term) + 1), without))
 
 
 def _corrections(occurrences: DataFrame) -> DataFrame:
-    """``word, known, sureness`` for the words that look like slips. Words are never compared pair by pair."""
+    """``term, known, sureness`` for the terms that look like slips. Terms are never compared pair by pair."""
     vocabulary = (
-        occurrences.where(F.length("word").between(*CORRECTABLE_LENGTHS))
-        .groupBy("word")
+        occurrences.where(F.length("term").between(*CORRECTABLE_LENGTHS))
+        .groupBy("term")
         .agg(F.count("*").alias("n_texts"), F.count_if(F.size("hits") > 0).alias("n_tagged"))
     )
-    # A spelling is shared by at most one word per letter and position.
-    neighbour = F.max(F.struct("n_tagged", "word")).over(Window.partitionBy("spelling"))
+    # A spelling is shared by at most one term per character and position.
+    neighbour = F.max(F.struct("n_tagged", "term")).over(Window.partitionBy("spelling"))
     return (
-        vocabulary.withColumn("spelling", F.explode(_spellings(F.col("word"))))
+        vocabulary.withColumn("spelling", F.explode(_spellings(F.col("term"))))
         .withColumn("neighbour", neighbour)
         .where(F.col("neighbour.n_tagged") >= MIN_FREQUENCY_RATIO * F.col("n_texts"))
-        .groupBy("word", "n_texts")
+        .groupBy("term", "n_texts")
         .agg(F.max("neighbour").alias("best"))
         .select(
-            "word",
-            F.col("best.word").alias("known"),
+            "term",
+            F.col("best.term").alias("known"),
             (F.col("best.n_tagged") / (F.col("best.n_tagged") + F.col("n_texts"))).alias("sureness"),
         )
     )
 
 
 def _cues(occurrences: DataFrame) -> DataFrame:
-    """``word`` and its ``cue``: the rule that matches the largest share of the texts with that word."""
-    # The null rule counts all of a word's texts.
+    """A ``known`` term and its ``cue``: the rule that matches the largest share of the texts with that term."""
+    # The null rule counts all of a term's texts.
     with_total = F.array_append("hits", F.lit(None).cast("bigint"))
-    counts = occurrences.select("word", F.explode(with_total).alias("rule_id")).groupBy("word", "rule_id").count()
-    confidence = F.col("count") / (F.max("count").over(Window.partitionBy("word")) + 1)
+    counts = occurrences.select("term", F.explode(with_total).alias("rule_id")).groupBy("term", "rule_id").count()
+    confidence = F.col("count") / (F.max("count").over(Window.partitionBy("term")) + 1)
     return (
         counts.withColumn("confidence", confidence)
         .where(F.col("rule_id").isNotNull() & (F.col("confidence") >= MIN_CUE_CONFIDENCE))
-        .groupBy("word")
-        .agg(F.max(F.struct("confidence", "rule_id", "word")).alias("cue"))
+        .groupBy(F.col("term").alias("known"))
+        .agg(F.max(F.struct("confidence", "rule_id", "term")).alias("cue"))
     )
 
 
+def _corrected(text: Column, slips: Column) -> Column:
+    """Applies a text's corrections, the longest terms first, to whole words only."""
+
+    def spaced(words: Column) -> Column:
+        return F.concat(F.lit(" "), words, F.lit(" "))
+
+    def correct(so_far: Column, slip: Column) -> Column:
+        return F.replace(so_far, spaced(slip["term"]), spaced(slip["known"]))
+
+    return F.trim(F.aggregate(F.sort_array(slips, asc=False), spaced(text), correct))
+
+
 def suggest_rules(df: DataFrame, column: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per untagged text for which a rule can be suggested.
 
     Gives ``n_rows, rule_id, evidence, read_as, confidence``. With the evidence ``spelling``, ``read_as`` is the
-    corrected text in lower case, which the rule matches; with ``context``, it is the word that speaks for the rule.
+    corrected text in lower case, which the rule matches; with ``context``, it is the term that speaks for the rule.
     """
     texts = materialize(
         text_counts(df, column).withColumns(
             {
                 "text_id": F.monotonically_increasing_id(),
                 "hits": matching_rules(named(column), rules),
-                "words": F.regexp_extract_all(F.lower(named(column)), F.lit(r"[^\s\p{Z}]+"), 0),
+                "plain": F.regexp_replace(F.lower(named(column)), r"[\s\p{Z}]+", " "),
             }
         )
     )
-    occurrences = texts.select("hits", F.explode(F.array_distinct("words")).alias("word"))
+    occurrences = texts.select("text_id", "hits", F.explode(_terms(F.col("plain"))).alias("term"))
     corrections, cues = run_together(
         df.sparkSession, lambda: materialize(_corrections(occurrences)), lambda: materialize(_cues(occurrences))
     )
 
-    untagged = texts.where(F.size("hits") == 0)
-    words = join_lookup(untagged.select("text_id", F.posexplode("words").alias("at", "word")), corrections, ["word"])
-    readings = (
-        join_lookup(words.withColumn("word", F.coalesce("known", "word")), cues, ["word"])
+    is_untagged = F.size("hits") == 0
+    terms = join_lookup(occurrences.where(is_untagged), corrections, ["term"])
+    slip = F.when(F.isnotnull("sureness"), F.struct(F.length("term"), "term", "known"))
+    findings = (
+        join_lookup(terms.withColumn("known", F.coalesce("known", "term")), cues, ["known"])
         .groupBy("text_id")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ").alias("corrected"),
-            F.coalesce(F.min("sureness"), F.lit(1.0)).alias("sureness"),
-            F.max("cue").alias("cue"),
-        )
-        .withColumn("matched", first_rule(F.col("corrected"), rules))
+        .agg(F.collect_list(slip).alias("slips"), F.min("sureness").alias("sureness"), F.max("cue").alias("cue"))
     )
-    by_spelling = F.col("matched").isNotNull()
-    return untagged.join(readings.where(by_spelling | F.col("cue").isNotNull()), "text_id").select(
+    readings = texts.where(is_untagged).join(findings, "text_id")
+    readings = readings.withColumn("corrected", _corrected(F.col("plain"), F.col("slips")))
+    readings = with_computed(readings, "matched", first_rule(F.col("corrected"), rules))
+    by_spelling = F.isnotnull("matched")
+    return readings.where(by_spelling | F.isnotnull("cue")).select(
         named(column),
         "n_rows",
         F.coalesce("matched", "cue.rule_id").alias("rule_id"),
         F.when(by_spelling, "spelling").otherwise("context").alias("evidence"),
-        F.when(by_spelling, F.col("corrected")).otherwise(F.col("cue.word")).alias("read_as"),
-        F.when(by_spelling, F.col("sureness")).otherwise(F.col("cue.confidence")).alias("confidence"),
+        F.when(by_spelling, F.col("corrected")).otherwise(F.col("cue.term")).alias("read_as"),
+        F.when(by_spelling, F.coalesce("sureness", F.lit(1.0))).otherwise(F.col("cue.confidence")).alias("confidence"),
     )

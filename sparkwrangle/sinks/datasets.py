@@ -59,4 +59,5 @@ def write_on_conflict(df: DataFrame, path: str, action: str = "rename", *, now:
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Reads what ``write_on_conflict`` wrote."""
     file_format, options = _format_of(path)
-    return spark.read.load(path, file_format, schema, **options)
+    # With any null marker but the empty one, the CSV reader tells a quoted empty text from an absent value.
+    return spark.read.load(path, file_format, schema, nullValue="\0", **options)

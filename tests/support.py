@@ -2,20 +2,81 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
+import io
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sparkwrangle.session import local_session
 from sparkwrangle.sources.tables import SCHEMAS
 
+day = dt.date.fromisoformat
+moment = dt.datetime.fromisoformat
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A session that keeps its files in the folder and, like a cluster, tries a failed task again."""
+    session = local_session(
+        8,
+        {
+            "spark.master": "local[8,2]",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("FATAL")
+    return session
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    struct = T.StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, of: str = "string") -> list:
+    """A column function's results for the values, in their order. The shuffle makes Spark generate code for it."""
+    inputs = frame(spark, f"place int, value {of}", list(enumerate(values))).repartition(1)
+    return [row[1] for row in sorted(tuples(inputs.select("place", function(F.col("value")).alias("x")).toArrow()))]
+
+
+def assert_results(spark: SparkSession, function: Callable[[Column], Column], expected: dict, of: str = "string") -> None:
+    actual = dict(zip(expected, evaluate(spark, function, list(expected), of)))
+    assert actual == expected, {key: value for key, value in actual.items() if value != expected[key]}
+
+
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
 
 def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
