@@ -29,7 +29,9 @@ _BOOLEANS = {"true": True, "false": False}
 
 def find_jobs() -> dict[str, Job]:
     """The functions of ``sparkwrangle.plans`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    modules = (
+        importlib.import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    )
     return {
         name: function
         for module in modules

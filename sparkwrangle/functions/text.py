@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,4 +34,12 @@ def clean_cell(cell: ColumnOrName) -> Column:
 
 def count_matches(text: ColumnOrName, pattern: str) -> Column:
     """The number of non-overlapping matches of a Java regex, 0 for null. A dot matches line breaks too."""
-    return F.coalesce(F.array_size(F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 0)), F.lit(0))
+    # Spark counts by extracting every match. The two commonest kinds of pattern need only lengths.
+    if pattern == ".":
+        count = F.length(text)
+    elif re.fullmatch(r"[\w ,;:/=%&#@-]+", pattern):
+        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(pattern), F.lit("")))
+        count = (removed / len(pattern.encode())).cast("int")
+    else:
+        count = F.array_size(F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 0))
+    return F.coalesce(count, F.lit(0))

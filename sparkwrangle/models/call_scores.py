@@ -37,7 +37,7 @@ def call_tokens() -> Column:
 
 
 def _token_ids() -> Column:
-    """Tokens as integers, which ``HashingTF`` and SQL's ``hash`` send to the same bucket; text they hash differently."""
+    """Tokens as integers, because ``HashingTF`` and SQL's ``hash`` agree on integers but not on text."""
     return F.transform(call_tokens(), lambda token: F.hash(token))
 
 
@@ -54,7 +54,9 @@ def score_calls(training: DataFrame, calls: DataFrame) -> DataFrame:
 
     If the training calls don't show both labels, every call gets their smoothed rate.
     """
-    examples = materialize(training.select(_token_ids().alias("tokens"), F.col("is_target").cast("double").alias("label")))
+    examples = materialize(
+        training.select(_token_ids().alias("tokens"), F.col("is_target").cast("double").alias("label"))
+    )
     n_calls, n_targets = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_targets in (0, n_calls):
         return calls.withColumn("score", F.lit((n_targets + 1) / (n_calls + 2)))

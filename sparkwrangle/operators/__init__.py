@@ -2,9 +2,9 @@
 
 from sparkwrangle.operators.apply import safe_apply
 from sparkwrangle.operators.changes import diff_history, diff_tables, last_stated
-from sparkwrangle.operators.chunks import assign_chunks, load_report
+from sparkwrangle.operators.chunks import assign_chunks, load_report, load_report_from_arrays
 from sparkwrangle.operators.factors import apply_factor_levels, encode_factor, relabel_factor
-from sparkwrangle.operators.joins import join_lookup
+from sparkwrangle.operators.joins import join_lookup, with_column_per_distinct
 from sparkwrangle.operators.key_values import explode_key_values, parse_key_values
 from sparkwrangle.operators.linking import link_groups
 from sparkwrangle.operators.ordering import fill_gaps, number_rows
@@ -67,6 +67,7 @@ __all__ = [
     "latest_rows",
     "link_groups",
     "load_report",
+    "load_report_from_arrays",
     "load_rules",
     "measure",
     "missing_day_ranges",
@@ -87,4 +88,5 @@ __all__ = [
     "uneven_records",
     "union_fill",
     "union_strict",
+    "with_column_per_distinct",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import named
+from sparkwrangle.operators.joins import join_lookup
 from sparkwrangle.operators.ordering import number_rows
 from sparkwrangle.operators.sizing import DEFAULT_BUDGET, ChunkBudget, measure
 
@@ -38,29 +39,46 @@ def _rounded_ratio(scale: int, part: Column, whole: Column) -> Column:
     return F.rint(F.try_divide(part.cast("double") * scale, whole))
 
 
-def load_report(uploads: DataFrame, chunks: str = "chunks") -> DataFrame:
-    """One row per chunk, with its share of its upload's rows and the upload's rate of successful chunks.
+def _with_shares(outcomes: DataFrame) -> DataFrame:
+    """Replaces the struct ``_upload``, which holds the totals of each chunk's upload, with the report's columns."""
+    per_mille = _rounded_ratio(1000, F.col("_upload.n_succeeded"), F.col("_upload.n_chunks"))
+    return outcomes.withColumns(
+        {
+            "success": F.coalesce("success", F.lit(False)),
+            "share_pct": _rounded_ratio(100, F.col("n_rows"), F.col("_upload.n_rows")).try_cast("int"),
+            "n_chunks": F.col("_upload.n_chunks").cast("int"),
+            "n_succeeded": F.col("_upload.n_succeeded").cast("int"),
+            "success_pct": (per_mille / 10).cast("decimal(4,1)"),
+        }
+    ).drop("_upload")
 
-    ``chunks`` is an array of structs with ``n_rows`` and ``success``, in sending order. An unknown outcome is a
-    failure. The other columns are repeated for every chunk.
+
+def _upload_totals(n_rows: Column, n_chunks: Column, n_succeeded: Column) -> Column:
+    totals = F.struct(n_rows.alias("n_rows"), n_chunks.alias("n_chunks"), n_succeeded.alias("n_succeeded"))
+    return totals.alias("_upload")
+
+
+def load_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For a table with ``n_rows`` and ``success`` per chunk, in which the columns ``by`` tell uploads apart.
+
+    Adds the chunk's ``share_pct`` of its upload's rows, and the upload's ``n_chunks``, ``n_succeeded`` and
+    ``success_pct``, which counts chunks and not rows. An unknown outcome is a failure.
     """
-    kept = [named(name) for name in uploads.columns if name != chunks]
-    outcomes = named(chunks)
-    totals = uploads.select(
-        *kept,
-        outcomes,
-        F.aggregate(F.array_compact(outcomes["n_rows"]), F.lit(0).cast("long"), lambda a, b: a + b).alias("_rows"),
-        F.array_size(outcomes).alias("n_chunks"),
-        F.array_size(F.filter(outcomes["success"], lambda success: success)).alias("n_succeeded"),
-    )
-    per_mille = _rounded_ratio(1000, F.col("n_succeeded"), F.col("n_chunks"))
-    return totals.select("*", F.posexplode(outcomes).alias("_index", "_chunk")).select(
-        *kept,
-        (F.col("_index") + 1).alias("chunk_no"),
-        F.col("_chunk.n_rows"),
-        F.coalesce("_chunk.success", F.lit(False)).alias("success"),
-        _rounded_ratio(100, F.col("_chunk.n_rows"), F.col("_rows")).try_cast("int").alias("share_pct"),
-        "n_chunks",
-        "n_succeeded",
-        (per_mille / 10).cast("decimal(4,1)").alias("success_pct"),
+    totals = _upload_totals(F.sum("n_rows"), F.count("*"), F.count_if("success"))
+    uploads = outcomes.groupBy(*map(named, by)).agg(totals)
+    if by:
+        return _with_shares(join_lookup(outcomes, uploads, by, null_safe=True))
+    return _with_shares(outcomes.withColumn("_upload", uploads.scalar()))
+
+
+def load_report_from_arrays(uploads: DataFrame, chunks: str) -> DataFrame:
+    """``load_report`` without a shuffle, for uploads that hold their chunks as an array; adds ``chunk_no``."""
+    kept, outcomes = [named(name) for name in uploads.columns if name != chunks], named(chunks)
+    totals = _upload_totals(
+        F.aggregate(F.array_compact(outcomes["n_rows"]), F.lit(0).cast("long"), lambda so_far, rows: so_far + rows),
+        F.array_size(outcomes),
+        F.array_size(F.filter(outcomes["success"], lambda success: success)),
     )
+    exploded = uploads.select("*", totals).select("*", F.posexplode(outcomes).alias("_index", "_chunk"))
+    number = (F.col("_index") + 1).alias("chunk_no")
+    return _with_shares(exploded.select(*kept, number, "_chunk.n_rows", "_chunk.success", "_upload"))

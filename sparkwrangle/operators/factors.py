@@ -74,7 +74,9 @@ def apply_factor_levels(df: DataFrame, levels: Mapping[str, Sequence], *, ordere
         if not own_levels or len(set(own_levels)) < len(own_levels):
             raise ValueError(f"the levels of {name} must be distinct, and at least one")
         position = F.array_position(F.lit(list(own_levels)), named(name)).cast("int")
-        df = df.withColumns({name: F.when(position > 0, named(name)), code_column(name): F.when(position > 0, position)})
+        df = df.withColumns(
+            {name: F.when(position > 0, named(name)), code_column(name): F.when(position > 0, position)}
+        )
         df = _mark_factor(df, name, len(own_levels), ordered)
     return df
 

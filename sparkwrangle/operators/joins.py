@@ -1,4 +1,4 @@
-"""A join for facts whose keys may be heavily skewed."""
+"""Joins for facts whose keys may be heavily skewed."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import named, quote
-from sparkwrangle.operators.rows import check_choice
+from sparkwrangle.operators.rows import check_choice, deal_out
 from sparkwrangle.operators.sizing import TableSize, measure
+from sparkwrangle.storage import materialize
 
 HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLE = 0.001
@@ -76,3 +77,12 @@ def join_lookup(
     salted = facts.withColumn("_salt", F.when(hash_among(on, hot), F.spark_partition_id() % SALTS).otherwise(0))
     joined = salted.join(repeated, [*matches, F.col("_salt") == F.col("_lookup_salt")], how)
     return joined.drop(*aliases, *hashed, "_salt", "_lookup_salt")
+
+
+def with_column_per_distinct(df: DataFrame, source: str, name: str, value: Column) -> DataFrame:
+    """Adds a costly ``value`` that depends only on the column ``source``, computing it once per distinct input.
+
+    This pays where inputs repeat many times, as a campaign's label does on each of its days.
+    """
+    inputs = deal_out(df.select(named(source)).distinct())
+    return join_lookup(df, materialize(inputs.withColumn(name, value)), [source], null_safe=True)

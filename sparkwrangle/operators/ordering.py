@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwrangle.functions.columns import named, quote
 from sparkwrangle.functions.json_records import LOSSLESS_JSON
@@ -25,16 +26,21 @@ MAX_SLICES = 32_768
 _SLICES_PER_CORE = 8
 _SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
+_POSITION = "_position"
 
 
-def _count_at_most(cuts: Column, n_cuts: int, position: Column) -> Column:
-    """How many of the sorted cuts are at most ``position``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(n_cuts, 1).bit_length()))]
+def _with_slice(df: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Adds the number of the sorted cuts, given as JSON, that are at most the row's position.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per level, which keeps it in generated code.
+    """
+    cut_type = T.ArrayType(df.schema[_POSITION].dataType)
+    df = df.withColumn(_SLICE, F.lit(0))
+    for level in reversed(range(max(len(cuts), 1).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"), cut_type, LOSSLESS_JSON)
+        goes_right = F.when(F.get(pivots, _SLICE) <= F.col(_POSITION), 1).otherwise(0)
+        df = df.withColumn(_SLICE, 2 * F.col(_SLICE) + goes_right)
+    return df
 
 
 class _Slices:
@@ -46,30 +52,24 @@ class _Slices:
         self._partition_by = list(partition_by)
         groups = [named(name) for name in partition_by]
         position = F.struct(*(named(name).alias(f"k{i}") for i, name in enumerate([*partition_by, *order_by])))
-        cuts, n_cuts, cut_groups = self._sample_cuts(df, position, df.count() if row_count is None else row_count)
+        placed = df.withColumn(_POSITION, position)
+        cuts = self._sample_cuts(placed, df.count() if row_count is None else row_count)
 
-        self._rows = df.withColumn(_SLICE, _count_at_most(cuts, n_cuts, position))
+        self._rows = _with_slice(placed, [cut["position"] for cut in cuts])
         # Only a group that holds a cut can lie in more than one slice.
-        self._may_span = hash_among(partition_by, cut_groups) if partition_by else F.lit(True)
+        self._may_span = hash_among(partition_by, {cut["group"] for cut in cuts}) if partition_by else F.lit(True)
         self.within = Window.partitionBy(_SLICE, *groups).orderBy(*map(named, order_by))
         self.across = Window.partitionBy(*groups).orderBy(_SLICE)
 
-    def _sample_cuts(self, df: DataFrame, position: Column, rows: int) -> tuple[Column, int, list[int]]:
-        """The sorted cut points, their number, and the hashes of the groups that they fall in."""
-        fewest = _SLICES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    def _sample_cuts(self, placed: DataFrame, rows: int) -> list[Row]:
+        """The cut points in order, each as its ``position`` in JSON and the hash of its ``group``."""
+        fewest = _SLICES_PER_CORE * placed.sparkSession.sparkContext.defaultParallelism
         slices = min(MAX_SLICES, max(fewest, ceil_div(rows, ROWS_PER_SLICE)))
-        sample = df.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
-        ranked = F.sort_array(F.collect_list(position))
-        found = sample.agg(F.filter(ranked, lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0).alias("cuts"))
-
-        def group_hash(cut: Column) -> Column:
-            keys = [cut[f"k{i}"] for i in range(len(self._partition_by))]
-            return F.xxhash64(*keys) if keys else F.lit(0)
-
-        text, n_cuts, groups = found.select(
-            F.to_json("cuts", LOSSLESS_JSON), F.size("cuts"), F.array_distinct(F.transform("cuts", group_hash))
-        ).first()
-        return F.from_json(F.lit(text), found.schema["cuts"].dataType, LOSSLESS_JSON), n_cuts, groups
+        group = F.xxhash64(*map(named, self._partition_by)) if self._partition_by else F.lit(0)
+        sample = placed.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
+        ranked = sample.agg(F.sort_array(F.collect_list(F.struct(_POSITION, group.alias("group")))).alias("ranked"))
+        cuts = ranked.select(F.inline(F.filter("ranked", lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)))
+        return cuts.select(F.to_json(_POSITION, LOSSLESS_JSON).alias("position"), "group").collect()
 
     def with_carried(self, summaries: Sequence[Column], carried: Sequence[Column]) -> DataFrame:
         """The rows with the ``carried`` columns, which are computed from the ``summaries`` of each group's slices."""

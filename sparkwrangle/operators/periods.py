@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.functions import dates
 from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.joins import join_lookup
-from sparkwrangle.operators.rows import check_choice
+from sparkwrangle.operators.rows import check_choice, deal_out
 from sparkwrangle.operators.spreading import with_each_day
 
 
@@ -45,7 +45,9 @@ class ReportSchedule:
         """``calendar_date, cutoff_date, report_week`` for every date of the range, the latest first."""
         day = F.date_sub(F.lit(self.end), F.col("id").cast("int"))
         return spark.range((self.end - self.start).days + 1).select(
-            day.alias("calendar_date"), self.cutoff(day).alias("cutoff_date"), self.report_week(day).alias("report_week")
+            day.alias("calendar_date"),
+            self.cutoff(day).alias("cutoff_date"),
+            self.report_week(day).alias("report_week"),
         )
 
 
@@ -69,13 +71,15 @@ def _checked_schedules(schedules: DataFrame, defaults: ReportSchedule) -> DataFr
     )
 
 
-def report_calendar(schedules: DataFrame, keys: Sequence[str], defaults: ReportSchedule = DEFAULT_SCHEDULE) -> DataFrame:
+def report_calendar(
+    schedules: DataFrame, keys: Sequence[str], defaults: ReportSchedule = DEFAULT_SCHEDULE
+) -> DataFrame:
     """One calendar per row of ``control_day, control_lag, start_date, end_date``; the last three may be null.
 
     Gives the keys and ``calendar_date, cutoff_date, report_week``. See ``weekly_cutoff`` for the rule, and
     ``rejected_schedules`` for the rows that give no calendar.
     """
-    valid = _checked_schedules(schedules, defaults).where(F.col("reason").isNull())
+    valid = deal_out(_checked_schedules(schedules, defaults).where(F.col("reason").isNull()))
     start, end, lag = F.col("start_date"), F.col("end_date"), F.col("control_lag")
     cutoff = dates.weekly_cutoff(F.col("calendar_date"), F.col("_weekday"), lag, start, end)
     days = with_each_day(valid, "calendar_date", start, end).withColumn("cutoff_date", cutoff)
@@ -102,13 +106,17 @@ def report_periods(df: DataFrame, as_of: str | dt.date | None = None) -> DataFra
 
 
 def tag_project(
-    df: DataFrame, projects: DataFrame, day: str | dt.date | None = None, *, on: str = "project_id"
+    df: DataFrame, projects: DataFrame | tuple[str, str], day: str | dt.date | None = None, *, on: str = "project_id"
 ) -> DataFrame:
-    """Adds each row's ``client`` and ``object_name``, null if unknown, and the first and last day of its month.
+    """Adds ``client``, ``object_name``, and the first and last day of the month as ``period_start, period_end``.
 
+    ``projects`` is a register in which each row's project is looked up, or one client and object for all rows.
     ``day`` is a date column, a date, or by default yesterday.
     """
-    tagged = join_lookup(df, projects.select(named(on), "client", "object_name"), [on])
+    if isinstance(projects, DataFrame):
+        tagged = join_lookup(df, projects.select(named(on), "client", "object_name"), [on])
+    else:
+        tagged = df.withColumns({"client": F.lit(projects[0]), "object_name": F.lit(projects[1])})
     return tagged.withColumns({"period_start": dates.month_start(_day(day)), "period_end": F.last_day(_day(day))})
 
 

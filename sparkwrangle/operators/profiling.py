@@ -22,34 +22,28 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
 
 
-def _cells(df: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return df.unpivot([named(name) for name in kept], [named(name) for name in columns], "column_name", "_value")
+def _profile(name: str) -> Column:
+    length = F.octet_length(named(name))
+    quantiles = F.percentile_approx(length, [0.5, 0.99], _QUANTILE_ACCURACY)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count(named(name)).alias("n_values"),
+        F.max(length).alias("max_bytes"),
+        F.hll_sketch_estimate(distinct_sketch(named(name))).alias("n_distinct"),
+        F.get(quantiles, 0).alias("median_bytes"),
+        F.get(quantiles, 1).alias("p99_bytes"),
+    )
 
 
 def profile_text_columns(df: DataFrame) -> DataFrame:
     """One row per text column: exact ``n_values, max_bytes`` and estimated ``n_distinct, median_bytes, p99_bytes``.
 
-    One scan; tasks exchange only sketches of a fixed size.
+    It takes one scan, after which tasks exchange only small sketches.
     """
-    columns = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
-    length = F.octet_length("_value")
-    profile = (
-        _cells(df, [], columns)
-        .unionByName(
-            df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(columns)).alias("column_name")),
-            allowMissingColumns=True,
-        )
-        .groupBy("column_name")
-        .agg(
-            F.count("_value").alias("n_values"),
-            F.max(length).alias("max_bytes"),
-            F.hll_sketch_estimate(distinct_sketch(F.col("_value"))).alias("n_distinct"),
-            F.percentile_approx(length, [0.5, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
-        )
-    )
-    return profile.withColumns({"median_bytes": F.get("quantiles", 0), "p99_bytes": F.get("quantiles", 1)}).drop(
-        "quantiles"
-    )
+    profiles = [_profile(field.name) for field in df.schema if isinstance(field.dataType, T.StringType)]
+    if not profiles:
+        raise ValueError("the table has no text column")
+    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def cast_losses(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -66,7 +60,7 @@ def cast_losses(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Dat
     )
     groups = [*map(named, by), "column_name"]
     tallies = (
-        _cells(df, by, columns)
+        df.unpivot([named(name) for name in by], [named(name) for name in columns], "column_name", "_value")
         .withColumn("_class", value_class)
         .groupBy(*groups, "_class", F.when(F.col("_class") == "lost", value).alias("_lost"))
         .agg(F.count("*").alias("_rows"))

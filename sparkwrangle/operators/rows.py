@@ -24,6 +24,11 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def deal_out(df: DataFrame) -> DataFrame:
+    """Spreads rows evenly over all tasks. Spark sizes tasks by bytes, too few for rows that multiply or cost much."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keeps the row of each key that is greatest in ``order_by``. Null keys are equal.
 

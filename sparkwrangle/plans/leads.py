@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle import functions as fn
 from sparkwrangle import operators as ops
-from sparkwrangle.functions.json_records import fields_to_map
 from sparkwrangle.operators.records import key_types, record_cells
 from sparkwrangle.plans.outputs import output_folder, report
 from sparkwrangle.session import run_together
@@ -29,14 +30,14 @@ def unique_leads(leads: DataFrame) -> DataFrame:
     return leads.dropDuplicates(["lead_id"])
 
 
-def _parse_once(leads: DataFrame) -> DataFrame:
-    """Each lead with its ``fields``, stored for several readers. Only a payload that is no JSON object is kept."""
-    parsed = unique_leads(leads).withColumn("fields", fn.record_fields("payload"))
-    return materialize(parsed.withColumn("payload", F.when(F.col("fields").isNull(), F.col("payload"))))
+def _parse_once(leads: DataFrame, parse: Callable[[str], Column] = fn.parse_record) -> DataFrame:
+    """Each lead with its ``record``, stored for several readers. Only a payload that is no JSON object is kept."""
+    parsed = unique_leads(leads).withColumn("record", parse("payload"))
+    return materialize(parsed.withColumn("payload", F.when(F.col("record").isNull(), F.col("payload"))))
 
 
 def _quarantine(parsed: DataFrame, out: str) -> None:
-    broken = parsed.where(F.col("fields").isNull()).drop("fields")
+    broken = parsed.where(F.col("record").isNull()).drop("record")
     report(broken.withColumn("reason", F.lit("not a JSON object")), f"{out}/quarantine")
 
 
@@ -46,7 +47,7 @@ def lead_records_to_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     parsed = _parse_once(read_table(spark, data_dir, "lead_records").select("lead_id", "payload"))
     wide, _ = run_together(
         spark,
-        lambda: publish(ops.flatten_records(parsed.drop("payload"), "fields", on_invalid="skip"), f"{out}/leads"),
+        lambda: publish(ops.flatten_records(parsed.drop("payload"), "record", on_invalid="skip"), f"{out}/leads"),
         lambda: _quarantine(parsed, out),
     )
     return record_cells(wide)
@@ -55,12 +56,12 @@ def lead_records_to_table(spark: SparkSession, data_dir: str, out_dir: str | Non
 def flatten_records_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publishes ``leads`` with the column types that all records allow, and returns its values by type."""
     out = output_folder(spark, out_dir, "flatten_records_typed")
-    parsed = _parse_once(read_table(spark, data_dir, "lead_records").select("lead_id", "payload"))
+    parsed = _parse_once(read_table(spark, data_dir, "lead_records").select("lead_id", "payload"), fn.record_fields)
     records = parsed.drop("payload")
-    types, _ = run_together(spark, lambda: materialize(key_types(records, "fields")), lambda: _quarantine(parsed, out))
-    publish(ops.flatten_records_typed(records, "fields", types=types, on_invalid="skip"), f"{out}/leads")
+    types, _ = run_together(spark, lambda: materialize(key_types(records, "record")), lambda: _quarantine(parsed, out))
+    publish(ops.flatten_records_typed(records, "record", types=types, on_invalid="skip"), f"{out}/leads")
 
-    cells = records.select("lead_id", F.inline("fields")).where(F.col("kind").isNotNull())
+    cells = records.select("lead_id", F.inline("record")).where(F.col("kind").isNotNull())
     values = (
         F.when(F.col("column_type") == type_name, F.col("text").try_cast(type_name)).alias(column)
         for type_name, column in VALUE_COLUMNS.items()
@@ -83,8 +84,7 @@ def flatten_records_strict(
 def _network_leads(records: DataFrame, feed: str) -> DataFrame:
     keys = NETWORK_KEYS[feed]
     created, name, phone, email = (fn.first_stated("record", key) for key in keys)
-    own = records.where(F.col("feed") == feed).withColumn("record", fields_to_map(F.col("fields")))
-    return own.select(
+    return records.where(F.col("feed") == feed).select(
         "lead_id",
         "project_id",
         "feed",
@@ -92,7 +92,7 @@ def _network_leads(records: DataFrame, feed: str) -> DataFrame:
         name.alias("lead_name"),
         email.alias("email"),
         fn.normalize_phone(phone).alias("phone_key"),
-        F.sort_array(F.array_except("fields.key", F.lit(list(keys)))).alias("extra_keys"),
+        F.sort_array(F.array_except(F.map_keys("record"), F.lit(list(keys)))).alias("extra_keys"),
         "received_at",
     )
 
@@ -105,10 +105,10 @@ def lead_feeds_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir, "lead_feeds_append")
     feed, layout = F.col("feed"), by_month("received_at")
     parsed = _parse_once(read_table(spark, data_dir, "lead_records").where(feed.isin(*NETWORK_KEYS)))
-    records = parsed.where(F.size("fields") > 0)
+    records = parsed.where(F.size("record") > 0)
     networks = [_network_leads(records, name) for name in NETWORK_KEYS]
 
-    cells = records.select("lead_id", "feed", F.inline("fields"))
+    cells = records.select("lead_id", "feed", F.explode("record"))
     has_column = F.coalesce(*(F.when(feed == name, F.col("key").isin(*keys)) for name, keys in NETWORK_KEYS.items()))
     columns = cells.groupBy("key").agg(*(F.some(feed == name).alias(f"in_{name}") for name in NETWORK_KEYS))
 

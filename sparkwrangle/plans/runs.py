@@ -29,7 +29,7 @@ def parse_run_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded chunk's share of its run's rows, and how many of the run's chunks succeeded."""
-    return ops.load_report(read_table(spark, data_dir, "job_runs").select("run_id", "chunks"))
+    return ops.load_report_from_arrays(read_table(spark, data_dir, "job_runs").select("run_id", "chunks"), "chunks")
 
 
 def parse_key_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,8 @@ def compare_columns(spark: SparkSession, data_dir: str, left: str = "call_log",
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics under plain casts, without locale repair; values that don't fit are null."""
-    typed = ops.cast_columns(read_table(spark, data_dir, "ad_stats"), STAT_TYPES)
-    return typed.select("row_id", *(name for names in STAT_TYPES.values() for name in names))
+    typed = ops.cast_columns(read_table_as_stored(spark, data_dir, "ad_stats"), STAT_TYPES)
+    return typed.select("row_id", *(name for names in STAT_TYPES.values() for name in names if name in typed.columns))
 
 
 def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable
 
@@ -13,6 +14,7 @@ from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.chunks import chunk_number
 from sparkwrangle.operators.ordering import number_rows
 from sparkwrangle.operators.sizing import ceil_div
+from sparkwrangle.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +33,20 @@ class ResumableLoad:
         self._path = path
         self._ledger = f"{path}/_ledger/entries"
 
-    def run(self, df: DataFrame, key: str, n_chunks: int, *, verify: Callable[[int, str], None] | None = None) -> list[int]:
-        """Sends the chunks that aren't done yet and returns their numbers.
+    def run(
+        self,
+        df: DataFrame,
+        key: str,
+        n_chunks: int,
+        *,
+        at_once: int = 4,
+        verify: Callable[[int, str], None] | None = None,
+    ) -> list[int]:
+        """Sends the chunks that aren't done yet, ``at_once`` at a time, and returns their numbers.
 
         Chunks are runs of equally many rows by ``key``, a unique, non-null integer or text column. ``verify`` sees
-        a written chunk's number and folder before it is recorded as done. Any error is recorded and ends the attempt.
+        a written chunk's number and folder before it is recorded as done. An error is recorded too, and ends the
+        attempt once the chunks under way have finished.
         """
         ranges = self._key_ranges(df, key, n_chunks)
         done = set(storage.list_names(self._spark, self._ledger, "done-*"))
@@ -44,9 +55,13 @@ class ResumableLoad:
             return []
 
         attempt = storage.count_entries(self._spark, f"{self._ledger}/attempt-*") + 1
-        storage.write_marker(self._spark, f"{self._ledger}/attempt-{attempt}.json", {"pending": pending})
-        for number in pending:
-            self._send(df.where(named(key).between(*ranges[number - 1])), number, attempt, verify)
+        self._record(f"attempt-{attempt}", pending=pending)
+        sends = [
+            functools.partial(self._send, df.where(named(key).between(*ranges[number - 1])), number, attempt, verify)
+            for number in pending
+        ]
+        for start in range(0, len(sends), at_once):
+            run_together(self._spark, *sends[start : start + at_once])
         return pending
 
     def outcomes(self) -> DataFrame:
@@ -66,7 +81,7 @@ class ResumableLoad:
         ranges = [list(row[1:]) for row in sorted(numbered.groupBy(chunk).agg(F.min("key"), F.max("key")).collect())]
         if any(earlier[1] == later[0] for earlier, later in zip(ranges, ranges[1:])):
             raise ValueError(f"{key} must be unique")
-        storage.write_marker(self._spark, plan, {"ranges": ranges})
+        self._record("plan", ranges=ranges)
         return ranges
 
     def _send(self, chunk: DataFrame, number: int, attempt: int, verify: Callable[[int, str], None] | None) -> None:
@@ -77,8 +92,10 @@ class ResumableLoad:
             if verify:
                 verify(number, folder)
         except Exception as error:
-            failure = {**outcome, "success": False, "error_text": str(error)}
-            storage.write_marker(self._spark, f"{self._ledger}/failed-{number}-{attempt}.json", failure)
+            self._record(f"failed-{number}-{attempt}", **outcome, success=False, error_text=str(error))
             raise
-        storage.write_marker(self._spark, f"{self._ledger}/done-{number}.json", {**outcome, **written.get, "success": True})
+        self._record(f"done-{number}", **outcome, success=True, n_rows=written.get["n_rows"])
         log.info("chunk %d is done: %d rows", number, written.get["n_rows"])
+
+    def _record(self, name: str, **entry: object) -> None:
+        storage.write_marker(self._spark, f"{self._ledger}/{name}.json", entry)

@@ -163,12 +163,6 @@ def publish(df: DataFrame, path: str, partitioning: TimePartitioning | None = No
     return table.read(rows.schema).select(*map(named, df.columns))
 
 
-def publish_partitions(df: DataFrame, path: str, partitioning: TimePartitioning) -> None:
-    """Replaces those partitions of a derived table for which there are rows, and leaves the others."""
-    writer = table_writer(_balanced(df, partitioning), partitioning, replace=True)
-    writer.option("partitionOverwriteMode", "dynamic").save(path)
-
-
 def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], partitioning: TimePartitioning) -> None:
     """Appends the rows whose keys the table lacks, once each, so repeating the call changes nothing.
 

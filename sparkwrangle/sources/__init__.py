@@ -3,7 +3,7 @@
 from sparkwrangle.sources.database import Database, embedded_database, read_jdbc_table
 from sparkwrangle.sources.delimited import DelimitedFiles, read_delimited
 from sparkwrangle.sources.downloads import fetch_files, read_saved_files, save_files
-from sparkwrangle.sources.files import file_catalog, list_folder, select_file
+from sparkwrangle.sources.files import file_catalog, list_folder, pick_from_folder, select_file
 from sparkwrangle.sources.ragged import read_ragged_text, split_ragged
 from sparkwrangle.sources.sheets import read_sheet_export, read_sheet_tab, rejected_tabs
 from sparkwrangle.sources.sql import read_sql_query
@@ -16,6 +16,7 @@ __all__ = [
     "fetch_files",
     "file_catalog",
     "list_folder",
+    "pick_from_folder",
     "read_delimited",
     "read_jdbc_table",
     "read_ragged_text",

@@ -24,7 +24,9 @@ LEAD_COLUMNS = {
 _LAYOUT = by_month("received_at")
 
 
-def follow_lead_intake(leads: DataFrame, projects: DataFrame, out_dir: str, *, every: str | None = None) -> StreamingQuery:
+def follow_lead_intake(
+    leads: DataFrame, projects: DataFrame, out_dir: str, *, every: str | None = None
+) -> StreamingQuery:
     """Appends a stream of lead records to ``leads``, and payloads that aren't JSON objects to ``quarantine``.
 
     The table itself remembers which leads it has. A redelivery is therefore recognized however late it comes,

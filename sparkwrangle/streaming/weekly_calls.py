@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,28 +10,23 @@ from sparkwrangle.functions.dates import day_of
 from sparkwrangle.operators.periods import DEFAULT_SCHEDULE, ReportSchedule
 from sparkwrangle.operators.rows import latest_rows
 from sparkwrangle.plans.spend import total
+from sparkwrangle.session import changed_settings
 from sparkwrangle.sinks.versioned import VersionedTable, month_partition
 from sparkwrangle.streaming.batches import start_batches
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keeps the state off the executors' heaps, and saves only what each batch changes in it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/weekly_calls", month_partition(F.col("report_week")))
 
 
-@contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Makes queries that start in this block keep their state in RocksDB rather than on the executors' heaps."""
-    previous = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, previous)
-
-
 def _merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """A week only ever gains calls, so its row with the most is the current one."""
     return latest_rows(stored.unionByName(changed), ["project_id", "report_week"], ["n_calls"])
@@ -64,7 +56,7 @@ def follow_weekly_calls(
     )
     table = _table(calls.sparkSession, out_dir)
     # A replayed batch isn't skipped: it must be computed for Spark to commit its state, and merging it is harmless.
-    with _state_on_disk(calls.sparkSession):
+    with changed_settings(calls.sparkSession, _STATE_ON_DISK):
         return start_batches(weeks, lambda batch, _: table.update(batch, _merge), out_dir, every)
 
 

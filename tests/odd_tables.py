@@ -36,15 +36,15 @@ PAYLOADS = [
     *("{}", '[{"id":1}]', '{"id":1', '{"id":1} x', "{'id':1}", "null", "7", "", None),
 ]
 DRIVE_BODIES = [
-    "﻿Отчёт\r\n Расход ;Дата;Дата;Прочее\r\n\r\n1 200,5;2023/2/1;x\r\n1;2023-02-01;;;wide\r\nИтого;\r\n",
+    "\ufeffОтчёт\r\n Расход ;Дата;Дата;Прочее\r\n\r\n1 200,5;2023/2/1;x\r\n1;2023-02-01;;;wide\r\nИтого;\r\n",
     'Дата;Площадка;Показы;Расход\n2023-03-01; "Щит ;1\xa0000;2,5\n2023-03-01\n2023-03-01\nДата;Площадка',
-    *("a,b|c|d\n \n\ne\rf|", "a\tb,c\n", "Датами;x\n2023-01-01;1", "﻿", "\n\n", "", None),
+    *("a,b|c|d\n \n\ne\rf|", "a\tb,c\n", "Датами;x\n2023-01-01;1", "\ufeff", "\n\n", "", None),
 ]
 SERVER_BODIES = [
-    '﻿report_day;channel;channel;paid;remark\r\n2023-01-02; a ;b;TRUE;"x;""y""\r\nz"\r\n2023-1-2;NA;;true;""\r\n1;2',
+    '\ufeffreport_day;channel;channel;paid;remark\r\n2023-01-02; a ;b;TRUE;"x;""y""\r\nz"\r\n2023-1-2;NA;;true;""\r\n1;2',
     "2023-01-02,a,+5,1e3,FALSE,\n2023-02-30,b,2147483648,1.5.1,,NA\n\n2023-01-03,c,2.0,.5,TRUE,x\n",
     *("sessions|revenue\n1|2\n3|4.5\n", "remark\tsessions\n", "remark\nx\n\ny\n", "a,b;c\n1,2;3", "1,2\n3,4\n"),
-    *("﻿", "", None),
+    *("\ufeff", "", None),
 ]
 HEADERS = [
     ["Дата", "Площадка", "Выходы", "Ставка", "Оплачено", "Заметка"],
@@ -72,7 +72,9 @@ def _with_copies(rows):
 
 def _sheet_rows():
     typed = [figure for figure in FIGURES if figure != "\t3\n"]
-    lines = iter(_rows(200, a=DATES + [None] * 9, b=CHANNELS, c=typed, d=typed, e=["T", " F ", "yes"], width=[0, 2, 3, 5, 5]))
+    lines = iter(
+        _rows(200, a=DATES + [None] * 9, b=CHANNELS, c=typed, d=typed, e=["T", " F ", "yes"], width=[0, 2, 3, 5, 5])
+    )
     rows = []
     for sheet_id, header in enumerate([*HEADERS, None]):
         for tab_name in ("fact", "plan"):
@@ -191,7 +193,14 @@ def odd_tables() -> dict[str, list[dict]]:
             120,
             "file_id",
             project_id=[*range(50), None, None, None],
-            file_name=["spend_1.csv", "SPEND_1.CSV", "_spend_../a:b.txt", "spend_" + "я" * 300, "spend_.csv.gz", "a.txt"],
+            file_name=[
+                "spend_1.csv",
+                "SPEND_1.CSV",
+                "_spend_../a:b.txt",
+                "spend_" + "я" * 300,
+                "spend_.csv.gz",
+                "a.txt",
+            ],
             mime_type=["text/csv", "text/csv", "text/plain", "text/CSV"],
             modified_at=MOMENTS[:2],
             meta=[{"size_bytes": 1, "owners": [{"display_name": "Аня"}]}, {"owners": [None]}, {"owners": []}, None],

@@ -8,7 +8,7 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -43,18 +43,6 @@ def start_session(folder: Path) -> SparkSession:
     return session
 
 
-@contextlib.contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     struct = T.StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
@@ -67,7 +55,9 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
     return [row[1] for row in sorted(tuples(inputs.select("place", function(F.col("value")).alias("x")).toArrow()))]
 
 
-def assert_results(spark: SparkSession, function: Callable[[Column], Column], expected: dict, of: str = "string") -> None:
+def assert_results(
+    spark: SparkSession, function: Callable[[Column], Column], expected: dict, of: str = "string"
+) -> None:
     actual = dict(zip(expected, evaluate(spark, function, list(expected), of)))
     assert actual == expected, {key: value for key, value in actual.items() if value != expected[key]}
 

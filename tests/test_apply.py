@@ -13,7 +13,9 @@ def numbers(spark):
 
 
 def test_a_failure_stays_with_its_row(numbers):
-    outcomes = ops.safe_apply(numbers, lambda x, total, plus: total / x + plus, ["x"], "double", args=[8], kwargs={"plus": 1})
+    outcomes = ops.safe_apply(
+        numbers, lambda x, total, plus: total / x + plus, ["x"], "double", args=[8], kwargs={"plus": 1}
+    )
     assert_rows(outcomes, [(2, True, 5.0, None), (0, False, None, "Error: division by zero"), (4, True, 3.0, None)])
 
 

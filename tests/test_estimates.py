@@ -60,15 +60,23 @@ def test_learnt_day_shares_beat_the_even_split(spark, scale):
 
 def test_day_shares_add_up_to_one(spark, data_dir):
     shares = learning.learn_daily_spend_shares(spark, data_dir)
-    channels = shares.groupBy("source_medium").agg(F.count_distinct("plan_day"), F.sum("day_share"), F.min("day_share") >= 0)
+    channels = shares.groupBy("source_medium").agg(
+        F.count_distinct("plan_day"), F.sum("day_share"), F.min("day_share") >= 0
+    )
     assert_rows(channels.drop("source_medium"), [(31, 1.0, True)] * channels.count())
 
 
 def test_day_shares_follow_a_clear_rhythm_but_not_a_few_rows(spark):
     days = [day("2022-01-03") + dt.timedelta(n) for n in range(364)]
-    rows = [("weekend", d, 3 if d.weekday() >= 5 else 1) for d in days] * 10 + [("thin", days[0], 9), ("thin", days[1], 1)]
+    rows = [("weekend", d, 3 if d.weekday() >= 5 else 1) for d in days] * 10 + [
+        ("thin", days[0], 9),
+        ("thin", days[1], 1),
+    ]
     history = frame(spark, "channel string, at date, amount int", rows)
-    shares = {r[:2]: r[2] for r in models.predict_day_shares(history, ["channel"], "at", "amount", day("2023-02-10")).collect()}
+    shares = {
+        r[:2]: r[2]
+        for r in models.predict_day_shares(history, ["channel"], "at", "amount", day("2023-02-10")).collect()
+    }
     assert shares["weekend", day("2023-02-04")] / shares["weekend", day("2023-02-06")] == pytest.approx(3, rel=0.02)
     assert shares["thin", day("2023-02-06")] == pytest.approx(1 / 28)
 
@@ -136,5 +144,9 @@ def test_suggestions_name_their_evidence_and_leave_other_subjects_alone(spark):
     suggestions = models.suggest_rules(frame(spark, "text string", [(text,) for text in texts]), "text", rules)
     assert_rows(
         suggestions.select("text", "rule_id", "evidence", "read_as"),
-        [("buy stuido", 1, "spelling", "buy studio"), ("STUDIO", 1, "spelling", "studio"), ("sunnyside", 2, "context", "sunnyside")],
+        [
+            ("buy stuido", 1, "spelling", "buy studio"),
+            ("STUDIO", 1, "spelling", "studio"),
+            ("sunnyside", 2, "context", "sunnyside"),
+        ],
     )

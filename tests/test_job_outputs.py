@@ -100,7 +100,7 @@ def test_bad_export_lines_and_drifting_headers_are_reported(spark, tmp_path, out
 
 
 def test_gone_and_empty_exports_and_cut_records_are_reported(spark, tmp_path, out, stored):
-    exports = [{"export_id": n, "body": body} for n, body in enumerate([SERVER_BODIES[0], None, "", "﻿"])]
+    exports = [{"export_id": n, "body": body} for n, body in enumerate([SERVER_BODIES[0], None, "", "\ufeff"])]
     servers.server_export_ingest(spark, write_tables(tmp_path, server_files=exports), str(out))
     assert_rows(stored("quarantine", "export_id", "record_no", "record"), [(0, 4, "1;2")])
     assert_rows(stored("unavailable", "export_id", "reason"), [(1, "gone"), (2, "empty"), (3, "empty")])
@@ -109,7 +109,9 @@ def test_gone_and_empty_exports_and_cut_records_are_reported(spark, tmp_path, ou
 def test_unusable_tabs_and_plan_rows_are_reported(spark, tmp_path, out, stored):
     rows = [(1, "fact", 1, HEADERS[0]), (2, "fact", 1, ["Дата"]), (3, "fact", 2, ["x"])]
     rows += [(1, "plan", 2, ["", "a", "1"]), (1, "plan", 3, ["2023-02-01", "a", "много"]), (1, "plan", 4, [" ", None])]
-    data_dir = write_tables(tmp_path, sheet_rows=[dict(zip(["sheet_id", "tab_name", "row_no", "cells"], row)) for row in rows])
+    data_dir = write_tables(
+        tmp_path, sheet_rows=[dict(zip(["sheet_id", "tab_name", "row_no", "cells"], row)) for row in rows]
+    )
     sheets.sheet_tab_import(spark, data_dir, str(out))
     sheets.sheet_plan_to_days(spark, data_dir, str(out))
     assert_rows(stored("rejected", "sheet_id", "header"), [(2, ["Дата"]), (3, None)])
@@ -119,12 +121,14 @@ def test_unusable_tabs_and_plan_rows_are_reported(spark, tmp_path, out, stored):
 def test_lead_feeds_keep_what_they_drop_and_can_be_appended_again(spark, tmp_path, out, stored):
     # The leads are made up for the test.
     payloads = [("social", '{"email":"a@x.example","rooms":2}'), ("photo", '{"email":null}'), ("photo", "[]")]
-    records = [{"lead_id": n, "feed": feed, "received_at": NOON, "payload": text} for n, (feed, text) in enumerate(payloads)]
+    records = [
+        {"lead_id": n, "feed": feed, "received_at": NOON, "payload": text} for n, (feed, text) in enumerate(payloads)
+    ]
     data_dir = write_tables(tmp_path, lead_records=records)
     for _ in range(2):
         assert_rows(leads.lead_feeds_append(spark, data_dir, str(out)).select("lead_id"), [(0,), (1,)])
     assert_rows(stored("feed_columns"), [("email", True, True), ("rooms", True, False)])
-    assert_rows(stored("dropped_values", "lead_id", "key", "text"), [(0, "rooms", "2")])
+    assert_rows(stored("dropped_values", "lead_id", "key", "value"), [(0, "rooms", "2")])
     assert_rows(stored("quarantine", "lead_id", "payload"), [(2, "[]")])
 
 

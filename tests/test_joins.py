@@ -7,23 +7,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
-from tests.support import NO_BROADCAST, assert_rows, frame, physical_plan, settings
+from sparkwrangle.session import changed_settings
+from tests.support import NO_BROADCAST, assert_rows, frame, physical_plan
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     facts, lookup = spark.range(100_000), spark.range(1000).withColumn("text", F.repeat(F.lit("x"), 200))
     assert "BroadcastHashJoin" in physical_plan(ops.join_lookup(facts, lookup, ["id"]))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
         assert "Broadcast" not in physical_plan(ops.join_lookup(facts, lookup, ["id"]))
 
 
-@pytest.mark.parametrize("hot_key, null_safe, matched", [(0, False, 900_000), (None, True, 900_000), (None, False, 90_000)])
+@pytest.mark.parametrize(
+    "hot_key, null_safe, matched", [(0, False, 900_000), (None, True, 900_000), (None, False, 90_000)]
+)
 def test_a_hot_key_is_shared_between_tasks(spark, hot_key, null_safe, matched):
     facts = spark.range(900_000, numPartitions=40).select(
         F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(hot_key).alias("key")
     )
     lookup = spark.range(-10, 900_000, 10).select(F.nullif("id", F.lit(-10)).cast("int").alias("key"), "id")
-    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         joined = ops.join_lookup(facts, lookup, ["key"], null_safe=null_safe)
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("id")).collect()
     assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (900_000, matched)

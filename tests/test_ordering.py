@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
 from sparkwrangle.operators.sizing import TableSize
-from tests.support import assert_rows, frame, settings
+from sparkwrangle.session import changed_settings
+from tests.support import assert_rows, frame
 
 SCHEMA = "g string, place double, tie int, value string"
 
@@ -44,7 +45,9 @@ def test_fill_gaps_equals_a_loop(spark, rows, partition_by):
         values = [row[3] for row in members]
         expected += zip([row[2] for row in members], carry(values), carry(values[::-1])[::-1])
     table = frame(spark, SCHEMA, rows).repartition(5)
-    filled = ops.fill_gaps(table, ["place", "tie"], forward=["value"], backward={"next": "value"}, partition_by=partition_by)
+    filled = ops.fill_gaps(
+        table, ["place", "tie"], forward=["value"], backward={"next": "value"}, partition_by=partition_by
+    )
     assert_rows(filled.select("tie", "value", "next"), expected)
 
 
@@ -57,7 +60,7 @@ def test_number_rows_equals_a_loop(spark, rows, partition_by):
 
 def test_a_single_group_is_shared_between_tasks(spark):
     table = spark.range(200_000).withColumns({"g": F.lit(1), "value": F.when(F.col("id") == 0, F.array(F.lit(7)))})
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         filled = ops.fill_gaps(table, ["id"], forward=["value"], partition_by=["g"])
         per_task = [row[1] for row in filled.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()]
     assert sum(per_task) == 200_000
@@ -76,7 +79,9 @@ def test_chunks_start_above_the_tolerance(size, rows_per_chunk):
 
 def test_only_the_last_chunk_is_shorter(spark):
     table = spark.range(0, 100, 10).withColumn("text", F.repeat(F.lit("я"), (2_700_000 - 8) // 2))
-    assert_rows(ops.assign_chunks(table, ["id"]).drop("text"), list(zip(range(0, 100, 10), [1] * 4 + [2] * 4 + [3] * 2)))
+    assert_rows(
+        ops.assign_chunks(table, ["id"]).drop("text"), list(zip(range(0, 100, 10), [1] * 4 + [2] * 4 + [3] * 2))
+    )
 
 
 def test_nested_values_are_measured(spark):
@@ -84,7 +89,10 @@ def test_nested_values_are_measured(spark):
     assert ops.measure(table) == TableSize(rows=1, bytes=4 + 4 + 9 + 1)
 
 
-def test_load_report_counts_chunks_not_rows(spark):
-    chunks = [{"n_rows": 4, "success": True}, {"n_rows": 4, "success": False}, {"n_rows": 2, "success": True}]
-    report = ops.load_report(frame(spark, "chunks array<struct<n_rows:int,success:boolean>>", [(chunks,)])).collect()
-    assert [(row.share_pct, str(row.success_pct)) for row in report] == [(40, "66.7"), (40, "66.7"), (20, "66.7")]
+@pytest.mark.parametrize("by", [[], ["upload"]])
+def test_load_report_counts_chunks_not_rows(spark, by):
+    outcomes = frame(spark, "upload int, n_rows int, success boolean", [(None, 4, True), (None, 4), (None, 2, True)])
+    assert_rows(
+        ops.load_report(outcomes, by).select("success", "share_pct", F.col("success_pct").cast("string")),
+        [(True, 40, "66.7"), (False, 40, "66.7"), (True, 20, "66.7")],
+    )

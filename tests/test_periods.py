@@ -27,7 +27,9 @@ def test_equal_lines_collapse_and_others_are_not_summed(spark):
 
 def test_every_day_meets_every_source_line_of_its_group(spark):
     joined = ops.spread_with_source(frame(spark, PLAN, PLAN_LINES), ["channel"], day("2024-02-10"))
-    assert_rows(joined.groupBy("channel").agg(F.count("note")), [("search", 29), (None, 29), ("same", 58), ("diff", 116)])
+    assert_rows(
+        joined.groupBy("channel").agg(F.count("note")), [("search", 29), (None, 29), ("same", 58), ("diff", 116)]
+    )
 
 
 def test_a_numeric_dimension_is_no_measure_and_the_month_defaults_to_yesterdays(spark):
@@ -64,3 +66,8 @@ def test_periods_on_new_years_day(spark):
         ops.report_periods(spark.range(1), day("2024-01-01")).drop("id"),
         [(1, day("2023-12-01"), day("2023-12-31")), (2, day("2024-01-01"), day("2024-01-01"))],
     )
+
+
+def test_all_rows_can_be_tagged_with_one_project(spark):
+    tagged = ops.tag_project(spark.range(1), ("Альфа", "Дом"), day("2024-02-15"))
+    assert_rows(tagged, [(0, "Альфа", "Дом", day("2024-02-01"), day("2024-02-29"))])

@@ -47,7 +47,9 @@ def test_records_are_read_as_python_reads_them(spark, records, escaped):
 def test_damaged_payloads_are_records_exactly_when_python_says_so(spark):
     pick, whole = random.Random(4), '{"a": {"b": [1, "x\\"y"]}, "c": true, "d": "я", "e": null}'
     cuts = [sorted(pick.choices(range(len(whole) + 1), k=2)) for _ in range(5000)]
-    payloads = [whole[:i] + pick.choice(["", "", '"', "}", "]", ",", "\\", "\n", "0", "'"]) + whole[j:] for i, j in cuts]
+    payloads = [
+        whole[:i] + pick.choice(["", "", '"', "}", "]", ",", "\\", "\n", "0", "'"]) + whole[j:] for i, j in cuts
+    ]
     payloads += [whole + tail for tail in (" ", "x", "]", ",{}", ",{}]", whole)] + [f"[{whole}]", '{"a":NaN}']
 
     def is_record(payload):
@@ -70,7 +72,8 @@ def test_flatten_records_takes_the_union_of_keys(spark):
     flat = ops.flatten_records(frame(spark, "n int, payload string", UNEVEN), "payload")
     assert flat.columns == ["n", "geo", "id", "ok", "tags"]
     assert_rows(
-        flat, [(1, '{"city":"Омск"}', "1", None, '["a","b"]'), (2, None, "2", "true", '["a"]'), (3, None, "3", None, "[]")]
+        flat,
+        [(1, '{"city":"Омск"}', "1", None, '["a","b"]'), (2, None, "2", "true", '["a"]'), (3, None, "3", None, "[]")],
     )
 
 

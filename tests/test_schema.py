@@ -56,7 +56,9 @@ def test_nested_cells_can_be_restored_from_their_json(spark):
     cell = {"at": moment("2023-01-02 03:04:05.678901"), "tags": ["🏠", None]}
     nested = "struct<at:timestamp_ntz,tags:array<string>>"
     flat = ops.nested_to_json(frame(spark, f"s {nested}, m map<string,int>", [(cell, {"k": None}), (None, None)]))
-    assert_rows(flat.withColumn("s", F.from_json("s", nested)), [(cell, json.dumps({"k": None}, separators=",:")), (None, None)])
+    assert_rows(
+        flat.withColumn("s", F.from_json("s", nested)), [(cell, json.dumps({"k": None}, separators=",:")), (None, None)]
+    )
 
 
 def test_union_by_position_and_by_name(spark):

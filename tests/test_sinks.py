@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
 from sparkwrangle import sinks
-from tests.support import assert_rows, day, frame, moment, settings, tuples
+from sparkwrangle.session import changed_settings
+from tests.support import assert_rows, day, frame, moment, tuples
 
 CALLS = "id int, at timestamp_ntz, seen date"
 CALL_ROWS = [
@@ -38,7 +39,9 @@ def target(request, spark, tmp_path):
 def test_append_and_replace(spark, target):
     table, read = target
     for rows, replace, total in [(10, False, 10), (10, False, 20), (3, True, 3)]:
-        assert sinks.write_chunked(spark.range(rows).coalesce(1), table, replace=replace) == sinks.LoadResult(rows, 8 * rows, 1)
+        assert sinks.write_chunked(
+            spark.range(rows).coalesce(1), table, replace=replace
+        ) == sinks.LoadResult(rows, 8 * rows, 1)
         assert read().count() == total
 
 
@@ -81,7 +84,7 @@ def test_a_large_load_is_cut_into_chunks(spark, tmp_path):
     ],
 )
 def test_time_partitions(spark, tmp_path, unit, column, expected):
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         sinks.write_time_partitioned(frame(spark, CALLS, CALL_ROWS), str(tmp_path), unit, column)
     assert folders(tmp_path) == expected
     assert_rows(spark.read.parquet(str(tmp_path)).select("id", "at", "seen"), CALL_ROWS)
@@ -93,7 +96,7 @@ def test_a_table_keeps_its_layout_and_is_replaced_whole(spark, target):
     sinks.write_time_partitioned(calls, table, "MONTH", "seen")
     sinks.write_chunked(calls, table)
     assert_rows(read().groupBy("day_of_at").count(), [(day("2023-03-26"), 4), (None, 2)])
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         sinks.write_time_partitioned(calls.where("id = 1"), table, replace=True)
     assert_rows(read().select("id", "day_of_at"), [(1, day("2023-03-26"))])
 
@@ -199,5 +202,6 @@ def test_differences_between_two_snapshots(spark):
     old = frame(spark, "id int, stage string", [(1, None), (2, "new"), (3, None)])
     new = frame(spark, "id int, stage string", [(1, None), (2, None), (4, None)])
     assert_rows(
-        ops.diff_tables(old, new, ["id"]), [(2, "changed", "new", None), (3, "removed", None, None), (4, "added", None, None)]
+        ops.diff_tables(old, new, ["id"]),
+        [(2, "changed", "new", None), (3, "removed", None, None), (4, "added", None, None)],
     )

@@ -16,7 +16,9 @@ def follow_deliveries(spark, tmp_path, table, columns, deliveries, follow):
     landing, out = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
     for number, rows in enumerate(deliveries):
-        pq.write_table(arrow_table(table, [dict(zip(columns.split(), row)) for row in rows]), landing / f"{number}.parquet")
+        pq.write_table(
+            arrow_table(table, [dict(zip(columns.split(), row)) for row in rows]), landing / f"{number}.parquet"
+        )
         query = follow(streaming.read_landing_folder(spark, str(landing), table), str(out))
         query.awaitTermination()
         if number == 0:
@@ -42,7 +44,11 @@ def test_an_old_change_fills_only_what_no_newer_one_states(spark, tmp_path):
 def test_an_older_file_does_not_displace_a_newer_one(spark, tmp_path):
     deliveries = [
         [(5, "a", "text/csv", FEBRUARY, "x"), (6, "a", "image/png", MARCH, "x")],
-        [(1, "a", "text/csv", JANUARY, ""), (4, "a", "text/plain", FEBRUARY, "﻿\r\nx\n \n"), (7, "a", "text/csv", MARCH)],
+        [
+            (1, "a", "text/csv", JANUARY, ""),
+            (4, "a", "text/plain", FEBRUARY, "\ufeff\r\nx\n \n"),
+            (7, "a", "text/csv", MARCH),
+        ],
     ]
     columns = "file_id file_name mime_type modified_at body"
     out = follow_deliveries(spark, tmp_path, "drive_files", columns, deliveries, streaming.follow_newest_files)
@@ -53,8 +59,12 @@ def test_an_older_file_does_not_displace_a_newer_one(spark, tmp_path):
 
 def test_a_lead_is_appended_once_however_often_it_comes(spark, tmp_path):
     # The leads are made up for the test.
-    first, broken = (1, 7, "site", JANUARY, '{"name":null,"full_name":"Аня","phone":75000000001}'), (2, 7, "site", MARCH, "[")
-    deliveries = [[first, first, broken], [first, broken, (3, 8, "photo", MARCH, '{"a":1}'), (4, 7, "site", MARCH, "{}")]]
+    first = (1, 7, "site", JANUARY, '{"name":null,"full_name":"Аня","phone":75000000001}')
+    broken = (2, 7, "site", MARCH, "[")
+    deliveries = [
+        [first, first, broken],
+        [first, broken, (3, 8, "photo", MARCH, '{"a":1}'), (4, 7, "site", MARCH, "{}")],
+    ]
     projects = frame(spark, "project_id long, client string", [(7, "Альфа")])
     out = follow_deliveries(
         spark,
@@ -73,7 +83,10 @@ def test_a_lead_is_appended_once_however_often_it_comes(spark, tmp_path):
 
 def test_late_calls_join_their_week_and_repeats_do_not(spark, tmp_path):
     first = (1, JANUARY, JANUARY, 30, True)
-    deliveries = [[first, (2, MARCH, MARCH, None, None)], [first, (3, JANUARY, MARCH, 5, False), (4, moment("2024-01-01"), MARCH)]]
+    deliveries = [
+        [first, (2, MARCH, MARCH, None, None)],
+        [first, (3, JANUARY, MARCH, 5, False), (4, moment("2024-01-01"), MARCH)],
+    ]
     columns = "call_id started_at received_at talk_seconds is_target"
     out = follow_deliveries(spark, tmp_path, "call_log", columns, deliveries, streaming.follow_weekly_calls)
     assert_rows(
@@ -84,8 +97,16 @@ def test_late_calls_join_their_week_and_repeats_do_not(spark, tmp_path):
 
 def test_a_restatement_replaces_the_earlier_figure(spark, tmp_path):
     deliveries = [
-        [(1, 7, 1, "2023-01-05", "100", FEBRUARY), (2, 7, 1, "2023-01-06", "10", FEBRUARY), (3, 7, 1, "2023-02-01", "5", MARCH)],
-        [(4, 7, 1, "2023/1/5", "40", MARCH), (5, 7, 1, "2023-01-06", "999", JANUARY), (6, 7, None, "2023-01-07", "9", MARCH)],
+        [
+            (1, 7, 1, "2023-01-05", "100", FEBRUARY),
+            (2, 7, 1, "2023-01-06", "10", FEBRUARY),
+            (3, 7, 1, "2023-02-01", "5", MARCH),
+        ],
+        [
+            (4, 7, 1, "2023/1/5", "40", MARCH),
+            (5, 7, 1, "2023-01-06", "999", JANUARY),
+            (6, 7, None, "2023-01-07", "9", MARCH),
+        ],
     ]
     plans = frame(spark, SCHEMAS["media_plans"], [(1, 7, day("2023-01-20"), None, 200.0)])
     out = follow_deliveries(
@@ -98,5 +119,8 @@ def test_a_restatement_replaces_the_earlier_figure(spark, tmp_path):
     )
     assert_rows(
         streaming.read_budget_burn(spark, out),
-        [(7, day("2023-01-01"), 50, day("2023-01-06"), 200.0, 0.25), (7, day("2023-02-01"), 5, day("2023-02-01"), None, None)],
+        [
+            (7, day("2023-01-01"), 50, day("2023-01-06"), 200.0, 0.25),
+            (7, day("2023-02-01"), 5, day("2023-02-01"), None, None),
+        ],
     )

@@ -48,7 +48,9 @@ def test_casts_from_numbers(spark):
     assert_results(spark, lambda x: fn.to_text(x, double), {3.0: "3", 1e5: "100000", 2.5: "2.5", None: None}, "double")
     assert_results(spark, lambda x: fn.to_boolean(x, double), {0.0: False, -2.0: True, float("nan"): None}, "double")
     assert_results(spark, lambda x: fn.to_date(x, double), {19797.5: day("2024-03-15"), float("nan"): None}, "double")
-    assert_results(spark, lambda x: fn.to_integer(x, double), {2.7: 2, float("inf"): None, float("nan"): None}, "double")
+    assert_results(
+        spark, lambda x: fn.to_integer(x, double), {2.7: 2, float("inf"): None, float("nan"): None}, "double"
+    )
 
 
 def test_normalize_phone(spark):
@@ -71,7 +73,9 @@ def test_count_matches(spark):
 
 def test_query_values_equal_a_split_of_the_query(spark):
     pick = random.Random(1)
-    urls = ["".join(pick.choices(["k", "k", "k=", "&k", "&k=", "&", "=", "x", "?", "?", "#"], k=9)) for _ in range(3000)]
+    urls = [
+        "".join(pick.choices(["k", "k", "k=", "&k", "&k=", "&", "=", "x", "?", "?", "#"], k=9)) for _ in range(3000)
+    ]
 
     def expected(url):
         tokens = [token.partition("=") for token in url.partition("#")[0].partition("?")[2].split("&")]
