@@ -2,7 +2,8 @@
 
 The rows are cut into *slices*: runs of about equal length in the order of group keys, then sort keys. A window
 works within each slice. What a slice must know about its neighbours comes from a summary table with at most two
-rows per slice, which is small enough to broadcast however large the input is.
+rows per slice, which is small enough to broadcast however large the input is. Without group keys, Spark warns of
+a window without a partition; that window sees only the summary, at most ``MAX_SLICES`` rows.
 
 The cut points come from a sample and enter the plan as a constant. A row's slice is therefore a pure function of
 the row, and a retried task needs no checkpoint to agree with the others.

@@ -108,7 +108,7 @@ def lead_feeds_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     records = parsed.where(F.size("record") > 0)
     networks = [_network_leads(records, name) for name in NETWORK_KEYS]
 
-    cells = records.select("lead_id", "feed", F.explode("record"))
+    cells = records.select("lead_id", "feed", "received_at", F.explode("record"))
     has_column = F.coalesce(*(F.when(feed == name, F.col("key").isin(*keys)) for name, keys in NETWORK_KEYS.items()))
     columns = cells.groupBy("key").agg(*(F.some(feed == name).alias(f"in_{name}") for name in NETWORK_KEYS))
 
@@ -120,7 +120,7 @@ def lead_feeds_append(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark,
         append_networks,
         lambda: publish(columns, f"{out}/feed_columns"),
-        lambda: publish(cells.where(~has_column), f"{out}/dropped_values"),
+        lambda: append_new_rows(cells.where(~has_column), f"{out}/dropped_values", ["lead_id", "key"], layout),
         lambda: _quarantine(parsed, out),
     )
     return spark.read.schema(networks[0].schema).parquet(f"{out}/leads").drop("received_at", layout.name)

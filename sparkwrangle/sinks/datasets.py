@@ -12,7 +12,6 @@ from sparkwrangle import storage
 from sparkwrangle.functions.json_records import LOSSLESS_JSON
 from sparkwrangle.operators.rows import check_choice
 from sparkwrangle.sinks.tables import FolderTable
-from sparkwrangle.sources.downloads import CONFLICT_ACTIONS
 
 _LOSSLESS_CSV = {
     **LOSSLESS_JSON,
@@ -39,7 +38,7 @@ def write_on_conflict(df: DataFrame, path: str, action: str = "rename", *, now:
     If the path exists, ``rename`` writes beside it under a timestamped name, ``overwrite`` replaces it, ``skip``
     returns it as it is, and ``error`` raises ``FileExistsError``.
     """
-    check_choice("action", action, CONFLICT_ACTIONS)
+    check_choice("action", action, storage.CONFLICT_ACTIONS)
     spark, path = df.sparkSession, path.rstrip("/")
     if storage.exists(spark, path):
         if action == "error":

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -92,6 +92,12 @@ class FolderTable:
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.path)
 
+    def read_partitions(self, values: Iterable[str | None], schema: T.StructType) -> DataFrame:
+        """The rows of the partitions with these values. The files of the others aren't even listed."""
+        wanted = {value or _NULL_PARTITION for value in values}
+        folders = [folder for folder in self._partition_folders() if folder.partition("=")[2] in wanted]
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def check_replaceable_by(self, df: DataFrame) -> None:
         """Spark would empty the folder first and only then notice that the new rows come from it."""
         folder = urlsplit(storage.qualify(self.spark, self.path))
@@ -169,11 +175,8 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], partitioning:
     Rows with equal keys must be copies. They then fall into the same partition, and only the key columns of the
     partitions that the rows touch have to be read. The rows are read twice, so materialize costly ones.
     """
-    table, rows = FolderTable(df.sparkSession, path), partitioning.add_to(df)
-    new = rows.dropDuplicates(list(keys))
+    table, new = FolderTable(df.sparkSession, path), df.dropDuplicates(list(keys))
     if table.exists():
-        touched = [row[0] for row in rows.select(named(partitioning.name)).distinct().collect()]
-        partition = named(partitioning.name)
-        stored = table.read(rows.schema).where(partition.isin(touched) | partition.isNull())
-        new = new.join(stored, list(keys), "left_anti")
+        touched = [row[0] for row in df.select(partitioning.value.cast("string")).distinct().collect()]
+        new = new.join(table.read_partitions(touched, df.schema), list(keys), "left_anti")
     table.save(table_writer(_balanced(new.select(*map(named, df.columns)), partitioning), partitioning, replace=False))

@@ -14,7 +14,7 @@ import re
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -22,50 +22,28 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkwrangle.functions.columns import named
-from sparkwrangle.operators.rows import check_choice
-from sparkwrangle.storage import materialize, qualify, timestamped_name
+from sparkwrangle.operators.rows import check_choice, deal_out
+from sparkwrangle.storage import CONFLICT_ACTIONS, materialize, qualify, timestamped_name
 
-CONFLICT_ACTIONS = ("rename", "overwrite", "skip", "error")
 TIMEOUT_SECONDS = 60
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 32 << 20
+_FOLDER_SHARDS = 4_096
+_OUTCOME = (
+    T.StructType().add("path", "string").add("n_bytes", "long").add("sha256", "string").add("error_text", "string")
+)
 
 Row = Mapping[str, Any]
 Opener = Callable[[Row, Mapping[str, str]], BinaryIO]
 
-_OUTCOME = pa.schema(
-    {"path": pa.string(), "n_bytes": pa.int64(), "sha256": pa.string(), "error_text": pa.string()}
-)
-
 
 class FetchError(Exception):
     """One file could not be had. Unlike trouble with the target folder, this doesn't fail the task."""
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(/.*)", folder).groups("//")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}{urllib.parse.quote(path)}")
-
-
-def _safe_name(name: str) -> str:
-    """A name from the data as one path segment that no file system refuses and no Spark reader hides."""
-    escaped = re.sub(r'^[._]|[\x00-\x1f/\\:*?"<>|%\[\]{}]', lambda found: f"%{ord(found[0]):02X}", name).encode()
-    if len(escaped) > 200:
-        escaped = escaped[:120] + b"~" + hashlib.sha256(escaped).hexdigest()[:16].encode() + escaped[-40:]
-    return escaped.decode(errors="ignore")
-
-
-def _exists(files: fs.FileSystem, path: str) -> bool:
-    return files.get_file_info(path).type != fs.FileType.NotFound
-
-
-def _free_name(files: fs.FileSystem, folder: str, name: str, now: dt.datetime) -> str:
-    stamped = (timestamped_name(name, now + dt.timedelta(seconds=delay)) for delay in itertools.count())
-    return next(candidate for candidate in stamped if not _exists(files, f"{folder}/{candidate}"))
-
-
 def _blocks(open_source: Callable[[], BinaryIO]) -> Iterator[bytes]:
     try:
         with open_source() as source:
@@ -78,27 +56,65 @@ def _blocks(open_source: Callable[[], BinaryIO]) -> Iterator[bytes]:
         raise FetchError(f"{type(error).__name__}: {error}") from error
 
 
-def _describe(blocks: Iterator[bytes], consume: Callable[[bytes], object] = len) -> dict[str, Any]:
-    digest, size = hashlib.sha256(), 0
-    for block in blocks:
-        consume(block)
-        digest.update(block)
-        size += len(block)
-    return {"n_bytes": size, "sha256": digest.hexdigest()}
+def _safe_name(name: str) -> str:
+    """A name from the data as one path segment that no file system refuses and no Spark reader hides."""
+    escaped = re.sub(r'^[._]|[\x00-\x1f/\\:*?"<>|%\[\]{}]', lambda found: f"%{ord(found[0]):02X}", name).encode()
+    if len(escaped) > 200:
+        escaped = escaped[:120] + b"~" + hashlib.sha256(escaped).hexdigest()[:16].encode() + escaped[-40:]
+    return escaped.decode(errors="ignore")
 
 
-def _store(files: fs.FileSystem, folder: str, name: str, blocks: Iterator[bytes]) -> dict[str, Any]:
-    """Writes under a hidden name first, so that a task that dies leaves no half file in sight."""
-    files.create_dir(folder)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    try:
-        with files.open_output_stream(draft, compression=None) as target:
-            description = _describe(blocks, target.write)
-    except FetchError:
-        files.delete_file(draft)
-        raise
-    files.move(draft, f"{folder}/{name}")
-    return description
+class _Folder:
+    """The target folder as a task sees it. Paths are relative to it."""
+
+    def __init__(self, uri: str):
+        scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(/.*)", uri).groups("//")
+        scheme = "s3" if scheme == "s3a" else scheme
+        files, root = fs.FileSystem.from_uri(f"{scheme}:{authority}{urllib.parse.quote(path)}")
+        self._files = fs.SubTreeFileSystem(root, files)
+
+    def open(self, path: str) -> BinaryIO:
+        return self._files.open_input_stream(path, compression=None)
+
+    def save(self, parent: str, name: str, blocks: Iterable[bytes], on_conflict: str, now: dt.datetime) -> Row:
+        """Returns the ``path``, ``n_bytes`` and ``sha256`` of the file as it is stored."""
+        path = f"{parent}/{name}"
+        is_taken = on_conflict != "overwrite" and self._exists(path)
+        if is_taken and on_conflict == "error":
+            raise FetchError("the file exists already")
+        if is_taken and on_conflict == "rename":
+            stamped = (f"{parent}/{timestamped_name(name, now + dt.timedelta(seconds=n))}" for n in itertools.count())
+            path = next(itertools.filterfalse(self._exists, stamped))
+        stored = _blocks(lambda: self.open(path)) if is_taken and on_conflict == "skip" else self._writing(path, blocks)
+
+        digest, size = hashlib.sha256(), 0
+        for block in stored:
+            digest.update(block)
+            size += len(block)
+        return {"path": path, "n_bytes": size, "sha256": digest.hexdigest()}
+
+    def _exists(self, path: str) -> bool:
+        return self._files.get_file_info(path).type != fs.FileType.NotFound
+
+    def _writing(self, path: str, blocks: Iterable[bytes]) -> Iterator[bytes]:
+        """Yields each block as it writes it. The file is hidden until it is whole, in case the task dies."""
+        parent = path.rpartition("/")[0]
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        self._files.create_dir(parent)
+        try:
+            with self._files.open_output_stream(draft, compression=None) as target:
+                for block in blocks:
+                    target.write(block)
+                    yield block
+        except FetchError:
+            self._files.delete_file(draft)
+            raise
+        self._files.move(draft, path)
+
+
+def folder_shard(key: Column) -> Column:
+    """A subfolder for a key, since file systems limit how many entries one folder may have."""
+    return F.pmod(F.xxhash64(key), F.lit(_FOLDER_SHARDS))
 
 
 def save_files(
@@ -106,42 +122,30 @@ def save_files(
     folder: str,
     open_row: Callable[[Row], BinaryIO],
     *,
-    subfolder: Column,
+    subfolders: Sequence[Column],
     keep: Sequence[str],
     on_conflict: str = "rename",
     now: dt.datetime | None = None,
     secrets: Sequence[str] = (),
 ) -> DataFrame:
-    """Saves what ``open_row`` yields for each row as ``<folder>/<subfolder>/<file_name>``, here and now.
+    """Saves what ``open_row`` yields for each row as ``<folder>/<subfolders>/<file_name>``, here and now.
 
-    Rows that share a ``file_name`` must differ in ``subfolder``. ``on_conflict`` settles a name that an earlier run
-    took: ``rename`` adds a timestamp, and the others overwrite the file, keep it or fail the row. A retried task
-    overwrites its own files, or under ``rename`` leaves a spare copy.
+    Rows that share a ``file_name`` must differ in their subfolders. ``on_conflict`` settles a name that an earlier
+    run took: ``rename`` adds a timestamp, and the others overwrite the file, keep it or fail the row. A retried
+    task meets its own files in the same way, so ``rename`` may leave a spare copy.
 
-    Returns the ``keep`` columns and ``file_name, path, n_bytes, sha256, error_text, success``, with all ``secrets``
-    blanked out of the error texts.
+    Returns the ``keep`` columns, ``file_name``, the ``path`` within the folder, ``n_bytes, sha256, error_text`` and
+    ``success``. All ``secrets`` are blanked out of the error texts.
     """
     check_choice("on_conflict", on_conflict, CONFLICT_ACTIONS)
-    folder, now = qualify(df.sparkSession, folder), now or dt.datetime.now()
-    kept = [*keep, "file_name"]
+    uri, now, kept = qualify(df.sparkSession, folder), now or dt.datetime.now(), [*keep, "file_name"]
 
-    def save(files: fs.FileSystem, root: str, row: Row) -> dict[str, Any]:
+    def attempt(target: _Folder, row: Row) -> Row:
         if not row["file_name"]:
-            raise FetchError("the file has no name")
-        parent, name = _safe_name(row["_subfolder"]), _safe_name(row["file_name"])
-        if on_conflict != "overwrite" and _exists(files, f"{root}/{parent}/{name}"):
-            if on_conflict == "error":
-                raise FetchError("the file exists already")
-            if on_conflict == "skip":
-                stored = _blocks(lambda: files.open_input_stream(f"{root}/{parent}/{name}", compression=None))
-                return {"path": f"{folder}/{parent}/{name}", **_describe(stored)}
-            name = _free_name(files, f"{root}/{parent}", name, now)
-        description = _store(files, f"{root}/{parent}", name, _blocks(lambda: open_row(row)))
-        return {"path": f"{folder}/{parent}/{name}", **description}
-
-    def attempt(files: fs.FileSystem, root: str, row: Row) -> dict[str, Any]:
+            return {"error_text": "the file has no name"}
+        parent = "/".join(_safe_name(name or "none") for name in row["_subfolders"])
         try:
-            return save(files, root, row)
+            return target.save(parent, _safe_name(row["file_name"]), _blocks(lambda: open_row(row)), on_conflict, now)
         except FetchError as error:
             text = str(error)
             for secret in filter(None, secrets):
@@ -149,15 +153,15 @@ def save_files(
             return {"error_text": text}
 
     def save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_folder(folder)
+        target = _Folder(uri)
         for batch in batches:
-            outcomes = pa.RecordBatch.from_pylist([attempt(files, root, row) for row in batch.to_pylist()], _OUTCOME)
+            rows = [attempt(target, row) for row in batch.to_pylist()]
+            outcomes = pa.RecordBatch.from_pylist(rows, to_arrow_schema(_OUTCOME))
             yield pa.record_batch(batch.select(kept).columns + outcomes.columns, names=kept + _OUTCOME.names)
 
-    schema = T.StructType([df.schema[name] for name in kept])
-    schema.add("path", "string").add("n_bytes", "long").add("sha256", "string").add("error_text", "string")
-    placed = df.withColumn("_subfolder", F.coalesce(subfolder.cast("string"), F.lit("none")))
-    return materialize(placed.mapInArrow(save_batches, schema).withColumn("success", F.col("error_text").isNull()))
+    placed = df.withColumn("_subfolders", F.array(*(name.cast("string") for name in subfolders)))
+    saved = placed.mapInArrow(save_batches, T.StructType([*(df.schema[name] for name in kept), *_OUTCOME]))
+    return materialize(saved.withColumn("success", F.isnull("error_text")))
 
 
 def open_url(row: Row, headers: Mapping[str, str]) -> BinaryIO:
@@ -188,11 +192,11 @@ def fetch_files(
     opener: Opener = open_url,
     connections: int | None = None,
 ) -> DataFrame:
-    """Downloads each row's ``url`` to ``<folder>/<id>/<what follows the URL's last slash>``; see ``save_files``.
+    """Downloads each row's ``url`` under the name that follows its last slash, in a subfolder named after the id.
 
-    A failed download is recorded and doesn't stop the others. ``user`` and ``password`` are sent as basic
-    authentication and never enter the plan or the result. A table of URLs is small beside what it points to, so
-    set ``connections`` to the number of tasks that should share the downloads.
+    Returns what ``save_files`` does: a failed download is recorded and doesn't stop the others. ``user`` and
+    ``password`` are sent as basic authentication and never enter the plan or the result. A table of URLs is small
+    beside what it points to, so set ``connections`` to the number of tasks that should share the downloads.
     """
     token = base64.b64encode(f"{user}:{password}".encode()).decode()
     headers = {} if user is None else {"Authorization": f"Basic {token}"}
@@ -202,29 +206,29 @@ def fetch_files(
         requests.withColumn("file_name", F.substring_index("url", "/", -1)),
         folder,
         lambda row: opener(row, headers),
-        subfolder=named(id_column),
+        subfolders=[folder_shard(named(id_column)), named(id_column)],
         keep=[id_column, *keep],
         on_conflict="overwrite",
-        secrets=[token, password],
+        secrets=[token, password] if headers else [],
     )
 
 
 def read_saved_files(outcomes: DataFrame, folder: str) -> DataFrame:
     """The successful rows of ``save_files`` into that folder, with each file's UTF-8 text as ``body``."""
-    folder = qualify(outcomes.sparkSession, folder)
+    uri = qualify(outcomes.sparkSession, folder)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_folder(folder)
+        source = _Folder(uri)
         for batch in batches:
             start, size, bodies = 0, 0, []
             for end, path in enumerate(batch["path"].to_pylist(), start=1):
-                with files.open_input_stream(root + path.removeprefix(folder), compression=None) as source:
-                    bodies.append(source.read())
+                with source.open(path) as file:
+                    bodies.append(file.read())
                 size += len(bodies[-1])
                 if size >= _BATCH_BYTES or end == batch.num_rows:
                     yield batch.slice(start, end - start).append_column("body", pa.array(bodies, pa.binary()))
                     start, size, bodies = end, 0, []
 
     schema = T.StructType([*outcomes.schema, T.StructField("body", T.BinaryType())])
-    saved = outcomes.where("success").mapInArrow(read_batches, schema)
+    saved = deal_out(outcomes.where("success")).mapInArrow(read_batches, schema)
     return saved.withColumn("body", F.col("body").cast("string"))

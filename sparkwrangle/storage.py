@@ -13,6 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# What a writer can do when its target's name is taken.
+CONFLICT_ACTIONS = ("rename", "overwrite", "skip", "error")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""

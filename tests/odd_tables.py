@@ -41,7 +41,8 @@ DRIVE_BODIES = [
     *("a,b|c|d\n \n\ne\rf|", "a\tb,c\n", "Датами;x\n2023-01-01;1", "\ufeff", "\n\n", "", None),
 ]
 SERVER_BODIES = [
-    '\ufeffreport_day;channel;channel;paid;remark\r\n2023-01-02; a ;b;TRUE;"x;""y""\r\nz"\r\n2023-1-2;NA;;true;""\r\n1;2',
+    '\ufeffreport_day;channel;channel;paid;remark\r\n2023-01-02; a ;b;TRUE;"x;""y""\r\nz"\r\n'
+    '2023-1-2;NA;;true;""\r\n1;2',
     "2023-01-02,a,+5,1e3,FALSE,\n2023-02-30,b,2147483648,1.5.1,,NA\n\n2023-01-03,c,2.0,.5,TRUE,x\n",
     *("sessions|revenue\n1|2\n3|4.5\n", "remark\tsessions\n", "remark\nx\n\ny\n", "a,b;c\n1,2;3", "1,2\n3,4\n"),
     *("\ufeff", "", None),

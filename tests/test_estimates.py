@@ -68,10 +68,8 @@ def test_day_shares_add_up_to_one(spark, data_dir):
 
 def test_day_shares_follow_a_clear_rhythm_but_not_a_few_rows(spark):
     days = [day("2022-01-03") + dt.timedelta(n) for n in range(364)]
-    rows = [("weekend", d, 3 if d.weekday() >= 5 else 1) for d in days] * 10 + [
-        ("thin", days[0], 9),
-        ("thin", days[1], 1),
-    ]
+    rows = [("weekend", d, 3 if d.weekday() >= 5 else 1) for d in days] * 10
+    rows += [("thin", days[0], 9), ("thin", days[1], 1)]
     history = frame(spark, "channel string, at date, amount int", rows)
     shares = {
         r[:2]: r[2]
@@ -116,7 +114,9 @@ def test_rules_are_recovered_for_held_out_phrases_with_slips(spark, tmp_path):
     source, pick = sample_data("sf0.1"), random.Random(8)
     rules = pq.read_table(f"{source}/tag_rules.parquet").to_pylist()
     any_rule = re.compile("|".join(rule["regex"] for rule in rules if rule["rule_set"] == "phrase"))
-    query = f"SELECT DISTINCT search_phrase, rule_id FROM ({phrases_sql.TAGGED_PHRASES}) WHERE search_phrase <> '' ORDER BY 1"
+    query = f"""
+        SELECT DISTINCT search_phrase, rule_id FROM ({phrases_sql.TAGGED_PHRASES})
+        WHERE search_phrase <> '' ORDER BY 1"""
     phrases = tuples(run_sql(query, source))
     pick.shuffle(phrases)
 

@@ -39,9 +39,8 @@ def target(request, spark, tmp_path):
 def test_append_and_replace(spark, target):
     table, read = target
     for rows, replace, total in [(10, False, 10), (10, False, 20), (3, True, 3)]:
-        assert sinks.write_chunked(
-            spark.range(rows).coalesce(1), table, replace=replace
-        ) == sinks.LoadResult(rows, 8 * rows, 1)
+        result = sinks.write_chunked(spark.range(rows).coalesce(1), table, replace=replace)
+        assert result == sinks.LoadResult(rows, bytes=8 * rows, chunks=1)
         assert read().count() == total
 
 
