@@ -71,3 +71,8 @@ def parse_rounded_int(text: ColumnOrName, *, drop_non_ascii: bool = True) -> Col
     """
     number = _to_double(repair_number(text, drop_non_ascii=drop_non_ascii), padded=False)
     return truncate_to_int(F.rint(number))
+
+
+def total(amount: ColumnOrName) -> Column:
+    """Aggregates to the sum of the non-null amounts, 0 if there are none."""
+    return F.coalesce(F.sum(amount), F.lit(0))

@@ -15,6 +15,7 @@ from sparkwrangle.operators.periods import (
     report_calendar,
     report_periods,
     tag_project,
+    with_report_week,
 )
 from sparkwrangle.operators.profiling import cast_losses, profile_text_columns
 from sparkwrangle.operators.records import (
@@ -89,4 +90,5 @@ __all__ = [
     "union_fill",
     "union_strict",
     "with_column_per_distinct",
+    "with_report_week",
 ]

@@ -65,9 +65,10 @@ def join_lookup(
     if size.bytes + size.rows * _HASH_TABLE_BYTES_PER_ROW <= _broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), matches, how).drop(*aliases)
 
+    # The merge hints keep Spark from broadcasting after all: its estimates overlook compression and exploded rows.
     hot = _hot_key_hashes(facts, on)
     if not hot:
-        return facts.join(lookup, matches, how).drop(*aliases)
+        return facts.join(lookup.hint("merge"), matches, how).drop(*aliases)
 
     # Equal keys hash equally only if their types are equal too.
     hashed = {f"{key}_hashed": F.col(key).try_cast(facts.schema[name].dataType) for name, key in zip(on, aliases)}
@@ -75,7 +76,7 @@ def join_lookup(
     repeated = lookup.withColumns(hashed).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     # Salting by input partition also parts exact copies of a row, and a retried task picks the same salt again.
     salted = facts.withColumn("_salt", F.when(hash_among(on, hot), F.spark_partition_id() % SALTS).otherwise(0))
-    joined = salted.join(repeated, [*matches, F.col("_salt") == F.col("_lookup_salt")], how)
+    joined = salted.join(repeated.hint("merge"), [*matches, F.col("_salt") == F.col("_lookup_salt")], how)
     return joined.drop(*aliases, *hashed, "_salt", "_lookup_salt")
 
 

@@ -52,6 +52,7 @@ class ReportSchedule:
 
 
 DEFAULT_SCHEDULE = ReportSchedule()
+_SCHEDULE = "_schedule"
 
 
 def _checked_schedules(schedules: DataFrame, defaults: ReportSchedule) -> DataFrame:
@@ -71,6 +72,20 @@ def _checked_schedules(schedules: DataFrame, defaults: ReportSchedule) -> DataFr
     )
 
 
+def _valid_schedules(schedules: DataFrame, keys: Sequence[str], defaults: ReportSchedule) -> DataFrame:
+    valid = _checked_schedules(schedules, defaults).where(F.isnull("reason"))
+    schedule = F.struct("_weekday", "control_lag", "start_date", "end_date")
+    return valid.select(*map(named, keys), schedule.alias(_SCHEDULE))
+
+
+def _with_week(df: DataFrame, day: Column) -> DataFrame:
+    """Replaces each row's schedule with the day's ``cutoff_date`` and ``report_week`` under it."""
+    weekday, lag, start, end = (F.col(_SCHEDULE)[name] for name in df.schema[_SCHEDULE].dataType.names)
+    cutoff = F.when(day.between(start, end), dates.weekly_cutoff(day, weekday, lag, start, end))
+    with_cutoff = df.withColumn("cutoff_date", cutoff)
+    return with_cutoff.withColumn("report_week", F.date_add("cutoff_date", lag)).drop(_SCHEDULE)
+
+
 def report_calendar(
     schedules: DataFrame, keys: Sequence[str], defaults: ReportSchedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
@@ -79,13 +94,19 @@ def report_calendar(
     Gives the keys and ``calendar_date, cutoff_date, report_week``. See ``weekly_cutoff`` for the rule, and
     ``rejected_schedules`` for the rows that give no calendar.
     """
-    valid = deal_out(_checked_schedules(schedules, defaults).where(F.col("reason").isNull()))
-    start, end, lag = F.col("start_date"), F.col("end_date"), F.col("control_lag")
-    cutoff = dates.weekly_cutoff(F.col("calendar_date"), F.col("_weekday"), lag, start, end)
-    days = with_each_day(valid, "calendar_date", start, end).withColumn("cutoff_date", cutoff)
-    return days.select(
-        *map(named, keys), "calendar_date", "cutoff_date", F.date_add("cutoff_date", lag).alias("report_week")
-    )
+    valid, schedule = deal_out(_valid_schedules(schedules, keys, defaults)), F.col(_SCHEDULE)
+    days = with_each_day(valid, "calendar_date", schedule["start_date"], schedule["end_date"])
+    return _with_week(days, F.col("calendar_date"))
+
+
+def with_report_week(
+    df: DataFrame, schedules: DataFrame, keys: Sequence[str], day: str, defaults: ReportSchedule = DEFAULT_SCHEDULE
+) -> DataFrame:
+    """Adds the ``cutoff_date`` and ``report_week`` that each row's day has in its key's calendar, if it is in it.
+
+    This looks up one schedule per key. A join with ``report_calendar`` would move hundreds of rows per key.
+    """
+    return _with_week(join_lookup(df, _valid_schedules(schedules, keys, defaults), keys), dates.day_of(named(day)))
 
 
 def rejected_schedules(schedules: DataFrame, defaults: ReportSchedule = DEFAULT_SCHEDULE) -> DataFrame:

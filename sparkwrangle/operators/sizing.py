@@ -6,13 +6,14 @@ import functools
 import operator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwrangle.functions.columns import named
 
 MEGABYTE = 10**6
+BYTES_PER_TASK = 256 * MEGABYTE
 
 # Bytes per value of the fixed-width types that don't take eight.
 _WIDTHS = {
@@ -36,6 +37,12 @@ def ceil_div(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should share this much data: all cores if each gets a megabyte, and more if it is large."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // MEGABYTE)
+    return max(1, busy_cores, ceil_div(n_bytes, BYTES_PER_TASK))
+
+
 def _total(sizes: list[Column | int]) -> Column | int:
     fixed = sum(size for size in sizes if isinstance(size, int))
     return functools.reduce(operator.add, (size for size in sizes if not isinstance(size, int)), fixed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import functions as fn
 from sparkwrangle import operators as ops
-from sparkwrangle.functions.dates import midnight, yesterday
+from sparkwrangle.functions.dates import day_of, midnight, yesterday
 from sparkwrangle.operators.rows import with_computed
 from sparkwrangle.plans.outputs import output_folder, report
 from sparkwrangle.session import run_together
@@ -162,3 +162,27 @@ def rolling_period_reload(
 def missing_stat_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days missing from each campaign's statistics, so that they can be fetched again."""
     return ops.missing_day_ranges(dated_stats(read_table(spark, data_dir, "ad_stats")), ["campaign_id"], "stat_day")
+
+
+def restatement_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many figures became final how many days after their day, and by how much their spend moved meanwhile.
+
+    It shows how far back a scheduled reload has to reach. A figure is restated if its last version's spend differs
+    from its first one's.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    figures = (
+        stat_versions(read_table(spark, data_dir, "ad_stats"))
+        .groupBy(*STAT_KEY)
+        .agg(
+            F.max("loaded_at").alias("final_at"),
+            F.min_by("spend", arrival).alias("first_spend"),
+            F.max_by("spend", arrival).alias("last_spend"),
+        )
+    )
+    moved = F.abs(F.zeroifnull("last_spend").cast("long") - F.zeroifnull("first_spend"))
+    return figures.groupBy(F.datediff(day_of("final_at"), "stat_day").alias("delay_days")).agg(
+        F.count("*").alias("n_figures"),
+        F.count_if(~F.equal_null("first_spend", "last_spend")).alias("n_restated"),
+        F.sum(moved).alias("spend_moved"),
+    )

@@ -32,3 +32,17 @@ SELECT a.campaign_id, a.stat_day + 1 AS gap_start, b.stat_day - 1 AS gap_end,
 FROM days a ASOF JOIN days b ON a.campaign_id = b.campaign_id AND a.stat_day < b.stat_day
 WHERE n_days > 0
 """
+
+RESTATEMENT_DELAYS = f"""
+WITH {sql.STATS}, originals AS (
+    SELECT row_id, first_value(spend) OVER (
+        PARTITION BY project_id, campaign_id, device, stat_day ORDER BY loaded_at, row_id
+    ) AS original
+    FROM dated_stats
+)
+SELECT CAST(CAST(loaded_at AS DATE) - stat_day AS INTEGER) AS delay_days, count(*) AS n_figures,
+       count(*) FILTER (spend IS DISTINCT FROM original) AS n_restated,
+       CAST(sum(abs(CAST(coalesce(spend, 0) AS BIGINT) - coalesce(original, 0))) AS BIGINT) AS spend_moved
+FROM current_stats JOIN originals USING (row_id)
+GROUP BY ALL
+"""

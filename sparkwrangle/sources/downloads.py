@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkwrangle.functions.columns import named
-from sparkwrangle.operators.rows import check_choice, deal_out
+from sparkwrangle.operators.rows import check_choice
+from sparkwrangle.operators.sizing import tasks_for
 from sparkwrangle.storage import CONFLICT_ACTIONS, materialize, qualify, timestamped_name
 
 TIMEOUT_SECONDS = 60
@@ -230,5 +231,6 @@ def read_saved_files(outcomes: DataFrame, folder: str) -> DataFrame:
                     start, size, bodies = end, 0, []
 
     schema = T.StructType([*outcomes.schema, T.StructField("body", T.BinaryType())])
-    saved = deal_out(outcomes.where("success")).mapInArrow(read_batches, schema)
+    tasks = tasks_for(outcomes.sparkSession, outcomes.agg(F.sum("n_bytes")).first()[0] or 0)
+    saved = outcomes.where("success").repartition(tasks, "path").mapInArrow(read_batches, schema)
     return saved.withColumn("body", F.col("body").cast("string"))

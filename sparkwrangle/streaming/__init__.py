@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows may come late, twice and in any order, and none is dropped for that. Every job keeps its progress under
-``<out_dir>/progress`` and writes so that a batch which is replayed after a stop changes nothing.
+``<out_dir>/progress`` and writes so that a batch which is replayed after a stop changes nothing. Progress
+and tables belong together: to start over, use a new ``out_dir``.
 """
 
 from sparkwrangle.streaming.batches import read_landing_folder

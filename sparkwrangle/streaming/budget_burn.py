@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkwrangle.functions.dates import month_start
+from sparkwrangle.functions.numbers import total
 from sparkwrangle.plans.ad_stats import merge_versions, stat_versions, stats_table
 from sparkwrangle.plans.budgets import monthly_budgets
-from sparkwrangle.plans.spend import spent_share, total
+from sparkwrangle.plans.spend import spent_share
 from sparkwrangle.sinks.versioned import VersionedTable, month_partition
 from sparkwrangle.streaming.batches import start_batches
 

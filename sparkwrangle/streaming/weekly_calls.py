@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkwrangle.functions.dates import day_of
+from sparkwrangle.functions.numbers import total
 from sparkwrangle.operators.periods import DEFAULT_SCHEDULE, ReportSchedule
 from sparkwrangle.operators.rows import latest_rows
-from sparkwrangle.plans.spend import total
 from sparkwrangle.session import changed_settings
 from sparkwrangle.sinks.versioned import VersionedTable, month_partition
 from sparkwrangle.streaming.batches import start_batches

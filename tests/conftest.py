@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import start_session
+from tests.odd_tables import odd_tables
+from tests.support import sample_data, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -8,3 +9,13 @@ def spark(tmp_path_factory):
     session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, odd_dir):
+    return sample_data("sf0.1") if request.param == "sample" else odd_dir

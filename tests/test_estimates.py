@@ -16,11 +16,6 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_rows, day, frame, moment, run_sql, sample_data, tuples, write_tables
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, spark, tmp_path):
-    return sample_data("sf0.1") if request.param == "sample" else write_tables(tmp_path, **odd_tables())
-
-
 def test_distinct_callers_are_close_to_the_exact_counts(spark, data_dir):
     exact = {row[:2]: row[2] for row in tuples(run_sql(contacts_sql.EXACT_DISTINCT_CALLERS, data_dir))}
     estimates = {row[:2]: row[2] for row in contacts.approx_distinct_callers(spark, data_dir).collect()}

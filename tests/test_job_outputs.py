@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkwrangle import sinks, sources
 from sparkwrangle.cli import main
 from sparkwrangle.plans import ad_stats, ad_stats_sql, budgets, contacts_sql, drive, leads, refresh, servers, sheets
-from tests.odd_tables import DRIVE_BODIES, HEADERS, SERVER_BODIES, odd_tables
+from tests.odd_tables import DRIVE_BODIES, HEADERS, SERVER_BODIES
 from tests.support import assert_matches_sql, assert_rows, day, moment, run_sql, tuples, write_tables
 
 NOON = moment("2023-01-02 12:00")
@@ -22,11 +22,6 @@ def stored(spark, out):
     return lambda name, *columns: spark.read.parquet(str(out / name)).select(*columns or "*")
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
 def drive_file(file_id, body, mime_type="text/csv"):
     names = {"file_id": file_id, "project_id": file_id, "file_name": "spend_1.csv"}
     return {**names, "mime_type": mime_type, "modified_at": NOON, "body": body}
@@ -153,4 +148,5 @@ def test_the_nightly_refresh_resumes_and_agrees_with_its_sources(spark, odd_dir,
                (SELECT count(*) FROM ({contacts_sql.MATCHED_LEADS})),
                (SELECT count(*) FROM ({contacts_sql.UNIQUE_CONTACTS}))"""
     figures = ["online_spend", "planned", "n_calls", "n_leads", "new_contacts"]
-    assert_rows(report.agg(*map(F.sum, figures)), tuples(run_sql(totals, odd_dir)))
+    for name in refresh.REPORTS:
+        assert_rows(stored(f"warehouse/{name}").agg(*map(F.sum, figures)), tuples(run_sql(totals, odd_dir)))

@@ -18,6 +18,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
         assert "Broadcast" not in physical_plan(ops.join_lookup(facts, lookup, ["id"]))
 
 
+def test_a_lookup_that_spark_underestimates_is_not_broadcast(spark):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(1_000_000))).alias("id"))
+    assert "Broadcast" in physical_plan(spark.range(10).join(exploded, "id", "left"))
+    assert "Broadcast" not in physical_plan(ops.join_lookup(spark.range(10), exploded, ["id"]))
+
+
 @pytest.mark.parametrize(
     "hot_key, null_safe, matched", [(0, False, 900_000), (None, True, 900_000), (None, False, 90_000)]
 )

@@ -12,7 +12,7 @@ from sparkwrangle import functions as fn
 from sparkwrangle import operators as ops
 from sparkwrangle.operators.records import record_cells
 from sparkwrangle.plans import runs
-from tests.support import assert_results, assert_rows, evaluate, frame, run_sql, sample_data, tuples
+from tests.support import assert_results, assert_rows, evaluate, frame, run_sql, tuples
 
 KINDS = {list: "array", bool: "boolean", int: "number", float: "number", dict: "object", str: "string"}
 TEXTS = st.text('aAE1.-"\\/ :,{}[]\nuDя🏠', max_size=6) | st.sampled_from(["true", "1.0E7", "\\uD83C\\uDFE0"])
@@ -130,8 +130,7 @@ def test_key_value_columns_are_typed_by_all_their_values(spark):
     assert_rows(as_text, [("42",), (None,), (None,)])
 
 
-def test_argument_columns_hold_every_stated_value(spark):
-    data_dir = sample_data("sf0.01")
+def test_argument_columns_hold_every_stated_value(spark, data_dir):
     table = runs.parse_key_values(spark, data_dir)
     keys = [field.metadata.get("key") for field in table.schema]
     wide = {row.run_id: dict(zip(keys, row)) for row in table.collect()}

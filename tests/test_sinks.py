@@ -112,7 +112,8 @@ def test_new_rows_are_appended_once(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)).drop("month_of_at"), CALL_ROWS)
 
 
-def test_a_stopped_load_goes_on_without_resending_or_doubling(spark, tmp_path):
+@pytest.mark.parametrize("at_once, left_over", [(1, [2, 3]), (3, [2])])
+def test_a_stopped_load_goes_on_without_resending_or_doubling(spark, tmp_path, at_once, left_over):
     def stop_in_second_chunk(number, folder):
         if number == 2:
             spark.range(1000, 1003).write.mode("append").parquet(folder)
@@ -120,16 +121,21 @@ def test_a_stopped_load_goes_on_without_resending_or_doubling(spark, tmp_path):
 
     rows, path = spark.range(0, 70, 7), str(tmp_path)
     with pytest.raises(OSError):
-        sinks.ResumableLoad(spark, path).run(rows, "id", 3, verify=stop_in_second_chunk)
+        sinks.ResumableLoad(spark, path).run(rows, "id", 3, at_once=at_once, verify=stop_in_second_chunk)
     first_chunk = set((tmp_path / "chunk_no=1").iterdir())
 
-    assert sinks.ResumableLoad(spark, path).run(rows, "id", 3) == [2, 3]
+    assert sinks.ResumableLoad(spark, path).run(rows, "id", 3) == left_over
     assert sinks.ResumableLoad(spark, path).run(rows, "id", 3) == []
     assert set((tmp_path / "chunk_no=1").iterdir()) == first_chunk
     assert_rows(spark.read.parquet(path), [(7 * i, i // 4 + 1) for i in range(10)])
     assert_rows(
         sinks.ResumableLoad(spark, path).outcomes(),
-        [(1, 1, 4, True, None), (2, 1, None, False, "made-up failure"), (2, 2, 4, True, None), (3, 2, 2, True, None)],
+        [
+            (1, 1, 4, True, None),
+            (2, 1, None, False, "made-up failure"),
+            (2, 2, 4, True, None),
+            (3, 2 if 3 in left_over else 1, 2, True, None),
+        ],
     )
 
 
