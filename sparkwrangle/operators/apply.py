@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +15,15 @@ from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.rows import check_choice
 
 
-def _attempt_each(call: Callable[..., Any], rows, caught: tuple[type[Exception], ...]) -> tuple[list, list]:
+def _to_python(column: pa.Array) -> list:
+    """Text takes a way through NumPy that is many times faster; for other types that way would alter nulls."""
+    return column.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(column.type) else column.to_pylist()
+
+
+def _attempt_each(
+    call: Callable[..., Any], rows: Iterable[tuple], caught: tuple[type[Exception], ...]
+) -> tuple[list, list]:
+    """Each row's result and error text, one of which is None."""
     results, errors = [], []
     for row in rows:
         try:
@@ -53,7 +61,7 @@ def safe_apply(
     kwargs = dict(kwargs or {})
 
     def apply_to_batch(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
+        rows = zip(*map(_to_python, columns))
         results, errors = _attempt_each(lambda *values: function(*values, *args, **kwargs), rows, caught)
         try:
             typed = pa.array(results, arrow_type)

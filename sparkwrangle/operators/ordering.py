@@ -3,7 +3,7 @@
 The rows are cut into *slices*: runs of about equal length in the order of group keys, then sort keys. A window
 works within each slice. What a slice must know about its neighbours comes from a summary table with at most two
 rows per slice, which is small enough to broadcast however large the input is. Without group keys, Spark warns of
-a window without a partition; that window sees only the summary, at most ``MAX_SLICES`` rows.
+a window without a partition; that window sees only the summary, which ``MAX_SLICES`` bounds.
 
 The cut points come from a sample and enter the plan as a constant. A row's slice is therefore a pure function of
 the row, and a retried task needs no checkpoint to agree with the others.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwrangle.functions.columns import named, quote
-from sparkwrangle.functions.json_records import LOSSLESS_JSON
+from sparkwrangle.functions.json_records import LOSSLESS_JSON, to_json_text
 from sparkwrangle.operators.joins import hash_among
 from sparkwrangle.operators.sizing import ceil_div
 
@@ -66,20 +66,21 @@ class _Slices:
         """The cut points in order, each as its ``position`` in JSON and the hash of its ``group``."""
         fewest = _SLICES_PER_CORE * placed.sparkSession.sparkContext.defaultParallelism
         slices = min(MAX_SLICES, max(fewest, ceil_div(rows, ROWS_PER_SLICE)))
-        group = F.xxhash64(*map(named, self._partition_by)) if self._partition_by else F.lit(0)
         sample = placed.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
-        ranked = sample.agg(F.sort_array(F.collect_list(F.struct(_POSITION, group.alias("group")))).alias("ranked"))
-        cuts = ranked.select(F.inline(F.filter("ranked", lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)))
-        return cuts.select(F.to_json(_POSITION, LOSSLESS_JSON).alias("position"), "group").collect()
-
-    def with_carried(self, summaries: Sequence[Column], carried: Sequence[Column]) -> DataFrame:
-        """The rows with the ``carried`` columns, which are computed from the ``summaries`` of each group's slices."""
+        chosen = F.filter(F.sort_array(F.collect_list(_POSITION)), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)
+        texts = sample.agg(F.transform(chosen, to_json_text).alias("cuts")).select(F.explode("cuts").alias("position"))
+        cut = F.from_json("position", placed.schema[_POSITION].dataType, LOSSLESS_JSON)
+        group = [cut[f"k{i}"] for i in range(len(self._partition_by))]
+        return texts.withColumn("group", F.xxhash64(*group) if group else F.lit(0)).collect()
+
+    def compute(self, local: Sequence[Column], summaries: Sequence[Column], carried: Sequence[Column]) -> DataFrame:
+        """The rows with the ``local`` window columns, and the columns ``carried`` from the slices' ``summaries``."""
         keys = [_SLICE, *self._partition_by]
         aliases = [f"_slice_key_{i}" for i in range(len(keys))]
         summary = self._rows.where(self._may_span).groupBy(*map(named, keys)).agg(*summaries)
         carry = summary.select(*(named(key).alias(alias) for key, alias in zip(keys, aliases)), *carried)
         same_slice = [named(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
-        return self._rows.join(F.broadcast(carry), same_slice, "left")
+        return self._rows.select("*", *local).join(F.broadcast(carry), same_slice, "left")
 
 
 def number_rows(
@@ -95,12 +96,12 @@ def number_rows(
     ``order_by`` must tell a group's rows apart. Giving ``row_count`` saves a pass over the input.
     """
     slices = _Slices(df, partition_by, order_by, row_count)
-    rows = slices.with_carried(
-        [F.count("*").alias("_rows")],
-        [(F.sum("_rows").over(slices.across) - F.col("_rows")).alias("_rows_before")],
+    rows = slices.compute(
+        local=[F.row_number().over(slices.within).alias("_place")],
+        summaries=[F.count("*").alias("_rows")],
+        carried=[(F.sum("_rows").over(slices.across) - F.col("_rows")).alias("_rows_before")],
     )
-    number = F.coalesce("_rows_before", F.lit(0)) + F.row_number().over(slices.within)
-    return rows.select(*map(named, df.columns), number.alias(into))
+    return rows.select(*map(named, df.columns), (F.zeroifnull("_rows_before") + F.col("_place")).alias(into))
 
 
 def _sources_by_target(columns: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
@@ -128,12 +129,12 @@ def fill_gaps(
 
     slices = _Slices(df, partition_by, order_by, row_count)
     position = F.struct(*map(named, order_by))
-    summaries, carried, filled = [], [], {}
+    local, summaries, carried = [], [], []
+    columns = {name: named(name) for name in df.columns}
     for i, (target, source, outermost, neighbour) in enumerate(fills):
-        edge = f"_edge_{i}"
-        summaries.append(outermost(named(source), F.when(named(source).isNotNull(), position)).alias(edge))
-        carried.append(F.expr(f"{neighbour}({edge}) IGNORE NULLS").over(slices.across).alias(edge))
-        nearby = F.expr(f"{neighbour}({quote(source)}) IGNORE NULLS").over(slices.within)
-        filled[target] = F.coalesce(named(source), nearby, edge).alias(target)
-    columns = {name: named(name) for name in df.columns} | filled
-    return slices.with_carried(summaries, carried).select(*columns.values())
+        near, far = f"_near_{i}", f"_far_{i}"
+        local.append(F.expr(f"{neighbour}({quote(source)}) IGNORE NULLS").over(slices.within).alias(near))
+        summaries.append(outermost(named(source), F.when(named(source).isNotNull(), position)).alias(far))
+        carried.append(F.expr(f"{neighbour}({far}) IGNORE NULLS").over(slices.across).alias(far))
+        columns[target] = F.coalesce(named(source), near, far).alias(target)
+    return slices.compute(local, summaries, carried).select(*columns.values())

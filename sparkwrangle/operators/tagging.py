@@ -1,7 +1,7 @@
 """Tags texts by priority lists of Java regexes.
 
-A list is compiled into one ``CASE`` expression, so every pattern is compiled once per task, matching stops at the
-first hit, and texts are never joined with rules.
+A list becomes one expression, so every pattern is compiled once per task, matching stops at the first hit,
+and texts are never joined with rules.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.casts import to_text
-from sparkwrangle.functions.columns import named
+from sparkwrangle.functions.columns import bind, named
 
 log = logging.getLogger(__name__)
 
 MAX_RULES = 10_000
+_MAX_GENERATED_RULES = 32
 
 
 @dataclass(frozen=True)
@@ -46,24 +47,32 @@ def load_rules(table: DataFrame, rule_set: str) -> list[Rule]:
     return [Rule(row["rule_id"], row["regex"]) for row in rows if row["is_valid"]]
 
 
-def _first_hit(text: Column, rules: Sequence[Rule], outcome: Callable[[Rule], Column], data_type: str) -> Column:
-    if not rules:
-        return F.lit(None).cast(data_type)
-    cases = F.when(text.rlike(rules[0].regex), outcome(rules[0]))
-    for rule in rules[1:]:
-        cases = cases.when(text.rlike(rule.regex), outcome(rule))
-    return cases.cast(data_type)
+def _over_rules(text: Column, rules: Sequence[Rule], build: Callable[[Column], Column]) -> Column:
+    """A long list would outgrow the size limit of a generated method. Inside ``bind``, Spark interprets it instead."""
+    return build(text) if len(rules) <= _MAX_GENERATED_RULES else bind(text, build)
+
+
+def _first_hit(
+    text: Column, rules: Sequence[Rule], outcome: Callable[[Column, Rule], Column], data_type: str
+) -> Column:
+    def build(value: Column) -> Column:
+        return F.coalesce(*(F.when(value.rlike(rule.regex), outcome(value, rule)) for rule in rules), F.lit(None))
+
+    return _over_rules(text, rules, build).cast(data_type)
 
 
 def first_rule(text: Column, rules: Sequence[Rule]) -> Column:
     """The id of the first rule that matches anywhere in the text, else null."""
-    return _first_hit(text, rules, lambda rule: F.lit(rule.rule_id), "bigint")
+    return _first_hit(text, rules, lambda _, rule: F.lit(rule.rule_id), "bigint")
 
 
 def matching_rules(text: Column, rules: Sequence[Rule]) -> Column:
     """The ids of all rules that match, in the list's order."""
-    hits = F.array(*(F.when(text.rlike(rule.regex), rule.rule_id) for rule in rules))
-    return F.array_compact(hits.cast("array<bigint>"))
+
+    def build(value: Column) -> Column:
+        return F.array(*(F.when(value.rlike(rule.regex), rule.rule_id) for rule in rules))
+
+    return F.array_compact(_over_rules(text, rules, build).cast("array<bigint>"))
 
 
 def first_match(df: DataFrame, column: str, rules: Sequence[Rule], *, counts: Observation | None = None) -> DataFrame:
@@ -76,7 +85,7 @@ def first_match(df: DataFrame, column: str, rules: Sequence[Rule], *, counts: Ob
     hit = _first_hit(
         text,
         rules,
-        lambda rule: F.struct(F.lit(rule.rule_id), F.regexp_extract(text, rule.regex, 0)),
+        lambda value, rule: F.struct(F.lit(rule.rule_id), F.regexp_extract(value, rule.regex, 0)),
         "struct<rule_id:bigint,tag:string>",
     )
     tagged = df.withColumn("_hit", hit).select(*map(named, df.columns), "_hit.*")

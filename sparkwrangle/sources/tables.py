@@ -1,43 +1,58 @@
-"""The input tables of the reporting jobs: one Parquet dataset ``<name>.parquet`` each in a data folder."""
+"""The input tables of the reporting jobs: one Parquet dataset ``<name>.parquet`` each in a data folder.
+
+The jobs rely only on what the comments below say. Any other column may be null, repeated or odd.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # The register of advertised objects with their reporting schedules. project_id is unique.
     "projects": """
         project_id bigint, client string, object_name string, control_day string, control_lag int,
         start_date date, end_date date""",
+    # Ad platform exports with figures still as text. row_id is unique; project_id and loaded_at are never null.
     "ad_stats": """
         row_id bigint, project_id bigint, campaign_id bigint, campaign string, source_medium string, device string,
         stat_date string, impressions string, ad_clicks string, spend string, avg_position string, is_active string,
         loaded_at timestamp_ntz""",
+    # Monthly plan lines, in which any day stands for its month. plan_id is unique; project_id is never null.
     "media_plans": """
         plan_id bigint, project_id bigint, plan_month date, source_medium string, budget double, planned_clicks int,
         note string""",
+    # The web counter's feed. A visit may come again with other values. Its id and times are never null.
     "site_visits": """
         visit_id bigint, project_id bigint, visitor_id bigint, landing_url string, search_phrase string,
         visited_at timestamp_ntz, received_at timestamp_ntz, page_views int""",
+    # Lead forms as JSON. Rows of one lead_id are copies; the id, feed and time are never null.
     "lead_records": """
         lead_id bigint, project_id bigint, feed string, received_at timestamp_ntz, payload string""",
+    # The call tracker's feed. Rows of one call_id are copies; the id and times are never null.
     "call_log": """
         call_id bigint, project_id bigint, started_at timestamp_ntz, received_at timestamp_ntz, phone string,
         outcome string, talk_seconds int, utm struct<utm_source: string, utm_medium: string, utm_campaign: string>,
         tags array<string>, legs array<struct<desk: string, talk_seconds: int>>, note string, is_target boolean""",
+    # One row per change, with null for what it doesn't state. change_id is unique; deal and dates are never null.
     "crm_deals": """
         change_id bigint, deal_id bigint, project_id bigint, changed_at timestamp_ntz, extracted_on date,
         phone string, email string, stage string, priority string, amount decimal(14,2)""",
+    # The shared drive's listing with each text file's body. file_id is unique; name, type and time are never null.
     "drive_files": """
         file_id bigint, project_id bigint, file_name string, mime_type string, modified_at timestamp_ntz,
         meta struct<created_at: timestamp_ntz, size_bytes: bigint, owners: array<struct<display_name: string>>>,
         body string""",
+    # Announced exports with what each URL served, null if gone. export_id is unique; only body may be null.
     "server_files": """
         export_id bigint, project_id bigint, url string, published_at timestamp_ntz, body string""",
+    # Spreadsheets, one row per sheet, tab and row number; row 1 is the header. Only project_id may be null.
     "sheet_rows": """
         sheet_id bigint, tab_name string, row_no int, project_id bigint, cells array<string>""",
+    # The log of scheduled scripts. run_id is unique; script and started_at are never null.
     "job_runs": """
         run_id bigint, project_id bigint, script string, started_at timestamp_ntz, args array<string>,
         chunks array<struct<n_rows: int, success: boolean, error_text: string>>""",
+    # Short priority lists of Java regexes, lowest priority first. rule_id is unique; nothing is null.
     "tag_rules": """
         rule_id bigint, rule_set string, priority int, regex string""",
 }

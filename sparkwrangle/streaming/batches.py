@@ -9,8 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkwrangle.sources.tables import SCHEMAS
 
+FILES_PER_BATCH = 1_000
 
-def read_landing_folder(spark: SparkSession, folder: str, table: str, *, files_per_batch: int = 1_000) -> DataFrame:
+
+def read_landing_folder(
+    spark: SparkSession, folder: str, table: str, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in a folder, each once, under the declared schema of an input table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

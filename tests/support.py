@@ -35,8 +35,6 @@ def start_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
-            # Tests run much code on little data, which the JVM's optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

@@ -65,6 +65,20 @@ def test_the_command_line_refuses_bad_arguments(command):
     assert main(command) == 2
 
 
+def test_a_resumable_load_stores_every_row_once(spark, odd_dir, out, stored):
+    for _ in range(2):
+        assert main(["resumable_stats_load", f"data_dir={odd_dir}", f"out_dir={out}", "n_chunks=7"]) == 0
+    assert_matches_sql(stored("ad_stats").drop("chunk_no"), "FROM ad_stats", odd_dir)
+    assert_rows(stored("ad_stats").groupBy("chunk_no").count(), list(enumerate([86] * 6 + [84], start=1)))
+
+
+def test_a_stream_can_be_run_from_the_command_line(spark, odd_dir, out, stored):
+    arguments = ["table=crm_deals", f"landing_dir={odd_dir}/crm_*", f"result={out}/result"]
+    assert main(["follow_table", f"data_dir={odd_dir}", f"out_dir={out}", *arguments]) == 0
+    counts = "SELECT deal_id, count(*) AS n_changes FROM crm_deals GROUP BY deal_id"
+    assert_matches_sql(stored("result", "deal_id", "n_changes"), counts, odd_dir)
+
+
 def test_every_project_has_a_calendar_or_a_reason(spark, odd_dir, out, stored):
     accepted = budgets.report_calendar(spark, odd_dir, str(out)).select("project_id").distinct()
     everything = accepted.union(stored("rejected_projects").where("reason IS NOT NULL").select("project_id"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
+from sparkwrangle.operators import ordering
 from sparkwrangle.operators.sizing import TableSize
 from sparkwrangle.session import changed_settings
 from tests.support import assert_rows, frame
@@ -67,6 +68,12 @@ def test_a_single_group_is_shared_between_tasks(spark):
     assert max(per_task) < 200_000 / 3
 
 
+def test_the_greatest_number_of_slices_still_numbers_exactly(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1)
+    numbered = ops.number_rows(spark.range(1, 600_001), ["id"])
+    assert numbered.agg(F.count_if(F.col("row_number") == F.col("id"))).first()[0] == 600_000
+
+
 def test_fill_gaps_refuses_two_directions_for_one_column(spark):
     with pytest.raises(ValueError, match="both directions"):
         ops.fill_gaps(spark.range(1), ["id"], forward=["id"], backward=["id"])
