@@ -68,11 +68,11 @@ def weekly_cutoff(day: Column, report_weekday: Column, lag: Column, start: Colum
     """The data cut-off that a day of the range from ``start`` to ``end`` is reported under.
 
     Cut-offs lie ``lag`` days before the report weekday. A day takes the first one on or after it, and the days
-    after the range's last cut-off take that last one. Null if the range holds no cut-off.
+    after the range's last cut-off take that last one. Null outside the range, and if it holds no cut-off.
     """
     weekday = report_weekday - F.pmod(lag, F.lit(7))
     last = weekday_on_or_before(end, weekday)
-    return F.when(last >= start, F.least(weekday_on_or_after(day, weekday), last))
+    return F.when(day.between(start, end) & (last >= start), F.least(weekday_on_or_after(day, weekday), last))
 
 
 def reporting_periods(as_of: Column) -> Column:

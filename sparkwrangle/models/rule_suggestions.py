@@ -41,6 +41,10 @@ def _spellings(term: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(term) + 1), without))
 
 
+def _letters(term: Column) -> Column:
+    return F.sort_array(F.regexp_extract_all(term, F.lit("[^ ]"), 0))
+
+
 def _corrections(occurrences: DataFrame) -> DataFrame:
     """``term, known, sureness`` for the terms that look like slips. Terms are never compared pair by pair."""
     vocabulary = (
@@ -50,10 +54,13 @@ def _corrections(occurrences: DataFrame) -> DataFrame:
     )
     # A spelling is shared by at most one term per character and position.
     neighbour = F.max(F.struct("n_tagged", "term")).over(Window.partitionBy("spelling"))
+    # In a pair, another letter easily makes another word, so only misplaced letters and spaces count as slips.
+    term, known = F.col("term"), F.col("neighbour.term")
+    is_plausible = ~F.concat(term, known).contains(" ") | (_letters(term) == _letters(known))
     return (
         vocabulary.withColumn("spelling", F.explode(_spellings(F.col("term"))))
         .withColumn("neighbour", neighbour)
-        .where(F.col("neighbour.n_tagged") >= MIN_FREQUENCY_RATIO * F.col("n_texts"))
+        .where((F.col("neighbour.n_tagged") >= MIN_FREQUENCY_RATIO * F.col("n_texts")) & is_plausible)
         .groupBy("term", "n_texts")
         .agg(F.max("neighbour").alias("best"))
         .select(

@@ -38,7 +38,7 @@ class ReportSchedule:
         return dates.weekly_cutoff(day, weekday, F.lit(self.lag), F.lit(self.start), F.lit(self.end))
 
     def report_week(self, day: Column) -> Column:
-        """The date of the report that covers a day. It is computed, so facts need no join with a calendar."""
+        """The date of the report that covers a day, null outside the range. Facts need no join with a calendar."""
         return F.date_add(self.cutoff(day), self.lag)
 
     def calendar(self, spark: SparkSession) -> DataFrame:
@@ -81,8 +81,7 @@ def _valid_schedules(schedules: DataFrame, keys: Sequence[str], defaults: Report
 def _with_week(df: DataFrame, day: Column) -> DataFrame:
     """Replaces each row's schedule with the day's ``cutoff_date`` and ``report_week`` under it."""
     weekday, lag, start, end = (F.col(_SCHEDULE)[name] for name in df.schema[_SCHEDULE].dataType.names)
-    cutoff = F.when(day.between(start, end), dates.weekly_cutoff(day, weekday, lag, start, end))
-    with_cutoff = df.withColumn("cutoff_date", cutoff)
+    with_cutoff = df.withColumn("cutoff_date", dates.weekly_cutoff(day, weekday, lag, start, end))
     return with_cutoff.withColumn("report_week", F.date_add("cutoff_date", lag)).drop(_SCHEDULE)
 
 

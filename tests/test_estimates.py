@@ -130,6 +130,9 @@ def test_rules_are_recovered_for_held_out_phrases_with_slips(spark, tmp_path):
     assert right >= 0.8 * len(held_out) >= 100
     assert right >= 0.95 * len(held_out.keys() & suggested.keys())
     assert not any(any_rule.search(phrase) for phrase in suggested)
+    other_subject = re.compile("([а-я]+ )?(дом|паркинг|кладовку)( недорого| с отделкой| от застройщика)?")
+    unrelated = {phrase for phrase, rule_id in phrases if rule_id is None and other_subject.fullmatch(phrase)}
+    assert len(unrelated) > 50 and not unrelated & suggested.keys()
 
 
 def test_suggestions_name_their_evidence_and_leave_other_subjects_alone(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
 from sparkwrangle.functions.dates import yesterday
-from tests.support import assert_rows, day, frame
+from tests.support import assert_results, assert_rows, day, frame
 
 PLAN = "channel string, budget double, clicks int, note string"
 PLAN_LINES = [
@@ -45,6 +45,11 @@ def test_default_calendar(spark):
     assert calendar[-1] == ("2022-09-01", "2022-09-06", "2022-09-08")
 
 
+def test_days_outside_the_range_have_no_report_week(spark):
+    expected = {day("2022-08-31"): None, day("2023-06-01"): day("2023-06-01"), day("2023-06-02"): None, None: None}
+    assert_results(spark, ops.ReportSchedule().report_week, expected, "date")
+
+
 def test_the_lag_wraps_around_the_week(spark):
     calendar = ops.ReportSchedule("MONDAY", 2, day("2024-03-01"), day("2024-03-03")).calendar(spark)
     assert_rows(calendar.drop("calendar_date"), [(day("2024-03-02"), day("2024-03-04"))] * 3)
