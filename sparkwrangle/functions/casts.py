@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +87,7 @@ def to_date(value: Column, source: T.DataType = TEXT) -> Column:
 LITERAL_READERS: dict[str, Callable[[Column], Column]] = {
     "boolean": parse_boolean_literal,
     "int": parse_int_literal,
+    "bigint": lambda text: parse_int_literal(text, "bigint"),
     "double": lambda text: parse_number(text, padded=False),
     "date": parse_iso_date,
     "string": lambda text: text,
@@ -96,19 +97,24 @@ _TYPE_BIT = {name: 1 << position for position, name in enumerate(LITERAL_READERS
 
 def fitting_types(text: Column) -> Column:
     """The types that a value fits, as bits for ``narrowest_type``; null for null."""
-    specific = (
-        F.when(text.isin("TRUE", "FALSE"), _TYPE_BIT["boolean"])
-        .when(
-            is_number(text),
-            F.when(parse_int_literal(text).isNull(), 0).otherwise(_TYPE_BIT["int"]) + _TYPE_BIT["double"],
-        )
-        .when(parse_iso_date(text).isNotNull(), _TYPE_BIT["date"])
-        .when(text.isNotNull(), 0)
+
+    def bits(*names: str) -> int:
+        return sum(_TYPE_BIT[name] for name in (*names, "string"))
+
+    number = (
+        F.when(parse_int_literal(text).isNotNull(), bits("int", "bigint", "double"))
+        .when(parse_int_literal(text, "bigint").isNotNull(), bits("bigint", "double"))
+        .otherwise(bits("double"))
+    )
+    return (
+        F.when(text.isin("TRUE", "FALSE"), bits("boolean"))
+        .when(is_number(text), number)
+        .when(parse_iso_date(text).isNotNull(), bits("date"))
+        .when(text.isNotNull(), bits())
     )
-    return specific + _TYPE_BIT["string"]
 
 
-def narrowest_type(fits: ColumnOrName) -> Column:
-    """Aggregates ``fitting_types`` to the name of the first type that fits every value, boolean if there is none."""
+def narrowest_type(fits: ColumnOrName, among: Iterable[str] = tuple(LITERAL_READERS)) -> Column:
+    """Aggregates ``fitting_types`` to the name of the first type that fits every value, as all do if there is none."""
     shared = F.coalesce(F.bit_and(fits), F.lit(-1))
-    return F.coalesce(*(F.when(shared.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BIT.items()))
+    return F.coalesce(*(F.when(shared.bitwiseAND(_TYPE_BIT[name]) != 0, name) for name in among))

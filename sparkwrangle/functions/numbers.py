@@ -41,9 +41,9 @@ def truncate_to_int(number: Column) -> Column:
     return F.nullif(number.try_cast("int"), F.lit(-(2**31)))
 
 
-def parse_int_literal(text: ColumnOrName) -> Column:
-    """Digits with an optional sign as a 32-bit integer; ``2.0`` and ``1e3`` don't fit."""
-    return F.regexp_substr(text, F.lit(r"\A[+-]?[0-9]++\z")).try_cast("int")
+def parse_int_literal(text: ColumnOrName, type_name: str = "int") -> Column:
+    """Digits with an optional sign as an integer of the given type; ``2.0`` and ``1e3`` don't fit."""
+    return F.regexp_substr(text, F.lit(r"\A[+-]?[0-9]++\z")).try_cast(type_name)
 
 
 def parse_int(text: ColumnOrName) -> Column:

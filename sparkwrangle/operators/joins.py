@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,21 @@ from sparkwrangle.operators.rows import check_choice, deal_out
 from sparkwrangle.operators.sizing import TableSize, measure
 from sparkwrangle.storage import materialize
 
-HOT_KEY_ROWS = 100_000
-HOT_KEY_SAMPLE = 0.001
-MAX_HOT_KEYS = 2_000
-SALTS = 1_024
+SAMPLE_FRACTION = 0.001
+ROWS_PER_SALT = 5_000
+MAX_SALTS = 4_096
+MAX_HOT_KEYS = 1_000
 _HASH_TABLE_BYTES_PER_ROW = 32
 
 
+def _hash_sql(names: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quote, names))})"
+
+
 def hash_among(names: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether ``xxhash64`` of the columns is one of the given hashes."""
     listed = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({', '.join(map(quote, names))}) IN ({listed})") if listed else F.lit(False)
+    return F.expr(f"{_hash_sql(names)} IN ({listed})") if listed else F.lit(False)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -32,11 +36,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a sample. Missing one only costs balance, never rows."""
-    counts = facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*map(named, on)).alias("hash")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row["hash"] for row in hot.collect()]
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The salts that the most frequent keys in a sample need, by hash. Missing one costs balance, never rows."""
+    needed = F.least(F.ceil(F.count("*") / SAMPLE_FRACTION / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("salts")
+    keys = facts.sample(SAMPLE_FRACTION, seed=0).groupBy(F.expr(_hash_sql(on))).agg(needed, F.count("*").alias("rows"))
+    hot = keys.where(F.col("salts") > 1).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
+    return {key_hash: salts for key_hash, salts, _ in hot.collect()}
+
+
+def _salts_of(names: Sequence[str], hot: Mapping[int, int]) -> Column:
+    entries = ", ".join(f"{key_hash}L, {salts}" for key_hash, salts in hot.items())
+    return F.when(hash_among(names, hot), F.expr(f"map({entries})[{_hash_sql(names)}]")).otherwise(1)
 
 
 def join_lookup(
@@ -52,7 +62,7 @@ def join_lookup(
 
     The lookup is measured, unless its size is given, and broadcast if it is within the session's
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled: facts of a hot key are dealt out
-    over salts, and that key's lookup rows are repeated for every salt.
+    over salts in proportion to their number, and that key's lookup rows are repeated for every salt.
     """
     check_choice("how", how, ("left", "inner"))
     aliases = [f"_lookup_key_{i}" for i in range(len(on))]
@@ -66,16 +76,16 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), matches, how).drop(*aliases)
 
     # The merge hints keep Spark from broadcasting after all: its estimates overlook compression and exploded rows.
-    hot = _hot_key_hashes(facts, on)
+    hot = _hot_keys(facts, on)
     if not hot:
         return facts.join(lookup.hint("merge"), matches, how).drop(*aliases)
 
     # Equal keys hash equally only if their types are equal too.
     hashed = {f"{key}_hashed": F.col(key).try_cast(facts.schema[name].dataType) for name, key in zip(on, aliases)}
-    last_salt = F.when(hash_among(list(hashed), hot), SALTS - 1).otherwise(0)
+    last_salt = _salts_of(list(hashed), hot) - 1
     repeated = lookup.withColumns(hashed).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     # Salting by input partition also parts exact copies of a row, and a retried task picks the same salt again.
-    salted = facts.withColumn("_salt", F.when(hash_among(on, hot), F.spark_partition_id() % SALTS).otherwise(0))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % _salts_of(on, hot))
     joined = salted.join(repeated.hint("merge"), [*matches, F.col("_salt") == F.col("_lookup_salt")], how)
     return joined.drop(*aliases, *hashed, "_salt", "_lookup_salt")
 

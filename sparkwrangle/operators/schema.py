@@ -126,7 +126,7 @@ def cast_columns(df: DataFrame, groups: Mapping[str, Sequence[str]], *, on_missi
 
 
 def detect_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """For text columns, the first of boolean, int, double, date and string that fits all their non-null values."""
+    """For text columns, the first of boolean, int, bigint, double, date and string that fits all their values."""
     if not columns:
         return {}
     fits = df.select(*(casts.fitting_types(named(name)).alias(f"c{i}") for i, name in enumerate(columns)))

@@ -83,7 +83,8 @@ def deal_stages_by_report_week(
 
 def _each_from(days: Sequence[dt.date], first: str) -> Column:
     """Generates those of the days that are not before the date in the column ``first``."""
-    return F.explode(F.filter(F.lit(list(days)).cast("array<date>"), lambda day: day >= F.col(first)))
+    listed = F.lit([day.isoformat() for day in days]).cast("array<date>")
+    return F.explode(F.filter(listed, lambda day: day >= F.col(first)))
 
 
 def latest_changes(changes: DataFrame, days: Sequence[dt.date]) -> DataFrame:
