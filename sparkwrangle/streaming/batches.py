@@ -1,12 +1,14 @@
-"""The source and the sink that all streaming jobs share."""
+"""What the streaming jobs share: their source, the removal of redeliveries, and the handing over of batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwrangle.functions.columns import named
 from sparkwrangle.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1_000
@@ -19,6 +21,16 @@ def read_landing_folder(
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    A streaming ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate reduces them first,
+    and a row is new as long as the first and the last batch that saw it have the same timestamp.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*map(named, stream.columns))
+    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], out_dir: str, every: str | None
 ) -> StreamingQuery:

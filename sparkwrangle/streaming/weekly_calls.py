@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkwrangle.functions.dates import day_of
 from sparkwrangle.functions.numbers import total
 from sparkwrangle.operators.periods import DEFAULT_SCHEDULE, ReportSchedule
-from sparkwrangle.operators.rows import latest_rows
 from sparkwrangle.session import changed_settings
 from sparkwrangle.sinks.versioned import VersionedTable, month_partition
-from sparkwrangle.streaming.batches import start_batches
+from sparkwrangle.streaming.batches import first_arrivals, start_batches
 
+_WEEK = ("project_id", "report_week")
+_FIGURES = ("n_calls", "n_target", "talk_seconds", "n_late")
 # Keeps the state off the executors' heaps, and saves only what each batch changes in it.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,37 +28,30 @@ def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/weekly_calls", month_partition(F.col("report_week")))
 
 
-def _merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """A week only ever gains calls, so its row with the most is the current one."""
-    return latest_rows(stored.unionByName(changed), ["project_id", "report_week"], ["n_calls"])
+def _add_up(stored: DataFrame, new_calls: DataFrame) -> DataFrame:
+    return stored.unionByName(new_calls).groupBy(*_WEEK).agg(*(total(name).alias(name) for name in _FIGURES))
 
 
 def follow_weekly_calls(
     calls: DataFrame, out_dir: str, *, schedule: ReportSchedule = DEFAULT_SCHEDULE, every: str | None = None
 ) -> StreamingQuery:
-    """Upserts the weeks that each batch of calls changes into ``weekly_calls``.
+    """Adds each call, when it first arrives, to its week in ``weekly_calls``.
 
-    A call may be redelivered at any time, so there is no watermark. The state holds one id per call of the
+    A call may be redelivered at any time, so there is no watermark. The state holds one narrow row per call of the
     schedule's range, and stops growing when that range is over.
     """
     day = day_of("started_at")
-    weeks = (
-        calls.where(schedule.covers(day))
-        .withColumn("report_week", schedule.report_week(day))
-        .select("call_id", "project_id", "report_week", "received_at", "is_target", "talk_seconds")
-        .dropDuplicates(["call_id"])
-        .groupBy("project_id", "report_week")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if("is_target").alias("n_target"),
-            total("talk_seconds").alias("talk_seconds"),
-            F.count_if(day_of("received_at") > F.col("report_week")).alias("n_late"),
-        )
-    )
+    figures = (F.lit(1), F.col("is_target"), F.col("talk_seconds"), day_of("received_at") > F.col("report_week"))
+    in_weeks = calls.where(schedule.covers(day)).withColumn("report_week", schedule.report_week(day))
+    counted = in_weeks.select("call_id", *_WEEK, *(f.cast("long").alias(name) for f, name in zip(figures, _FIGURES)))
     table = _table(calls.sparkSession, out_dir)
-    # A replayed batch isn't skipped: it must be computed for Spark to commit its state, and merging it is harmless.
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch, which the table skips, has to be computed here for Spark to commit its state.
+        table.update(batch, _add_up, partitions=table.partitions_of(batch), batch_id=batch_id)
+
     with changed_settings(calls.sparkSession, _STATE_ON_DISK):
-        return start_batches(weeks, lambda batch, _: table.update(batch, _merge), out_dir, every)
+        return start_batches(first_arrivals(counted).drop("call_id"), store, out_dir, every)
 
 
 def read_weekly_calls(spark: SparkSession, out_dir: str) -> DataFrame:
