@@ -65,11 +65,15 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
     return _WIDTHS.get(type(data_type), 8)
 
 
-def measure(df: DataFrame) -> TableSize:
-    """Counts rows and uncompressed bytes in one pass: the width of fixed-width cells and the UTF-8 length of text."""
-    row_bytes = F.lit(_total([_value_bytes(named(field.name), field.dataType) for field in df.schema]))
-    rows, size = df.agg(F.count("*"), F.sum(row_bytes)).first()
-    return TableSize(rows, size or 0)
+def measure(df: DataFrame, *, compute_all: bool = False) -> TableSize:
+    """Counts rows and uncompressed bytes in one pass: the width of fixed-width cells and the UTF-8 length of text.
+
+    Fixed-width columns aren't read for that, unless ``compute_all`` asks to bring out any error in them.
+    """
+    sizes = {field.name: _value_bytes(named(field.name), field.dataType) for field in df.schema}
+    probes = [F.max(F.hash(named(name))) for name, size in sizes.items() if compute_all and isinstance(size, int)]
+    rows, n_bytes, *_ = df.agg(F.count("*"), F.sum(F.lit(_total(list(sizes.values())))), *probes).first()
+    return TableSize(rows, n_bytes or 0)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import functions as fn
 from sparkwrangle import operators as ops
-from sparkwrangle.operators.records import key_types, record_cells
+from sparkwrangle.operators.records import NOT_A_RECORD, key_types, record_cells
 from sparkwrangle.plans.outputs import output_folder, report
 from sparkwrangle.session import run_together
 from sparkwrangle.sinks.tables import append_new_rows, by_month, publish
@@ -38,7 +38,7 @@ def _parse_once(leads: DataFrame, parse: Callable[[str], Column] = fn.parse_reco
 
 def _quarantine(parsed: DataFrame, out: str) -> None:
     broken = parsed.where(F.col("record").isNull()).drop("record")
-    report(broken.withColumn("reason", F.lit("not a JSON object")), f"{out}/quarantine")
+    report(broken.withColumn("reason", F.lit(NOT_A_RECORD)), f"{out}/quarantine")
 
 
 def lead_records_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,11 +73,10 @@ def flatten_records_strict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, on_uneven: str = "skip"
 ) -> DataFrame:
     """The site form's leads as text. Records with other keys go to ``quarantine``, and with ``error`` fail the job."""
-    leads = read_table(spark, data_dir, "lead_records").where(F.col("feed") == "site")
-    site = unique_leads(leads.select("lead_id", "payload"))
     out = output_folder(spark, out_dir, "flatten_records_strict")
-    report(ops.uneven_records(site, "payload", SITE_KEYS), f"{out}/quarantine")
-    flat = ops.flatten_records_strict(site, "payload", SITE_KEYS, on_uneven=on_uneven)
+    site = read_table(spark, data_dir, "lead_records").where(F.col("feed") == "site").select("lead_id", "payload")
+    report(unique_leads(ops.uneven_records(site, "payload", SITE_KEYS)), f"{out}/quarantine")
+    flat = unique_leads(ops.flatten_records_strict(site, "payload", SITE_KEYS, on_uneven=on_uneven))
     return flat.withColumnsRenamed({"id": "record_id", "name": "lead_name"})
 
 

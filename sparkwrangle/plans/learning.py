@@ -30,8 +30,8 @@ def learn_target_calls(spark: SparkSession, data_dir: str, train_until: dt.date
     calls = read_table(spark, data_dir, "call_log")
     is_labelled = F.col("is_target").isNotNull()
     is_training = is_labelled & (F.col("started_at") < midnight(train_until))
-    training, others = (calls.where(rows).dropDuplicates(["call_id"]) for rows in (is_training, ~is_training))
-    return models.score_calls(training, others).select("call_id", is_labelled.alias("is_holdout"), "score")
+    scored = models.score_calls(calls.where(is_training).dropDuplicates(["call_id"]), calls.where(~is_training))
+    return scored.select("call_id", is_labelled.alias("is_holdout"), "score").dropDuplicates(["call_id"])
 
 
 def learn_missed_phrase_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ class FolderTable:
         return self.spark.read.parquet("/".join([self.path, *self._partition_folders()[:1]])).schema
 
     def count_files(self) -> int:
-        return sum(storage.count_entries(self.spark, f"{self.path}/{files}") for files in ("part-*", "*=*/part-*"))
+        return storage.count_files(self.spark, self.path) - storage.count_entries(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.path)
@@ -134,7 +134,7 @@ class CatalogTable:
         return self.read().drop(*self._partition_columns()).schema
 
     def count_files(self) -> int:
-        return len(self.read().inputFiles()) if self.exists() else 0
+        return len(self.read().inputFiles())
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

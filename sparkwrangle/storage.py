@@ -46,6 +46,12 @@ def count_entries(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie below a folder. The file system counts them without handing over a listing."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def timestamped_name(name: str, now: dt.datetime) -> str:
     """``sales.csv`` as ``sales_20240315_102030.csv``."""
     base, extension = re.fullmatch(r"(.*?)(\.[A-Za-z0-9]+)?", name, re.DOTALL).groups("")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkwrangle import functions as fn
 from sparkwrangle import operators as ops
+from sparkwrangle.operators.records import NOT_A_RECORD
 from sparkwrangle.session import run_together
 from sparkwrangle.sinks.tables import append_new_rows, by_month
 from sparkwrangle.streaming.batches import start_batches
@@ -44,11 +45,12 @@ def follow_lead_intake(
         fn.normalize_phone(fn.first_stated(record, "phone", "phone_number")).alias("phone_key"),
         F.array_size(F.map_keys(record)).alias("n_fields"),
         F.when(record.isNull(), F.col("payload")).alias("payload"),
+        F.when(record.isNull(), NOT_A_RECORD).alias("reason"),
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         usable = ops.join_lookup(batch.where(F.col("n_fields") > 0), clients, ["project_id"], lookup_size=clients_size)
-        broken = batch.where(F.isnull("n_fields")).select("lead_id", "project_id", "feed", "received_at", "payload")
+        broken = batch.where(F.isnotnull("reason")).drop("lead_name", "phone_key", "n_fields")
         run_together(
             leads.sparkSession,
             lambda: append_new_rows(usable.select(*LEAD_COLUMNS), f"{out_dir}/leads", ["lead_id"], _LAYOUT),

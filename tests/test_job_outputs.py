@@ -1,10 +1,13 @@
 """What jobs store beside their result: quarantines, reports, saved files and the state that lets them resume."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from sparkwrangle import sinks, sources
-from sparkwrangle.cli import main
+from sparkwrangle.cli import find_jobs, main
 from sparkwrangle.plans import ad_stats, ad_stats_sql, budgets, contacts_sql, drive, leads, refresh, servers, sheets
 from tests.odd_tables import DRIVE_BODIES, HEADERS, SERVER_BODIES
 from tests.support import assert_matches_sql, assert_rows, day, moment, run_sql, tuples, write_tables
@@ -65,6 +68,11 @@ def test_the_command_line_refuses_bad_arguments(command):
     assert main(command) == 2
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^### `(\w+)`", catalogue, re.MULTILINE)) == set(find_jobs())
+
+
 def test_a_resumable_load_stores_every_row_once(spark, odd_dir, out, stored):
     for _ in range(2):
         assert main(["resumable_stats_load", f"data_dir={odd_dir}", f"out_dir={out}", "n_chunks=7"]) == 0
@@ -141,6 +149,18 @@ def test_lead_feeds_keep_what_they_drop_and_can_be_appended_again(spark, tmp_pat
     assert_rows(stored("quarantine", "lead_id", "payload"), [(2, "[]")])
 
 
+def test_the_wide_lead_tables_have_a_column_for_every_key(spark, odd_dir, out, stored):
+    leads.lead_records_to_table(spark, odd_dir, f"{out}/text")
+    leads.flatten_records_typed(spark, odd_dir, f"{out}/typed")
+    expected = {"never": "string", "Phone_2": "string", "a.b c`": "double", "id": "bigint", "consent": "boolean"}
+    assert expected.items() <= dict(stored("typed/leads").dtypes).items()
+    assert stored("text/leads").columns == stored("typed/leads").columns
+    everything = stored("text/leads", "lead_id").union(stored("text/quarantine", "lead_id"))
+    assert_matches_sql(
+        everything, "SELECT DISTINCT lead_id FROM lead_records WHERE payload IS DISTINCT FROM '{}'", odd_dir
+    )
+
+
 def test_the_nightly_refresh_resumes_and_agrees_with_its_sources(spark, odd_dir, out, stored):
     as_of = day("2030-01-01")
     with sources.embedded_database(spark) as database:

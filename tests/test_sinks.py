@@ -58,11 +58,12 @@ def test_bad_loads_leave_the_table_alone(spark, target):
     assert read().count() == 5
 
 
-def test_a_failed_replace_raises_and_adds_nothing(spark, tmp_path):
-    sinks.write_chunked(spark.range(5), str(tmp_path))
+def test_a_replace_with_rows_that_fail_raises_and_keeps_the_old_ones(spark, target):
+    table, read = target
+    sinks.write_chunked(spark.range(5), table)
     with pytest.raises(Exception, match="made-up failure"):
-        sinks.write_chunked(failing(spark.range(-50, 5)), str(tmp_path), replace=True)
-    assert spark.read.schema("id long").parquet(str(tmp_path)).where("id < 0").isEmpty()
+        sinks.write_chunked(failing(spark.range(-50, 5)), table, replace=True)
+    assert_rows(read(), [(n,) for n in range(5)])
 
 
 def test_a_large_load_is_cut_into_chunks(spark, tmp_path):

@@ -93,6 +93,8 @@ def test_late_calls_join_their_week_and_repeats_do_not(spark, tmp_path):
         streaming.read_weekly_calls(spark, out),
         [(None, day("2023-01-12"), 2, 1, 35, 1), (None, day("2023-03-16"), 1, 0, 0, 0)],
     )
+    assert "RocksDB" in (tmp_path / "out" / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_restatement_replaces_the_earlier_figure(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Column functions for numbers, dates, phones, patterns and key=value tokens."""
+"""Column functions for numbers, dates, phones, patterns and key=value tokens. The phones are made up."""
 
 import random
 
