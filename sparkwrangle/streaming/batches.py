@@ -32,9 +32,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def start_batches(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], out_dir: str, every: str | None
+    stream: DataFrame, store: Callable[[DataFrame, int], None], out_dir: str, every: str | None, *, cache: bool = True
 ) -> StreamingQuery:
-    """Hands each batch and its id to ``store``, which may read the batch several times.
+    """Hands each batch and its id to ``store``; ``cache`` lets it read the batch several times.
 
     With an interval such as ``5 minutes`` as ``every``, the query runs until it is stopped. Without one, it works
     off what has arrived and ends, which suits a scheduler.
@@ -48,4 +48,4 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/progress")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(store_cached).start()
+    return timed.foreachBatch(store_cached if cache else store).start()

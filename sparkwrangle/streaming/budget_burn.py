@@ -6,43 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwrangle import storage
 from sparkwrangle.functions.dates import month_start
-from sparkwrangle.functions.numbers import total
-from sparkwrangle.plans.ad_stats import merge_versions, stat_versions, stats_table
+from sparkwrangle.plans.ad_stats import ARRIVAL_ORDER, STAT_KEY, latest_versions, stat_versions
 from sparkwrangle.plans.budgets import monthly_budgets
 from sparkwrangle.plans.spend import spent_share
+from sparkwrangle.sinks.tables import by_month, publish
 from sparkwrangle.sinks.versioned import VersionedTable, month_partition
 from sparkwrangle.streaming.batches import start_batches
 
+_MONTH = ["project_id", "spend_month"]
+
 
 def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/burn", month_partition(F.col("spend_month")))
 
 
-def _burn(current: DataFrame, plans: DataFrame) -> DataFrame:
-    budgets = monthly_budgets(plans, "project_id").withColumnRenamed("month", "spend_month")
-    return (
-        current.groupBy("project_id", month_start("stat_day").alias("spend_month"))
-        .agg(total("spend").alias("spend"), F.max("stat_day").alias("last_day"))
-        .join(budgets, ["project_id", "spend_month"], "left")
-        .withColumn("spent_share", spent_share("spend", "budget"))
-    )
+def _earlier_versions(log: str, batch_id: int, arrived: DataFrame) -> DataFrame:
+    """What earlier batches said about the figures that arrived. Only the months of this batch are read."""
+    spark = arrived.sparkSession
+    months = storage.list_names(spark, f"{log}/batch={batch_id}", "*=*")
+    if not months or batch_id == 0:
+        return arrived.limit(0)
+    reader = spark.read.schema(arrived.schema).option("basePath", log)
+    earlier = reader.parquet(*(f"{log}/batch=*/{month}" for month in months)).where(F.col("batch") < batch_id)
+    same_figure = [earlier[name].eqNullSafe(arrived[name]) for name in STAT_KEY]
+    return earlier.join(arrived, same_figure, "left_semi").select(*arrived.columns)
+
+
+def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each figure that arrived, by how much it moves its month's ``spend``: not at all if it is outdated."""
+    versions = earlier.withColumn("is_earlier", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    now, before = F.max_by("spend", arrival), F.max_by("spend", F.when(F.col("is_earlier"), arrival))
+    moved = versions.groupBy(*STAT_KEY).agg((F.zeroifnull(now).cast("long") - F.zeroifnull(before)).alias("spend"))
+    return moved.select("project_id", month_start("stat_day"), "spend", "stat_day").toDF(*_MONTH, "spend", "last_day")
 
 
 def follow_budget_burn(stats: DataFrame, plans: DataFrame, out_dir: str, *, every: str | None = None) -> StreamingQuery:
-    """Merges a stream of export rows into ``stats`` and keeps the totals in ``burn``.
+    """Keeps the totals of a stream of export rows in ``burn``.
 
-    A restatement replaces a figure instead of adding to it, so the months that a batch touches are totalled anew
-    from the merged rows. Other months are neither read nor written.
+    A restatement replaces a figure instead of adding to it. Each batch is therefore appended to the log
+    ``versions`` and adds to the totals only its difference from the versions before. Stored figures are never
+    rewritten, so what a batch writes grows with the batch and not with the history.
     """
-    current, totals = stats_table(stats.sparkSession, out_dir), _table(stats.sparkSession, out_dir)
+    totals, log = _table(stats.sparkSession, out_dir), f"{out_dir}/versions"
+    budgets = monthly_budgets(plans, "project_id").withColumnRenamed("month", "spend_month")
+
+    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return (
+            stored.select(*changes.columns)
+            .union(changes)
+            .groupBy(*_MONTH)
+            .agg(F.sum("spend").alias("spend"), F.max("last_day").alias("last_day"))
+            .join(budgets, _MONTH, "left")
+            .withColumn("spent_share", spent_share("spend", "budget"))
+        )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        months = current.partitions_of(batch)
-        current.update(batch, merge_versions, partitions=months, batch_id=batch_id)
-        totals.update(_burn(current.read(months), plans), lambda _, fresh: fresh, partitions=months, batch_id=batch_id)
+        arrived = publish(latest_versions(batch), f"{log}/batch={batch_id}", by_month("stat_day"))
+        months = totals.partitions_of(arrived.withColumnRenamed("stat_day", "spend_month"))
+        changes = _changes(_earlier_versions(log, batch_id, arrived), arrived)
+        totals.update(changes, add_up, partitions=months, batch_id=batch_id)
 
-    return start_batches(stat_versions(stats), store, out_dir, every)
+    return start_batches(stat_versions(stats), store, out_dir, every, cache=False)
 
 
 def read_budget_burn(spark: SparkSession, out_dir: str) -> DataFrame:
