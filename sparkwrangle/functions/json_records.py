@@ -24,7 +24,6 @@ LOSSLESS_JSON = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_DECIMAL = "0.0" + "#" * 339
-_ESCAPED_SURROGATE = "\\uD"
 
 
 def to_json_text(nested: ColumnOrName) -> Column:
@@ -71,14 +70,24 @@ def _unescape_surrogates(json_text: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(json_text, F.lit(rf"{pair}|\\.|[^\\]+"), 0), restore), "")
 
 
+def _plain_numbers(json_text: Column) -> Column:
+    """Undoes the exponent notation in which Spark writes large and small fractions. Strings are left alone."""
+
+    def rewrite(token: Column) -> Column:
+        plain = F.call_function("format_number", token.try_cast("double"), F.lit(_PLAIN_DECIMAL))
+        return F.when(token.rlike(r"\A[-0-9.]++E"), plain).otherwise(token)
+
+    tokens = F.regexp_extract_all(json_text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|[^-0-9"]++'), 0)
+    return F.array_join(F.transform(tokens, rewrite), "")
+
+
+def _may_need_rewriting(text: Column) -> Column:
+    return text.contains("\\uD") | (text.contains("E") & text.rlike("[0-9]E-?[0-9]"))
+
+
 def _text_form(text: Column, kind: Column) -> Column:
-    plain_number = F.call_function("format_number", text.try_cast("double"), F.lit(_PLAIN_DECIMAL))
-    return (
-        F.when(kind == "string", text)
-        .when((kind == "number") & text.contains("E"), plain_number)
-        .when(text.contains(_ESCAPED_SURROGATE), _unescape_surrogates(text))
-        .otherwise(text)
-    )
+    rewritten = _unescape_surrogates(_plain_numbers(text))
+    return F.when((kind != "string") & _may_need_rewriting(text), rewritten).otherwise(text)
 
 
 def _fields(top_level: Column, payload: ColumnOrName) -> Column:
@@ -107,11 +116,8 @@ def parse_record(payload: ColumnOrName) -> Column:
 
     def finish(record: Column) -> Column:
         has_repeats = F.array_size(F.array_distinct(F.map_keys(record))) < F.size(record)
-        may_need_rewriting = F.exists(
-            F.map_values(record),
-            lambda text: text.contains(_ESCAPED_SURROGATE) | (text.contains("E") & text.rlike(r"\A[-0-9.]+E")),
-        )
-        return F.when(has_repeats | may_need_rewriting, bind(_fields(record, payload), fields_to_map)).otherwise(record)
+        is_irregular = has_repeats | F.exists(F.map_values(record), _may_need_rewriting)
+        return F.when(is_irregular, bind(_fields(record, payload), fields_to_map)).otherwise(record)
 
     return bind(_top_level(payload), finish)
 

@@ -16,7 +16,7 @@ from tests.support import assert_results, assert_rows, evaluate, frame, run_sql,
 
 KINDS = {list: "array", bool: "boolean", int: "number", float: "number", dict: "object", str: "string"}
 TEXTS = st.text('aAE1.-"\\/ :,{}[]\nuDя🏠', max_size=6) | st.sampled_from(["true", "1.0E7", "\\uD83C\\uDFE0"])
-SCALARS = st.none() | st.booleans() | st.integers() | st.integers(-999, 999).map(lambda n: n / 8) | TEXTS
+SCALARS = st.none() | st.booleans() | st.integers() | st.integers(-(10**12), 10**12).map(lambda n: n / 8) | TEXTS
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3))
 UNEVEN = [
     (1, '{"id":1,"tags":["a","b"],"geo":{"city":"Омск"}}'),
@@ -65,6 +65,7 @@ def test_damaged_payloads_are_records_exactly_when_python_says_so(spark):
 
 def test_fractions_are_written_in_plain_notation(spark):
     expected = {'{"x":1.50}': "1.5", '{"x":12345678.5}': "12345678.5", '{"x":1e-7}': "0.0000001", '{"x":"1E7"}': "1E7"}
+    expected['{"x":[-12345678.5,"\\"1.0E7",{"1E1":1e-7},true]}'] = '[-12345678.5,"\\"1.0E7",{"1E1":0.0000001},true]'
     assert_results(spark, lambda payload: fn.first_stated(fn.parse_record(payload), "x"), expected)
 
 
