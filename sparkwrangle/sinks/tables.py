@@ -178,5 +178,7 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], partitioning:
     table, new = FolderTable(df.sparkSession, path), df.dropDuplicates(list(keys))
     if table.exists():
         touched = [row[0] for row in df.select(partitioning.value.cast("string")).distinct().collect()]
+        if not touched:
+            return
         new = new.join(table.read_partitions(touched, df.schema), list(keys), "left_anti")
     table.save(table_writer(_balanced(new.select(*map(named, df.columns)), partitioning), partitioning, replace=False))
