@@ -79,12 +79,17 @@ def typed_arguments(job: Job, arguments: Mapping[str, str]) -> dict[str, Any]:
     return typed
 
 
+def _usage(jobs: Mapping[str, Job]) -> str:
+    summaries = (f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in sorted(jobs.items()))
+    return "\n".join([__doc__, *summaries]).replace("``", "")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Runs a job, and writes its result to ``result=<path>`` or else shows its first rows. Lists jobs if given none."""
     name, *tokens = (sys.argv[1:] if argv is None else argv) or [None]
     jobs = find_jobs()
     if name not in jobs:
-        print(__doc__, *(f"  {key}: {job.__doc__.splitlines()[0]}" for key, job in sorted(jobs.items())), sep="\n")
+        print(_usage(jobs))
         return 2 if name else 0
     try:
         arguments = parse_arguments(tokens)

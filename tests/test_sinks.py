@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
 from sparkwrangle import sinks
+from sparkwrangle.operators.sizing import TableSize
 from sparkwrangle.session import changed_settings
+from sparkwrangle.sinks import warehouse
 from tests.support import assert_rows, day, frame, moment, tuples
 
 CALLS = "id int, at timestamp_ntz, seen date"
@@ -66,6 +68,14 @@ def test_a_replace_with_rows_that_fail_raises_and_keeps_the_old_ones(spark, targ
     assert_rows(read(), [(n,) for n in range(5)])
 
 
+def test_a_replace_whose_write_fails_raises_and_does_not_append(spark, tmp_path, monkeypatch):
+    sinks.write_chunked(spark.range(5), str(tmp_path))
+    monkeypatch.setattr(warehouse, "measure", lambda df, compute_all: TableSize(55, 440))
+    with pytest.raises(Exception, match="made-up failure"):
+        sinks.write_chunked(failing(spark.range(-50, 5)), str(tmp_path), replace=True)
+    assert spark.read.schema("id long").parquet(str(tmp_path)).where("id < 0").isEmpty()
+
+
 def test_a_large_load_is_cut_into_chunks(spark, tmp_path):
     result = sinks.write_chunked(spark.range(10, numPartitions=1), str(tmp_path), budget=ops.ChunkBudget(30))
     assert result.chunks == 3

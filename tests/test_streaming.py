@@ -12,19 +12,23 @@ JANUARY, FEBRUARY, MARCH = moment("2023-01-10"), moment("2023-02-10"), moment("2
 
 
 def follow_deliveries(spark, tmp_path, table, columns, deliveries, follow):
-    """Runs a new query after each delivery. The first one's commit is lost, as in a crash just after its writes."""
+    """Runs a new query after each delivery. Each batch's commit is lost once, as in a crash just after its writes."""
     landing, out = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
-    for number, rows in enumerate(deliveries):
-        pq.write_table(
-            arrow_table(table, [dict(zip(columns.split(), row)) for row in rows]), landing / f"{number}.parquet"
-        )
+
+    def run():
         query = follow(streaming.read_landing_folder(spark, str(landing), table), str(out))
         query.awaitTermination()
-        if number == 0:
-            for commit in (out / "progress" / "commits").iterdir():
-                commit.unlink()
-    assert [progress.batchId for progress in query.recentProgress] == [0, 1]
+        return [progress.batchId for progress in query.recentProgress]
+
+    batches = []
+    for number, rows in enumerate(deliveries):
+        records = [dict(zip(columns.split(), row)) for row in rows]
+        pq.write_table(arrow_table(table, records), landing / f"{number}.parquet")
+        batches += run()
+        for commit in (out / "progress" / "commits").glob(f"*{number}*"):
+            commit.unlink()
+    assert batches + run() == [0, 0, 1, 1]
     return str(out)
 
 
