@@ -7,8 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwrangle import sinks, sources
-from sparkwrangle.cli import find_jobs, main
-from sparkwrangle.plans import ad_stats, ad_stats_sql, budgets, contacts_sql, drive, leads, refresh, servers, sheets
+from sparkwrangle.cli import find_jobs, main, typed_arguments
+from sparkwrangle.plans import (
+    ad_stats,
+    ad_stats_sql,
+    budgets,
+    contacts_sql,
+    drive,
+    leads,
+    refresh,
+    servers,
+    shaping,
+    sheets,
+)
 from tests.odd_tables import DRIVE_BODIES, HEADERS, SERVER_BODIES
 from tests.support import assert_matches_sql, assert_rows, day, moment, run_sql, tuples, write_tables
 
@@ -68,6 +79,28 @@ def test_the_command_line_refuses_bad_arguments(command):
     assert main(command) == 2
 
 
+def test_the_command_line_takes_a_database_login_from_the_environment(monkeypatch):
+    # The login is made up for the test.
+    for name, value in {"PGHOST": "db.example", "PGPORT": "6432", "PGUSER": "app", "PGPASSWORD": "not-real"}.items():
+        monkeypatch.setenv(name, value)
+    arguments = {"data_dir": "x", "as_of": "2023-03-15", "database": "reports"}
+    assert typed_arguments(refresh.client_report_refresh, arguments) == {
+        "data_dir": "x",
+        "as_of": day("2023-03-15"),
+        "database": sources.Database.postgres("db.example", 6432, "reports", "app", "not-real"),
+    }
+
+
+def test_drifting_export_columns_are_reported_and_do_not_stop_the_jobs(spark, odd_dir, tmp_path, caplog):
+    stats = sources.read_table(spark, odd_dir, "ad_stats")
+    stats.withColumnRenamed("spend", "cost").write.parquet(f"{tmp_path}/ad_stats.parquet")
+    repaired = ad_stats.ad_stats_repair(spark, str(tmp_path))
+    assert_rows(repaired.agg(F.count("*"), F.count("spend")), [(ad_stats.dated_stats(stats).count(), 0)])
+    assert "extra columns: ['cost']; missing columns: ['spend']" in caplog.text
+    with pytest.warns(UserWarning, match="spend"):
+        assert shaping.cast_columns(spark, str(tmp_path)).count() == stats.count()
+
+
 def test_every_job_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^### `(\w+)`", catalogue, re.MULTILINE)) == set(find_jobs())
