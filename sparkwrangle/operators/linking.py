@@ -7,9 +7,6 @@ long chains need few passes and every pass is cheaper than the one before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +15,6 @@ from sparkwrangle.operators.joins import join_lookup
 from sparkwrangle.operators.sizing import TableSize
 from sparkwrangle.storage import materialize, materialize_counted
 
-# A contracted graph this small is finished in one step, since further passes would be all overhead.
-FINISH_BELOW_EDGES = 100_000
-
 
 def _id_table_size(rows: int, columns: int = 2) -> TableSize:
     return TableSize(rows, rows * columns * 8)
@@ -49,40 +43,32 @@ def _contract(edges: DataFrame, parents: DataFrame, n_nodes: int) -> DataFrame:
     ).distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = above
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[find(a)] = find(b)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(map(find, nodes), pa.int64())})
-
-
-def _component_roots(edges: DataFrame, finish_below: int) -> tuple[DataFrame, int]:
-    """``node, root`` for edges ``a, b``, with one root per connected component, and the number of nodes."""
+def _component_roots(edges: DataFrame) -> tuple[DataFrame, int]:
+    """``connected_components``, and the number of nodes."""
     passes: list[tuple[DataFrame, int]] = []
     while True:
         parents, n_nodes = materialize_counted(_choose_parents(edges, seed=len(passes)))
         passes.append((parents, n_nodes))
         edges, n_edges = materialize_counted(_contract(edges, parents, n_nodes))
-        if n_edges <= finish_below:
+        if not n_edges:
             break
 
-    roots, n_roots = edges.coalesce(1).mapInArrow(_union_find, "node long, root long"), 2 * n_edges
+    roots, n_roots = passes.pop()
     for parents, n_nodes in reversed(passes):
         joined = join_lookup(parents, roots.toDF("parent", "root"), ["parent"], lookup_size=_id_table_size(n_roots))
         roots, n_roots = materialize(joined.select("node", F.coalesce("root", "parent").alias("root"))), n_nodes
-    return roots, n_roots
+    return roots.toDF("node", "root"), n_roots
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every end of the edges ``a, b``. The root is one node of a component, the same for all.
+
+    The edges are read several times, so materialize costly ones.
+    """
+    return _component_roots(edges)[0]
 
 
-def link_groups(df: DataFrame, member: str, key: str, *, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
+def link_groups(df: DataFrame, member: str, key: str) -> DataFrame:
     """One row per member, an integer id, with its group's least member as ``group_id`` and the ``group_size``.
 
     Null keys link nothing. The members of a key are tied to its least member rather than to each other, so a key
@@ -93,7 +79,7 @@ def link_groups(df: DataFrame, member: str, key: str, *, finish_below: int = FIN
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = join_lookup(keyed, hubs.drop("members"), ["key"], "inner").where(F.col("node") != F.col("hub"))
 
-    roots, n_linked = _component_roots(materialize(spokes.select("hub", "node").toDF("a", "b")), finish_below)
+    roots, n_linked = _component_roots(materialize(spokes.select("hub", "node").toDF("a", "b")))
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = join_lookup(roots, groups, ["root"], "inner", lookup_size=_id_table_size(n_linked // 2, columns=3))
     return (

@@ -53,5 +53,5 @@ def test_link_groups_equal_label_spreading(spark):
                 labels[member] = least[key] = min(labels[member], least.get(key, member))
     sizes = Counter(labels.values())
 
-    groups = ops.link_groups(frame(spark, "member long, key string", pairs), "member", "key", finish_below=100)
+    groups = ops.link_groups(frame(spark, "member long, key string", pairs), "member", "key")
     assert_rows(groups, [(member, label, sizes[label]) for member, label in labels.items()])
