@@ -71,8 +71,10 @@ class Rule:
         found = F.transform(valid, lambda match: span(self.kind, match["start"], match["end"]))
         return F.when(text.contains(self.clue), found).otherwise(F.array())
 
-    def occurs_in(self, text: Column) -> Column:
-        return F.exists(F.regexp_extract_all(text, F.lit(self.pattern), 0), lambda value: self.check(value))
+    def longest_match(self, text: Column) -> Column:
+        """The length of the longest match that passes the check, or null."""
+        values = F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        return F.array_max(F.transform(values, lambda value: F.when(self.check(value), F.length(value))))
 
 
 def apply_rules(text: Column, rules: Sequence[Rule]) -> Column:
