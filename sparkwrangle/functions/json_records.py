@@ -2,8 +2,8 @@
 
 Keys are case-sensitive, and of a repeated key the last wins. Every value has a text form: a string's content,
 ``true`` or ``false``, a number in plain decimal notation, or compact JSON with keys in source order and non-ASCII
-characters unescaped. JSON null has none. Spark's variant type can't stand in here, since it sorts nested keys
-and by default rejects repeated ones.
+characters unescaped. A number too large for a double stays as it was written, and JSON null has no text form. Spark's
+variant type can't stand in here, since it sorts nested keys and by default rejects repeated ones.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ LOSSLESS_JSON = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_DECIMAL = "0.0" + "#" * 339
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+# A code point that Unicode reserves for a program's own use. It marks a number that passes the parser as a string.
+_VERBATIM = "\ufdd0"
 
 
 def to_json_text(nested: ColumnOrName) -> Column:
@@ -77,24 +80,46 @@ def _plain_numbers(json_text: Column) -> Column:
         plain = F.call_function("format_number", token.try_cast("double"), F.lit(_PLAIN_DECIMAL))
         return F.when(token.rlike(r"\A[-0-9.]++E"), plain).otherwise(token)
 
-    tokens = F.regexp_extract_all(json_text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|[^-0-9"]++'), 0)
+    tokens = F.regexp_extract_all(json_text, F.lit(rf'{_STRING_TOKEN}|[-0-9.E]++|[^-0-9"]++'), 0)
     return F.array_join(F.transform(tokens, rewrite), "")
 
 
+def _quote_huge_numbers(payload: ColumnOrName) -> Column:
+    """Turns the numbers that Spark would read as infinite into marked strings."""
+
+    def quote(token: Column) -> Column:
+        is_huge = F.abs(token.try_cast("double")) == float("inf")
+        return F.when(is_huge, F.concat(F.lit(f'"{_VERBATIM}'), token, F.lit('"'))).otherwise(token)
+
+    tokens = F.regexp_extract_all(payload, F.lit(rf'{_STRING_TOKEN}|[-0-9][-+0-9.eE]*+|[^-0-9"]++'), 0)
+    return F.array_join(F.transform(tokens, quote), "")
+
+
+def _may_have_overflowed(text: Column) -> Column:
+    return text.contains('Infinity"')
+
+
 def _may_need_rewriting(text: Column) -> Column:
-    return text.contains("\\uD") | (text.contains("E") & text.rlike("[0-9]E-?[0-9]"))
+    return text.contains("\\uD") | (text.contains("E") & text.rlike("[0-9]E-?[0-9]")) | _may_have_overflowed(text)
 
 
 def _text_form(text: Column, kind: Column) -> Column:
-    rewritten = _unescape_surrogates(_plain_numbers(text))
-    return F.when((kind != "string") & _may_need_rewriting(text), rewritten).otherwise(text)
+    rewritten = F.regexp_replace(_unescape_surrogates(_plain_numbers(text)), f'"{_VERBATIM}([^"]++)"', "$1")
+    return (
+        F.when(kind == "string", text)
+        .when(text.startswith(_VERBATIM), F.substr(text, F.lit(2)))
+        .when(_may_need_rewriting(text) | text.contains(_VERBATIM), rewritten)
+        .otherwise(text)
+    )
 
 
 def _fields(top_level: Column, payload: ColumnOrName) -> Column:
     def field(entry: Column, kind: Column) -> Column:
         return F.struct(entry["key"].alias("key"), _text_form(entry["value"], kind).alias("text"), kind.alias("kind"))
 
-    return last_per_key(F.zip_with(F.map_entries(top_level), F.transform(_marked_values(payload), _kind), field))
+    reparsed = F.from_json(_quote_huge_numbers(payload), "map<string,string>")
+    record = F.when(F.exists(F.map_values(top_level), _may_have_overflowed), reparsed).otherwise(top_level)
+    return last_per_key(F.zip_with(F.map_entries(record), F.transform(_marked_values(payload), _kind), field))
 
 
 def record_fields(payload: ColumnOrName) -> Column:
@@ -103,7 +128,7 @@ def record_fields(payload: ColumnOrName) -> Column:
     ``kind`` is one of ``VALUE_KINDS``, or null for JSON null. Use ``parse_record``, which is faster, if the kinds
     don't matter.
     """
-    return _fields(_top_level(payload), payload)
+    return bind(_top_level(payload), lambda record: _fields(record, payload))
 
 
 def fields_to_map(fields: Column) -> Column:

@@ -11,7 +11,7 @@ from sparkwrangle.functions.casts import parse_boolean_literal
 from sparkwrangle.functions.columns import named
 from sparkwrangle.functions.key_values import token_entries
 from sparkwrangle.functions.numbers import parse_number
-from sparkwrangle.operators.records import MAX_COLUMNS, commonest_keys, map_to_columns
+from sparkwrangle.operators.records import collect_column_types, map_to_columns
 
 
 def explode_key_values(df: DataFrame, tokens: str) -> DataFrame:
@@ -28,19 +28,13 @@ def explode_key_values(df: DataFrame, tokens: str) -> DataFrame:
 
 
 def parse_key_values(
-    df: DataFrame,
-    tokens: str,
-    *,
-    keys: Sequence[str] | None = None,
-    convert_types: bool = True,
-    max_columns: int = MAX_COLUMNS,
+    df: DataFrame, tokens: str, *, keys: Sequence[str] | None = None, convert_types: bool = True
 ) -> DataFrame:
     """Replaces the tokens with one column per key: the listed ones, or all that a pass over the rows finds.
 
-    With ``convert_types``, a column is boolean or double if all its values are. Beyond the ``max_columns`` most
-    frequent keys, the others stay in the map ``other_fields``.
+    With ``convert_types``, a column is boolean or double if all its values are.
     """
-    types, overflow = dict.fromkeys(keys or (), "string"), False
+    types = dict.fromkeys(keys or (), "string")
     if keys is None or convert_types:
         values = explode_key_values(df.select(named(tokens)), tokens)
         booleans, numbers, texts = F.count("bool_value"), F.count("number_value"), F.count("text_value")
@@ -49,10 +43,7 @@ def parse_key_values(
             .when(booleans > 0, "boolean")
             .otherwise("double")
         )
-        key_counts = values.groupBy("key").agg(F.count("*").alias("n_records"), column_type.alias("column_type"))
-        if keys is not None:
-            key_counts, max_columns = key_counts.where(F.col("key").isin(list(keys))), len(keys)
-        found, overflow = commonest_keys(key_counts, max_columns)
-        types |= found
+        found = values.groupBy("key").agg(column_type.alias("column_type"))
+        types |= collect_column_types(found if keys is None else found.where(F.col("key").isin(list(keys))))
     as_maps = df.withColumn(tokens, F.map_from_entries(token_entries(named(tokens))))
-    return map_to_columns(as_maps, tokens, types, overflow=overflow)
+    return map_to_columns(as_maps, tokens, types)

@@ -83,15 +83,34 @@ def test_flatten_records_reads_structs_and_listed_keys(spark):
     assert_rows(ops.flatten_records(structs, "record", keys=["b", "z"]), [("[2,null]", None)])
 
 
-@pytest.mark.parametrize("max_columns", [2, 100])
-def test_no_cell_is_lost_to_clashing_names_or_too_many_keys(spark, max_columns):
-    record = {"n": "1", "N": "2", "n_2": "3", "": "4", "a.`b": "5", "other_fields": "6"}
-    records = frame(spark, "n int, payload string", [(0, json.dumps(record))])
-    flat = ops.flatten_records(records, "payload", max_columns=max_columns)
-    assert len({name.lower() for name in flat.columns}) == len(flat.columns) <= max_columns + 2
+def test_no_cell_is_lost_to_clashing_names(spark):
+    record = {"n": "1", "N": "2", "n_2": "3", "": "4", "a.`b": "5"}
+    flat = ops.flatten_records(frame(spark, "n int, payload string", [(0, json.dumps(record))]), "payload")
+    assert len({name.lower() for name in flat.columns}) == len(flat.columns) == len(record) + 1
     assert_rows(record_cells(flat), [(0, key, value) for key, value in record.items()])
 
 
+def test_each_of_very_many_keys_gets_a_column_of_its_type(spark):
+    record = {f"k{n:04}": n if n % 2 else True for n in range(1500)}
+    tokens = [f"{key}={str(value).upper()}" for key, value in record.items()]
+    rows = frame(spark, "payload string, args array<string>", [(json.dumps(record), tokens)]).repartition(1)
+    texts = ops.flatten_records(rows.select("payload"), "payload")
+    assert_rows(record_cells(texts), [(key, json.dumps(value)) for key, value in record.items()])
+    for wide, number in [
+        (ops.flatten_records_typed(rows.select("payload"), "payload"), "bigint"),
+        (ops.parse_key_values(rows.select("args"), "args"), "double"),
+    ]:
+        assert wide.dtypes == [(key, "boolean" if value is True else number) for key, value in record.items()]
+        assert wide.collect() == [tuple(record.values())]
+
+
+def test_a_number_beyond_the_range_of_doubles_keeps_its_text(spark):
+    records = frame(spark, "payload string", [('{"a":1e400,"b":[-2.5E+999,"Infinity",1e8],"c":"1e400"}',)])
+    expected = [("1e400", '[-2.5E+999,"Infinity",100000000.0]', "1e400")]
+    assert_rows(ops.flatten_records(records, "payload"), expected)
+    assert ops.flatten_records_typed(records, "payload").dtypes == [("a", "double"), ("b", "string"), ("c", "string")]
+
+
 def test_values_that_are_no_records_fail_by_default(spark):
     with pytest.raises(PySparkException, match="no JSON object"):
         ops.flatten_records(frame(spark, "payload string", [('{"a":1}',), ("[1]",)]), "payload").collect()
