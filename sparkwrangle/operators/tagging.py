@@ -1,25 +1,24 @@
 """Tags texts by priority lists of Java regexes.
 
-A list becomes one expression, so every pattern is compiled once per task, matching stops at the first hit,
-and texts are never joined with rules.
+A list of any length becomes one expression, block by block in order of priority. So every pattern is compiled once per
+task, matching stops at the first hit, and texts are never joined with rules.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.casts import to_text
-from sparkwrangle.functions.columns import bind, named
+from sparkwrangle.functions.columns import named
 
 log = logging.getLogger(__name__)
 
-MAX_RULES = 10_000
-_MAX_GENERATED_RULES = 32
+_RULES_PER_BLOCK = 500
 
 
 @dataclass(frozen=True)
@@ -35,44 +34,44 @@ def rules_from_patterns(patterns: Sequence[str]) -> list[Rule]:
 def load_rules(table: DataFrame, rule_set: str) -> list[Rule]:
     """One list of a table of ``rule_id, rule_set, priority, regex``, by priority, then id.
 
-    Invalid patterns are logged and skipped. A list is configuration, so one beyond ``MAX_RULES`` is refused.
+    Invalid patterns are logged and skipped. A list is configuration, which enters the plan whole.
     """
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("regex"))
     listed = table.where(F.col("rule_set") == rule_set).withColumn("is_valid", compiled.isNotNull())
-    rows = listed.orderBy("priority", "rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the rule set {rule_set} has more than {MAX_RULES} rules")
+    rows = sorted(listed.collect(), key=lambda row: (row["priority"], row["rule_id"]))
     if invalid := [row["rule_id"] for row in rows if not row["is_valid"]]:
         log.warning("skipping rules with invalid patterns: %s", invalid)
     return [Rule(row["rule_id"], row["regex"]) for row in rows if row["is_valid"]]
 
 
-def _over_rules(text: Column, rules: Sequence[Rule], build: Callable[[Column], Column]) -> Column:
-    """A long list would outgrow the size limit of a generated method. Inside ``bind``, Spark interprets it instead."""
-    return build(text) if len(rules) <= _MAX_GENERATED_RULES else bind(text, build)
+def _per_block(text: Column, rules: Sequence[Rule], combine: str, outcome: str) -> list[Column]:
+    """For each block of rules, the SQL function ``combine`` of every rule's ``outcome``, which is null if it misses.
 
+    An outcome is SQL that may use ``text``, ``{rule_id}`` and ``{regex}``. One SQL text per block is built much
+    faster than a column per rule, and inside a lambda it can't outgrow the size limit of generated code.
+    """
+
+    def case(rule: Rule) -> str:
+        regex = f"CAST(X'{rule.regex.encode().hex()}' AS STRING)"
+        return f"CASE WHEN text RLIKE {regex} THEN {outcome.format(rule_id=f'{rule.rule_id}L', regex=regex)} END"
+
+    blocks = (rules[start : start + _RULES_PER_BLOCK] for start in range(0, len(rules), _RULES_PER_BLOCK))
+    functions = (F.expr(f"text -> {combine}({', '.join(map(case, block))})") for block in blocks)
+    return [F.get(F.call_function("transform", F.array(text), function), 0) for function in functions]
 
-def _first_hit(
-    text: Column, rules: Sequence[Rule], outcome: Callable[[Column, Rule], Column], data_type: str
-) -> Column:
-    def build(value: Column) -> Column:
-        return F.coalesce(*(F.when(value.rlike(rule.regex), outcome(value, rule)) for rule in rules), F.lit(None))
 
-    return _over_rules(text, rules, build).cast(data_type)
+def _first_hit(text: Column, rules: Sequence[Rule], outcome: str, data_type: str) -> Column:
+    return F.coalesce(*_per_block(text, rules, "coalesce", outcome), F.lit(None)).cast(data_type)
 
 
 def first_rule(text: Column, rules: Sequence[Rule]) -> Column:
     """The id of the first rule that matches anywhere in the text, else null."""
-    return _first_hit(text, rules, lambda _, rule: F.lit(rule.rule_id), "bigint")
+    return _first_hit(text, rules, "{rule_id}", "bigint")
 
 
 def matching_rules(text: Column, rules: Sequence[Rule]) -> Column:
     """The ids of all rules that match, in the list's order."""
-
-    def build(value: Column) -> Column:
-        return F.array(*(F.when(value.rlike(rule.regex), rule.rule_id) for rule in rules))
-
-    return F.array_compact(_over_rules(text, rules, build).cast("array<bigint>"))
+    return F.array_compact(F.concat(*_per_block(text, rules, "array", "{rule_id}"), F.array().cast("array<bigint>")))
 
 
 def first_match(df: DataFrame, column: str, rules: Sequence[Rule], *, counts: Observation | None = None) -> DataFrame:
@@ -82,12 +81,7 @@ def first_match(df: DataFrame, column: str, rules: Sequence[Rule], *, counts: Ob
     ``counts`` holds the numbers of ``rows`` and of ``unmatched`` rows.
     """
     text = to_text(named(column), df.schema[column].dataType)
-    hit = _first_hit(
-        text,
-        rules,
-        lambda value, rule: F.struct(F.lit(rule.rule_id), F.regexp_extract(value, rule.regex, 0)),
-        "struct<rule_id:bigint,tag:string>",
-    )
+    hit = _first_hit(text, rules, "({rule_id}, regexp_extract(text, {regex}, 0))", "struct<rule_id:bigint,tag:string>")
     tagged = df.withColumn("_hit", hit).select(*map(named, df.columns), "_hit.*")
     if counts is None:
         return tagged

@@ -20,6 +20,13 @@ def test_the_order_of_rules_decides_and_an_empty_match_is_a_hit(spark, fillers):
     assert_rows(ops.rule_coverage(texts, "text", rules), [(1, 1, 1, None), (2, 1, 0, 1), (3, 1, 1, None)])
 
 
+def test_the_last_of_very_many_rules_still_tags(spark):
+    table = frame(spark, SCHEMAS["tag_rules"], [(n, "a", n // 2, f"<{n}>") for n in range(1, 10_002)])
+    texts = frame(spark, "text string", [("<10001>",), ("<10001> <9000>",), ("<0>",)]).repartition(1)
+    tagged = ops.first_match(texts, "text", ops.load_rules(table, "a"))
+    assert_rows(tagged.drop("text"), [(10_001, "<10001>"), (9000, "<9000>"), (None, None)])
+
+
 def test_other_types_are_matched_as_text(spark):
     numbers = frame(spark, "n double", [(100000.0,)])
     assert_rows(ops.first_match(numbers, "n", ops.rules_from_patterns(["0+$"])), [(100000.0, 1, "00000")])
