@@ -17,6 +17,8 @@ SAMPLE_FRACTION = 0.001
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 1_000
+ROWS_PER_BLOCK = 32
+MAX_BLOCKS = 1_024
 _HASH_TABLE_BYTES_PER_ROW = 32
 
 
@@ -90,6 +92,31 @@ def join_lookup(
     return joined.drop(*aliases, *hashed, "_salt", "_lookup_salt")
 
 
+def join_all_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join, with null keys equal, for keys that may have many rows on both sides.
+
+    Each side of such a key is cut into blocks by a hash of the row, and every pair of blocks is joined by itself. Tasks
+    thus share the result evenly, even where its inputs are too small for Spark to notice the skew.
+    """
+    key = F.struct(*map(named, on)).alias("_key")
+    counted = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    needed = (F.least(F.ceil(F.count_if(F.col("side") == side) / ROWS_PER_BLOCK), F.lit(MAX_BLOCKS)) for side in (0, 1))
+    blocks = counted.groupBy("_key").agg(F.array(*needed).alias("_blocks"))
+    large = materialize(blocks.where((F.array_max("_blocks") > 1) & (F.array_min("_blocks") > 0)))
+    large_size, tasks = measure(large), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_blocks(df: DataFrame, side: int) -> DataFrame:
+        own, other = F.col("_blocks")[side], F.coalesce(F.col("_blocks")[1 - side], F.lit(1))
+        block = F.when(own > 1, F.pmod(F.xxhash64(F.to_json(F.struct(*map(named, df.columns)))), own)).otherwise(0)
+        sized = join_lookup(df.select("*", key), large, ["_key"], lookup_size=large_size)
+        partners = F.explode(F.sequence(F.lit(0), other - 1))
+        placed = sized.select("*", block.alias(f"_block{side}"), partners.alias(f"_block{1 - side}"))
+        return placed.drop("_blocks").repartition(tasks, *cell)
+
+    cell = ["_key", "_block0", "_block1"]
+    return in_blocks(left, 0).join(in_blocks(right, 1).drop(*on).hint("merge"), cell).drop(*cell)
+
+
 def with_column_per_distinct(df: DataFrame, source: str, name: str, value: Column) -> DataFrame:
     """Adds a costly ``value`` that depends only on the column ``source``, computing it once per distinct input.
 

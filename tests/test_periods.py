@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
 from sparkwrangle.functions.dates import yesterday
-from tests.support import assert_results, assert_rows, day, frame
+from sparkwrangle.session import changed_settings
+from tests.support import NO_BROADCAST, assert_results, assert_rows, day, frame
 
 PLAN = "channel string, budget double, clicks int, note string"
 PLAN_LINES = [
@@ -76,3 +77,13 @@ def test_periods_on_new_years_day(spark):
 def test_all_rows_can_be_tagged_with_one_project(spark):
     tagged = ops.tag_project(spark.range(1), ("Альфа", "Дом"), day("2024-02-15"))
     assert_rows(tagged, [(0, "Альфа", "Дом", day("2024-02-01"), day("2024-02-29"))])
+
+
+def test_tasks_share_the_pairs_of_a_large_group_evenly(spark):
+    lines = spark.range(900, numPartitions=1).selectExpr("if(id < 600, NULL, string(id)) AS channel", "id AS budget")
+    with changed_settings(spark, NO_BROADCAST):
+        days = ops.spread_with_source(lines, ["channel"], day("2023-02-01"))
+        sizes = [row["count"] for row in days.groupBy(F.spark_partition_id()).count().collect()]
+        assert days.select("budget", "budget_day").distinct().count() == 600**2 + 300
+    assert sum(sizes) == 28 * (600**2 + 300)
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
