@@ -3,10 +3,10 @@
 from sparkwrangle.operators.apply import safe_apply
 from sparkwrangle.operators.changes import diff_history, diff_tables, last_stated
 from sparkwrangle.operators.chunks import assign_chunks, load_report, load_report_from_arrays
-from sparkwrangle.operators.factors import apply_factor_levels, encode_factor, relabel_factor
-from sparkwrangle.operators.joins import join_lookup, with_column_per_distinct
+from sparkwrangle.operators.factors import apply_factor_levels, encode_factor, factor_levels, relabel_factor
+from sparkwrangle.operators.joins import join_all_pairs, join_lookup, with_column_per_distinct
 from sparkwrangle.operators.key_values import explode_key_values, parse_key_values
-from sparkwrangle.operators.linking import link_groups
+from sparkwrangle.operators.linking import connected_components, link_groups
 from sparkwrangle.operators.ordering import fill_gaps, number_rows
 from sparkwrangle.operators.periods import (
     ReportSchedule,
@@ -53,15 +53,18 @@ __all__ = [
     "column_drift",
     "compare_columns",
     "conform_columns",
+    "connected_components",
     "diff_history",
     "diff_tables",
     "encode_factor",
     "explode_key_values",
+    "factor_levels",
     "fill_gaps",
     "first_match",
     "flatten_records",
     "flatten_records_strict",
     "flatten_records_typed",
+    "join_all_pairs",
     "join_lookup",
     "key_drift",
     "last_stated",

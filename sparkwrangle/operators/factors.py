@@ -1,6 +1,6 @@
 """Categorical columns. A factor is a column of labels beside ``<name>_code``, each label's position from 1.
 
-The code column's metadata tells whether the levels are ordered and how many there are.
+The code column's metadata tells whether the levels are ordered, how many there are, and which, if they were given.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ def code_column(name: str) -> str:
     return f"{name}_code"
 
 
-def _mark_factor(df: DataFrame, name: str, n_levels: int, ordered: bool) -> DataFrame:
-    return df.withMetadata(code_column(name), {"n_levels": n_levels, "ordered": ordered})
+def _mark_factor(df: DataFrame, name: str, n_levels: int, ordered: bool, **more: object) -> DataFrame:
+    return df.withMetadata(code_column(name), {"n_levels": n_levels, "ordered": ordered, **more})
 
 
 def _is_factor(df: DataFrame, name: str) -> bool:
@@ -77,15 +77,30 @@ def apply_factor_levels(df: DataFrame, levels: Mapping[str, Sequence], *, ordere
         df = df.withColumns(
             {name: F.when(position > 0, named(name)), code_column(name): F.when(position > 0, position)}
         )
-        df = _mark_factor(df, name, len(own_levels), ordered)
+        df = _mark_factor(df, name, len(own_levels), ordered, levels=list(map(str, own_levels)))
     return df
 
 
+def factor_levels(df: DataFrame, name: str) -> DataFrame:
+    """A factor's ``code, level`` in order. Given levels are all listed, and others as far as the rows hold them."""
+    if not _is_factor(df, name):
+        raise ValueError(f"{name} is not a factor")
+    if given := df.schema[code_column(name)].metadata.get("levels"):
+        listed = df.sparkSession.range(1).select(F.posexplode(F.lit(given)))
+        levels = listed.select(F.col("pos") + 1, F.col("col").cast(df.schema[name].dataType))
+    else:
+        levels = df.select(named(code_column(name)), named(name)).distinct()
+    return levels.toDF("code", "level").where(F.col("code").isNotNull()).orderBy("code")
+
+
 def relabel_factor(df: DataFrame, name: str, labels: Sequence, *, into: str | None = None) -> DataFrame:
     """Gives a factor's levels new labels by position, in place or in the column ``into``. Codes stay."""
     if not _is_factor(df, name):
         raise ValueError(f"{name} is not a factor")
-    n_levels = df.schema[code_column(name)].metadata["n_levels"]
+    metadata = df.schema[code_column(name)].metadata
+    n_levels = metadata["n_levels"]
     if len(labels) < n_levels:
         raise ValueError(f"{name} has {n_levels} levels, but only {len(labels)} labels were given")
+    if into in (None, name):
+        df = _mark_factor(df, name, n_levels, metadata["ordered"], levels=list(map(str, labels[:n_levels])))
     return df.withColumn(into or name, F.get(F.lit(list(labels)), named(code_column(name)) - 1))

@@ -14,6 +14,7 @@ from sparkwrangle.functions import casts
 from sparkwrangle.functions.columns import bind, named
 from sparkwrangle.functions.json_records import to_json_text
 from sparkwrangle.functions.translit import base_column_names, unique_names
+from sparkwrangle.operators.factors import apply_factor_levels, encode_factor
 from sparkwrangle.operators.rows import check_choice
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ CAST_GROUPS = {
     "integer": (casts.to_integer, "int"),
     "double": (casts.to_double, "double"),
 }
+FACTOR_GROUP = "factor"
 
 
 @dataclass(frozen=True)
@@ -103,14 +105,22 @@ def compare_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def cast_columns(df: DataFrame, groups: Mapping[str, Sequence[str]], *, on_missing: str = "warn") -> DataFrame:
+def cast_columns(
+    df: DataFrame,
+    groups: Mapping[str, Sequence[str]],
+    *,
+    levels: Mapping[str, Sequence] | None = None,
+    ordered: bool = False,
+    on_missing: str = "warn",
+) -> DataFrame:
     """Casts groups of columns, such as ``{"date": ["day"], "integer": ["clicks"]}``; misfits become null.
 
-    Groups apply in the order of ``CAST_GROUPS``, so a column named in two is cast twice. Unknown groups are skipped
-    with a warning, and so are columns that the table lacks unless ``on_missing`` is ``error``.
+    Groups apply in the order of ``CAST_GROUPS``, so a column named in two is cast twice. The group ``factor`` comes
+    last and makes its columns categorical, with their ``levels`` if given and else with those in the data. Unknown
+    groups are skipped with a warning, and so are columns that the table lacks unless ``on_missing`` is ``error``.
     """
     check_choice("on_missing", on_missing, ("warn", "error"))
-    if unknown := [group for group in groups if group not in CAST_GROUPS]:
+    if unknown := [group for group in groups if group not in (*CAST_GROUPS, FACTOR_GROUP)]:
         warnings.warn(f"unknown cast groups: {', '.join(unknown)}", stacklevel=2)
     if missing := sorted({name for names in groups.values() for name in names} - set(df.columns)):
         message = f"columns to cast are missing: {', '.join(missing)}"
@@ -122,7 +132,9 @@ def cast_columns(df: DataFrame, groups: Mapping[str, Sequence[str]], *, on_missi
         fields = [f for f in df.schema if f.name in groups.get(group, ()) and f.dataType.simpleString() != target]
         if fields:
             df = df.withColumns({field.name: cast(named(field.name), field.dataType) for field in fields})
-    return df
+    factors = [name for name in df.columns if name in groups.get(FACTOR_GROUP, ())]
+    given = {name: own for name, own in (levels or {}).items() if name in factors}
+    return encode_factor(apply_factor_levels(df, given, ordered=ordered), factors, ordered=ordered)
 
 
 def detect_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

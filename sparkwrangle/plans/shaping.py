@@ -34,6 +34,8 @@ DEAL_LEVELS = {
     "stage": ("new", "qualified", "viewing", "booked", "won", "lost"),
 }
 PRIORITY_LABELS = ("cold", "warm", "hot")
+CALL_TYPES = {"factor": ["outcome", "talk_seconds", "started_at"], "text": ["is_target"], "date": ["started_at"]}
+CALL_LEVELS = {"outcome": ("missed", "busy", "voicemail", "answered")}
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,14 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("row_id", *(name for names in STAT_TYPES.values() for name in names if name in typed.columns))
 
 
+def cast_with_factor_group(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+    """The call log typed in one step, with outcomes coded by given levels, and days and lengths by those that occur."""
+    calls = read_table_as_stored(spark, data_dir, "call_log")
+    typed = ops.cast_columns(calls, CALL_TYPES, levels=CALL_LEVELS, ordered=ordered)
+    factors = (column for name in ("started_at", "outcome", "talk_seconds") for column in (name, f"{name}_code"))
+    return typed.select(*(name for name in ("call_id", "is_target", *factors) if name in typed.columns))
+
+
 def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call log with its nested columns as JSON text, fit for a flat sink."""
     calls = read_table(spark, data_dir, "call_log")

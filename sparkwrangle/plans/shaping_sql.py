@@ -34,6 +34,19 @@ SELECT row_id, strftime(loaded_at, '%Y-%m-%d %H:%M:%S') AS loaded_at, {sql.leadi
 FROM ad_stats
 """
 
+CODED_CALLS = """
+WITH typed AS (
+    SELECT *, CAST(started_at AS DATE) AS day,
+           list_position(['missed', 'busy', 'voicemail', 'answered'], outcome) AS code
+    FROM call_log
+)
+SELECT call_id, upper(CAST(is_target AS VARCHAR)) AS is_target, day AS started_at,
+       if(day IS NULL, NULL, CAST(dense_rank() OVER (ORDER BY day) AS INTEGER)) AS started_at_code,
+       if(code IS NULL, NULL, outcome) AS outcome, code AS outcome_code, talk_seconds,
+       if(talk_seconds IS NULL, NULL, CAST(dense_rank() OVER (ORDER BY talk_seconds) AS INTEGER)) AS talk_seconds_code
+FROM typed
+"""
+
 FLAT_CALLS = """
 SELECT call_id, started_at, phone, talk_seconds, CAST(to_json(utm) AS VARCHAR) AS utm,
        CAST(to_json(tags) AS VARCHAR) AS tags, CAST(to_json(legs) AS VARCHAR) AS legs

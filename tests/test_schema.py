@@ -101,3 +101,14 @@ def test_given_levels_and_new_labels(spark):
     assert_rows(ops.relabel_factor(factor, "p", ["cold", "hot", "spare"]), [("hot", 2), ("cold", 1), (None, None)])
     with pytest.raises(ValueError, match="only 1 labels"):
         ops.relabel_factor(factor, "p", ["cold"])
+
+
+def test_one_call_mixes_casts_with_given_and_found_levels(spark):
+    rows = frame(spark, "size string, n string", [("s", "10"), ("L", "9"), (None, "x")])
+    with pytest.warns(UserWarning, match="absent"):
+        groups = {"factor": ["size", "n", "absent"], "integer": ["n"]}
+        typed = ops.cast_columns(rows, groups, levels={"size": ["m", "s"]}, ordered=True)
+    assert_rows(typed, [("s", 10, 2, 2), (None, 9, None, 1), (None, None, None, None)])
+    assert ops.factor_levels(typed, "size").collect() == [(1, "m"), (2, "s")]
+    assert ops.factor_levels(typed, "n").collect() == [(1, 9), (2, 10)]
+    assert typed.schema["n_code"].metadata["ordered"]
