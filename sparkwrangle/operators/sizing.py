@@ -65,14 +65,10 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
     return _WIDTHS.get(type(data_type), 8)
 
 
-def measure(df: DataFrame, *, compute_all: bool = False) -> TableSize:
-    """Counts rows and uncompressed bytes in one pass: the width of fixed-width cells and the UTF-8 length of text.
-
-    Fixed-width columns aren't read for that, unless ``compute_all`` asks to bring out any error in them.
-    """
-    sizes = {field.name: _value_bytes(named(field.name), field.dataType) for field in df.schema}
-    probes = [F.max(F.hash(named(name))) for name, size in sizes.items() if compute_all and isinstance(size, int)]
-    rows, n_bytes, *_ = df.agg(F.count("*"), F.sum(F.lit(_total(list(sizes.values())))), *probes).first()
+def measure(df: DataFrame) -> TableSize:
+    """Counts rows and uncompressed bytes in one pass: the width of fixed-width cells and the UTF-8 length of text."""
+    sizes = [_value_bytes(named(field.name), field.dataType) for field in df.schema]
+    rows, n_bytes = df.agg(F.count("*"), F.sum(F.lit(_total(sizes)))).first()
     return TableSize(rows, n_bytes or 0)
 
 
@@ -87,10 +83,12 @@ class ChunkBudget:
         if self.max_bytes < 1 or self.tolerance_pct < 0:
             raise ValueError("max_bytes must be positive and tolerance_pct must not be negative")
 
+    def chunks(self, n_bytes: int) -> int:
+        fits = n_bytes * 100 <= self.max_bytes * (100 + self.tolerance_pct)
+        return 1 if fits else ceil_div(n_bytes, int(self.max_bytes))
+
     def rows_per_chunk(self, size: TableSize) -> int:
-        fits = size.bytes * 100 <= self.max_bytes * (100 + self.tolerance_pct)
-        chunks = 1 if fits else ceil_div(size.bytes, int(self.max_bytes))
-        return max(1, ceil_div(size.rows, chunks))
+        return max(1, ceil_div(size.rows, self.chunks(size.bytes)))
 
 
 DEFAULT_BUDGET = ChunkBudget()

@@ -2,13 +2,16 @@
 
 from sparkwrangle.sinks.database import write_jdbc
 from sparkwrangle.sinks.datasets import read_dataset, write_on_conflict
+from sparkwrangle.sinks.replacing import replaced_folders
 from sparkwrangle.sinks.resumable import ResumableLoad
 from sparkwrangle.sinks.snapshots import read_snapshot, read_snapshots, snapshot_dates, write_snapshot, write_snapshots
 from sparkwrangle.sinks.tables import CatalogTable, TimePartitioning, append_new_rows, publish
-from sparkwrangle.sinks.versioned import VersionedTable
+from sparkwrangle.sinks.upkeep import upkeep_table
+from sparkwrangle.sinks.versioned import AccumulatingTable, VersionedTable
 from sparkwrangle.sinks.warehouse import EmptyLoadError, LoadResult, create_table, write_chunked, write_time_partitioned
 
 __all__ = [
+    "AccumulatingTable",
     "CatalogTable",
     "EmptyLoadError",
     "LoadResult",
@@ -21,7 +24,9 @@ __all__ = [
     "read_dataset",
     "read_snapshot",
     "read_snapshots",
+    "replaced_folders",
     "snapshot_dates",
+    "upkeep_table",
     "write_chunked",
     "write_jdbc",
     "write_on_conflict",

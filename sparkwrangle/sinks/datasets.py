@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sparkwrangle import storage
 from sparkwrangle.functions.json_records import LOSSLESS_JSON
 from sparkwrangle.operators.rows import check_choice
-from sparkwrangle.sinks.tables import FolderTable
+from sparkwrangle.sinks.replacing import replace_folder
 
 _LOSSLESS_CSV = {
     **LOSSLESS_JSON,
@@ -35,8 +35,8 @@ def _format_of(path: str) -> tuple[str, dict[str, str]]:
 def write_on_conflict(df: DataFrame, path: str, action: str = "rename", *, now: dt.datetime | None = None) -> str:
     """Writes a dataset, as CSV, TSV or JSON if its name says so and else as Parquet, and returns where it is.
 
-    If the path exists, ``rename`` writes beside it under a timestamped name, ``overwrite`` replaces it, ``skip``
-    returns it as it is, and ``error`` raises ``FileExistsError``.
+    If the path exists, ``rename`` writes beside it under a timestamped name, ``overwrite`` replaces it once the new
+    rows are all written, ``skip`` returns it as it is, and ``error`` raises ``FileExistsError``.
     """
     check_choice("action", action, storage.CONFLICT_ACTIONS)
     spark, path = df.sparkSession, path.rstrip("/")
@@ -45,13 +45,15 @@ def write_on_conflict(df: DataFrame, path: str, action: str = "rename", *, now:
             raise FileExistsError(f"{path} exists already")
         if action == "skip":
             return path
-        if action == "overwrite":
-            FolderTable(spark, path).check_replaceable_by(df)
-        else:
+        if action == "rename":
             folder, name = posixpath.split(path)
             path = posixpath.join(folder, storage.timestamped_name(name, now or dt.datetime.now()))
     file_format, options = _format_of(path)
-    df.write.save(path, file_format, "overwrite" if action == "overwrite" else "errorifexists", **options)
+    writer = df.write.format(file_format).options(**options)
+    if action == "overwrite":
+        replace_folder(spark, path, writer.save)
+    else:
+        writer.save(path)
     return path
 
 

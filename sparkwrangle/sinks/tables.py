@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+import json
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from sparkwrangle import storage
 from sparkwrangle.functions.casts import TIMESTAMP_TYPES
 from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.rows import check_choice
+from sparkwrangle.sinks.replacing import finish_replacing, replace_folder
 
 TIME_UNITS = ("HOUR", "DAY", "MONTH", "YEAR")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -53,6 +58,16 @@ class TimePartitioning:
             return F.replace(hour, F.lit(" "), F.lit("T"))
         return moment.cast("date") if self.unit == "DAY" else F.trunc(moment.cast("date"), self.unit)
 
+    def last_day(self, folder: str) -> dt.date | None:
+        """The last day that a partition's folder covers, or none for the partition of null times."""
+        value = folder.partition("=")[2]
+        if value == _NULL_PARTITION:
+            return None
+        day = dt.date.fromisoformat(value[:10])
+        if self.unit == "MONTH":
+            return day.replace(day=calendar.monthrange(day.year, day.month)[1])
+        return day.replace(month=12, day=31) if self.unit == "YEAR" else day
+
     def add_to(self, df: DataFrame) -> DataFrame:
         if self.column not in df.columns or not isinstance(
             df.schema[self.column].dataType, (T.DateType, *TIMESTAMP_TYPES)
@@ -72,22 +87,25 @@ class FolderTable:
     spark: SparkSession
     path: str
 
-    def _partition_folders(self) -> list[str]:
+    def partition_folders(self) -> list[str]:
         return storage.list_names(self.spark, self.path, "*=*")
 
     def exists(self) -> bool:
+        """Whether the table is there, once any replace that was stopped halfway has been finished."""
+        finish_replacing(self.spark, self.path)
         return storage.count_entries(self.spark, f"{self.path}/[^_.]*") > 0
 
     def partitioning(self) -> TimePartitioning | None:
-        folders = self._partition_folders()
+        folders = self.partition_folders()
         return TimePartitioning.from_name(unquote(folders[0].split("=")[0])) if folders else None
 
     def data_schema(self) -> T.StructType:
         """The columns without the partition column, learnt from one partition instead of a listing of all."""
-        return self.spark.read.parquet("/".join([self.path, *self._partition_folders()[:1]])).schema
+        return self.spark.read.parquet("/".join([self.path, *self.partition_folders()[:1]])).schema
 
     def count_files(self) -> int:
-        return storage.count_files(self.spark, self.path) - storage.count_entries(self.spark, f"{self.path}/_SUCCESS")
+        n_files, _ = storage.folder_size(self.spark, self.path)
+        return n_files - storage.count_entries(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.path)
@@ -95,19 +113,15 @@ class FolderTable:
     def read_partitions(self, values: Iterable[str | None], schema: T.StructType) -> DataFrame:
         """The rows of the partitions with these values. The files of the others aren't even listed."""
         wanted = {value or _NULL_PARTITION for value in values}
-        folders = [folder for folder in self._partition_folders() if folder.partition("=")[2] in wanted]
+        folders = [folder for folder in self.partition_folders() if folder.partition("=")[2] in wanted]
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def check_replaceable_by(self, df: DataFrame) -> None:
-        """Spark would empty the folder first and only then notice that the new rows come from it."""
-        folder = urlsplit(storage.qualify(self.spark, self.path))
-        for source in map(urlsplit, df.inputFiles()):
-            if source.netloc == folder.netloc and unquote(source.path + "/").startswith(folder.path + "/"):
-                raise ValueError(f"cannot replace {self.path} with rows that are read from it; materialize them first")
-
-    def save(self, writer: DataFrameWriter) -> None:
+    def append(self, writer: DataFrameWriter) -> None:
         writer.save(self.path)
 
+    def replace(self, writer: DataFrameWriter) -> None:
+        replace_folder(self.spark, self.path, writer.save)
+
     def create(self, like: DataFrame, partitioning: TimePartitioning | None) -> None:
         """A folder has no layout without a partition, so the one for null times holds the empty file."""
         like.limit(0).write.parquet(f"{self.path}/{partitioning.name}={_NULL_PARTITION}" if partitioning else self.path)
@@ -134,25 +148,37 @@ class CatalogTable:
         return self.read().drop(*self._partition_columns()).schema
 
     def count_files(self) -> int:
-        return len(self.read().inputFiles())
+        described = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        return FolderTable(self.spark, described["location"]).count_files()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def check_replaceable_by(self, df: DataFrame) -> None:
-        """Spark itself refuses to replace a catalog table with rows that come from it."""
-
-    def save(self, writer: DataFrameWriter) -> None:
+    def append(self, writer: DataFrameWriter) -> None:
         writer.saveAsTable(self.name)
 
+    def replace(self, writer: DataFrameWriter) -> None:
+        """Writes a new table and swaps the names. The old one stays as ``<name>_replaced_<id>`` until dropped."""
+        if not self.exists():
+            self.append(writer)
+            return
+        swap = uuid.uuid4().hex[:12]
+        new, old = f"{self.name}_new_{swap}", f"{self.name}_replaced_{swap}"
+        writer.saveAsTable(new)
+        is_partitioned = bool(self._partition_columns())
+        for source, target in ((self.name, old), (new, self.name)):
+            self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+            if is_partitioned:
+                # Not every catalog moves the partitions' locations along with a table's.
+                self.spark.sql(f"REPAIR TABLE {target} SYNC PARTITIONS")
+
     def create(self, like: DataFrame, partitioning: TimePartitioning | None) -> None:
-        self.save(table_writer(_balanced(like.limit(0), partitioning), partitioning, replace=False))
+        self.append(table_writer(_balanced(like.limit(0), partitioning), partitioning))
 
 
-def table_writer(df: DataFrame, partitioning: TimePartitioning | None, *, replace: bool) -> DataFrameWriter:
-    """A writer that appends, or replaces the whole table whatever the session's partition overwrite mode is."""
-    writer = df.write.format("parquet").mode("overwrite" if replace else "append")
-    return writer.partitionBy(partitioning.name).option("partitionOverwriteMode", "static") if partitioning else writer
+def table_writer(df: DataFrame, partitioning: TimePartitioning | None) -> DataFrameWriter:
+    writer = df.write.format("parquet").mode("append")
+    return writer.partitionBy(partitioning.name) if partitioning else writer
 
 
 def _balanced(df: DataFrame, partitioning: TimePartitioning | None) -> DataFrame:
@@ -163,9 +189,7 @@ def _balanced(df: DataFrame, partitioning: TimePartitioning | None) -> DataFrame
 def publish(df: DataFrame, path: str, partitioning: TimePartitioning | None = None) -> DataFrame:
     """Replaces a derived table, even with no rows, and returns a scan of it without the partition column."""
     table, rows = FolderTable(df.sparkSession, path), _balanced(df, partitioning)
-    if table.exists():
-        table.check_replaceable_by(df)
-    table.save(table_writer(rows, partitioning, replace=True))
+    table.replace(table_writer(rows, partitioning))
     return table.read(rows.schema).select(*map(named, df.columns))
 
 
@@ -181,4 +205,4 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], partitioning:
         if not touched:
             return
         new = new.join(table.read_partitions(touched, df.schema), list(keys), "left_anti")
-    table.save(table_writer(_balanced(new.select(*map(named, df.columns)), partitioning), partitioning, replace=False))
+    table.append(table_writer(_balanced(new.select(*map(named, df.columns)), partitioning), partitioning))

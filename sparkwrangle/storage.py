@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import json
 import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,10 +48,31 @@ def count_entries(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """How many files lie below a folder. The file system counts them without handing over a listing."""
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files and bytes lie below a folder. The file system counts them without handing over a listing."""
     file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getFileCount()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file or folder to a path that is free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextlib.contextmanager
+def working_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Makes a new folder, by default below ``spark.checkpoint.dir``, and removes it when the block ends."""
+    path = f"{parent or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def timestamped_name(name: str, now: dt.datetime) -> str:

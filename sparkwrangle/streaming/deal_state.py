@@ -8,26 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkwrangle.operators.changes import stamped
 from sparkwrangle.plans.deals import CHANGE_ORDER
-from sparkwrangle.sinks.versioned import VersionedTable, id_partition
+from sparkwrangle.sinks.versioned import AccumulatingTable
 from sparkwrangle.streaming.batches import start_batches
 
 DEAL_VALUES = ("project_id", "stage", "priority", "amount")
 
 
-def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/deals", id_partition(F.col("deal_id")))
+def _merge(states: DataFrame) -> DataFrame:
+    return states.groupBy("deal_id").agg(
+        *(F.max(name).alias(name) for name in DEAL_VALUES),
+        F.sum("n_changes").alias("n_changes"),
+        F.max("last_changed_at").alias("last_changed_at"),
+    )
 
 
-def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(arrived)
-        .groupBy("deal_id")
-        .agg(
-            *(F.max(name).alias(name) for name in DEAL_VALUES),
-            F.sum("n_changes").alias("n_changes"),
-            F.max("last_changed_at").alias("last_changed_at"),
-        )
-    )
+def _table(spark: SparkSession, out_dir: str) -> AccumulatingTable:
+    return AccumulatingTable(spark, f"{out_dir}/deals", _merge)
 
 
 def follow_deal_state(changes: DataFrame, out_dir: str, *, every: str | None = None) -> StreamingQuery:
@@ -43,7 +39,7 @@ def follow_deal_state(changes: DataFrame, out_dir: str, *, every: str | None = N
         F.lit(1).cast("long").alias("n_changes"),
         F.col("changed_at").alias("last_changed_at"),
     )
-    return start_batches(states, lambda batch, batch_id: table.update(batch, _merge, batch_id=batch_id), out_dir, every)
+    return start_batches(states, lambda batch, number: table.add(batch, batch_id=number), out_dir, every, cache=False)
 
 
 def read_deal_state(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkwrangle.functions.text import non_empty_lines
 from sparkwrangle.plans.outputs import report
 from sparkwrangle.session import run_together
-from sparkwrangle.sinks.versioned import VersionedTable, id_partition
+from sparkwrangle.sinks.versioned import AccumulatingTable
 from sparkwrangle.sources.files import is_text_file
 from sparkwrangle.streaming.batches import start_batches
 
@@ -17,18 +17,15 @@ _FILE = ("project_id", "file_name")
 _VERSION = ("file_id", "modified_at", "n_lines")
 
 
-def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/files", id_partition(F.col("project_id")))
-
-
-def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _merge(versions: DataFrame) -> DataFrame:
     # Inverting the id's bits reverses its order, so the smallest id wins a tie.
     newest = F.max_by(F.struct(*_VERSION), F.struct("modified_at", F.bitwise_not("file_id")))
-    return (
-        stored.unionByName(arrived)
-        .groupBy(*_FILE)
-        .agg(*(newest[name].alias(name) for name in _VERSION), F.sum("n_versions").alias("n_versions"))
-    )
+    picked = (newest[name].alias(name) for name in _VERSION)
+    return versions.groupBy(*_FILE).agg(*picked, F.sum("n_versions").alias("n_versions"))
+
+
+def _table(spark: SparkSession, out_dir: str) -> AccumulatingTable:
+    return AccumulatingTable(spark, f"{out_dir}/files", _merge)
 
 
 def follow_newest_files(files: DataFrame, out_dir: str, *, every: str | None = None) -> StreamingQuery:
@@ -46,7 +43,7 @@ def follow_newest_files(files: DataFrame, out_dir: str, *, every: str | None = N
         readable = batch.where(F.isnull("reason")).select(*_FILE, *_VERSION, F.lit(1).cast("long").alias("n_versions"))
         run_together(
             spark,
-            lambda: table.update(readable, _merge, batch_id=batch_id),
+            lambda: table.add(readable, batch_id=batch_id),
             lambda: report(batch.where(F.isnotnull("reason")), f"{out_dir}/unreadable/batch={batch_id}"),
         )
 

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
-from sparkwrangle import sinks
-from sparkwrangle.operators.sizing import TableSize
+from sparkwrangle import sinks, storage
 from sparkwrangle.session import changed_settings
-from sparkwrangle.sinks import warehouse
 from tests.support import assert_rows, day, frame, moment, tuples
 
 CALLS = "id int, at timestamp_ntz, seen date"
@@ -41,7 +39,7 @@ def target(request, spark, tmp_path):
 def test_append_and_replace(spark, target):
     table, read = target
     for rows, replace, total in [(10, False, 10), (10, False, 20), (3, True, 3)]:
-        result = sinks.write_chunked(spark.range(rows).coalesce(1), table, replace=replace)
+        result = sinks.write_chunked(spark.range(rows, numPartitions=20), table, replace=replace)
         assert result == sinks.LoadResult(rows, bytes=8 * rows, chunks=1)
         assert read().count() == total
 
@@ -53,8 +51,6 @@ def test_bad_loads_leave_the_table_alone(spark, target):
         sinks.write_chunked(spark.range(0), table, replace=True)
     with pytest.raises(ValueError, match="lack"):
         sinks.write_chunked(spark.range(5).toDF("other"), table)
-    with pytest.raises(Exception, match="read from"):
-        sinks.write_chunked(read(), table, replace=True)
     with pytest.raises(Exception, match="made-up failure"):
         sinks.write_chunked(failing(spark.range(5)), table)
     assert read().count() == 5
@@ -68,12 +64,59 @@ def test_a_replace_with_rows_that_fail_raises_and_keeps_the_old_ones(spark, targ
     assert_rows(read(), [(n,) for n in range(5)])
 
 
-def test_a_replace_whose_write_fails_raises_and_does_not_append(spark, tmp_path, monkeypatch):
-    sinks.write_chunked(spark.range(5), str(tmp_path))
-    monkeypatch.setattr(warehouse, "measure", lambda df, compute_all: TableSize(55, 440))
+def test_a_table_can_be_replaced_with_its_own_rows(spark, target):
+    table, read = target
+    sinks.write_chunked(spark.range(5), table)
+    sinks.write_chunked(read().where("id > 2"), table, replace=True)
+    assert_rows(read(), [(3,), (4,)])
+
+
+@pytest.mark.parametrize(
+    "replace",
+    [
+        lambda rows, path: sinks.publish(rows, path, sinks.TimePartitioning("DAY", "at")),
+        lambda rows, path: sinks.write_on_conflict(rows, path, "overwrite"),
+        lambda rows, path: sinks.write_time_partitioned(rows, path, "DAY", "at", replace=True),
+    ],
+    ids=["publish", "dataset", "warehouse"],
+)
+def test_a_write_that_fails_midway_leaves_the_old_files_and_one_that_ends_sets_them_aside(spark, tmp_path, replace):
+    calls, path = frame(spark, CALLS, CALL_ROWS), str(tmp_path / "table")
+    replace(calls, path)
+    files = {file for file in tmp_path.rglob("*") if file.is_file()}
     with pytest.raises(Exception, match="made-up failure"):
-        sinks.write_chunked(failing(spark.range(-50, 5)), str(tmp_path), replace=True)
-    assert spark.read.schema("id long").parquet(str(tmp_path)).where("id < 0").isEmpty()
+        replace(failing(spark.range(-50, 5)).withColumn("at", F.current_date()), path)
+    assert {file for file in tmp_path.rglob("*") if file.is_file() and "_temporary" not in file.parts} == files
+
+    replace(calls.where("id = 1"), path)
+    assert [spark.read.parquet(f"{old}/all").count() for old in sinks.replaced_folders(spark, path)] == [3]
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_upkeep_expires_and_merges_and_then_rests(spark, tmp_path):
+    path, budget = str(tmp_path / "table"), ops.ChunkBudget(20_000)
+    rows = spark.range(9000).selectExpr("xxhash64(id) AS id", "make_date(2023, least(id % 50 + 1, 3), 9) AS at")
+    for remainder in range(6):
+        sinks.write_time_partitioned(rows.where(F.pmod("id", F.lit(6)) == remainder), path, "MONTH", "at")
+    assert not any(done.expired for done in sinks.upkeep_table(spark, path, budget=ops.ChunkBudget(1)))
+
+    upkeep = {"as_of": day("2023-03-10"), "retention_days": 10, "budget": budget}
+    done = sinks.upkeep_table(spark, path, **upkeep)
+    assert [(month.expired, month.files_after) for month in done] == [(True, 0), (False, 1), (False, 4)]
+    assert_rows(spark.read.parquet(path).select("id", "at"), tuples(rows.where("month(at) > 1").toArrow()))
+    files = set(tmp_path.rglob("*"))
+    sinks.upkeep_table(spark, path, **upkeep)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_swap_that_was_killed_between_its_renames_is_finished_by_the_next_load(spark, tmp_path):
+    calls, path, partition = frame(spark, CALLS, CALL_ROWS), str(tmp_path / "table"), "day_of_at=2023-03-26"
+    sinks.write_time_partitioned(calls, path, "DAY", "at")
+    calls.where("id < 3").write.parquet(f"{tmp_path}/_replaced/table/new/killed/{partition}")
+    storage.move(spark, f"{path}/{partition}", f"{tmp_path}/_replaced/table/old/killed/{partition}")
+    for _ in range(2):
+        sinks.write_chunked(calls, path)
+    assert_rows(spark.read.parquet(path).drop("day_of_at"), CALL_ROWS * 3)
 
 
 def test_a_large_load_is_cut_into_chunks(spark, tmp_path):
@@ -174,6 +217,18 @@ def test_a_partition_can_be_emptied_and_a_replay_is_skipped(spark, tmp_path):
         table.update(spark.range(5), DataFrame.union, partitions=[1])
 
 
+def test_small_changes_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
+    table = sinks.AccumulatingTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.add(spark.range(50_000).withColumn("n", F.lit(1)), batch_id=0)
+    base = set(table.deltas().inputFiles())
+    for batch_id in [*range(1, 21), 20]:
+        table.add(spark.range(3, numPartitions=1).withColumn("n", F.lit(1)), batch_id=batch_id)
+        files = set(table.deltas().inputFiles())
+        assert base <= files and len(files - base) < 8
+    assert_rows(table.read().groupBy("n").count(), [(1, 49_997), (21, 3)])
+    assert len(table.superseded_folders()) == 16
+
+
 @pytest.mark.parametrize("name", ["sales.csv", "sales.tsv", "sales.json", "sales"])
 def test_datasets_make_the_trip_unchanged(spark, tmp_path, name):
     rows = [(' a,"b"\n\tя ', moment("2023-01-02 03:04:05.678901")), ("", None), (None, moment("2023-01-02"))]
