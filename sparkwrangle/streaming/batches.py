@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwrangle.functions.columns import named
 from sparkwrangle.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1_000
+_SALTS = 256
 
 
 def read_landing_folder(
@@ -24,11 +24,10 @@ def read_landing_folder(
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
-    A streaming ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate reduces them first,
-    and a row is new as long as the first and the last batch that saw it have the same timestamp.
+    A single ``dropDuplicates`` would shuffle all copies of a row to one task, so a salted one thins them out first.
+    Spark keeps the state of both by batch id, which makes a replayed batch give the same rows.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*map(named, stream.columns))
-    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+    return stream.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates().drop("_salt").dropDuplicates()
 
 
 def start_batches(

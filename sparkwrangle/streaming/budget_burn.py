@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwrangle import storage
 from sparkwrangle.functions.dates import month_start
 from sparkwrangle.plans.ad_stats import ARRIVAL_ORDER, STAT_KEY, latest_versions, stat_versions
 from sparkwrangle.plans.budgets import monthly_budgets
 from sparkwrangle.plans.spend import spent_share
-from sparkwrangle.sinks.tables import by_month, publish
-from sparkwrangle.sinks.versioned import VersionedTable, month_partition
+from sparkwrangle.sinks.tables import publish
+from sparkwrangle.sinks.versioned import AccumulatingTable, month_partition
 from sparkwrangle.streaming.batches import start_batches
 
 _MONTH = ["project_id", "spend_month"]
+# Stored figures are sorted by a hash of their campaign, so a batch's scan can skip those of most other campaigns.
+_BUCKETS = 1_024
 
 
-def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/burn", month_partition(F.col("spend_month")))
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_MONTH).agg(F.sum("spend").alias("spend"), F.max("last_day").alias("last_day"))
 
 
-def _earlier_versions(log: str, batch_id: int, arrived: DataFrame) -> DataFrame:
-    """What earlier batches said about the figures that arrived. Only the months of this batch are read."""
-    spark = arrived.sparkSession
-    months = storage.list_names(spark, f"{log}/batch={batch_id}", "*=*")
-    if not months or batch_id == 0:
+def _totals(spark: SparkSession, out_dir: str) -> AccumulatingTable:
+    return AccumulatingTable(spark, f"{out_dir}/burn", _add_up)
+
+
+def _earlier_versions(figures: AccumulatingTable, arrived: DataFrame) -> DataFrame:
+    """What earlier batches said about the figures that arrived. Only their months and buckets are read."""
+    if not figures.exists():
         return arrived.limit(0)
-    reader = spark.read.schema(arrived.schema).option("basePath", log)
-    earlier = reader.parquet(*(f"{log}/batch=*/{month}" for month in months)).where(F.col("batch") < batch_id)
-    same_figure = [earlier[name].eqNullSafe(arrived[name]) for name in STAT_KEY]
-    return earlier.join(arrived, same_figure, "left_semi").select(*arrived.columns)
+    months, buckets = arrived.agg(F.collect_set(month_partition(F.col("stat_day"))), F.collect_set("bucket")).first()
+    in_buckets = F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+    earlier = figures.deltas(months).where(in_buckets)
+    return earlier.join(arrived, [earlier[name].eqNullSafe(arrived[name]) for name in STAT_KEY], "left_semi")
 
 
 def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -44,34 +47,26 @@ def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def follow_budget_burn(stats: DataFrame, plans: DataFrame, out_dir: str, *, every: str | None = None) -> StreamingQuery:
-    """Keeps the totals of a stream of export rows in ``burn``.
+    """Keeps the totals of a stream of export rows in ``burn``, beside the ``budgets`` as they are at its start.
 
-    A restatement replaces a figure instead of adding to it. Each batch is therefore appended to the log
-    ``versions`` and adds to the totals only its difference from the versions before. Stored figures are never
-    rewritten, so what a batch writes grows with the batch and not with the history.
+    A restatement replaces a figure instead of adding to it. Each batch therefore adds to the totals only its
+    difference from the stored ``figures``, and then joins those. What it writes grows with the batch, not the history.
     """
-    totals, log = _table(stats.sparkSession, out_dir), f"{out_dir}/versions"
-    budgets = monthly_budgets(plans, "project_id").withColumnRenamed("month", "spend_month")
-
-    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.select(*changes.columns)
-            .union(changes)
-            .groupBy(*_MONTH)
-            .agg(F.sum("spend").alias("spend"), F.max("last_day").alias("last_day"))
-            .join(budgets, _MONTH, "left")
-            .withColumn("spent_share", spent_share("spend", "budget"))
-        )
+    spark = stats.sparkSession
+    by_month = month_partition(F.col("stat_day"))
+    figures = AccumulatingTable(spark, f"{out_dir}/figures", latest_versions, partition=by_month, sort_by=["bucket"])
+    publish(monthly_budgets(plans, "project_id").withColumnRenamed("month", "spend_month"), f"{out_dir}/budgets")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = publish(latest_versions(batch), f"{log}/batch={batch_id}", by_month("stat_day"))
-        months = totals.partitions_of(arrived.withColumnRenamed("stat_day", "spend_month"))
-        changes = _changes(_earlier_versions(log, batch_id, arrived), arrived)
-        totals.update(changes, add_up, partitions=months, batch_id=batch_id)
+        # The totals come first: until they are committed, the figures must be those from before this batch.
+        _totals(spark, out_dir).add(_changes(_earlier_versions(figures, batch), batch), batch_id=batch_id)
+        figures.add(batch, batch_id=batch_id)
 
-    return start_batches(stat_versions(stats), store, out_dir, every, cache=False)
+    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(_BUCKETS)).cast("int")
+    return start_batches(stat_versions(stats).withColumn("bucket", bucket), store, out_dir, every)
 
 
 def read_budget_burn(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per project and month with statistics: ``spend, last_day, budget, spent_share``."""
-    return _table(spark, out_dir).read()
+    burn = _totals(spark, out_dir).read().join(spark.read.parquet(f"{out_dir}/budgets"), _MONTH, "left")
+    return burn.withColumn("spent_share", spent_share("spend", "budget"))

@@ -10,7 +10,7 @@ from sparkwrangle.functions.dates import day_of
 from sparkwrangle.functions.numbers import total
 from sparkwrangle.operators.periods import DEFAULT_SCHEDULE, ReportSchedule
 from sparkwrangle.session import changed_settings
-from sparkwrangle.sinks.versioned import VersionedTable, month_partition
+from sparkwrangle.sinks.versioned import AccumulatingTable
 from sparkwrangle.streaming.batches import first_arrivals, start_batches
 
 _WEEK = ("project_id", "report_week")
@@ -24,12 +24,12 @@ _STATE_ON_DISK = {
 }
 
 
-def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/weekly_calls", month_partition(F.col("report_week")))
+def _add_up(calls: DataFrame) -> DataFrame:
+    return calls.groupBy(*_WEEK).agg(*(total(name).alias(name) for name in _FIGURES))
 
 
-def _add_up(stored: DataFrame, new_calls: DataFrame) -> DataFrame:
-    return stored.unionByName(new_calls).groupBy(*_WEEK).agg(*(total(name).alias(name) for name in _FIGURES))
+def _table(spark: SparkSession, out_dir: str) -> AccumulatingTable:
+    return AccumulatingTable(spark, f"{out_dir}/weekly_calls", _add_up)
 
 
 def follow_weekly_calls(
@@ -37,7 +37,7 @@ def follow_weekly_calls(
 ) -> StreamingQuery:
     """Adds each call, when it first arrives, to its week in ``weekly_calls``.
 
-    A call may be redelivered at any time, so there is no watermark. The state holds one narrow row per call of the
+    A call may be redelivered at any time, so there is no watermark. The state holds two narrow rows per call of the
     schedule's range, and stops growing when that range is over.
     """
     day = day_of("started_at")
@@ -48,7 +48,8 @@ def follow_weekly_calls(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch, which the table skips, has to be computed here for Spark to commit its state.
-        table.update(batch, _add_up, partitions=table.partitions_of(batch), batch_id=batch_id)
+        batch.count()
+        table.add(batch, batch_id=batch_id)
 
     with changed_settings(calls.sparkSession, _STATE_ON_DISK):
         return start_batches(first_arrivals(counted).drop("call_id"), store, out_dir, every)

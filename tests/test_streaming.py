@@ -5,6 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from sparkwrangle import streaming
+from sparkwrangle.sinks import versioned
 from sparkwrangle.sources.tables import SCHEMAS
 from tests.support import arrow_table, assert_rows, day, frame, moment
 
@@ -130,3 +131,17 @@ def test_a_restatement_replaces_the_earlier_figure(spark, tmp_path):
             (7, day("2023-02-01"), 5, day("2023-02-01"), None, None),
         ],
     )
+
+
+def test_restatements_stay_right_while_small_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "DELTAS_PER_MERGE", 3)
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    for row_id in range(7):
+        figure = {"row_id": row_id, "campaign_id": row_id % 2, "stat_date": "2023-01-05", "spend": str(10**row_id)}
+        pq.write_table(arrow_table("ad_stats", [figure | {"loaded_at": MARCH}]), landing / f"{row_id}.parquet")
+    stats = streaming.read_landing_folder(spark, str(landing), "ad_stats", files_per_batch=1)
+    streaming.follow_budget_burn(stats, frame(spark, SCHEMAS["media_plans"], []), str(out)).awaitTermination()
+    assert_rows(streaming.read_budget_burn(spark, str(out)).select("spend"), [(10**5 + 10**6,)])
+    # Deltas this small have one of two orders of size, and at most two of each are left unmerged.
+    assert len(versioned.AccumulatingTable(spark, f"{out}/figures", None).deltas().inputFiles()) <= 4
