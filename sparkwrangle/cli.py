@@ -10,6 +10,7 @@ import os
 import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,24 @@ from sparkwrangle import plans
 from sparkwrangle.session import build_session
 from sparkwrangle.sinks.datasets import write_on_conflict
 from sparkwrangle.sources.database import Database
+from sparkwrangle.sources.downloads import open_archived_body, open_url
 
 Job = Callable[..., DataFrame]
 
 # Passwords come from the environment, because command lines end up in process lists and logs.
 DOWNLOAD_PASSWORD_VARIABLE = "SPARKWRANGLE_DOWNLOAD_PASSWORD"
-_READERS = {"str": str, "int": int, "float": float, "dt.date": dt.date.fromisoformat}
-_BOOLEANS = {"true": True, "false": False}
-
-
-def find_jobs() -> dict[str, Job]:
-    """The functions of ``sparkwrangle.plans`` that take a session and a data folder, by name."""
-    modules = (
-        importlib.import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    )
+_READERS = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "dt.date": dt.date.fromisoformat,
+    "dt.datetime": dt.datetime.fromisoformat,
+}
+_CHOICES = {"bool": {"true": True, "false": False}, "Opener": {"http": open_url, "archive": open_archived_body}}
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own functions that take a session and a data folder, by name."""
     return {
         name: function
         for module in modules
@@ -41,6 +46,12 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def find_jobs() -> dict[str, Job]:
+    """The jobs of ``sparkwrangle.plans``."""
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return jobs_in(*map(importlib.import_module, names))
+
+
 def parse_arguments(tokens: Sequence[str]) -> dict[str, str]:
     """``key=value`` tokens as a mapping. A value may hold further ``=``, and of a repeated key the last wins."""
     if bare := [token for token in tokens if "=" not in token]:
@@ -59,8 +70,8 @@ def _read_value(parameter: inspect.Parameter, text: str) -> Any:
     type_name = parameter.annotation.removesuffix(" | None")
     if type_name.endswith("Database"):
         return _postgres_from_environment(text)
-    if type_name == "bool" and text.lower() in _BOOLEANS:
-        return _BOOLEANS[text.lower()]
+    if text.lower() in _CHOICES.get(type_name, ()):
+        return _CHOICES[type_name][text.lower()]
     if type_name not in _READERS or parameter.name == "password":
         raise ValueError(f"{parameter.name} can't be given like that on the command line")
     return _READERS[type_name](text)
@@ -84,10 +95,10 @@ def _usage(jobs: Mapping[str, Job]) -> str:
     return "\n".join([__doc__, *summaries]).replace("``", "")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Runs a job, and writes its result to ``result=<path>`` or else shows its first rows. Lists jobs if given none."""
     name, *tokens = (sys.argv[1:] if argv is None else argv) or [None]
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     if name not in jobs:
         print(_usage(jobs))
         return 2 if name else 0

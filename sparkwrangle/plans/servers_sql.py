@@ -4,7 +4,7 @@ from sparkwrangle.plans import common_sql as sql
 
 # Splitting at quotes leaves what is quoted in every second piece. In the others, separators and line ends are
 # swapped for the control characters 31 and 30, at which the text is then cut.
-_RECORDS = rf"""
+PARSED_FILES = rf"""
 texts AS (
     SELECT export_id, project_id, {sql.without_bom("body")} AS text, split_part(text, chr(10), 1) AS first_line
     FROM server_files WHERE text <> ''
@@ -45,7 +45,7 @@ def _field(name: str) -> str:
 
 
 TRAFFIC = f"""
-WITH {_RECORDS}
+WITH {PARSED_FILES}
 SELECT export_id, project_id, {_date(_field("report_day"))} AS report_day, {_field("channel")} AS channel,
        {_integer(_field("sessions"))} AS sessions, {sql.number(_field("revenue"))} AS revenue,
        CASE {_field("paid")} WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS paid, {_field("remark")} AS remark
@@ -56,7 +56,7 @@ FROM (
 """
 
 FILE_LAYOUTS = f"""
-WITH {_RECORDS}, types AS (
+WITH {PARSED_FILES}, types AS (
     SELECT export_id, column_no,
            CASE WHEN bool_and(v IN ('TRUE', 'FALSE')) THEN 'boolean'
                 WHEN bool_and({_integer("v")} IS NOT NULL) THEN 'int'

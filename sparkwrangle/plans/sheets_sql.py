@@ -45,3 +45,20 @@ SELECT sheet_id, list_filter(expected, lambda n: n NOT IN names) AS missing_name
        list_filter(firsts, lambda n: n IN expected) = list_filter(expected, lambda n: n IN names) AS in_order
 FROM (SELECT *, list_filter(names, lambda n, i: list_position(names, n) = i) AS firsts FROM headers)
 """
+
+NAMED_CELLS = f"""
+WITH cells AS (
+    SELECT sheet_id, tab_name, row_no, CAST(column_no AS INTEGER) AS column_no, {sql.cell("raw")} AS cell_value,
+           row_no = min(row_no) OVER (PARTITION BY sheet_id, tab_name) AS in_header
+    FROM (SELECT *, generate_subscripts(cells, 1) AS column_no, unnest(cells) AS raw FROM sheet_rows)
+    WHERE cell_value IS NOT NULL
+), headers AS (
+    SELECT sheet_id, tab_name, column_no, cell_value AS title,
+           count(*) OVER (PARTITION BY sheet_id, tab_name, cell_value) AS uses
+    FROM cells WHERE in_header
+)
+SELECT sheet_id, tab_name, row_no, column_no, if(uses = 1, title, concat(title, '...', column_no)) AS column_name,
+       cell_value
+FROM cells LEFT JOIN headers USING (sheet_id, tab_name, column_no)
+WHERE NOT in_header
+"""

@@ -4,14 +4,23 @@ from sparkwrangle.sources.database import Database, embedded_database, read_jdbc
 from sparkwrangle.sources.delimited import DelimitedFiles, read_delimited
 from sparkwrangle.sources.downloads import fetch_files, read_saved_files, save_files
 from sparkwrangle.sources.files import file_catalog, list_folder, pick_from_folder, select_file
+from sparkwrangle.sources.mirror import ExportMirror
 from sparkwrangle.sources.ragged import read_ragged_text, split_ragged
-from sparkwrangle.sources.sheets import read_sheet_export, read_sheet_tab, rejected_tabs
+from sparkwrangle.sources.sheets import (
+    read_sheet_export,
+    read_sheet_tab,
+    read_tab_by_header,
+    rejected_tabs,
+    tab_cells,
+    tab_headers,
+)
 from sparkwrangle.sources.sql import read_sql_query
 from sparkwrangle.sources.tables import read_table
 
 __all__ = [
     "Database",
     "DelimitedFiles",
+    "ExportMirror",
     "embedded_database",
     "fetch_files",
     "file_catalog",
@@ -24,9 +33,12 @@ __all__ = [
     "read_sheet_export",
     "read_sheet_tab",
     "read_sql_query",
+    "read_tab_by_header",
     "read_table",
     "rejected_tabs",
     "save_files",
     "select_file",
     "split_ragged",
+    "tab_cells",
+    "tab_headers",
 ]

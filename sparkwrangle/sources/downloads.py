@@ -26,16 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.rows import check_choice
-from sparkwrangle.operators.sizing import tasks_for
+from sparkwrangle.operators.sizing import ceil_div, tasks_for
 from sparkwrangle.storage import CONFLICT_ACTIONS, materialize, qualify, timestamped_name
 
 TIMEOUT_SECONDS = 60
+DOWNLOADS_PER_TASK = 1_000
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 32 << 20
 _FOLDER_SHARDS = 4_096
-_OUTCOME = (
-    T.StructType().add("path", "string").add("n_bytes", "long").add("sha256", "string").add("error_text", "string")
-)
+_OUTCOME = "saved_name string, path string, n_bytes long, sha256 string, error_text string"
 
 Row = Mapping[str, Any]
 Opener = Callable[[Row, Mapping[str, str]], BinaryIO]
@@ -62,10 +61,10 @@ def _safe_name(name: str) -> str:
     escaped = re.sub(r'^[._]|[\x00-\x1f/\\:*?"<>|%\[\]{}]', lambda found: f"%{ord(found[0]):02X}", name).encode()
     if len(escaped) > 200:
         escaped = escaped[:120] + b"~" + hashlib.sha256(escaped).hexdigest()[:16].encode() + escaped[-40:]
-    return escaped.decode(errors="ignore")
+    return escaped.decode(errors="ignore") or "%"
 
 
-class _Folder:
+class TaskFolder:
     """The target folder as a task sees it. Paths are relative to it."""
 
     def __init__(self, uri: str):
@@ -78,21 +77,22 @@ class _Folder:
         return self._files.open_input_stream(path, compression=None)
 
     def save(self, parent: str, name: str, blocks: Iterable[bytes], on_conflict: str, now: dt.datetime) -> Row:
-        """Returns the ``path``, ``n_bytes`` and ``sha256`` of the file as it is stored."""
-        path = f"{parent}/{name}"
-        is_taken = on_conflict != "overwrite" and self._exists(path)
+        """Returns the ``saved_name``, ``path``, ``n_bytes`` and ``sha256`` of the file as it is stored."""
+        is_taken = on_conflict != "overwrite" and self._exists(f"{parent}/{_safe_name(name)}")
         if is_taken and on_conflict == "error":
             raise FetchError("the file exists already")
+        saved_name = name
         if is_taken and on_conflict == "rename":
-            stamped = (f"{parent}/{timestamped_name(name, now + dt.timedelta(seconds=n))}" for n in itertools.count())
-            path = next(itertools.filterfalse(self._exists, stamped))
+            stamped = (timestamped_name(name, now + dt.timedelta(seconds=n)) for n in itertools.count())
+            saved_name = next(free for free in stamped if not self._exists(f"{parent}/{_safe_name(free)}"))
+        path = f"{parent}/{_safe_name(saved_name)}"
         stored = _blocks(lambda: self.open(path)) if is_taken and on_conflict == "skip" else self._writing(path, blocks)
 
         digest, size = hashlib.sha256(), 0
         for block in stored:
             digest.update(block)
             size += len(block)
-        return {"path": path, "n_bytes": size, "sha256": digest.hexdigest()}
+        return {"saved_name": saved_name, "path": path, "n_bytes": size, "sha256": digest.hexdigest()}
 
     def _exists(self, path: str) -> bool:
         return self._files.get_file_info(path).type != fs.FileType.NotFound
@@ -128,6 +128,7 @@ def save_files(
     on_conflict: str = "rename",
     now: dt.datetime | None = None,
     secrets: Sequence[str] = (),
+    require_name: bool = True,
 ) -> DataFrame:
     """Saves what ``open_row`` yields for each row as ``<folder>/<subfolders>/<file_name>``, here and now.
 
@@ -135,18 +136,19 @@ def save_files(
     run took: ``rename`` adds a timestamp, and the others overwrite the file, keep it or fail the row. A retried
     task meets its own files in the same way, so ``rename`` may leave a spare copy.
 
-    Returns the ``keep`` columns, ``file_name``, the ``path`` within the folder, ``n_bytes, sha256, error_text`` and
-    ``success``. All ``secrets`` are blanked out of the error texts.
+    Returns the ``keep`` columns, ``file_name``, the ``saved_name``, its escaped ``path`` within the folder,
+    ``n_bytes, sha256, error_text`` and ``success``. All ``secrets`` are blanked out of the error texts.
     """
     check_choice("on_conflict", on_conflict, CONFLICT_ACTIONS)
     uri, now, kept = qualify(df.sparkSession, folder), now or dt.datetime.now(), [*keep, "file_name"]
+    outcome = T.StructType.fromDDL(_OUTCOME)
 
-    def attempt(target: _Folder, row: Row) -> Row:
-        if not row["file_name"]:
+    def attempt(target: TaskFolder, row: Row) -> Row:
+        if require_name and not row["file_name"]:
             return {"error_text": "the file has no name"}
         parent = "/".join(_safe_name(name or "none") for name in row["_subfolders"])
         try:
-            return target.save(parent, _safe_name(row["file_name"]), _blocks(lambda: open_row(row)), on_conflict, now)
+            return target.save(parent, row["file_name"] or "", _blocks(lambda: open_row(row)), on_conflict, now)
         except FetchError as error:
             text = str(error)
             for secret in filter(None, secrets):
@@ -154,14 +156,14 @@ def save_files(
             return {"error_text": text}
 
     def save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Folder(uri)
+        target = TaskFolder(uri)
         for batch in batches:
             rows = [attempt(target, row) for row in batch.to_pylist()]
-            outcomes = pa.RecordBatch.from_pylist(rows, to_arrow_schema(_OUTCOME))
-            yield pa.record_batch(batch.select(kept).columns + outcomes.columns, names=kept + _OUTCOME.names)
+            outcomes = pa.RecordBatch.from_pylist(rows, to_arrow_schema(outcome))
+            yield pa.record_batch(batch.select(kept).columns + outcomes.columns, names=kept + outcome.names)
 
     placed = df.withColumn("_subfolders", F.array(*(name.cast("string") for name in subfolders)))
-    saved = placed.mapInArrow(save_batches, T.StructType([*(df.schema[name] for name in kept), *_OUTCOME]))
+    saved = placed.mapInArrow(save_batches, T.StructType([*(df.schema[name] for name in kept), *outcome]))
     return materialize(saved.withColumn("success", F.isnull("error_text")))
 
 
@@ -192,19 +194,21 @@ def fetch_files(
     password: str = "",
     opener: Opener = open_url,
     connections: int | None = None,
+    file_name: Column | None = None,
 ) -> DataFrame:
-    """Downloads each row's ``url`` under the name that follows its last slash, in a subfolder named after the id.
+    """Downloads each row's ``url`` into a subfolder named after the id, by default as what follows its last slash.
 
     Returns what ``save_files`` does: a failed download is recorded and doesn't stop the others. ``user`` and
     ``password`` are sent as basic authentication and never enter the plan or the result. A table of URLs is small
-    beside what it points to, so set ``connections`` to the number of tasks that should share the downloads.
+    beside what it points to, so its rows are dealt out over all cores, or over as many tasks as ``connections``.
     """
     token = base64.b64encode(f"{user}:{password}".encode()).decode()
     headers = {} if user is None else {"Authorization": f"Basic {token}"}
-    if connections:
-        requests = requests.repartition(connections, named(id_column))
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = connections or max(cores, ceil_div(requests.count(), DOWNLOADS_PER_TASK))
+    name = F.substring_index("url", "/", -1) if file_name is None else file_name
     return save_files(
-        requests.withColumn("file_name", F.substring_index("url", "/", -1)),
+        requests.repartition(tasks, named(id_column)).withColumn("file_name", name),
         folder,
         lambda row: opener(row, headers),
         subfolders=[folder_shard(named(id_column)), named(id_column)],
@@ -219,7 +223,7 @@ def read_saved_files(outcomes: DataFrame, folder: str) -> DataFrame:
     uri = qualify(outcomes.sparkSession, folder)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = _Folder(uri)
+        source = TaskFolder(uri)
         for batch in batches:
             start, size, bodies = 0, 0, []
             for end, path in enumerate(batch["path"].to_pylist(), start=1):
