@@ -2,7 +2,7 @@
 
 from sparkwrangle.plans import common_sql as sql
 
-_TOUCHES = f"""
+CALLS_AND_LEADS = f"""
 {sql.LEADS}, lead_phones AS (
     SELECT lead_id, project_id, received_at, if(record['phone'] IS NULL, 'phone_number', 'phone') AS source_key,
            CASE WHEN kinds[source_key] IN ('VARCHAR', 'BIGINT', 'UBIGINT')
@@ -13,7 +13,7 @@ _TOUCHES = f"""
 )"""
 
 UNIQUE_CONTACTS = f"""
-WITH {_TOUCHES}, touches AS (
+WITH {CALLS_AND_LEADS}, touches AS (
     SELECT project_id, phone_key, 'call' AS kind, call_id AS id, started_at AS moment FROM calls
     UNION ALL SELECT project_id, phone_key, 'lead', lead_id, received_at FROM lead_phones
 )
@@ -26,7 +26,7 @@ GROUP BY ALL
 """
 
 MATCHED_LEADS = f"""
-WITH {_TOUCHES}, changes AS (SELECT *, {sql.phone_key("phone")} AS phone_key FROM crm_deals)
+WITH {CALLS_AND_LEADS}, changes AS (SELECT *, {sql.phone_key("phone")} AS phone_key FROM crm_deals)
 SELECT lead_id, phone_key,
        (SELECT first(call_id ORDER BY started_at, call_id) FROM calls c
         WHERE c.project_id = l.project_id AND c.phone_key = l.phone_key AND started_at >= received_at) AS next_call_id,
