@@ -73,7 +73,9 @@ def stats_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 
 def merge_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_versions(stored.unionByName(arrived))
+    """The latest versions of both. A row that is sent again replaces itself, since it may have been corrected."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    return ops.latest_rows(both, STAT_KEY, (*ARRIVAL_ORDER, "is_new")).drop("is_new")
 
 
 def upsert_stats(batch: DataFrame, out_dir: str) -> None:

@@ -1,5 +1,7 @@
 """What jobs store beside their result: quarantines, reports, saved files and the state that lets them resume."""
 
+import hashlib
+import io
 import re
 from pathlib import Path
 
@@ -20,8 +22,9 @@ from sparkwrangle.plans import (
     shaping,
     sheets,
 )
+from sparkwrangle.sources.downloads import open_url
 from tests.odd_tables import DRIVE_BODIES, HEADERS, SERVER_BODIES
-from tests.support import assert_matches_sql, assert_rows, day, moment, run_sql, tuples, write_tables
+from tests.support import assert_matches_sql, assert_rows, day, moment, run_sql, sample_data, tuples, write_tables
 
 NOON = moment("2023-01-02 12:00")
 
@@ -138,6 +141,52 @@ def test_picked_exports_are_saved_and_never_overwritten(spark, tmp_path, out, st
         drive.drive_export_ingest(spark, data_dir, str(out), pattern="nothing")
 
 
+def test_downloads_of_any_type_and_name_lie_where_they_are_said_to(spark, tmp_path, out):
+    names = {"a.tar.gz": "a.tar_20230601_102030.gz", "../x": "../x_20230601_102030", "": "_20230601_102030"}
+    bodies = [None, "\ufeffя\r\n", "x"]
+    files = [drive_file(n, bodies[n], "image/png") | {"file_name": name} for n, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, drive_files=files)
+    saved = drive.drive_download_paths(spark, data_dir, str(out)).collect()
+    assert {(row.selection, row.saved_name) for row in saved} == {
+        pair for name, stamped in names.items() for pair in [("oldest", name), ("newest", stamped)]
+    }
+    assert {Path(row.saved_path) for row in saved} == set(out.glob("data/*/*")) and len(saved) == 6
+    for row in saved:
+        body = (files[row.file_id]["body"] or "").encode()
+        assert Path(row.saved_path).read_bytes() == body
+        assert (row.n_bytes, row.sha256) == (len(body), hashlib.sha256(body).hexdigest())
+
+    skipped = drive.download_drive_files(spark, data_dir, str(out), "tar", on_conflict="skip")
+    assert_rows(skipped.select("saved_path"), [(f"{out}/data/0/a.tar.gz",)])
+    with pytest.raises(OSError, match="exists already"):
+        drive.download_drive_files(spark, data_dir, str(out), file_id=1, on_conflict="error")
+
+
+def test_exports_are_fetched_with_a_login_and_parsed_in_one_job(spark, tmp_path, out):
+    # The login is made up for the test.
+    def opener(row, headers):
+        if headers != {"Authorization": "Basic YTpi"}:
+            raise PermissionError("the login is wrong")
+        return io.BytesIO(b"sessions;own\n5;NA\n6\n")
+
+    data_dir = write_tables(tmp_path, server_files=[{"export_id": 1, "url": "https://a.example/"}])
+    traffic = servers.server_export_ingest(spark, data_dir, str(out), user="a", password="b", opener=opener)
+    assert_rows(traffic.select("export_id", "sessions"), [(1, 5)])
+    assert typed_arguments(servers.server_export_ingest, {"data_dir": "x", "opener": "http"})["opener"] is open_url
+
+    for password in ("wrong", "b", "b"):
+        status = servers.sync_server_exports(spark, data_dir, str(out), user="a", password=password, opener=opener)
+    assert_rows(status, [("https://a.example/", 2, 2, ["sessions", "own"], 1, 1)])
+    assert_rows(sources.ExportMirror(spark, str(out)).read("quarantine").select("record"), [("6",)])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("downloads-*"))
+
+
+def test_any_tab_can_be_imported_as_text(spark, out):
+    plans = sheets.sheet_tab_import(spark, sample_data("sf0.01"), str(out), tab="plan", types="c")
+    expected = "SELECT sheet_id, row_no FROM sheet_rows WHERE tab_name = 'plan' AND row_no > 1"
+    assert_matches_sql(plans.select("sheet_id", "row_no"), expected, sample_data("sf0.01"))
+
+
 def test_bad_export_lines_and_drifting_headers_are_reported(spark, tmp_path, out, stored):
     data_dir = write_tables(tmp_path, drive_files=[drive_file(1, DRIVE_BODIES[0]), drive_file(2, "a;b")])
     drive.drive_exports_to_table(spark, data_dir, str(out))
@@ -217,3 +266,49 @@ def test_the_nightly_refresh_resumes_and_agrees_with_its_sources(spark, odd_dir,
     figures = ["online_spend", "planned", "n_calls", "n_leads", "new_contacts"]
     for name in refresh.REPORTS:
         assert_rows(stored(f"warehouse/{name}").agg(*map(F.sum, figures)), tuples(run_sql(totals, odd_dir)))
+
+
+def test_the_refresh_counts_overlapping_exports_once_and_follows_new_and_corrected_rows(spark, tmp_path, out):
+    def stat(row_id, stat_date, spend, loaded_at):
+        figure = {"row_id": row_id, "project_id": 1, "campaign_id": 1, "stat_date": stat_date, "spend": spend}
+        return figure | {"loaded_at": moment(loaded_at)}
+
+    spend_files = ["2023-01-02;a;100\n2023-01-02;a;1\n2023-01-03;a;20", "2023-01-02;a;7\n2023-01-02;b;300"]
+    traffic_files = ["2023-01-02,x,10,1.5\n2023-01-03,x,20,2.5", "2023-01-03,x,400,0.25"]
+    tabs = {
+        "fact": [HEADERS[0], ["2023-01-02", "a", "3"], ["2023-01-09", "a", "4"]],
+        "plan": [["month"], ["2023-01-01", "a", "310"], [None, "b", "31"]],
+    }
+    tables = {
+        "drive_files": [
+            drive_file(n, f"Дата;Площадка;Расход\n{lines}") | {"project_id": 1} for n, lines in enumerate(spend_files)
+        ],
+        "server_files": [
+            {"export_id": n, "project_id": 1, "published_at": NOON, "body": lines}
+            for n, lines in enumerate(traffic_files)
+        ],
+        "sheet_rows": [
+            {"sheet_id": 1, "project_id": 1, "tab_name": tab, "row_no": row_no, "cells": cells}
+            for tab, rows in tabs.items()
+            for row_no, cells in enumerate(rows, 1)
+        ],
+    }
+
+    def totals(stats, as_of, force=False):
+        data_dir = write_tables(tmp_path / "data", ad_stats=stats, **tables)
+        report = refresh.client_report_refresh(spark, data_dir, str(out), day(as_of), skip_database=True, force=force)
+        figures = ["online_spend", "offline_spend", "sessions", "revenue", "airings", "planned_in_sheets"]
+        return report.agg(*map(F.sum, figures))
+
+    others = (7 + 20 + 300, 10 + 400, 1.5 + 0.25, 3 + 4, 341.0)
+    stats = [stat(1, "2023-01-05", "50", "2023-01-06"), stat(2, "2023-02-05", "8", "2023-02-06")]
+    assert_rows(totals(stats, "2023-03-01"), [(58, *others)])
+    january = ad_stats.stats_table(spark, f"{out}/ad_stats").read([202301]).inputFiles()
+
+    stats.append(stat(3, "2023-02-05", "9", "2023-03-02"))
+    assert_rows(totals(stats, "2023-03-02"), [(59, *others)])
+    assert ad_stats.stats_table(spark, f"{out}/ad_stats").read([202301]).inputFiles() == january
+
+    stats[0]["spend"] = "70"
+    assert_rows(totals(stats, "2023-03-02"), [(59, *others)])
+    assert_rows(totals(stats, "2023-03-02", force=True), [(79, *others)])
