@@ -3,13 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sparkwrangle import storage
 from sparkwrangle.plans import budgets, cleaning, deals, drive, runs, shaping, sheets, spend
 from tests.support import physical_plan, sample_data
 
 SHUFFLES_BY_JOB = {
-    cleaning.transliterate: 0,
+    cleaning.transliterate: 2,
     cleaning.parse_rounded_int: 0,
     cleaning.parse_url_parameters: 0,
     runs.parse_run_arguments: 0,
@@ -24,8 +25,16 @@ SHUFFLES_BY_JOB = {
 
 
 @pytest.mark.parametrize("job", SHUFFLES_BY_JOB, ids=lambda job: job.__name__)
-def test_jobs_shuffle_no_more_than_needed_and_stay_in_the_jvm(spark, job):
-    plan = physical_plan(job(spark, sample_data("sf0.001")))
+def test_jobs_shuffle_no_more_than_needed_and_stay_in_the_jvm(spark, job, monkeypatch):
+    """The plans of the tables that a job writes on its way count too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(physical_plan(writer._df) if "/stage-" in path else "")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plan = physical_plan(job(spark, sample_data("sf0.001"))) + "".join(plans)
     assert plan.count(") Exchange") <= SHUFFLES_BY_JOB[job]
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))
 
