@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
+from sparkwrangle.functions.text import BYTE_ORDER_MARK
+
 # What the markup around a block says that it is: nothing, part of the main text, or furniture such as a menu.
 UNMARKED, CONTENT, FURNITURE = range(3)
 
@@ -38,7 +40,8 @@ _FURNITURE_WORDS = {
     *("sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"),
 }
 _CONTENT_TAGS = {"article", "main"}
-_CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.DOTALL
@@ -46,6 +49,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|category|tag)[-_][\w-]*")
+# A character reference with more digits than Python will read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -80,14 +85,14 @@ def _hints(attributes: str) -> set[str]:
 def _child(parent: Element, tag: str, hints: set[str], number: int) -> Element:
     zone, may_end = parent.zone, parent.furniture_may_end
     marks = (hints & _FURNITURE_WORDS) | (hints & {"hidden"}) | ({tag} & _FURNITURE_TAGS)
-    if zone == FURNITURE and not may_end:
-        pass
-    elif marks:
-        zone, may_end = FURNITURE, marks == ({"header"} if parent.in_article else {"form"})
-    elif tag in _CONTENT_TAGS or hints & _CONTENT_WORDS or (parent.in_article and tag in _HEADINGS):
-        zone, may_end = CONTENT, False
+    if zone != FURNITURE or may_end:
+        if marks:
+            zone, may_end = FURNITURE, marks == ({"header"} if parent.in_article else {"form"})
+        elif tag in _CONTENT_TAGS or hints & _CONTENT_WORDS or (parent.in_article and tag in _HEADINGS):
+            zone, may_end = CONTENT, False
     ancestors = parent.ancestor_tags | 1 << TAG_NUMBERS[parent.tag]
-    return Element(tag, number, parent.tag, parent.number, ancestors, zone, parent.in_article or tag == "article", may_end)
+    in_article = parent.in_article or bool((hints | {tag}) & _ARTICLE_WORDS)
+    return Element(tag, number, parent.tag, parent.number, ancestors, zone, in_article, may_end)
 
 
 class _BlockCutter:
@@ -101,7 +106,7 @@ class _BlockCutter:
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        self._parts.append(html.unescape(text))
+        self._parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         self._link_chars += len(self._parts[-1].strip()) if self.in_link else 0
 
     def end_block(self) -> None:
@@ -132,7 +137,7 @@ class _BlockCutter:
 
 def leaf_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded and white space made single spaces."""
-    cutter, position = _BlockCutter(), int(page.startswith("﻿"))
+    cutter, position = _BlockCutter(), int(page.startswith(BYTE_ORDER_MARK))
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
             cutter.add_text(page[position : markup.start()])

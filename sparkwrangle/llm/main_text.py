@@ -26,9 +26,11 @@ TRAINING_BYTES = 4 * 2**20
 _BATCH_BYTES = 2 * 2**20
 _PENALTY_PER_BLOCK = 0.003
 
+# The zone of an unmarked block on a page that marks its main text elsewhere.
+_BESIDE_CONTENT = 3
 # Each of a block's properties takes one of so many values. The tags of all its ancestors follow as further features.
 _PROPERTIES = {
-    "zone": 3,
+    "zone": 4,
     "tag": len(BLOCK_TAGS),
     "parent_tag": len(BLOCK_TAGS),
     "words": 8,
@@ -48,9 +50,10 @@ def _properties(blocks: Sequence[Block]) -> list[tuple[int, ...]]:
     for text, link_share, element in blocks:
         prose[element.parent_number] += len(text) * (1 - link_share) * (element.zone != FURNITURE)
     total = sum(prose.values()) + 1
+    unmarked = _BESIDE_CONTENT if any(block.element.zone == CONTENT for block in blocks) else UNMARKED
     return [
         (
-            element.zone,
+            unmarked if element.zone == UNMARKED else element.zone,
             TAG_NUMBERS[element.tag],
             TAG_NUMBERS[element.parent_tag],
             min(text.count(" ").bit_length(), 7),
@@ -75,7 +78,7 @@ def _features(properties: np.ndarray) -> np.ndarray:
 def _without_marks(features: np.ndarray) -> np.ndarray:
     """The features that the blocks would have on a page built of unnamed ``div`` elements."""
     plain = features.copy()
-    merges = [("zone", [CONTENT, FURNITURE], UNMARKED)]
+    merges = [("zone", [CONTENT, FURNITURE, _BESIDE_CONTENT], UNMARKED)]
     sectioning = [TAG_NUMBERS[tag] for tag in _SECTIONING_TAGS]
     merges += [(name, sectioning, TAG_NUMBERS["div"]) for name in ("tag", "parent_tag", "ancestor")]
     for name, hidden, shown in merges:
@@ -88,7 +91,7 @@ def _without_marks(features: np.ndarray) -> np.ndarray:
 def untrained_extractor() -> ChainCrf:
     """What is assumed before training: that markup is truthful, and that main text is long and has few links."""
     weights = np.zeros(_N_FEATURES)
-    weights[[_FIRST["zone"] + CONTENT, _FIRST["zone"] + FURNITURE]] = 12, -12
+    weights[np.add([CONTENT, FURNITURE, _BESIDE_CONTENT], _FIRST["zone"])] = 12, -12, -8
     for name, lowest, highest in (("words", -1, 1), ("link_share", 0, -2), ("sibling_share", -1, 1)):
         weights[_FIRST[name] : _FIRST[name] + _PROPERTIES[name]] = np.linspace(lowest, highest, _PROPERTIES[name])
     return ChainCrf(weights, np.zeros((2, 2)))

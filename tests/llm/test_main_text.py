@@ -26,7 +26,9 @@ LAYOUTS = {
     f"""<div><ul><li><a href="/">Home</a><li><a href="/a">About</a></ul></div><div><h1>Title</h1><p>{A}<p>Short.<p>{B}
     </div><div>© Someone</div>""": f"Title\n\n{A}\n\nShort.\n\n{B}",
     f'<form><div class="page has-sidebar"><div id="mainContent"><p>{A}</p><p hidden>{C}</p></div></div></form>': A,
-    "<article><p>caf&eacute; &#x41;&lt;b&gt;\n &amp;&nbsp;<i>mo</i>re<br>1 < 2<!-- <p>no</p> -->": "café A<b> & more 1 < 2",
+    "<article><p>caf&eacute; &#x41;&lt;b&gt;\n &amp;&nbsp;<i>mo</i>re<br>1 < 2<!-- <p>no -->": "café A<b> & more 1 < 2",
+    f"<article><p>&#{'9' * 5000};</p></article>": "\ufffd",
+    f'<div class="post"><div class="post-header"><h2>Title</h2></div><p>{A}</p></div><p>{C}</p>': f"Title\n\n{A}",
     f"<article><p>{A}</p><script>var s = '<p>never ends": A,
     "<div>" * 20_000 + f"<article><p>{A}" + "</span></p>" * 20_000: A,
     "<article>" + f"<p>{B}</p>" * 5000: "\n\n".join([B] * 5000),
@@ -55,7 +57,8 @@ def test_training_on_labelled_pages_beats_the_untrained_model_on_others(spark):
         blurbs = "".join(f"<blockquote>{prose(-100 * seed - i)}</blockquote>" for i in range(1, draw.randint(2, 4)))
         return f"<div>{blurbs}</div><dl>{''.join(f'<dd>{fact}' for fact in facts)}</dl>", "\n\n".join(facts)
 
-    model = train_extractor(frame(spark, "html string, main_text string", [*map(labelled_page, range(40)), ("<p>", None)]))
+    labelled = [*map(labelled_page, range(40)), ("<p>", None)]
+    model = train_extractor(frame(spark, "html string, main_text string", labelled))
     unseen = {seed: labelled_page(seed) for seed in range(40, 70)}
     pages = table_frame(spark, "pages", [(seed, None, page) for seed, (page, _) in unseen.items()])
 
@@ -72,8 +75,8 @@ def test_viterbi_and_the_gradient_match_a_sum_over_all_paths():
     model, best, gradient = ChainCrf(draw.normal(size=5), draw.normal(size=(2, 2))), [], np.zeros(9)
 
     def counts(start, path):
-        steps = list(pairwise(path))
-        return np.append(path @ features[start : start + len(path)], [steps.count(s) for s in product((0, 1), repeat=2)])
+        steps = [list(pairwise(path)).count(step) for step in product((0, 1), repeat=2)]
+        return np.append(path @ features[start : start + len(path)], steps)
 
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         paths = np.array(list(product((0, 1), repeat=end - start)), int)
@@ -90,7 +93,7 @@ def test_viterbi_and_the_gradient_match_a_sum_over_all_paths():
     [
         ('<p title="a > b">one</p>two<hr>three', ["one", "two", "three"]),
         ("<TABLE><TR><TD>a<TD>b<TR><TD>c</TABLE>", ["a", "b", "c"]),
-        ("<div>before<p>inner</p>after</div></div><style>p{}</STYLE>end<a href='cut", ["before", "inner", "after", "end"]),
+        ("<div>a<p>b</p>c</div></div><style>p{}</STYLE>d<a href='cut", ["a", "b", "c", "d"]),
         ("<a " * 30_000, []),
     ],
 )
