@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import bind
+from sparkwrangle.functions.numbers import total
 from sparkwrangle.llm.documents import stage, stage_numbered, whole_text
 from sparkwrangle.llm.spans import Rule, apply_rules, by_start, find_matches, span
 from sparkwrangle.operators.joins import join_lookup
@@ -57,7 +58,7 @@ RULES = (
 _TOKEN = r"[\p{L}0-9@_.%+/-]"
 # Groups of digits with spaces or brackets between them, or else one token that holds a digit, an @ or an underscore.
 _IDENTIFIER = (
-    rf"(?<!{_TOKEN})(?:[+(]?[0-9]++(?:[\x20()./-]{{1,2}}[0-9]++)++(?![\p{{L}}@_])"
+    rf"(?<!{_TOKEN})(?:[+(]?[0-9]++(?:[\x20()./-]{{1,2}}[0-9]++(?![\p{{L}}@_]))++"
     rf"|[\p{{L}}.%+/-]*+[0-9@_]{_TOKEN}*+)"
 )
 
@@ -104,7 +105,8 @@ def _best(scored: DataFrame, key: str) -> DataFrame:
 def _trusted_patterns(edges: DataFrame, instances: DataFrame, min_trust: float) -> DataFrame:
     """``pattern, trust, kind``: the kind that most of a pattern's instances have, and its trust in that."""
     votes = join_lookup(edges, instances, ["instance"]).groupBy("pattern", "kind")
-    tallies = votes.agg(F.zeroifnull(F.sum(F.col("trust").cast("decimal(10,9)"))).alias("support"), F.count("*").alias("n"))
+    # Decimals add up to the same sum in any order.
+    tallies = votes.agg(total(F.col("trust").cast("decimal(10,9)")).alias("support"), F.count("*").alias("n"))
     leading = tallies.groupBy("pattern").agg(F.max(F.struct("support", "kind")).alias("best"), F.sum("n").alias("n"))
     trust = F.col("best.support").cast("double") / (F.col("n") + DOUBT)
     return leading.select("pattern", trust.alias("trust"), "best.kind").where(F.col("trust") >= min_trust)

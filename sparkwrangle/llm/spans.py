@@ -84,13 +84,14 @@ def apply_rules(text: Column, rules: Sequence[Rule]) -> Column:
 
 def by_start(spans: Column) -> Column:
     """Sorts spans by start. Those with the same start keep their order."""
-    ranked = F.transform(spans, lambda item, i: F.struct(item["start"].alias("start"), i.alias("i"), item.alias("span")))
+    ranked = F.transform(spans, lambda item, i: F.struct(item["start"], i, item.alias("span")))
     return F.sort_array(ranked)["span"]
 
 
 def spans_as_text(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda item: F.concat_ws(":", item["kind"], item["start"], item["end"])), ",")
+    texts = F.transform(spans, lambda item: F.concat_ws(":", item["kind"], item["start"], item["end"]))
+    return F.array_join(texts, ",")
 
 
 def count_kind(spans: Column, kind: str) -> Column:

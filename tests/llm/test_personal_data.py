@@ -36,9 +36,10 @@ def test_rules_match_their_plain_patterns(spark, tmp_path):
     draw = random.Random(0)
     parts = ["a", "é😀", "@", "x.y", ".", "_", "+", "+1", " ", "-", "(", ")", "0", "25", "256", "1.2", "4111 1111", "\n"]
     texts = ["".join(draw.choices(parts, k=120)) for _ in range(300)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4@example.com", "0000000000001.2.3.4.5.6.7.8 99999999999.1.1.1", "+4111111111111111"]
-    texts += ["1 " * 100_000, "a@b" + ".c" * 50_000, "me@example.org 10.0.0.1, " * 3000]
-    rows = [*enumerate(texts, 2000), *odd_documents(), *stored_rows(sample_data("sf0.01"), "documents", "doc_id", "text")]
+    texts += ["a@b.c_d@e.f", "1.2.3.4@example.com", "0000000000001.2.3.4.5.6.7.8 99999999999.1.1.1"]
+    texts += ["+4111111111111111", "1 " * 100_000 + "1a", "a@b" + ".c" * 50_000, "me@example.org 10.0.0.1, " * 3000]
+    rows = [*enumerate(texts, 2000), *odd_documents()]
+    rows += stored_rows(sample_data("sf0.01"), "documents", "doc_id", "text")
     expected = [(doc_id, plain_spans(text or "")) for doc_id, text, *_ in rows]
 
     def figures(spans):
