@@ -90,7 +90,10 @@ def dual_coordinate_descent(
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text_hash, good, features`` for the distinct texts of at most ``max_examples`` labelled ids."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-    votes = usable.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("vote"))
+    # Thinning the ids out first spares the one task that takes the exact number.
+    n_ids = usable.agg(F.approx_count_distinct("doc_id")).first()[0]
+    drawn = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= 2 * max_examples / max(n_ids, 1))
+    votes = drawn.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("vote"))
     sample = votes.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = keyed_texts(docs).join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("doc_id", "vote").agg(F.max("text").alias("text"))

@@ -20,8 +20,9 @@ def test_held_out_labels_are_predicted(spark):
     labels = dict(stored_rows(sample_data("sf0.1"), "labels", "doc_id", "quality"))
     rows = jobs.quality_scores(spark, sample_data("sf0.1")).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in rows)
-    for label, least in ((1, 0.98), (0, 0.75)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > least
+    for label, least in ((1, 0.99), (0, 0.95)):
+        unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > least
 
 
 def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path):
