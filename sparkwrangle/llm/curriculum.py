@@ -47,8 +47,8 @@ def _checked(schedules: DataFrame) -> DataFrame:
     valid = (F.size(weights) > 0) & F.forall(weights, lambda weight: (weight >= 0) & (weight < math.inf))
     if not schedules.where(~valid.eqNullSafe(True)).isEmpty():
         raise ValueError("a schedule needs at least one weight, and all must be finite and not negative")
-    constant = F.concat(weights, weights)
-    return schedules.groupBy("source").agg(F.max(F.when(F.size(weights) > 1, weights).otherwise(constant)).alias("weights"))
+    spanning = F.when(F.size(weights) > 1, weights).otherwise(F.concat(weights, weights))
+    return schedules.groupBy("source").agg(F.max(spanning).alias("weights"))
 
 
 def source_targets(sized: DataFrame, schedules: DataFrame, budget: float, max_repeats: float) -> DataFrame:
@@ -137,8 +137,8 @@ def plan_curriculum(
     showings = showings.withColumn("words", F.greatest(F.least("size", wanted - earlier_epochs), F.lit(0)))
     middle = earlier_epochs + F.col("before") + F.col("words") / 2
     showings = _with_moment(showings, F.when(F.col("words") > 0, middle / F.round("target")))
-    described = [*DOCUMENT_KEY, "row_hash", "copy", "source", "size", "source_size", "target", "epoch", "words", "moment"]
-    return _in_training_order(stage(showings.select(*described)))
+    document = [*DOCUMENT_KEY, "row_hash", "copy", "source", "size", "source_size", "target"]
+    return _in_training_order(stage(showings.select(*document, "epoch", "words", "moment")))
 
 
 def _in_training_order(showings: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
     n_bits = min(MAX_FILTER_BITS, 2 ** (_FILTER_BITS_PER_WINDOW * (n_windows + 1)).bit_length())
     probes = F.array(*(F.shiftrightunsigned("window", shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS))
     bits = windows.select(F.explode(probes).alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+    mask = F.expr("shiftleft(1L, int(bit % 64))")
+    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
     table, bloom = words.toArrow(), np.zeros(n_bits // 64, "<i8")
     bloom[table["word"].to_numpy()] = table["bits"].to_numpy()
     return bloom.view(np.uint8)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.llm import personal_data, secret_scan
 from sparkwrangle.llm.curriculum import measure_documents, plan_curriculum
 from sparkwrangle.llm.decontamination import flag_contaminated
-from sparkwrangle.llm.documents import DOCUMENT_KEY, in_fold, stage
+from sparkwrangle.llm.documents import DOCUMENT_KEY, in_fold, read_corpus_table, stage
 from sparkwrangle.llm.exact_copies import find_exact_copies
 from sparkwrangle.llm.likelihood import score_documents
 from sparkwrangle.llm.main_text import extract_main_text, label_by_markup, sample_pages, train_extractor
@@ -35,10 +35,6 @@ WORD_BUDGET = 1.5
 MAX_REPEATS = 2
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def document_likelihoods(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
     """Every document's probability under a subword model and under word counts, with a seventh held out.
 

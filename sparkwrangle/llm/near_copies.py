@@ -149,9 +149,9 @@ def find_near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: i
     """``doc_id, text_hash, fingerprint, component_id, kept`` for every row.
 
     A component holds the documents that chains of links connect; its id is their smallest ``doc_id``, and null only if
-    all are null. Exactly one row of it is ``kept``, even among repeated rows. Letters A to Z count as lower case. A text
-    with too few words is one shingle; a null or blank one has fingerprint zero and links like any other. Every shingle
-    of a long text votes. Other columns are ignored, and an empty table gives no rows.
+    all are null. Exactly one row of it is ``kept``, even among repeated rows. Letters A to Z count as lower case. A
+    text with too few words is one shingle; a null or blank one has fingerprint zero and links like any other. Every
+    shingle of a long text votes. Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")

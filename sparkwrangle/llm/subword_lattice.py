@@ -36,7 +36,7 @@ class SubwordModel:
         pieces = {bytes([byte]): lowest for byte in range(256)} | usable
         prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
         states, numbers = ({item: i for i, item in enumerate(items)} for items in (prefixes, pieces))
-        trie = sorted((256 * states[text[:-1]] + text[-1], states[text], numbers.get(text, -1)) for text in prefixes[1:])
+        trie = sorted((256 * states[key[:-1]] + key[-1], states[key], numbers.get(key, -1)) for key in prefixes[1:])
         log_scores = np.array([*pieces.values(), lowest])
         return cls(*np.array(trie, np.int64).T.copy(), log_scores - np.logaddexp.reduce(log_scores))
 

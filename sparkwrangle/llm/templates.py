@@ -22,7 +22,8 @@ class SlotWords:
 
     numbers: str = """
         zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-        eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"""
+        eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+        dozen"""
     units: str = """
         mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers
         kilometre kilometres inch inches ft foot feet yard yards mile miles mph kph

@@ -28,7 +28,7 @@ def plain_targets(sizes):
 def test_the_mix_meets_targets_that_a_plain_loop_sets(spark, tmp_path, corpus):
     rows = stored_rows(sample_data("sf0.01"), "documents", "doc_id", "text", "source")
     if corpus == "odd":
-        rows = [*odd_documents(), (1, "", "blank"), (2, "x", "😀"), (3, "x", "￮"), (3, "x", ""), *rows[:30]]
+        rows = [*odd_documents(), (1, "", "blank"), (2, "x", "😀"), (3, "x", "\uffee"), (3, "x", ""), *rows[:30]]
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))

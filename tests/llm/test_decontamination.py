@@ -42,7 +42,8 @@ def test_copies_and_reparameterised_questions_are_flagged(spark):
     rows = [(i, f"{prose(100 + i)}. {text} {prose(200 + i)}") for i, (text, *_) in enumerate(cases)]
     expected = [(i, bool(items), items, changed) for i, (_, items, changed) in enumerate(cases)]
     expected += [(doc_id, text == prose(9011), [], False) for doc_id, text, _ in odd_documents()] + expected[:1]
-    flagged = flag_contaminated(documents(spark, rows + odd_documents() + rows[:1]), table_frame(spark, "benchmark", ITEMS))
+    docs = documents(spark, rows + odd_documents() + rows[:1])
+    flagged = flag_contaminated(docs, table_frame(spark, "benchmark", ITEMS))
     assert_rows(flagged.drop("item_share"), expected)
 
 

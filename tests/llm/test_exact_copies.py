@@ -15,8 +15,8 @@ from tests.support import assert_rows, sample_data
 
 @pytest.mark.parametrize("corpus", ["sample", "odd"])
 def test_groups_match_their_sql(spark, tmp_path, corpus):
-    spaced = [(1, "a b"), (2, "ab"), (3, "a\n b"), (4, "a \tb"), (5, "a b"), (6, "A b"), (7, prose(9006, 60_000) + "!")]
-    data_dir = sample_data("sf0.01") if corpus == "sample" else write_corpus(tmp_path, documents=odd_documents() + spaced)
+    rows = [*enumerate(["a b", "ab", "a\n b", "a \tb", "a\xa0b", "A b", prose(9006, 60_000) + "!"]), *odd_documents()]
+    data_dir = sample_data("sf0.01") if corpus == "sample" else write_corpus(tmp_path, documents=rows)
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         assert_rows(jobs.exact_copy_groups(spark, data_dir), connection.sql(jobs_sql.EXACT_COPY_GROUPS).fetchall())

@@ -73,7 +73,7 @@ def test_word_counts_match_a_plain_count_on_odd_rows(spark, tmp_path):
 
 
 def test_fitting_favours_unseen_prose_and_ignores_held_out_rows(spark):
-    model = SubwordModel.from_scores({piece.encode(): -1.0 for piece in ("ka", "ther", "ren", "sto", "ing", "ak", "reht")})
+    model = SubwordModel.from_scores(dict.fromkeys([b"ka", b"ther", b"ren", b"sto", b"ing", b"ak", b"reht"], -1.0))
     training, unseen = [(i, prose(i, 200)) for i in range(20)], [(100, prose(100)), (101, prose(100)[::-1])]
 
     def scores(rows):

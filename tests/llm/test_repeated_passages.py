@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sparkwrangle.llm import jobs
 from sparkwrangle.llm.repeated_passages import remove_repeated_passages
@@ -47,16 +48,16 @@ def test_strings_that_repeat_by_chance_are_found(spark, length, alphabet):
     draw = random.Random(length)
     rows = [(i, "".join(draw.choices(alphabet, k=draw.randint(0, 300)))) for i in range(60)]
     found = remove_repeated_passages(documents(spark, rows), min_bytes=length, buckets=16)
-    assert_rows(found.selectExpr("doc_id", "n_bytes", "size(removed)", "kept"), [*by_counting_all_strings(rows, length)])
+    assert_rows(found.withColumn("removed", F.size("removed")), list(by_counting_all_strings(rows, length)))
 
 
 def test_pairs_are_found_across_the_boundaries_within_a_common_passage(spark):
-    """Each string is one byte short of a common passage's length, so only the two texts with its label share it."""
+    """Every string reaches beyond the common passage into the numbers around it, which only a few texts share."""
     common = "a passage that stands in all the texts"
     rows = [(i, f"{chr(0x400 + i)}{i // 2:03}{common}{i // 2:03}{i % 2}") for i in range(120)]
     length = len(common) + 4
     found = remove_repeated_passages(documents(spark, rows), min_bytes=length, buckets=40)
-    assert_rows(found.selectExpr("doc_id", "n_bytes", "size(removed)", "kept"), [*by_counting_all_strings(rows, length)])
+    assert_rows(found.withColumn("removed", F.size("removed")), list(by_counting_all_strings(rows, length)))
 
 
 @settings(deadline=None, database=None)

@@ -32,10 +32,12 @@ def plain_spans(text):
 
 def test_rules_match_their_plain_patterns(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["Token", "API_KEY", "apikey", "ſecret", "passwd", "=", ":", " ", '"', "'", "AKIA", "X7" * 4, "0a" * 6, "😀", "b"]
+    parts = ["Token", "API_KEY", "apikey", "ſecret", "passwd", "=", ":", " ", '"', "'"]
+    parts += ["AKIA", "X7" * 4, "0a" * 6, "😀", "b"]
     texts = ["".join(draw.choices(parts, k=100)) for _ in range(200)]
     texts += ["token=token:abcdefgh", "secret=12345 secret=123456", "0f" * 100_000, "token" + " " * 100_000]
-    rows = [*enumerate(texts, 2000), *odd_documents(), *stored_rows(sample_data("sf0.01"), "documents", "doc_id", "text")]
+    rows = [*enumerate(texts, 2000), *odd_documents()]
+    rows += stored_rows(sample_data("sf0.01"), "documents", "doc_id", "text")
     expected = [(doc_id, plain_spans(text or "")) for doc_id, text, *_ in rows]
 
     def figures(spans):
