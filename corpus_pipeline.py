@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkwrangle.llm.curriculum import training_stream
 from sparkwrangle.llm.decontamination import drop_contaminated
-from sparkwrangle.llm.documents import stage
+from sparkwrangle.llm.documents import read_corpus_table, stage
 from sparkwrangle.llm.exact_copies import drop_exact_copies
-from sparkwrangle.llm.jobs import learn_quality, plan_standard_mix, read_corpus_table
+from sparkwrangle.llm.jobs import learn_quality, plan_standard_mix
 from sparkwrangle.llm.near_copies import drop_near_copies
 from sparkwrangle.llm.quality import drop_low_quality
 
