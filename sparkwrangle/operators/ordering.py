@@ -2,8 +2,9 @@
 
 The rows are cut into *slices*: runs of about equal length in the order of group keys, then sort keys. A window
 works within each slice. What a slice must know about its neighbours comes from a summary table with at most two
-rows per slice, which is small enough to broadcast however large the input is. Without group keys, Spark warns of
-a window without a partition; that window sees only the summary, which ``MAX_SLICES`` bounds.
+rows per slice, however large the input is. It is broadcast, and measured first if it holds values of any width, such as
+text. Without group keys, Spark warns of a window without a partition; that window sees only the summary, which
+``MAX_SLICES`` bounds.
 
 The cut points come from a sample and enter the plan as a constant. A row's slice is therefore a pure function of
 the row, and a retried task needs no checkpoint to agree with the others.
@@ -19,8 +20,9 @@ from pyspark.sql import types as T
 
 from sparkwrangle.functions.columns import named, quote
 from sparkwrangle.functions.json_records import LOSSLESS_JSON, to_json_text
-from sparkwrangle.operators.joins import hash_among
-from sparkwrangle.operators.sizing import ceil_div
+from sparkwrangle.operators.joins import hash_among, join_lookup
+from sparkwrangle.operators.sizing import ceil_div, has_fixed_width
+from sparkwrangle.storage import materialize
 
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 32_768
@@ -79,8 +81,12 @@ class _Slices:
         aliases = [f"_slice_key_{i}" for i in range(len(keys))]
         summary = self._rows.where(self._may_span).groupBy(*map(named, keys)).agg(*summaries)
         carry = summary.select(*(named(key).alias(alias) for key, alias in zip(keys, aliases)), *carried)
+        rows = self._rows.select("*", *local)
+        if not has_fixed_width(carry):
+            carry = materialize(carry.withColumnsRenamed(dict(zip(aliases, keys))))
+            return join_lookup(rows, carry, keys, null_safe=True)
         same_slice = [named(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
-        return self._rows.select("*", *local).join(F.broadcast(carry), same_slice, "left")
+        return rows.join(F.broadcast(carry), same_slice, "left")
 
 
 def number_rows(

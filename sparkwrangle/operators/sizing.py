@@ -65,6 +65,11 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
     return _WIDTHS.get(type(data_type), 8)
 
 
+def has_fixed_width(df: DataFrame) -> bool:
+    """Whether the schema alone says how many bytes a row takes."""
+    return all(isinstance(_value_bytes(named(field.name), field.dataType), int) for field in df.schema)
+
+
 def measure(df: DataFrame) -> TableSize:
     """Counts rows and uncompressed bytes in one pass: the width of fixed-width cells and the UTF-8 length of text."""
     sizes = [_value_bytes(named(field.name), field.dataType) for field in df.schema]
