@@ -157,7 +157,7 @@ def _repeated_runs(texts: DataFrame, length: int, buckets: int | None) -> DataFr
     routed = map_batches(unknown, route, f"{_PLACE}, shift int, token long, bytes binary, bucket int")
     dealt = routed.repartitionById(len(splitters) + 1, "bucket").sortWithinPartitions("token")
     found = map_batches(dealt, partial(_sort_bucket, length=length), f"{_PLACE}, count int")
-    runs = F.sort_array(F.collect_list(F.struct("start", "count")))
+    runs = F.sort_array(F.collect_set(F.struct("start", "count")))
     return found.union(known).groupBy(*DOCUMENT_KEY).agg(runs.alias("runs"))
 
 
