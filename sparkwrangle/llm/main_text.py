@@ -25,6 +25,8 @@ BLOCK_SEPARATOR = "\n\n"
 TRAINING_BYTES = 4 * 2**20
 _BATCH_BYTES = 2 * 2**20
 _PENALTY_PER_BLOCK = 0.003
+# Training takes a step per block of the longest chain, so it sees a longer page as several. Decoding doesn't.
+_BLOCKS_PER_TRAINING_CHAIN = 200
 
 # The zone of an unmarked block on a page that marks its main text elsewhere.
 _BESIDE_CONTENT = 3
@@ -109,7 +111,7 @@ def sample_pages(pages: DataFrame, max_bytes: int = TRAINING_BYTES) -> DataFrame
     """Distinct pages with about ``max_bytes`` of ``html`` in all, chosen by a hash of it."""
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1
     share = F.pmod(F.xxhash64(_html()), F.lit(2**53)) / 2**53
-    return pages.where(share < max_bytes / total).dropDuplicates(["html"])
+    return pages.where((share < max_bytes / total) & (F.octet_length("html") <= max_bytes)).dropDuplicates(["html"])
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
@@ -124,12 +126,15 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def _examples(batch: pa.RecordBatch) -> Columns:
-    """Per page, its blocks' properties and labels. A block is labelled 1 if it is a paragraph of the main text."""
+    """Per chain, its blocks' properties and labels. A block is labelled 1 if it is a paragraph of the main text."""
     properties, labels = [], []
     for blocks, main_text in zip(_blocks_of(batch["html"]), batch["main_text"].to_pylist()):
         paragraphs = {" ".join(paragraph.split()) for paragraph in main_text.split(BLOCK_SEPARATOR)}
-        properties.append(np.array(_properties(blocks), np.int64).tobytes())
-        labels.append(bytes(block.text in paragraphs for block in blocks))
+        described = np.array(_properties(blocks), np.int64)
+        for start in range(0, len(blocks), _BLOCKS_PER_TRAINING_CHAIN):
+            chain = slice(start, start + _BLOCKS_PER_TRAINING_CHAIN)
+            properties.append(described[chain].tobytes())
+            labels.append(bytes(block.text in paragraphs for block in blocks[chain]))
     return [properties, labels]
 
 
