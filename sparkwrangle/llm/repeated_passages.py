@@ -66,7 +66,7 @@ def _shared_stretches(batches: Batches, length: int) -> Iterator[Columns]:
             seen.clear()
         texts, lone = batch["text"].to_pylist(), [set(starts or ()) for starts in batch["lone"].to_pylist()]
         unknown, known = [], []
-        for row, start, count, shift, token in np.column_stack(find_stretches(batch["text"], length)).tolist():
+        for row, start, count, shift, token in zip(*map(memoryview, find_stretches(batch["text"], length))):
             if start in lone[row]:
                 continue
             stretch = texts[row][start : start + count + length - 1]
