@@ -52,6 +52,9 @@ SCHEMAS = {
     "job_runs": """
         run_id bigint, project_id bigint, script string, started_at timestamp_ntz, args array<string>,
         chunks array<struct<n_rows: int, success: boolean, error_text: string>>""",
+    # The sites' search boxes, with what the visitor entered next, if anything. search_id is unique.
+    "site_searches": """
+        search_id bigint, project_id bigint, searched_at timestamp_ntz, typed_phrase string, retyped_phrase string""",
     # Short priority lists of Java regexes, lowest priority first. rule_id is unique; nothing is null.
     "tag_rules": """
         rule_id bigint, rule_set string, priority int, regex string""",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle import models
 from sparkwrangle import operators as ops
-from sparkwrangle.plans import common_sql, contacts, contacts_sql, learning, phrases_sql, quality
+from sparkwrangle.plans import common_sql, contacts, contacts_sql, learning, phrases_sql, quality, searches
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, day, frame, moment, run_sql, sample_data, tuples, write_tables
 
@@ -148,3 +148,17 @@ def test_suggestions_name_their_evidence_and_leave_other_subjects_alone(spark):
             ("sunnyside", 2, "context", "sunnyside"),
         ],
     )
+
+
+def test_suggestions_mostly_agree_with_what_visitors_type_next(spark):
+    rows = {row.evidence: row for row in searches.suggested_rule_accuracy(spark, sample_data("sf0.1")).collect()}
+    assert rows["spelling"].n_agreeing > 0.75 * rows["spelling"].n_searches > 1000
+
+
+def test_a_rewrite_is_the_changed_middle_that_most_visitors_agree_on(spark, tmp_path):
+    # The searches are made up for the test.
+    pairs = [("buy a LOFT now", "buy a big\xa0flat now"), ("loft", "big flat"), ("loft", "house"), ("loft", "loft")]
+    pairs += [("x x", "x"), ("x", "x x"), ("y", None), (None, "y"), ("", "y"), ("tie", "a"), ("tie", "b")] * 2
+    rows = [{"typed_phrase": typed, "retyped_phrase": retyped} for typed, retyped in pairs]
+    rewrites = searches.search_rewrites(spark, write_tables(tmp_path, site_searches=rows), min_searches=2)
+    assert_rows(rewrites, [("loft", "big flat", 2, 2 / 3)])
