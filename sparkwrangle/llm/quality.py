@@ -24,7 +24,8 @@ from sparkwrangle.llm.ngram_features import N_FEATURES, NgramIndicators
 from sparkwrangle.operators.sizing import ceil_div
 
 MAX_EXAMPLES = 40_000
-EXAMPLES_PER_SHARD = 4_000
+# Bounds the memory of a task that fits a shard, however long the examples are.
+FEATURES_PER_SHARD = 3_000_000
 MIN_SCORE = 0.3
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.02
@@ -129,7 +130,7 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
 
 def _fit_shards(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
     """The mean of the shards' models. The bias travels as one more feature."""
-    n_shards = max(1, ceil_div(examples.count(), EXAMPLES_PER_SHARD))
+    n_shards = max(1, ceil_div(examples.agg(F.sum(F.size("features"))).first()[0] or 0, FEATURES_PER_SHARD))
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("text_hash")
