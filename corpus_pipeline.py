@@ -55,6 +55,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for number, (_, apply) in enumerate(STAGES):
+        docs = apply(spark, stage(docs) if number else docs, sf_dir)
     return docs
