@@ -9,6 +9,8 @@ text, and not as ``min_bytes`` bytes each.
    through a string that a third of all documents hold.
 3. Each bucket is sorted by multikey quicksort. A splitter's own suffix goes to the buckets on both its sides, which is
    how neighbours are compared across a boundary.
+4. A token with more suffixes in a bucket than fit into memory is sorted block by block. Its distinct suffixes then go
+   through steps 2 and 3 again, each with all its bytes as the token.
 
 Hashes only decide where suffixes meet. Whether two are equal is always decided by their bytes.
 """
@@ -18,22 +20,24 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.batches import Columns, bounded, flat_bytes, map_batches, rows_of
-from sparkwrangle.llm.documents import DOCUMENT_KEY, keyed_texts, stage
+from sparkwrangle.llm.documents import DOCUMENT_KEY, keyed_texts, stage, stage_numbered
 from sparkwrangle.llm.suffix_sorting import KEY_BYTES, find_stretches, repeated_suffixes
 from sparkwrangle.operators.joins import join_lookup
 from sparkwrangle.operators.sizing import ceil_div
 
 SUFFIXES_PER_BUCKET = 16_000_000
-# Bounds the sample. Larger buckets are still sorted token by token, in bounded memory.
+# Bounds the sample. However large a bucket is, a task holds only about SORT_BYTES of it at a time.
 MAX_BUCKETS = 32_768
+SORT_BYTES = 16 * 2**20
 _SAMPLES_PER_BUCKET = 12
 _REMEMBERED_STRETCHES = 100_000
 
@@ -106,7 +110,8 @@ def _cut_at_splitters(stretch: dict, splitters: list[SortKey], length: int) -> I
             last[bucket] = at
     for bucket, at in first.items():
         place = stretch["doc_id"], stretch["text_hash"], stretch["start"] + at
-        yield *place, stretch["shift"] + at, stretch["token"], stretch["bytes"][at : last[bucket] + length], bucket
+        text = stretch["bytes"][at : last[bucket] + length]
+        yield *place, stretch["shift"] + at, stretch["token"], text, stretch["row_id"], bucket
 
 
 def _route(batches: Batches, splitters: list[SortKey], length: int) -> Iterator[Columns]:
@@ -121,44 +126,78 @@ def _route(batches: Batches, splitters: list[SortKey], length: int) -> Iterator[
             yield list(zip(*(part for stretch in straddling for part in _cut_at_splitters(stretch, splitters, length))))
 
 
-def _whole_tokens(batches: Batches) -> Batches:
-    """Regroups batches that are ordered by token, so that no token is spread over two."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
+def _blocks(batches: Batches, max_bytes: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Regroups batches that are ordered by token into blocks, and says whether a block holds its tokens whole."""
+    held, token, whole = [], None, True
+    for batch in bounded(batches, "bytes", max_bytes):
         tokens = batch["token"].to_numpy()
-        if last_from := int(np.searchsorted(tokens, tokens[-1])):
-            yield pa.concat_batches([*held, batch.slice(0, last_from)])
-            held = []
-        held.append(batch.slice(last_from))
+        continuing, last_from = int((tokens == token).sum()), int(np.searchsorted(tokens, tokens[-1]))
+        held.append(batch[:continuing])
+        if continuing < len(tokens):
+            yield pa.concat_batches(held), whole
+            yield batch[continuing:last_from], True
+            held, token, whole = [batch[last_from:]], tokens[-1], True
+        if sum(len(flat_bytes(part["bytes"])[0]) for part in held) > max_bytes:
+            yield pa.concat_batches(held), False
+            held, whole = [], False
     if held:
-        yield pa.concat_batches(held)
+        yield pa.concat_batches(held), whole
 
 
-def _sort_bucket(batches: Batches, length: int) -> Iterator[Columns]:
-    """The runs of consecutive suffixes that have an equal in this bucket."""
-    for batch in _whole_tokens(batches):
-        repeated = repeated_suffixes(batch["token"].to_numpy(), batch["shift"].to_numpy(), batch["bytes"], length)
+def _single_suffixes(block: pa.RecordBatch, length: int, seed: int) -> Iterator[Columns]:
+    """The block's distinct suffixes as stretches of their own."""
+    seen: set[bytes] = set()
+    for batch in bounded([block], "bytes"):
+        if len(seen) > _REMEMBERED_STRETCHES:
+            seen.clear()
+        singles = []
+        for stretch in batch.to_pylist():
+            for at in range(len(stretch["bytes"]) - length + 1):
+                if (text := stretch["bytes"][at : at + length]) not in seen:
+                    seen.add(text)
+                    place = stretch["doc_id"], stretch["text_hash"], stretch["start"] + at
+                    singles.append((*place, 1, 0, xxhash.xxh3_64_intdigest(text, seed) >> 1, text, stretch["row_id"]))
+        if singles:
+            yield list(zip(*singles))
+
+
+def _sort_bucket(batches: Batches, length: int, sort_bytes: int, seed: int) -> Iterator[Columns]:
+    """Stretches without a token for the suffixes that have an equal, and with one for those still to be compared."""
+    for block, whole in _blocks(batches, sort_bytes):
+        if not block.num_rows:
+            continue
+        repeated = repeated_suffixes(block["token"].to_numpy(), block["shift"].to_numpy(), block["bytes"], length)
         begins, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-        _, offsets = flat_bytes(batch["bytes"])
+        _, offsets = flat_bytes(block["bytes"])
         rows = rows_of(begins, offsets)
-        starts = batch["start"].to_numpy()[rows] + begins - offsets[rows]
-        yield [*batch.select(DOCUMENT_KEY).take(rows).columns, starts, ends - begins]
+        starts = block["start"].to_numpy()[rows] + begins - offsets[rows]
+        yield [*block.select(DOCUMENT_KEY).take(rows).columns, starts, ends - begins, *[pa.nulls(len(rows))] * 4]
+        if not whole:
+            yield from _single_suffixes(block, length, seed)
 
 
-def _repeated_runs(texts: DataFrame, length: int, buckets: int | None) -> DataFrame:
+def _in_buckets(stretches: DataFrame, length: int, buckets: int | None) -> DataFrame:
+    """The stretches cut at sampled splitters, one bucket to a partition, ordered by token."""
+    stretches = stretches.withColumn("tie", F.xxhash64("row_id", "start"))
+    splitters = _sample_splitters(stretches, length, buckets)
+    route = partial(_route, splitters=splitters, length=length)
+    routed = map_batches(stretches, route, f"{_PLACE}, shift int, token long, bytes binary, row_id long, bucket int")
+    return routed.repartitionById(len(splitters) + 1, "bucket").sortWithinPartitions("token")
+
+
+def _repeated_runs(texts: DataFrame, length: int, buckets: int | None, sort_bytes: int) -> DataFrame:
     """Per document, the ``runs`` of positions at which a repeated string starts."""
     marked = join_lookup(texts, stage(_lone_starts(texts, length)), DOCUMENT_KEY, null_safe=True)
-    stretches = stage(map_batches(marked, partial(_shared_stretches, length=length), _STRETCH))
-    known = stretches.where(F.col("token").isNull()).select(*DOCUMENT_KEY, "start", "count")
-    unknown = stretches.where(F.col("token").isNotNull()).withColumn("tie", F.xxhash64(*DOCUMENT_KEY, "start"))
-
-    splitters = _sample_splitters(unknown, length, buckets)
-    route = partial(_route, splitters=splitters, length=length)
-    routed = map_batches(unknown, route, f"{_PLACE}, shift int, token long, bytes binary, bucket int")
-    dealt = routed.repartitionById(len(splitters) + 1, "bucket").sortWithinPartitions("token")
-    found = map_batches(dealt, partial(_sort_bucket, length=length), f"{_PLACE}, count int")
-    runs = F.sort_array(F.collect_set(F.struct("start", "count")))
-    return found.union(known).groupBy(*DOCUMENT_KEY).agg(runs.alias("runs"))
+    passes = [stage_numbered(map_batches(marked, partial(_shared_stretches, length=length), _STRETCH))]
+    is_open = F.col("token").isNotNull()
+    unsorted = passes[0].where(is_open)
+    while not unsorted.isEmpty():
+        sort = partial(_sort_bucket, length=length, sort_bytes=sort_bytes, seed=len(passes))
+        passes.append(stage(map_batches(_in_buckets(unsorted, length, buckets), sort, f"{_STRETCH}, row_id long")))
+        # A splitter's suffix may come back from both its buckets, and must not meet itself.
+        unsorted = stage(passes[-1].where(is_open).distinct())
+    found = reduce(DataFrame.union, passes).where(~is_open)
+    return found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "count"))).alias("runs"))
 
 
 def _cut_out(batches: Batches, length: int) -> Iterator[Columns]:
@@ -178,17 +217,20 @@ def _cut_out(batches: Batches, length: int) -> Iterator[Columns]:
         yield [batch["doc_id"], sizes, removed, kept]
 
 
-def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 200, buckets: int | None = None) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, min_bytes: int = 200, buckets: int | None = None, sort_bytes: int = SORT_BYTES
+) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row: the maximal removed spans of UTF-8 bytes, and what remains.
 
     A byte goes if a string of ``min_bytes`` that covers it also starts anywhere else in the input, even overlapping in
     the same text. All occurrences go, so repeated rows remove each other. Null, empty and shorter texts stay as they
     are, and long ones are searched whole. ``kept`` is binary, because a span may end within a character. ``buckets``
-    changes only how the work is shared. Other columns are ignored, and an empty table gives no rows.
+    and ``sort_bytes`` change only how the work is shared. Other columns are ignored, and an empty table gives no rows.
     """
-    if min_bytes < KEY_BYTES:
-        raise ValueError(f"min_bytes must be at least {KEY_BYTES}")
+    if not KEY_BYTES <= min_bytes <= sort_bytes:
+        raise ValueError(f"min_bytes must be from {KEY_BYTES} to sort_bytes")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    marked = join_lookup(texts, stage(_repeated_runs(texts, min_bytes, buckets)), DOCUMENT_KEY, null_safe=True)
+    runs = stage(_repeated_runs(texts, min_bytes, buckets, sort_bytes))
+    marked = join_lookup(texts, runs, DOCUMENT_KEY, null_safe=True)
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return map_batches(marked, partial(_cut_out, length=min_bytes), schema)

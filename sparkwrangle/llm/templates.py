@@ -89,6 +89,7 @@ class Canonicaliser:
         self._listed, self._listed_kinds = tokens.value[order], np.array(list(listed), np.uint8)[tokens.row[order]]
         self._maybe_listed = np.zeros(2**16, bool)
         self._maybe_listed[self._listed >> 48] = True
+        # A new hasher has no tables yet, which would otherwise travel with every task.
         self._hash = SpanHasher()
 
     def _split(self, texts: list[str]) -> tuple[Tokens, np.ndarray]:

@@ -51,12 +51,15 @@ def test_strings_that_repeat_by_chance_are_found(spark, length, alphabet):
     assert_rows(found.withColumn("removed", F.size("removed")), list(by_counting_all_strings(rows, length)))
 
 
-def test_pairs_are_found_across_the_boundaries_within_a_common_passage(spark):
+@pytest.mark.parametrize("sort_bytes", [1_000_000, 200], ids=["in memory", "block by block"])
+def test_pairs_are_found_across_the_boundaries_within_a_common_passage(spark, sort_bytes):
     """Every string reaches beyond the common passage into the numbers around it, which only a few texts share."""
     common = "a passage that stands in all the texts"
     rows = [(i, f"{chr(0x400 + i)}{i // 2:03}{common}{i // 2:03}{i % 2}") for i in range(120)]
+    rows += [(i, f"{i:04}"[::-1] + f"{common}{i:04}") for i in range(120, 5000, 71)] + [(0, f"{common} again")] * 9
+    rows += [(i, f"{chr(i)}{common}{chr(i)}{i:03}") for i in range(58, 123)]
     length = len(common) + 4
-    found = remove_repeated_passages(documents(spark, rows), min_bytes=length, buckets=40)
+    found = remove_repeated_passages(documents(spark, rows), min_bytes=length, buckets=40, sort_bytes=sort_bytes)
     assert_rows(found.withColumn("removed", F.size("removed")), list(by_counting_all_strings(rows, length)))
 
 
