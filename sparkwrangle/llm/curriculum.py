@@ -13,7 +13,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.documents import DOCUMENT_KEY, WORD, document_key, packed_rows, stage, stage_numbered, whole_text
+from sparkwrangle.llm.documents import (
+    DOCUMENT_KEY,
+    WORD,
+    document_key,
+    stage,
+    stage_numbered,
+    whole_text,
+    with_input_row,
+)
 from sparkwrangle.operators.joins import join_lookup
 
 ROWS_PER_SLICE = 1_000_000
@@ -27,7 +35,10 @@ def _row_hash() -> Column:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """A working table ``doc_id, text_hash, row_hash, source, size, row_id``. The size is a text's number of words."""
+    """A working table ``doc_id, text_hash, row_hash, source, size, row_id``. The size is a text's number of words.
+
+    A null text has none, and a long one is counted to its end. Other columns are ignored.
+    """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     return stage_numbered(docs.select(*document_key(), _row_hash().alias("row_hash"), "source", size.alias("size")))
 
@@ -151,10 +162,5 @@ def training_stream(docs: DataFrame, plan: DataFrame) -> DataFrame:
     These three replace input columns of the same names. Texts stay whole; a reader stops after ``words`` of them.
     Rows that agree in id, text and source are all shown with the other columns of one of them.
     """
-    kept = docs.drop("epoch", "words", "moment")
-    others = F.to_json(F.struct(*(F.col("row")[name] for name in kept.columns if name != "text")))
-    key = [*DOCUMENT_KEY, "source"]
-    rows = packed_rows(kept).withColumn("source", F.col("row")["source"])
-    rows = rows.groupBy(F.struct(*key).alias("key")).agg(F.min_by("row", others).alias("row"))
-    shown = plan.where(F.col("words") > 0).withColumn("key", F.struct(*key)).join(rows.hint("merge"), "key")
+    shown = with_input_row(plan.where(F.col("words") > 0), docs.drop("epoch", "words", "moment"), "source")
     return _in_training_order(shown).select("row.*", "epoch", "words", "moment")

@@ -53,21 +53,30 @@ def stage_numbered(df: DataFrame) -> DataFrame:
     return stage(df.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def packed_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, row``. Inside the struct ``row``, the input's names can't clash with any others."""
-    return docs.select(*document_key(), F.struct(*map(named, docs.columns)).alias("row"))
+def _packed_rows(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id, text_hash, *more, row``. Inside the struct ``row``, the input's names can't clash with any others."""
+    return docs.select(*document_key(), *more, F.struct(*map(named, docs.columns)).alias("row"))
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose document key isn't among the unwanted ones."""
     marks = stage(unwanted.select(*DOCUMENT_KEY, F.lit(True).alias("unwanted")).distinct())
-    marked = join_lookup(packed_rows(docs), marks, DOCUMENT_KEY, null_safe=True)
+    marked = join_lookup(_packed_rows(docs), marks, DOCUMENT_KEY, null_safe=True)
     return marked.where(F.col("unwanted").isNull()).select("row.*")
 
 
+def with_input_row(wanted: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
+    """Adds to rows with a document key, and ``more`` columns of ``docs``, the one ``row`` of ``docs`` that they name.
+
+    Of several such rows, the other columns choose one. The key is a single text, so that choosing and joining share
+    one shuffle of the documents.
+    """
+    key = F.concat_ws(" ", "text_hash", F.to_json(F.struct("doc_id", *more))).alias("key")
+    others = F.to_json(F.struct(*(F.col("row")[name] for name in docs.columns if name != "text")))
+    single = _packed_rows(docs, *more).groupBy(key).agg(F.min_by("row", others).alias("row"))
+    return wanted.select("*", key).join(single.hint("merge"), "key")
+
+
 def keep_documents_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each wanted document key. Rows that share a key are told apart by their other columns."""
-    others = [F.col("row")[name] for name in docs.columns if name != "text"]
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    single = packed_rows(docs).groupBy(key).agg(F.min_by("row", F.to_json(F.struct(*others))).alias("row"))
-    return single.join(wanted.select(key).hint("merge"), "key", "left_semi").select("row.*")
+    """One row for each of the distinct, wanted document keys."""
+    return with_input_row(wanted.select(*DOCUMENT_KEY), docs).select("row.*")

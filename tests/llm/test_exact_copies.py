@@ -10,7 +10,7 @@ from sparkwrangle.llm.exact_copies import (
     find_exact_copies,
 )
 from tests.llm.corpus import documents, odd_documents, prose, write_corpus
-from tests.support import assert_rows, sample_data
+from tests.support import assert_rows, physical_plan, sample_data
 
 
 @pytest.mark.parametrize("corpus", ["sample", "odd"])
@@ -41,6 +41,7 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a b", "y"), (1, "a b", "x"), (1, "a b", "x"), (0, "ab", "z"), (None, None, None)])
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept).count(") Exchange") == 2, "one shuffle for the documents and one for the decisions"
     assert_rows(kept.select("doc_id", "text", "source", "row"), [(1, "a b", "x", "row"), (None, None, None, "row")])
 
 

@@ -32,7 +32,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [row.moment for row in stream] == sorted(row.moment for row in stream)
     showings = Counter((row.doc_id, row.text) for row in stream)
     assert max(showings.values()) == 2 and set(showings) <= {(row.doc_id, row.text) for row in docs.collect()}
-    assert Counter(corpus_pipeline.run(spark, data_dir).collect()) == Counter(stream)
+    assert corpus_pipeline.run(spark, data_dir).collect() == stream
 
 
 @pytest.mark.parametrize(
