@@ -14,6 +14,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Names a document in every scan of its table, even where ids repeat or are null.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_STAGE_SETTINGS = {
+    # Once a table is written, nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the heap, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -43,8 +50,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Writes a working table to the shared folder, and lets Spark free the shuffle files that led to it."""
-    with changed_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Writes a working table to the shared folder, where it outlives any executor, and returns a scan of it."""
+    with changed_settings(df.sparkSession, _STAGE_SETTINGS):
         return materialize(df)
 
 
