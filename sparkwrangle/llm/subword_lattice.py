@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from sparkwrangle.llm.batches import flat_bytes, run_starts
+from sparkwrangle.llm.batches import flat_bytes, rows_of, run_starts
 
 _SPACE = ord(" ")
 
@@ -62,15 +62,15 @@ class SubwordModel:
 
 
 class Lattice:
-    """For a batch of words, one node per byte boundary and one edge per occurrence of a piece."""
+    """For a batch of words, one node per byte boundary and one edge per occurrence of a piece.
+
+    Every path passes through a boundary that no piece spans. The stretches between such boundaries are therefore summed
+    side by side, and a text without spaces takes as few steps as its longest stretch has bytes.
+    """
 
     def __init__(self, model: SubwordModel, words: pa.Array):
         data, offsets = flat_bytes(words)
         data = np.insert(data, offsets, _SPACE)
-        lengths = np.diff(offsets) + 1
-        word_at = np.repeat(np.arange(len(words)), lengths)
-        self._last = np.cumsum(lengths + 1) - 1
-        self._first = self._last - lengths
         self._n_pieces = len(model.log_probs)
 
         edges = []
@@ -83,14 +83,20 @@ class Lattice:
             states, pieces = model.targets[branch], model.completed[branch]
             edges.append(np.stack([starts, starts + len(edges) + 1, pieces])[:, pieces >= 0])
         starts, ends, self._piece = np.concatenate(edges, axis=1)
-        self._word = word_at[starts]
-        self._source, self._target = starts + self._word, ends + self._word
         self._weight = model.log_probs[self._piece]
 
+        is_cut = np.cumsum(np.bincount(starts + 1) - np.bincount(ends)) == 0
+        cuts = np.flatnonzero(is_cut)
+        stretches = np.arange(len(cuts) - 1)
+        self._first, self._last = cuts[:-1] + stretches, cuts[1:] + stretches
+        self._word_of_stretch = rows_of(cuts[:-1], offsets + np.arange(len(offsets)))
+        self._stretch = np.cumsum(is_cut)[starts] - 1
+        self._source, self._target = starts + self._stretch, ends + self._stretch
+
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """The log of the summed weight of all paths from each word's origin to each node, one distance at a time."""
+        """The log of the summed weight of all paths from a stretch's origin to each node, one distance at a time."""
         n_nodes = self._last[-1] + 1
-        distance = np.abs(targets - origins[self._word])
+        distance = np.abs(targets - origins[self._stretch])
         order = np.argsort(distance * n_nodes + targets, kind="stable")
         sources, targets, weights = sources[order], targets[order], self._weight[order]
         firsts = run_starts(targets)
@@ -104,11 +110,11 @@ class Lattice:
 
     def log_marginals(self) -> np.ndarray:
         """Each word's natural-log probability, summed over all its segmentations by the forward recursion."""
-        return self._sweep(self._source, self._target, self._first)[self._last]
+        return np.bincount(self._word_of_stretch, self._sweep(self._source, self._target, self._first)[self._last])
 
     def expected_counts(self, uses: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words, each taken ``uses`` times."""
         forward = self._sweep(self._source, self._target, self._first)
         backward = self._sweep(self._target, self._source, self._last)
-        through = forward[self._source] + self._weight + backward[self._target] - forward[self._last][self._word]
-        return np.bincount(self._piece, np.exp(through) * uses[self._word], self._n_pieces)
+        through = forward[self._source] + self._weight + backward[self._target] - forward[self._last][self._stretch]
+        return np.bincount(self._piece, np.exp(through) * uses[self._word_of_stretch][self._stretch], self._n_pieces)

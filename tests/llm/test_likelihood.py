@@ -43,6 +43,14 @@ def test_a_score_sums_over_all_segmentations_of_the_text(spark, common_words):
     assert_rows(scored.select("doc_id", "score"), [(doc_id, log_probability(text)) for doc_id, text in rows])
 
 
+def test_a_long_text_without_spaces_is_summed_in_short_stretches():
+    repeats, model = 200_000, SubwordModel.from_scores(SCORES)
+    lattice = Lattice(model, pa.array([b"b", b"-abab" * repeats]))
+    word, space, stretch = (math.log(sum(map(probability, segmentations(text)))) for text in (b" b", b" ", b"-abab"))
+    assert lattice.log_marginals() == pytest.approx([word, space + repeats * stretch])
+    assert lattice.expected_counts(np.array([1, 1]))[ord("-")] == pytest.approx(repeats, rel=1e-12)
+
+
 def test_expected_counts_weigh_all_segmentations():
     expected = Counter()
     for word, uses in ((b" abab", 3), (b" b", 2)):
