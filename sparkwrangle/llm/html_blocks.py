@@ -39,6 +39,9 @@ _FURNITURE_WORDS = {
     *("pagination", "popup", "promo", "related", "replies", "reply", "search", "share", "side", "sidebar", "social"),
     *("sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"),
 }
+# Within a block, only these words on these tags take text out: there, a "comment" may be part of a code listing.
+_MUTING_WORDS = {"ad", "ads", "advert", "advertisement", "hidden", "sponsored"}
+_MUTABLE_TAGS = {"a", "ins", "small", "span"}
 _CONTENT_TAGS = {"article", "main"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
@@ -47,8 +50,8 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|category|tag)[-_][\w-]*")
+# A class such as "has-sidebar" or "comments-open" describes the page around an element, not the element.
+_LAYOUT_CLASS = re.compile(r"\b(?:(?:has|no|with|without|category|tag)[-_][\w-]*|comments[-_](?:open|enabled)\b)")
 # A character reference with more digits than Python will read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -66,6 +69,7 @@ class Element(NamedTuple):
     in_article: bool = False
     # Some sites wrap a whole page in a form, and an article's own header holds its title.
     furniture_may_end: bool = False
+    hidden: bool = False
 
 
 class Block(NamedTuple):
@@ -85,14 +89,18 @@ def _hints(attributes: str) -> set[str]:
 def _child(parent: Element, tag: str, hints: set[str], number: int) -> Element:
     zone, may_end = parent.zone, parent.furniture_may_end
     marks = (hints & _FURNITURE_WORDS) | (hints & {"hidden"}) | ({tag} & _FURNITURE_TAGS)
-    if zone != FURNITURE or may_end:
+    hidden = parent.hidden or "hidden" in hints
+    if tag == "main" and not hidden:
+        # A page shows only one such element, so it outweighs a wrapper named, say, "content-sidebar-wrap".
+        zone, may_end = CONTENT, False
+    elif zone != FURNITURE or may_end:
         if marks:
             zone, may_end = FURNITURE, marks == ({"header"} if parent.in_article else {"form"})
         elif tag in _CONTENT_TAGS or hints & _CONTENT_WORDS or (parent.in_article and tag in _HEADINGS):
             zone, may_end = CONTENT, False
     ancestors = parent.ancestor_tags | 1 << TAG_NUMBERS[parent.tag]
     in_article = parent.in_article or bool((hints | {tag}) & _ARTICLE_WORDS)
-    return Element(tag, number, parent.tag, parent.number, ancestors, zone, in_article, may_end)
+    return Element(tag, number, parent.tag, parent.number, ancestors, zone, in_article, may_end, hidden)
 
 
 class _BlockCutter:
@@ -104,15 +112,30 @@ class _BlockCutter:
         self._stack, self._open, self._n_elements = [Element("body", 0)], Counter(), 0
         self._parts: list[str] = []
         self._link_chars = 0
+        self._muted_by: list[str] = []
 
     def add_text(self, text: str) -> None:
+        if self._muted_by:
+            return
         self._parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         self._link_chars += len(self._parts[-1].strip()) if self.in_link else 0
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._stack[-1]))
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._muted_by = [], 0, []
+
+    def pass_inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """Notes links, and mutes an advert or a hidden element up to its end tag or the end of the block."""
+        if tag == "a":
+            self.in_link = not closing
+        if not self._muted_by:
+            if not closing and attributes and _hints(attributes) & _MUTING_WORDS:
+                self._muted_by.append(tag)
+        elif tag == self._muted_by[0] and closing:
+            self._muted_by.pop()
+        elif tag == self._muted_by[0]:
+            self._muted_by.append(tag)
 
     def open(self, tag: str, attributes: str) -> None:
         self.end_block()
@@ -150,8 +173,8 @@ def leaf_blocks(page: str) -> list[Block]:
             cutter.close(tag)
         elif tag in TAG_NUMBERS:
             cutter.open(tag, attributes)
-        elif tag == "a":
-            cutter.in_link = not closing
+        elif tag in _MUTABLE_TAGS:
+            cutter.pass_inline(tag, bool(closing), attributes)
         elif tag == "br":
             cutter.add_text(" ")
         elif tag in _UNSEEN and not closing and not attributes.endswith("/"):

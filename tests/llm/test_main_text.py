@@ -29,6 +29,9 @@ LAYOUTS = {
     "<article><p>caf&eacute; &#x41;&lt;b&gt;\n &amp;&nbsp;<i>mo</i>re<br>1 < 2<!-- <p>no -->": "café A<b> & more 1 < 2",
     f"<article><p>&#{'9' * 5000};</p></article>": "\ufffd",
     f'<div class="post"><div class="post-header"><h2>Title</h2></div><p>{A}</p></div><p>{C}</p>': f"Title\n\n{A}",
+    f'<div class="content-sidebar-wrap"><main><p>{A}</p><div class="ad">{C}</div></main><div>{C}</div></div>': A,
+    f"<div hidden><main><p>{C}</p></main></div><main hidden><p>{C}</p></main><main><p>{A}</p></main>": A,
+    f'<article class="post comments-open"><p>{A}</p><div class="comments"><article>{C}</article></div></article>': A,
     f"<article><p>{A}</p><script>var s = '<p>never ends": A,
     "<div>" * 20_000 + f"<article><p>{A}" + "</span></p>" * 20_000: A,
     "<article>" + f"<p>{B}</p>" * 5000: "\n\n".join([B] * 5000),
@@ -94,6 +97,8 @@ def test_viterbi_and_the_gradient_match_a_sum_over_all_paths():
         ('<p title="a > b">one</p>two<hr>three', ["one", "two", "three"]),
         ("<TABLE><TR><TD>a<TD>b<TR><TD>c</TABLE>", ["a", "b", "c"]),
         ("<div>a<p>b</p>c</div></div><style>p{}</STYLE>d<a href='cut", ["a", "b", "c", "d"]),
+        ('<p>a<span hidden>x<span>y</span>z</span> b <a class="ad">buy</a><ins class=ads>x<p>c', ["a b", "c"]),
+        ('<pre>x <img class="ad"><span class="comment"># stays</span></pre>', ["x # stays"]),
         ("<a " * 30_000, []),
     ],
 )
