@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from sparkwrangle.llm.spans import Rule, apply_rules, by_start, span
 RANDOM_KIND = "random"
 # The least length of each band. Decoys stop growing at the last, since longer prose only looks less random.
 LENGTH_BANDS = (20, 24, 32, 48, 64, 128, 256)
+# For each distinct candidate, so that the least possible p-value falls as fast as the number of tests grows.
 DECOYS = 128
 # Level 0 is the most random. A token at the last level fails the battery at p < 0.001 and is never a discovery.
 _LEVELS_PER_DECADE = 20
@@ -42,36 +44,44 @@ RULES = (
 
 _CANDIDATES = """candidates array<struct<
     start: int, end: int, encoding: string, p_random: double, token_hash: binary, stratum: int, level: int,
-    decoy_levels: array<int>>>"""
+    decoy_counts: array<smallint>>>"""
 
 
 def _levels(p_values: np.ndarray) -> list[int]:
     return np.minimum(-_LEVELS_PER_DECADE * np.log10(p_values), _FAILED).astype(int).tolist()
 
 
-def _decoy_levels(prose: str, encoding: str, length: int) -> list[int]:
-    """The levels of ``DECOYS`` pieces spread evenly over the prose, which wraps around at its end."""
-    symbols = to_symbols(prose, encoding)
-    if not len(symbols):
-        return [_FAILED] * DECOYS
-    places = (np.arange(DECOYS) * len(symbols) // DECOYS)[:, None] + np.arange(min(length, LENGTH_BANDS[-1]))
-    return _levels(randomness(symbols[places % len(symbols)], encoding))
+def _decoy_counts(prose: np.ndarray, encoding: str, tokens: Sequence[str]) -> Iterator[list[int]]:
+    """For each token, how many of its ``DECOYS`` pieces of the prose lie at each level.
+
+    The tokens take turns at places spread evenly over the prose, which wraps around at its end.
+    """
+    for turn, token in enumerate(tokens):
+        levels = [_FAILED] * DECOYS
+        if len(prose):
+            starts = (np.arange(DECOYS) * len(tokens) + turn) * len(prose) // (DECOYS * len(tokens))
+            places = starts[:, None] + np.arange(min(len(token), LENGTH_BANDS[-1]))
+            levels = _levels(randomness(prose[places % len(prose)], encoding))
+        yield np.bincount(levels, minlength=_FAILED + 1).tolist()
 
 
 def _test_candidates(text: str) -> list[tuple]:
-    """Runs the battery on every candidate. The first of each encoding and band of lengths brings the decoys."""
-    prose, covered, tested = re.sub(_CANDIDATE, " ", text), set(), []
+    """Runs the battery on every candidate. Each distinct one brings its own decoys, where it first stands."""
+    spans, strata = defaultdict(list), defaultdict(list)
     for match in re.finditer(_CANDIDATE, text):
-        token = match[0]
-        if not (encoding := infer_encoding(token)):
-            continue
-        stratum = list(ENCODINGS).index(encoding) * len(LENGTH_BANDS) + bisect_right(LENGTH_BANDS, len(token)) - 1
-        p_values = randomness(to_symbols(token, encoding)[None, :], encoding)
-        decoys = [] if stratum in covered else _decoy_levels(prose, encoding, len(token))
-        covered.add(stratum)
-        token_hash = xxhash.xxh3_128_digest(token.encode())
-        tested.append((*match.span(), encoding, p_values[0], token_hash, stratum, _levels(p_values)[0], decoys))
-    return tested
+        spans[match[0]].append(match.span())
+    for token in spans:
+        if encoding := infer_encoding(token):
+            strata[encoding, bisect_right(LENGTH_BANDS, len(token)) - 1].append(token)
+
+    prose, tested = re.sub(_CANDIDATE, " ", text), []
+    for (encoding, band), tokens in strata.items():
+        stratum = list(ENCODINGS).index(encoding) * len(LENGTH_BANDS) + band
+        for token, decoys in zip(tokens, _decoy_counts(to_symbols(prose, encoding), encoding, tokens)):
+            p_values = randomness(to_symbols(token, encoding)[None, :], encoding)
+            result = (encoding, p_values[0], xxhash.xxh3_128_digest(token.encode()), stratum, _levels(p_values)[0])
+            tested += [(*place, *result, None if repeat else decoys) for repeat, place in enumerate(spans[token])]
+    return sorted(tested, key=lambda candidate: candidate[:2])
 
 
 def _test_texts(texts: pa.Array) -> Columns:
@@ -87,11 +97,14 @@ def last_accepted_level(tokens: np.ndarray, decoys: np.ndarray, false_discovery_
 
 def _thresholds(candidates: DataFrame, false_discovery_rate: float) -> list[int]:
     """Each stratum's last accepted level. A token counts once, and only a histogram of fixed size is collected."""
-    tokens = candidates.groupBy("token_hash", "stratum", "level").agg(F.max("decoy_levels").alias("decoy_levels"))
-    levels = tokens.select("stratum", F.posexplode(F.concat(F.array("level"), "decoy_levels")).alias("place", "level"))
+    # Of the documents that hold a token, a hash chooses the one whose decoys count, however random they look.
+    chosen = F.max_by("decoy_counts", F.xxhash64("decoy_counts")).alias("decoy_counts")
+    tokens = candidates.where(F.col("decoy_counts").isNotNull()).groupBy("token_hash", "stratum", "level").agg(chosen)
+    cells = tokens.select("stratum", "level", F.posexplode("decoy_counts").alias("cell", "decoys"))
+    counts = cells.groupBy("stratum", "cell").agg(F.count_if(F.col("level") == F.col("cell")), F.sum("decoys"))
     histograms = defaultdict(lambda: np.zeros((2, _FAILED + 1)))
-    for stratum, is_decoy, level, count in levels.groupBy("stratum", F.col("place") > 0, "level").count().collect():
-        histograms[stratum][int(is_decoy), level] = count
+    for stratum, level, n_tokens, n_decoys in counts.collect():
+        histograms[stratum][:, level] = n_tokens, n_decoys
     return [last_accepted_level(*histograms[stratum], false_discovery_rate) for stratum in range(_N_STRATA)]
 
 

@@ -65,6 +65,23 @@ def test_random_keys_are_found_and_long_words_are_not(spark):
     assert not found & set(words)
 
 
+def random_tokens(spark, texts):
+    rows = find_secrets(documents(spark, list(enumerate(texts)))).collect()
+    return [texts[row.doc_id][token.start : token.end] for row in rows for token in row.random_tokens]
+
+
+@pytest.mark.parametrize(("n_keys", "n_names"), [(1, 1), (10, 3000)])
+def test_keys_are_found_beside_many_names_of_their_alphabet_and_length(spark, n_keys, n_names):
+    # The keys and names are made up for the test.
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(ENCODINGS["base62"], k=40)) for _ in range(n_keys)]
+    names = [f"assessSessionAddressesAndResetEntries{i}" for i in range(n_names)]
+    assert {infer_encoding(token) for token in keys + names} == {"base62"}
+    texts = [f"{prose(i, 100)} {key} and again {key}" for i, key in enumerate(keys)]
+    texts[0] += f" {prose(50, 5000)} {' '.join(names)}"
+    assert sorted(random_tokens(spark, texts)) == sorted(keys * 2)
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_the_battery_rarely_rejects_random_strings(encoding):
     symbols = np.random.default_rng(0).integers(len(ENCODINGS[encoding]), size=(4000, 40))
