@@ -27,6 +27,8 @@ MAX_FILTER_BITS = 2**27
 _FILTER_BITS_PER_WINDOW = 256
 _PROBE_SHIFTS = (0, 32)
 _WINDOW = "templated boolean, window long, place int, slots array<struct<offset: int, kind: int, value: long>>"
+# One view of one document, held against one item.
+_COMPARISON = (*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", "width", "templated")
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class LeakRule:
     """What counts as a leak: ``min_tokens`` aligned tokens of an item, or ``min_share`` of a shorter one.
 
     Items with fewer tokens than a ``window`` must match whole, and those with fewer than ``min_item_tokens`` are too
-    common to prove anything. At least ``min_consistency`` of the aligned slots must be filled consistently.
+    common to prove anything. At least ``min_consistency`` of the aligned slots must be filled consistently. Slots
+    alone prove nothing either, so the whole match must hold half a window's worth of literal tokens.
     """
 
     window: int = 8
@@ -130,7 +133,7 @@ def _alignments(pairs: DataFrame) -> DataFrame:
     )
     covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    aligned = pairs.groupBy(*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", "templated", shift).agg(
+    aligned = pairs.groupBy(*_COMPARISON, shift).agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("matched_tokens"),
         F.array_distinct(F.flatten(F.collect_set(binding))).alias("bindings"),
     )
@@ -159,7 +162,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
 
     share = F.col("matched_tokens") / F.col("item_tokens")
     enough = (F.col("matched_tokens") >= rule.min_tokens) | (share >= rule.min_share)
-    leaks = aligned.where(enough & (F.col("consistency") >= rule.min_consistency))
+    worded = 2 * (F.col("matched_tokens") - F.size("bindings")) >= F.col("width")
+    leaks = aligned.where(enough & worded & (F.col("consistency") >= rule.min_consistency))
     best = F.max_by(F.struct(share.alias("item_share"), "changed_slots"), F.struct(share, -F.col("changed_slots")))
     return leaks.groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best")).select(*DOCUMENT_KEY, "item_id", "best.*")
 

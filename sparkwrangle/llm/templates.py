@@ -50,19 +50,17 @@ class Tokens(NamedTuple):
         return np.arange(len(self.row)) - np.repeat(firsts, np.diff(firsts, append=len(self.row)))
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and hashes of the windows that lie within one text and are at least half literal.
+        """The starts and hashes of the windows that lie within one text.
 
         Of a slot, only the kind goes into the hash.
         """
         count = max(len(self.row) - width + 1, 0)
-        literal = self.kind == LITERAL
-        canonical, literals = np.where(literal, self.value, self.kind), np.append(0, np.cumsum(literal))
+        canonical = np.where(self.kind == LITERAL, self.value, self.kind)
         hashes = np.full(count, width, np.uint64)
         for offset in range(width):
             hashes *= GOLDEN
             hashes += canonical[offset : offset + count]
-        inside = self.row[:count] == self.row[width - 1 :]
-        starts = np.flatnonzero(inside & (2 * (literals[width:] - literals[:count]) >= width))
+        starts = np.flatnonzero(self.row[:count] == self.row[width - 1 :])
         return starts, scramble(hashes[starts])
 
 

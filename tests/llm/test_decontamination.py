@@ -10,6 +10,7 @@ from tests.support import assert_rows, sample_data
 TEMPLATE = "{} walks {} {} to the market and gives {} {} apples. How many apples does {} have left after meeting {}?"
 QUESTION = TEMPLATE.format("Alice", "3", "km", "Bob", "12", "Alice", "Bob")
 MUDDLED = TEMPLATE.format("Carol", "7", "miles", "Dan", "5", "Erin", "Carol")
+RACE = "{} drives {} miles in {} hours and {} drives {} km in {} hours. Who is faster?"
 ITEMS = [
     *[(1, QUESTION)] * 2,
     (2, prose(2, 40)),
@@ -47,6 +48,19 @@ def test_copies_and_reparameterised_questions_are_flagged(spark):
     assert_rows(flagged.drop("item_share"), expected)
 
 
+def test_questions_dense_in_slots_are_flagged_but_slots_alone_are_not(spark):
+    scores = "Find the best player: {} 1, {} 2, {} 3, {} 4, {} 5, {} 6, {} 7, {} 8"
+    other_scores = scores.format(*"Ida Jon Kim Lea Max Ned Oda Pia".split())
+    items = [
+        (1, RACE.format("Tom", 60, 2, "Ann", 90, 3)),
+        (2, scores.format(*"Abe Bea Cal Dot Eli Fay Gus Hal".split())),
+    ]
+    texts = [RACE.format("Raj", 45, 4, "Mia", 70, 5), other_scores, other_scores.replace("Find", "we paid")]
+    docs = documents(spark, [(i, f"{prose(i)} so {text} and {prose(50 + i)}") for i, text in enumerate(texts)])
+    flagged = flag_contaminated(docs, table_frame(spark, "benchmark", items))
+    assert_rows(flagged, [(0, True, [1], 1.0, True), (1, True, [2], 1.0, True), (2, False, [], 0.0, False)])
+
+
 def test_only_the_slot_check_clears_a_muddled_question(spark):
     docs = documents(spark, [(1, MUDDLED), (1, "same id"), (2, None), (2, None)])
     kept = drop_contaminated(docs, table_frame(spark, "benchmark", ITEMS), LeakRule(min_consistency=0))
