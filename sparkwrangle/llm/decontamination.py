@@ -3,7 +3,7 @@
 Both sides are cut into windows of tokens, word for word and as templates, and the windows are joined by hash. A Bloom
 filter of fixed size keeps the corpus's other windows out of that join. The windows that align a document with an item
 then show what fills each slot. A re-parameterised question fills them consistently: where the item has one name twice,
-so has the copy, and two names stay two.
+so has the copy, and two names stay two. The pieces into which added or missing words break a copy count together.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.batches import Columns, bounded, lists_by_row, map_batches
@@ -133,12 +133,54 @@ def _alignments(pairs: DataFrame) -> DataFrame:
     )
     covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    aligned = pairs.groupBy(*_COMPARISON, shift).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("matched_tokens"),
+    return pairs.groupBy(*_COMPARISON, shift).agg(
+        F.array_distinct(F.flatten(F.collect_set(covered))).alias("item_places"),
         F.array_distinct(F.flatten(F.collect_set(binding))).alias("bindings"),
     )
+
+
+def _with_neighbours(aligned: DataFrame) -> DataFrame:
+    """Repeats each alignment for every ``match`` that it is part of: alone, with either neighbour, and in their chain.
+
+    Two are neighbours if their shifts differ by no more tokens than they cover together. The smaller matches stay, so
+    that a stray piece with other values in its slots can't clear a copy.
+    """
+    by_shift = Window.partitionBy(*_COMPARISON).orderBy("shift")
+    shift, size = F.col("shift"), F.size("item_places")
+
+    def neighbour(step: int) -> Column:
+        other = F.lead(shift, step).over(by_shift)
+        return F.when(F.abs(other - shift) <= size + F.lead(size, step).over(by_shift), other).otherwise(shift)
+
+    linked = aligned.withColumns({"previous": neighbour(-1), "next": neighbour(1)})
+    chained = linked.withColumn("chain", F.max(F.when(F.col("previous") == shift, shift)).over(by_shift))
+    matches = F.array(F.array(shift, shift), F.array("previous", shift), F.array(shift, "next"), F.array("chain"))
+    return chained.withColumn("match", F.explode(F.array_distinct(matches)))
+
+
+def _matches(aligned: DataFrame) -> DataFrame:
+    """Unites each match's alignments. An item's token goes to the fullest of them, and a document's counts once."""
+    tokens = _with_neighbours(aligned).select(
+        *_COMPARISON,
+        "match",
+        "shift",
+        F.size("item_places").alias("fullness"),
+        F.array_except("item_places", F.col("bindings.place")).alias("literals"),
+        "bindings",
+    )
+    literals = F.transform("literals", lambda place: F.struct(place.alias("place"), F.lit(None).alias("binding")))
+    slots = F.transform("bindings", lambda slot: F.struct(slot["place"].alias("place"), slot.alias("binding")))
+    tokens = tokens.select(*_COMPARISON, "match", "shift", "fullness", F.inline(F.concat(literals, slots)))
+    token = F.struct((F.col("place") + F.col("shift")).alias("place"), "binding")
+    fullest = F.max_by(token, F.struct("fullness", "shift")).alias("token")
+    chosen = tokens.groupBy(*_COMPARISON, "match", "place").agg(fullest)
+    united = chosen.groupBy(*_COMPARISON, "match").agg(
+        F.size(F.collect_set("token.place")).alias("matched_tokens"),
+        F.size(F.collect_set(F.when(F.col("token.binding").isNull(), F.col("token.place")))).alias("literal_tokens"),
+        F.collect_list("token.binding").alias("bindings"),
+    )
     changed = F.filter("bindings", lambda slot: slot["original"] != slot["filler"])
-    return aligned.withColumns({"changed_slots": F.size(changed), "consistency": _consistency(F.col("bindings"))})
+    return united.withColumns({"changed_slots": F.size(changed), "consistency": _consistency(F.col("bindings"))})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
@@ -158,12 +200,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     suspects = stage(map_batches(texts, sift, f"doc_id long, text_hash long, {_WINDOW}"))
     wanted = wanted.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    aligned = _alignments(join_lookup(suspects, wanted, ["templated", "window"], "inner"))
+    matches = _matches(_alignments(join_lookup(suspects, wanted, ["templated", "window"], "inner")))
 
     share = F.col("matched_tokens") / F.col("item_tokens")
     enough = (F.col("matched_tokens") >= rule.min_tokens) | (share >= rule.min_share)
-    worded = 2 * (F.col("matched_tokens") - F.size("bindings")) >= F.col("width")
-    leaks = aligned.where(enough & worded & (F.col("consistency") >= rule.min_consistency))
+    worded = 2 * F.col("literal_tokens") >= F.col("width")
+    leaks = matches.where(enough & worded & (F.col("consistency") >= rule.min_consistency))
     best = F.max_by(F.struct(share.alias("item_share"), "changed_slots"), F.struct(share, -F.col("changed_slots")))
     return leaks.groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best")).select(*DOCUMENT_KEY, "item_id", "best.*")
 

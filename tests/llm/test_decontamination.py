@@ -61,6 +61,29 @@ def test_questions_dense_in_slots_are_flagged_but_slots_alone_are_not(spark):
     assert_rows(flagged, [(0, True, [1], 1.0, True), (1, True, [2], 1.0, True), (2, False, [], 0.0, False)])
 
 
+def test_pieces_of_a_copy_add_up_across_added_and_missing_words(spark):
+    words = [f"word{letter}" for letter in "abcdefghijklmnopqrstuvwx"]
+    first, second, third = (" ".join(words[start : start + 8]) for start in (0, 8, 16))
+    front, back = " ".join(words[:12]), " ".join(words[12:])
+    refrain = "row your boat gently down the winding stream"
+    other = TEMPLATE.format("Carol", "7", "miles", "Dan", "5", "Carol", "Dan")
+    cases = [
+        (f"{front} extra {back}", [1], 1.0, False),
+        (" ".join(words[:12] + words[13:]), [1], 23 / 24, False),
+        (f"{first} extra {second} and some more {third}", [1], 1.0, False),
+        (other.replace("apples. How", "apples. So how"), [2], 1.0, True),
+        (MUDDLED.replace("apples. How", "apples. So how"), [], 0.0, False),
+        (f"{QUESTION} and {MUDDLED}", [2], 1.0, False),
+        (f"{front} {prose(7, 200)} {back}", [], 0.0, False),
+        (refrain, [], 0.0, False),
+        (f"{refrain} extra {refrain}", [3], 1.0, False),
+    ]
+    docs = documents(spark, [(i, f"{prose(i)} so {text} and {prose(50 + i)}") for i, (text, *_) in enumerate(cases)])
+    items = table_frame(spark, "benchmark", [(1, f"{front} {back}"), (2, QUESTION), (3, f"{refrain} {refrain}")])
+    expected = [(i, bool(ids), ids, share, changed) for i, (_, ids, share, changed) in enumerate(cases)]
+    assert_rows(flag_contaminated(docs, items), expected)
+
+
 def test_only_the_slot_check_clears_a_muddled_question(spark):
     docs = documents(spark, [(1, MUDDLED), (1, "same id"), (2, None), (2, None)])
     kept = drop_contaminated(docs, table_frame(spark, "benchmark", ITEMS), LeakRule(min_consistency=0))
