@@ -35,6 +35,9 @@ _FAILED = 3 * _LEVELS_PER_DECADE
 _N_STRATA = len(ENCODINGS) * len(LENGTH_BANDS)
 
 _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{LENGTH_BANDS[0]},}}"
+# What lies between a candidate's separators: all of them, or only those that base64 or base64url lacks.
+_PARTS = [re.compile(rf"[A-Za-z0-9{kept}]{{{LENGTH_BANDS[0]},}}") for kept in ("", "+/", "_-")]
+_WORDS_BEFORE, _WORDS_AFTER = r"[+/_-]*(?:[a-z]{3,}[+/_-]+)+", r"(?:[+/_-]+[a-z]{3,})+[+/_-]*"
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 RULES = (
     Rule("assign", _ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, _ASSIGNMENT, 1)) >= 6),
@@ -65,14 +68,33 @@ def _decoy_counts(prose: np.ndarray, encoding: str, tokens: Sequence[str]) -> It
         yield np.bincount(levels, minlength=_FAILED + 1).tolist()
 
 
+def _long_parts(run: str) -> list[tuple[int, int]]:
+    """Where a run's long parts stand, except those that only add lower-case words to a part without any at its ends."""
+    parts = {part.span(): part[0] for pattern in _PARTS for part in pattern.finditer(run)}
+    bare = {at for at, part in parts.items() if not any(re.match(_WORDS_BEFORE, way) for way in (part, part[::-1]))}
+    masked = list(run)
+    for start, end in bare:
+        masked[start:end] = "#" * (end - start)
+    padded = re.compile(f"(?:{_WORDS_BEFORE})?#+(?:{_WORDS_AFTER})?")
+    return sorted(at for at in parts if at in bare or not padded.fullmatch("".join(masked[slice(*at)])))
+
+
+def _candidate_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where the candidates stand. A run that fits no alphabet, such as a URL's path, gives its long parts instead."""
+    for run in re.finditer(_CANDIDATE, text):
+        if infer_encoding(run[0]):
+            yield run.span()
+        else:
+            yield from ((run.start() + start, run.start() + end) for start, end in _long_parts(run[0]))
+
+
 def _test_candidates(text: str) -> list[tuple]:
     """Runs the battery on every candidate. Each distinct one brings its own decoys, where it first stands."""
     spans, strata = defaultdict(list), defaultdict(list)
-    for match in re.finditer(_CANDIDATE, text):
-        spans[match[0]].append(match.span())
+    for start, end in _candidate_spans(text):
+        spans[text[start:end]].append((start, end))
     for token in spans:
-        if encoding := infer_encoding(token):
-            strata[encoding, bisect_right(LENGTH_BANDS, len(token)) - 1].append(token)
+        strata[infer_encoding(token), bisect_right(LENGTH_BANDS, len(token)) - 1].append(token)
 
     prose, tested = re.sub(_CANDIDATE, " ", text), []
     for (encoding, band), tokens in strata.items():
@@ -114,7 +136,7 @@ def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
     ``rule_spans`` are the assignments, access keys and long hexadecimal strings that ``RULES`` find.
     ``random_tokens`` holds ``start, end, encoding, p_random`` for the tokens that look random, of which about
     ``false_discovery_rate`` are expected to be prose. ``spans`` holds both by start, the latter as ``random``, so the
-    two kinds may overlap.
+    two kinds may overlap. So may the tokens within a path, since a separator there may belong to a key.
 
     Null and empty texts have no spans, and long texts and tokens are tested whole. Copies and repeated rows get the
     same spans and don't move the thresholds. Other columns are ignored, and an empty table gives no rows.

@@ -82,6 +82,17 @@ def test_keys_are_found_beside_many_names_of_their_alphabet_and_length(spark, n_
     assert sorted(random_tokens(spark, texts)) == sorted(keys * 2)
 
 
+def test_keys_are_found_inside_paths_that_fit_no_alphabet(spark):
+    # The keys and addresses are made up for the test.
+    draw = random.Random(3)
+    pieces = [["".join(draw.choices(ENCODINGS["base62"], k=12)) for _ in range(3)] for _ in range(4)]
+    keys = [separator.join(parts) for separator, parts in zip(["", "", "-", "/"], pieces)]
+    paths = ["my-app/hooks/{}", "https://example.com/deploy_{}/run", "my-app/hooks/{}/run", "signing_{}"]
+    texts = [f"{prose(i, 100)} 😀 {path.format(key)} ." for i, (path, key) in enumerate(zip(paths, keys))]
+    found = random_tokens(spark, [*texts, f"{prose(9, 100)} /usr/local/lib/python3/site-packages/internationalisation"])
+    assert sorted(found) == sorted(keys)
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_the_battery_rarely_rejects_random_strings(encoding):
     symbols = np.random.default_rng(0).integers(len(ENCODINGS[encoding]), size=(4000, 40))
