@@ -7,9 +7,11 @@ systems. The outcome table then serves as the folder's listing, and no process e
 from __future__ import annotations
 
 import base64
+import contextlib
 import datetime as dt
 import hashlib
 import itertools
+import posixpath
 import re
 import urllib.parse
 import urllib.request
@@ -97,21 +99,29 @@ class TaskFolder:
     def _exists(self, path: str) -> bool:
         return self._files.get_file_info(path).type != fs.FileType.NotFound
 
-    def _writing(self, path: str, blocks: Iterable[bytes]) -> Iterator[bytes]:
-        """Yields each block as it writes it. The file is hidden until it is whole, in case the task dies."""
-        parent = path.rpartition("/")[0]
-        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-        self._files.create_dir(parent)
+    @contextlib.contextmanager
+    def create(self, path: str) -> Iterator[BinaryIO]:
+        """A file to write, in place of any other. It is hidden until it is whole, in case the task dies."""
+        parent = posixpath.dirname(path)
+        draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+        if parent:
+            self._files.create_dir(parent)
+        target = self._files.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES)
         try:
-            with self._files.open_output_stream(draft, compression=None) as target:
-                for block in blocks:
-                    target.write(block)
-                    yield block
-        except FetchError:
+            with target:
+                yield target
+        except Exception:
             self._files.delete_file(draft)
             raise
         self._files.move(draft, path)
 
+    def _writing(self, path: str, blocks: Iterable[bytes]) -> Iterator[bytes]:
+        """Yields each block as it writes it."""
+        with self.create(path) as target:
+            for block in blocks:
+                target.write(block)
+                yield block
+
 
 def folder_shard(key: Column) -> Column:
     """A subfolder for a key, since file systems limit how many entries one folder may have."""

@@ -55,6 +55,11 @@ def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Renames a file or folder to a path that is free."""
     file_system, location = _locate(spark, target)
@@ -131,13 +136,16 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *, rows_per_group: int | None = None) -> DataFrame:
     """Computes a frame once into a temporary table and returns a scan of that table.
 
-    Unlike a cache, the table survives the loss of executors and cuts the lineage.
+    Unlike a cache, the table survives the loss of executors and cuts the lineage. A scan loads thousands of rows at a
+    time, so for rows of a megabyte or more, ``rows_per_group`` says how many are stored and loaded together.
     """
-    path = temporary_folder(df.sparkSession, "stage")
-    df.write.mode("append").parquet(path)
+    path, writer = temporary_folder(df.sparkSession, "stage"), df.write.mode("append")
+    if rows_per_group:
+        writer = writer.option("parquet.block.row.count.limit", rows_per_group)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
