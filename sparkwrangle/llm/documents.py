@@ -49,10 +49,10 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, *, rows_per_group: int | None = None) -> DataFrame:
     """Writes a working table to the shared folder, where it outlives any executor, and returns a scan of it."""
     with changed_settings(df.sparkSession, _STAGE_SETTINGS):
-        return materialize(df)
+        return materialize(df, rows_per_group=rows_per_group)
 
 
 def stage_numbered(df: DataFrame) -> DataFrame:
