@@ -1,9 +1,10 @@
-"""Ready-made corpus jobs over a folder of the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Ready-made corpus jobs over a folder of Parquet tables.
 
-- ``documents``: ``doc_id, text, source`` and any other columns.
+- ``documents``: ``doc_id, text, source``, for a manifest also ``lang, n_chars``, and any other columns.
 - ``labels``: ``doc_id, quality`` for some documents, with 1 for good.
 - ``benchmark``: ``item_id, text``, the evaluation items that training must not see.
 - ``pages``: ``page_id, url, html``.
+- ``embeddings``: ``vec_id, embedding, label``.
 """
 
 from __future__ import annotations
@@ -19,14 +20,18 @@ from sparkwrangle.llm.curriculum import measure_documents, plan_curriculum
 from sparkwrangle.llm.decontamination import flag_contaminated
 from sparkwrangle.llm.documents import DOCUMENT_KEY, in_fold, read_corpus_table, stage
 from sparkwrangle.llm.exact_copies import find_exact_copies
+from sparkwrangle.llm.hard_negatives import mine_hard_negatives
 from sparkwrangle.llm.likelihood import score_documents
 from sparkwrangle.llm.main_text import extract_main_text, label_by_markup, sample_pages, train_extractor
+from sparkwrangle.llm.manifest import Manifest, build_manifest
 from sparkwrangle.llm.near_copies import find_near_copies
 from sparkwrangle.llm.quality import MIN_SCORE, QualityModel, score_quality, train_quality_model
 from sparkwrangle.llm.repeated_passages import remove_repeated_passages
 from sparkwrangle.llm.spans import Rule, count_kind, spans_as_text
 from sparkwrangle.llm.subword_lattice import SubwordModel
+from sparkwrangle.llm.web_archives import read_archives, resolve_revisits, write_archives
 from sparkwrangle.operators.ordering import number_rows
+from sparkwrangle.storage import temporary_folder
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 # Weights at the start and the end of training, with the means 5, 2 and 1. Sources take them in turn, by name.
@@ -132,3 +137,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that equal it apart from white space."""
     return find_exact_copies(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, *, anchor_every: int = 100) -> DataFrame:
+    """Training triples of an anchor, a close row of its label, and a row of another label that is almost as close.
+
+    The anchors are the rows whose id is divisible by ``anchor_every``.
+    """
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes all pages as WARC archives, and reports from those files how each page was stored."""
+    folder = out_dir or temporary_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(read_archives(spark, folder, with_payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def save_manifest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Stores the Merkle manifest of the documents in a new folder, and returns every document's proof."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"))
+    manifest.save(out_dir)
+    return manifest.proofs()
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Whether each document still leads to the root of a stored manifest."""
+    return Manifest.load(spark, manifest_dir).verify(read_corpus_table(spark, data_dir, "documents"))

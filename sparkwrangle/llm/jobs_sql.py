@@ -11,3 +11,24 @@ SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PAR
 FROM normalised
 WINDOW preferred AS (PARTITION BY bare ORDER BY n_chars DESC, doc_id NULLS LAST)
 """
+
+HARD_NEGATIVES = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * CAST(x AS DOUBLE))) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS is_positive,
+        CAST(list_inner_product(anchor.vector, other.vector) AS BIGINT) AS score
+    FROM usable anchor JOIN usable other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE is_positive QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, p.id AS positive_id,
+    CAST(row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id) AS INTEGER) AS rank,
+    n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_positive AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""

@@ -25,6 +25,7 @@ _SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}),
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}),
 }
 
