@@ -21,20 +21,21 @@ from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkwrangle.functions.columns import named
-from sparkwrangle.operators.rows import check_choice
+from sparkwrangle.operators.joins import join_lookup
+from sparkwrangle.operators.rows import check_choice, deal_out
 from sparkwrangle.operators.sizing import ceil_div, tasks_for
-from sparkwrangle.storage import CONFLICT_ACTIONS, materialize, qualify, timestamped_name
+from sparkwrangle.storage import CONFLICT_ACTIONS, exists, materialize, qualify, timestamped_name
 
 TIMEOUT_SECONDS = 60
 DOWNLOADS_PER_TASK = 1_000
 _BLOCK_BYTES = 1 << 20
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 8 << 20
 _FOLDER_SHARDS = 4_096
 _OUTCOME = "saved_name string, path string, n_bytes long, sha256 string, error_text string"
 
@@ -76,27 +77,9 @@ class TaskFolder:
         self._files = fs.SubTreeFileSystem(root, files)
 
     def open(self, path: str) -> BinaryIO:
-        return self._files.open_input_stream(path, compression=None)
+        return self._files.open_input_file(path)
 
-    def save(self, parent: str, name: str, blocks: Iterable[bytes], on_conflict: str, now: dt.datetime) -> Row:
-        """Returns the ``saved_name``, ``path``, ``n_bytes`` and ``sha256`` of the file as it is stored."""
-        is_taken = on_conflict != "overwrite" and self._exists(f"{parent}/{_safe_name(name)}")
-        if is_taken and on_conflict == "error":
-            raise FetchError("the file exists already")
-        saved_name = name
-        if is_taken and on_conflict == "rename":
-            stamped = (timestamped_name(name, now + dt.timedelta(seconds=n)) for n in itertools.count())
-            saved_name = next(free for free in stamped if not self._exists(f"{parent}/{_safe_name(free)}"))
-        path = f"{parent}/{_safe_name(saved_name)}"
-        stored = _blocks(lambda: self.open(path)) if is_taken and on_conflict == "skip" else self._writing(path, blocks)
-
-        digest, size = hashlib.sha256(), 0
-        for block in stored:
-            digest.update(block)
-            size += len(block)
-        return {"saved_name": saved_name, "path": path, "n_bytes": size, "sha256": digest.hexdigest()}
-
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return self._files.get_file_info(path).type != fs.FileType.NotFound
 
     @contextlib.contextmanager
@@ -115,12 +98,45 @@ class TaskFolder:
             raise
         self._files.move(draft, path)
 
-    def _writing(self, path: str, blocks: Iterable[bytes]) -> Iterator[bytes]:
-        """Yields each block as it writes it."""
+    def write(self, path: str, blocks: Iterable[bytes]) -> Row:
+        """Saves the blocks as a file, and returns its ``n_bytes`` and ``sha256``."""
         with self.create(path) as target:
-            for block in blocks:
-                target.write(block)
-                yield block
+            return _describe(blocks, target.write)
+
+
+def _describe(blocks: Iterable[bytes], consume: Callable[[bytes], object] = len) -> Row:
+    digest, size = hashlib.sha256(), 0
+    for block in blocks:
+        consume(block)
+        digest.update(block)
+        size += len(block)
+    return {"n_bytes": size, "sha256": digest.hexdigest()}
+
+
+def map_files(
+    rows: DataFrame,
+    folder: str,
+    function: Callable[[TaskFolder, Row], Row],
+    schema: str,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Adds to each row, or to its ``keep`` columns, what a function returns that works on the folder from a task."""
+    uri, added = qualify(rows.sparkSession, folder), T.StructType.fromDDL(schema)
+    kept = list(rows.columns if keep is None else keep)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFolder(uri)
+        for batch in batches:
+            start, size, results = 0, 0, []
+            for end, row in enumerate(batch.to_pylist(), start=1):
+                results.append(function(files, row))
+                size += sum(len(value) for value in results[-1].values() if isinstance(value, str))
+                if size >= _BATCH_BYTES or end == batch.num_rows:
+                    columns = pa.RecordBatch.from_pylist(results, to_arrow_schema(added)).columns
+                    yield pa.record_batch(batch.select(kept)[start:end].columns + columns, names=kept + added.names)
+                    start, size, results = end, 0, []
+
+    return rows.mapInArrow(run, T.StructType([*(rows.schema[name] for name in kept), *added]))
 
 
 def folder_shard(key: Column) -> Column:
@@ -128,6 +144,30 @@ def folder_shard(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_FOLDER_SHARDS))
 
 
+def _path(row: Row, name: str) -> str:
+    return "/".join(map(_safe_name, [*row["_subfolders"], name]))
+
+
+def _plan_names(names: DataFrame, folder: str, now: dt.datetime) -> DataFrame:
+    """Stores, for each ``_subfolders, file_name`` that the folder holds, a timestamped ``_free_name``."""
+    # A name isn't free if another file of this run brings it along.
+    stamp = rf"_(?:{now:%Y%m%d}|{now + dt.timedelta(days=1):%Y%m%d})_[0-9]{{6}}(?=(?:\.[A-Za-z0-9]+)?\z)"
+    unstamped = F.regexp_replace("file_name", stamp, "").alias("file_name")
+    stamped = names.where(F.col("file_name").rlike(stamp)).groupBy("_subfolders", unstamped)
+    reserved = stamped.agg(F.collect_set("file_name").alias("reserved"))
+
+    def look(target: TaskFolder, row: Row) -> Row:
+        name = row["file_name"] or ""
+        if not target.exists(_path(row, name)):
+            return {}
+        later = (timestamped_name(name, now + dt.timedelta(seconds=n)) for n in itertools.count())
+        unreserved = (free for free in later if free not in (row["reserved"] or ()))
+        return {"_free_name": next(free for free in unreserved if not target.exists(_path(row, free)))}
+
+    wanted = deal_out(names.join(reserved, names.columns, "left"))
+    return materialize(map_files(wanted, folder, look, "_free_name string", names.columns).dropna(subset="_free_name"))
+
+
 def save_files(
     df: DataFrame,
     folder: str,
@@ -143,37 +183,42 @@ def save_files(
     """Saves what ``open_row`` yields for each row as ``<folder>/<subfolders>/<file_name>``, here and now.
 
     Rows that share a ``file_name`` must differ in their subfolders. ``on_conflict`` settles a name that an earlier
-    run took: ``rename`` adds a timestamp, and the others overwrite the file, keep it or fail the row. A retried
-    task meets its own files in the same way, so ``rename`` may leave a spare copy.
+    run took: ``rename`` adds a timestamp, and the others overwrite the file, keep it or fail the row. Which
+    names are taken, and what they become, is stored before any task writes. A task that is run again therefore
+    doesn't mistake its own files for older ones: it replaces them, and returns the same names.
 
     Returns the ``keep`` columns, ``file_name``, the ``saved_name``, its escaped ``path`` within the folder,
     ``n_bytes, sha256, error_text`` and ``success``. All ``secrets`` are blanked out of the error texts.
     """
     check_choice("on_conflict", on_conflict, CONFLICT_ACTIONS)
-    uri, now, kept = qualify(df.sparkSession, folder), now or dt.datetime.now(), [*keep, "file_name"]
-    outcome = T.StructType.fromDDL(_OUTCOME)
 
-    def attempt(target: TaskFolder, row: Row) -> Row:
+    def save(target: TaskFolder, row: Row) -> Row:
+        action = on_conflict if row.get("_free_name") else "overwrite"
         if require_name and not row["file_name"]:
-            return {"error_text": "the file has no name"}
-        parent = "/".join(_safe_name(name or "none") for name in row["_subfolders"])
+            raise FetchError("the file has no name")
+        if action == "error":
+            raise FetchError("the file exists already")
+        name = row["_free_name"] if action == "rename" else row["file_name"] or ""
+        path = _path(row, name)
+        if action == "skip":
+            return {"saved_name": name, "path": path, **_describe(_blocks(lambda: target.open(path)))}
+        return {"saved_name": name, "path": path, **target.write(path, _blocks(lambda: open_row(row)))}
+
+    def attempt(target: TaskFolder, row: Row) -> Row:
         try:
-            return target.save(parent, row["file_name"] or "", _blocks(lambda: open_row(row)), on_conflict, now)
+            return save(target, row)
         except FetchError as error:
             text = str(error)
             for secret in filter(None, secrets):
                 text = text.replace(secret, "***")
             return {"error_text": text}
 
-    def save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = TaskFolder(uri)
-        for batch in batches:
-            rows = [attempt(target, row) for row in batch.to_pylist()]
-            outcomes = pa.RecordBatch.from_pylist(rows, to_arrow_schema(outcome))
-            yield pa.record_batch(batch.select(kept).columns + outcomes.columns, names=kept + outcome.names)
-
-    placed = df.withColumn("_subfolders", F.array(*(name.cast("string") for name in subfolders)))
-    saved = placed.mapInArrow(save_batches, T.StructType([*(df.schema[name] for name in kept), *outcome]))
+    parents = (F.coalesce(F.nullif(name.cast("string"), F.lit("")), F.lit("none")) for name in subfolders)
+    placed, place = df.withColumn("_subfolders", F.array(*parents).cast("array<string>")), ["_subfolders", "file_name"]
+    if on_conflict != "overwrite" and exists(df.sparkSession, folder):
+        plan = _plan_names(placed.select(place), folder, now or dt.datetime.now())
+        placed = join_lookup(placed, plan, place, null_safe=True)
+    saved = map_files(placed, folder, attempt, _OUTCOME, [*keep, "file_name"])
     return materialize(saved.withColumn("success", F.isnull("error_text")))
 
 
@@ -228,23 +273,26 @@ def fetch_files(
     )
 
 
-def read_saved_files(outcomes: DataFrame, folder: str) -> DataFrame:
-    """The successful rows of ``save_files`` into that folder, with each file's UTF-8 text as ``body``."""
-    uri = qualify(outcomes.sparkSession, folder)
+def list_saved_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files below a folder that something else has filled, in the form of the outcomes of a download."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substr("path", F.lit(len(qualify(spark, folder)) + 2)).alias("path"),
+        F.col("length").alias("n_bytes"),
+        F.lit(True).alias("success"),
+    )
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = TaskFolder(uri)
-        for batch in batches:
-            start, size, bodies = 0, 0, []
-            for end, path in enumerate(batch["path"].to_pylist(), start=1):
-                with source.open(path) as file:
-                    bodies.append(file.read())
-                size += len(bodies[-1])
-                if size >= _BATCH_BYTES or end == batch.num_rows:
-                    yield batch.slice(start, end - start).append_column("body", pa.array(bodies, pa.binary()))
-                    start, size, bodies = end, 0, []
 
-    schema = T.StructType([*outcomes.schema, T.StructField("body", T.BinaryType())])
+def read_saved_files(outcomes: DataFrame, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """The successful rows of ``save_files`` into that folder, with each file's whole text as ``body``.
+
+    For files that may be too large for one cell, use ``TextBlocks.from_saved``.
+    """
+
+    def read(source: TaskFolder, row: Row) -> Row:
+        with source.open(row["path"]) as file:
+            return {"body": file.read().decode(encoding, "replace")}
+
     tasks = tasks_for(outcomes.sparkSession, outcomes.agg(F.sum("n_bytes")).first()[0] or 0)
-    saved = outcomes.where("success").repartition(tasks, "path").mapInArrow(read_batches, schema)
-    return saved.withColumn("body", F.col("body").cast("string"))
+    return map_files(outcomes.where("success").repartition(tasks, "path"), folder, read, "body string")
