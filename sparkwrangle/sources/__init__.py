@@ -1,8 +1,10 @@
 """Readers for tables, files, spreadsheets, URLs and databases."""
 
+from sparkwrangle.sources.blocks import TextBlocks
 from sparkwrangle.sources.database import Database, embedded_database, read_jdbc_table
 from sparkwrangle.sources.delimited import DelimitedFiles, read_delimited
-from sparkwrangle.sources.downloads import fetch_files, read_saved_files, save_files
+from sparkwrangle.sources.downloads import fetch_files, list_saved_files, read_saved_files, save_files
+from sparkwrangle.sources.encodings import convert_to_utf8, detect_encodings, read_saved_table
 from sparkwrangle.sources.files import file_catalog, list_folder, pick_from_folder, select_file
 from sparkwrangle.sources.mirror import ExportMirror
 from sparkwrangle.sources.ragged import read_ragged_text, split_ragged
@@ -21,15 +23,20 @@ __all__ = [
     "Database",
     "DelimitedFiles",
     "ExportMirror",
+    "TextBlocks",
+    "convert_to_utf8",
+    "detect_encodings",
     "embedded_database",
     "fetch_files",
     "file_catalog",
     "list_folder",
+    "list_saved_files",
     "pick_from_folder",
     "read_delimited",
     "read_jdbc_table",
     "read_ragged_text",
     "read_saved_files",
+    "read_saved_table",
     "read_sheet_export",
     "read_sheet_tab",
     "read_sql_query",

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwrangle import storage
 from sparkwrangle.session import run_together
+from sparkwrangle.sources.blocks import TextBlocks
 from sparkwrangle.sources.delimited import DelimitedFiles
-from sparkwrangle.sources.downloads import Opener, fetch_files, open_url, read_saved_files
+from sparkwrangle.sources.downloads import Opener, fetch_files, open_url
 
 _SCHEMAS = {
     "requests": "url string, run_no int, success boolean, n_bytes long, error_text string",
     "headers": "url string, column_names array<string>",
-    "records": "url string, record_no int, column_names array<string>, values array<string>",
-    "quarantine": "url string, record_no int, record string, n_fields int, width int",
+    "records": "url string, record_no long, column_names array<string>, values array<string>",
+    "quarantine": "url string, record_no long, record string, n_fields int, width int",
 }
 
 
@@ -47,15 +50,21 @@ class ExportMirror:
         access = {"user": user, "password": password, "opener": opener}
         with storage.working_folder(self._spark, "downloads") as folder:
             saved = fetch_files(wanted, folder, "key", keep=["url"], file_name=F.lit("export"), **access)
-            files = DelimitedFiles(read_saved_files(saved, folder).select("url", "body"))
-            requests = saved.select("url", F.lit(run_no).alias("run_no"), "success", "n_bytes", "error_text")
-            run_together(
-                self._spark,
-                lambda: requests.write.parquet(f"{self._path}/{run}/requests"),
-                lambda: files.headers().write.parquet(f"{self._path}/{run}/headers"),
-                lambda: files.records().write.parquet(f"{self._path}/{run}/records"),
-                lambda: files.misfits().write.parquet(f"{self._path}/{run}/quarantine"),
-            )
+            files = DelimitedFiles(TextBlocks.from_saved(saved, folder, ["url"]))
+            parsed = storage.materialize(files.all_records(data_only=False))
+        parsed = parsed.withColumns({"n_fields": F.size("values"), "width": F.size("column_names")})
+        fits = F.col("n_fields") == F.col("width")
+        tables = {
+            "requests": saved.withColumn("run_no", F.lit(run_no)),
+            "headers": parsed.where(F.col("record_no") == 1),
+            "records": parsed.where(fits & F.col("is_data")),
+            "quarantine": parsed.where(~fits),
+        }
+
+        def write(table: str) -> None:
+            tables[table].to(T.StructType.fromDDL(_SCHEMAS[table])).write.parquet(f"{self._path}/{run}/{table}")
+
+        run_together(self._spark, *(functools.partial(write, table) for table in tables))
         storage.write_marker(self._spark, f"{self._path}/done/{run_no}.json", run)
         return run_no
 
