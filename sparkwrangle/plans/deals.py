@@ -14,6 +14,8 @@ from sparkwrangle.operators.periods import DEFAULT_SCHEDULE, ReportSchedule
 from sparkwrangle.operators.spreading import with_each_day
 from sparkwrangle.plans.outputs import output_folder
 from sparkwrangle.sinks import snapshots
+from sparkwrangle.sinks.history import snapshot_history
+from sparkwrangle.sinks.tables import publish
 from sparkwrangle.sources.tables import read_table
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -95,6 +97,22 @@ def latest_changes(changes: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     return ops.latest_rows(known, ["deal_id", "snapshot_date"], CHANGE_ORDER).drop("changed_at")
 
 
+def deal_states(changes: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """For each ``snapshot_date`` among the days, the last stage, priority and amount of each deal as known by then."""
+    known = changes.withColumn("snapshot_date", _each_from(days, "extracted_on"))
+    return ops.last_stated(known, ["deal_id", "snapshot_date"], CHANGE_ORDER, ["stage", "priority", "amount"])
+
+
+def publish_history(
+    spark: SparkSession, data_dir: str, out_dir: str, name: str = "deals", key: str = "deal_id"
+) -> DataFrame:
+    """Turns all snapshots of a name in the store ``data_dir`` into one table with validity ranges, ``<name>_history``.
+
+    ``key`` lists the columns that identify a row, separated by commas. The snapshots stay as they are.
+    """
+    return publish(snapshot_history(spark, data_dir, name, key.split(",")), f"{out_dir}/{name}_history")
+
+
 def snapshot_save(
     spark: SparkSession,
     data_dir: str,
