@@ -23,6 +23,14 @@ from sparkwrangle.sinks.replacing import finish_replacing, replace_folder
 
 TIME_UNITS = ("HOUR", "DAY", "MONTH", "YEAR")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The property of a catalog table that is wholly written but not yet wholly swapped in. Its value names the swap.
+_PENDING_SWAP = "sparkwrangle.pending_swap"
+
+
+def partition_value(folder: str) -> str | None:
+    """The value of a ``key=value`` folder."""
+    value = folder.partition("=")[2]
+    return None if value == _NULL_PARTITION else value
 
 
 @dataclass(frozen=True)
@@ -60,8 +68,8 @@ class TimePartitioning:
 
     def last_day(self, folder: str) -> dt.date | None:
         """The last day that a partition's folder covers, or none for the partition of null times."""
-        value = folder.partition("=")[2]
-        if value == _NULL_PARTITION:
+        value = partition_value(folder)
+        if value is None:
             return None
         day = dt.date.fromisoformat(value[:10])
         if self.unit == "MONTH":
@@ -112,8 +120,8 @@ class FolderTable:
 
     def read_partitions(self, values: Iterable[str | None], schema: T.StructType) -> DataFrame:
         """The rows of the partitions with these values. The files of the others aren't even listed."""
-        wanted = {value or _NULL_PARTITION for value in values}
-        folders = [folder for folder in self.partition_folders() if folder.partition("=")[2] in wanted]
+        wanted = set(values)
+        folders = [folder for folder in self.partition_folders() if partition_value(folder) in wanted]
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def append(self, writer: DataFrameWriter) -> None:
@@ -137,7 +145,17 @@ class CatalogTable:
     def _partition_columns(self) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
 
+    def _finish_pending_swaps(self) -> None:
+        namespace, dot, own_name = self.name.rpartition(".")
+        listed = self.spark.sql(f"SHOW TABLES {dot and 'IN'} {namespace} LIKE '{own_name}|{own_name}_new_*'")
+        for table in listed.where("NOT isTemporary").collect():
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {namespace}{dot}{table['tableName']}").collect())
+            if _PENDING_SWAP in properties:
+                self._finish_swap(properties[_PENDING_SWAP])
+
     def exists(self) -> bool:
+        """Whether the table is there, once any replace that was stopped halfway has been finished."""
+        self._finish_pending_swaps()
         return self.spark.catalog.tableExists(self.name)
 
     def partitioning(self) -> TimePartitioning | None:
@@ -155,25 +173,40 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def append(self, writer: DataFrameWriter) -> None:
+        self._finish_pending_swaps()
         writer.saveAsTable(self.name)
 
     def replace(self, writer: DataFrameWriter) -> None:
-        """Writes a new table and swaps the names. The old one stays as ``<name>_replaced_<id>`` until dropped."""
+        """Writes a new table and swaps the names. The old one stays as ``<name>_replaced_<id>`` until dropped.
+
+        Once the new table is whole, it is marked with the intent to swap. A stop before that changes nothing, and
+        after a stop at any later moment, the next load finishes the swap before it does anything else.
+        """
         if not self.exists():
             self.append(writer)
             return
         swap = uuid.uuid4().hex[:12]
-        new, old = f"{self.name}_new_{swap}", f"{self.name}_replaced_{swap}"
-        writer.saveAsTable(new)
-        is_partitioned = bool(self._partition_columns())
-        for source, target in ((self.name, old), (new, self.name)):
-            self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
-            if is_partitioned:
-                # Not every catalog moves the partitions' locations along with a table's.
-                self.spark.sql(f"REPAIR TABLE {target} SYNC PARTITIONS")
+        writer.saveAsTable(f"{self.name}_new_{swap}")
+        self.spark.sql(f"ALTER TABLE {self.name}_new_{swap} SET TBLPROPERTIES ('{_PENDING_SWAP}' = '{swap}')")
+        self._finish_swap(swap)
+
+    def _finish_swap(self, swap: str) -> None:
+        """Takes the steps of a swap that haven't been taken yet. The mark goes last."""
+        new, old, is_there = f"{self.name}_new_{swap}", f"{self.name}_replaced_{swap}", self.spark.catalog.tableExists
+        if is_there(new):
+            if is_there(self.name) and is_there(old):
+                raise RuntimeError(f"another writer made {self.name} during a swap; move its rows to {new} and drop it")
+            if is_there(self.name):
+                self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {old}")
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")
+        for table in (self.name, old):
+            # Not every catalog moves the partitions' locations along with a table's.
+            if is_there(table) and CatalogTable(self.spark, table)._partition_columns():
+                self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ('{_PENDING_SWAP}')")
 
     def create(self, like: DataFrame, partitioning: TimePartitioning | None) -> None:
-        self.append(table_writer(_balanced(like.limit(0), partitioning), partitioning))
+        self.append(table_writer(balanced(like.limit(0), partitioning), partitioning))
 
 
 def table_writer(df: DataFrame, partitioning: TimePartitioning | None) -> DataFrameWriter:
@@ -181,14 +214,14 @@ def table_writer(df: DataFrame, partitioning: TimePartitioning | None) -> DataFr
     return writer.partitionBy(partitioning.name) if partitioning else writer
 
 
-def _balanced(df: DataFrame, partitioning: TimePartitioning | None) -> DataFrame:
+def balanced(df: DataFrame, partitioning: TimePartitioning | None) -> DataFrame:
     """Brings each partition's rows together, so that files are few, while Spark splits partitions that are large."""
     return partitioning.add_to(df).hint("rebalance", named(partitioning.name)) if partitioning else df
 
 
 def publish(df: DataFrame, path: str, partitioning: TimePartitioning | None = None) -> DataFrame:
     """Replaces a derived table, even with no rows, and returns a scan of it without the partition column."""
-    table, rows = FolderTable(df.sparkSession, path), _balanced(df, partitioning)
+    table, rows = FolderTable(df.sparkSession, path), balanced(df, partitioning)
     table.replace(table_writer(rows, partitioning))
     return table.read(rows.schema).select(*map(named, df.columns))
 
@@ -205,4 +238,4 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], partitioning:
         if not touched:
             return
         new = new.join(table.read_partitions(touched, df.schema), list(keys), "left_anti")
-    table.append(table_writer(_balanced(new.select(*map(named, df.columns)), partitioning), partitioning))
+    table.append(table_writer(balanced(new.select(*map(named, df.columns)), partitioning), partitioning))
