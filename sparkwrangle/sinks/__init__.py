@@ -2,10 +2,13 @@
 
 from sparkwrangle.sinks.database import write_jdbc
 from sparkwrangle.sinks.datasets import read_dataset, write_on_conflict
+from sparkwrangle.sinks.history import snapshot_history, state_on
+from sparkwrangle.sinks.reconcile import reconcile_table
 from sparkwrangle.sinks.replacing import replaced_folders
 from sparkwrangle.sinks.resumable import ResumableLoad
 from sparkwrangle.sinks.snapshots import read_snapshot, read_snapshots, snapshot_dates, write_snapshot, write_snapshots
 from sparkwrangle.sinks.tables import CatalogTable, TimePartitioning, append_new_rows, publish
+from sparkwrangle.sinks.time_ranges import read_time_range
 from sparkwrangle.sinks.upkeep import upkeep_table
 from sparkwrangle.sinks.versioned import AccumulatingTable, VersionedTable
 from sparkwrangle.sinks.warehouse import EmptyLoadError, LoadResult, create_table, write_chunked, write_time_partitioned
@@ -24,8 +27,12 @@ __all__ = [
     "read_dataset",
     "read_snapshot",
     "read_snapshots",
+    "read_time_range",
+    "reconcile_table",
     "replaced_folders",
     "snapshot_dates",
+    "snapshot_history",
+    "state_on",
     "upkeep_table",
     "write_chunked",
     "write_jdbc",

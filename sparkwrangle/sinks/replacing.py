@@ -44,16 +44,36 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None],
         return
     with storage.working_folder(spark, _stamp(), _beside(path, "new")) as draft:
         write(f"{draft}/{part}")
-        old = f"{_beside(path, 'old')}/{posixpath.basename(draft)}/{part}"
-        storage.move(spark, target, old)
-        try:
-            storage.move(spark, f"{draft}/{part}", target)
-        except BaseException:
-            _move_into(spark, old, target)
-            raise
+        _swap_in(spark, path, draft, part)
     spark.catalog.refreshByPath(path)
 
 
+def replace_partitions(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Calls ``write`` with a free path, and puts each ``key=value`` folder that it wrote in place of the dataset's.
+
+    Nothing is swapped before all is written. After a stop, every partition is whole, in its old or its new state.
+    """
+    finish_replacing(spark, path)
+    with storage.working_folder(spark, _stamp(), _beside(path, "new")) as draft:
+        write(draft)
+        for part in storage.list_names(spark, draft, "*=*"):
+            if storage.exists(spark, _target(path, part)):
+                _swap_in(spark, path, draft, part)
+            else:
+                storage.move(spark, f"{draft}/{part}", _target(path, part))
+    spark.catalog.refreshByPath(path)
+
+
+def _swap_in(spark: SparkSession, path: str, draft: str, part: str) -> None:
+    target, old = _target(path, part), f"{_beside(path, 'old')}/{posixpath.basename(draft)}/{part}"
+    storage.move(spark, target, old)
+    try:
+        storage.move(spark, f"{draft}/{part}", target)
+    except BaseException:
+        _move_into(spark, old, target)
+        raise
+
+
 def _move_into(spark: SparkSession, source: str, target: str) -> None:
     """Moves a folder to a path at which an append may meanwhile have made another."""
     if not storage.exists(spark, target):

@@ -27,17 +27,24 @@ class PartitionUpkeep:
     expired: bool
     files_before: int
     files_after: int
+    files_set_aside: int
+    bytes_set_aside: int
 
 
-def _merge_files(spark: SparkSession, path: str, folder: str, budget: ChunkBudget) -> int:
-    """Returns how many files remain. Merged files compress better, which may call for merging them again."""
-    while True:
-        n_files, n_bytes = storage.folder_size(spark, f"{path}/{folder}")
-        n_files -= storage.count_entries(spark, f"{path}/{folder}/_SUCCESS")
-        if n_files <= MAX_FRAGMENTATION * budget.chunks(n_bytes):
-            return n_files
-        merged = spark.read.parquet(f"{path}/{folder}").repartition(budget.chunks(n_bytes))
+def _size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    n_files, n_bytes = storage.folder_size(spark, folder)
+    return n_files - storage.count_entries(spark, f"{folder}/_SUCCESS"), n_bytes
+
+
+def _merge_files(spark: SparkSession, path: str, folder: str, budget: ChunkBudget) -> PartitionUpkeep:
+    """Merged files compress better, which may call for merging them again."""
+    sizes = [_size(spark, f"{path}/{folder}")]
+    while sizes[-1][0] > MAX_FRAGMENTATION * budget.chunks(sizes[-1][1]):
+        merged = spark.read.parquet(f"{path}/{folder}").repartition(budget.chunks(sizes[-1][1]))
         replace_folder(spark, path, merged.write.option("maxRecordsPerFile", 0).parquet, folder)
+        sizes.append(_size(spark, f"{path}/{folder}"))
+    files, n_bytes = zip(*sizes)
+    return PartitionUpkeep(folder, False, files[0], files[-1], sum(files[:-1]), sum(n_bytes[:-1]))
 
 
 def upkeep_table(
@@ -62,13 +69,15 @@ def upkeep_table(
     today = as_of or dt.date.today()
 
     def keep_up(folder: str) -> PartitionUpkeep:
-        files_before, last_day = FolderTable(spark, f"{path}/{folder}").count_files(), partitioning.last_day(folder)
+        last_day = partitioning.last_day(folder)
         if retention_days is not None and last_day and (today - last_day).days > retention_days:
+            n_files, n_bytes = _size(spark, f"{path}/{folder}")
             set_aside(spark, path, folder)
-            return PartitionUpkeep(folder, True, files_before, 0)
-        return PartitionUpkeep(folder, False, files_before, _merge_files(spark, path, folder, budget))
+            return PartitionUpkeep(folder, True, n_files, 0, n_files, n_bytes)
+        return _merge_files(spark, path, folder, budget)
 
     outcomes = run_together(spark, *(functools.partial(keep_up, folder) for folder in table.partition_folders()))
     spark.catalog.refreshByPath(path)
-    log.info("%s has %d files fewer", path, sum(outcome.files_before - outcome.files_after for outcome in outcomes))
+    n_files, n_bytes = sum(done.files_set_aside for done in outcomes), sum(done.bytes_set_aside for done in outcomes)
+    log.info("%d files with %d bytes left %s and wait beside it to be removed", n_files, n_bytes, path)
     return outcomes
