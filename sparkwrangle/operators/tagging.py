@@ -2,23 +2,34 @@
 
 A list of any length becomes one expression, block by block in order of priority. So every pattern is compiled once per
 task, matching stops at the first hit, and texts are never joined with rules.
+
+A long list is also indexed. Most patterns need some literal, and the rarest three characters of it are a rule's key. A
+text looks its own triples up in a hash set of all keys, passes over the blocks and groups of rules that have none of
+those it found, and runs a pattern only if it holds the whole literal. The index saves work and changes no result.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.casts import to_text
-from sparkwrangle.functions.columns import named
+from sparkwrangle.functions.columns import bind, named
+from sparkwrangle.functions.required_literals import fold_case, required_literals
 
 log = logging.getLogger(__name__)
 
+# Shorter lists are tried faster than a text is looked up.
+MIN_INDEXED_RULES = 50
 _RULES_PER_BLOCK = 500
+_RULES_PER_GROUP = 25
+_KEY_CHARS = 3
+_MATCHES = "t.text RLIKE {regex}"
 
 
 @dataclass(frozen=True)
@@ -44,34 +55,86 @@ def load_rules(table: DataFrame, rule_set: str) -> list[Rule]:
     return [Rule(row["rule_id"], row["regex"]) for row in rows if row["is_valid"]]
 
 
-def _per_block(text: Column, rules: Sequence[Rule], combine: str, outcome: str) -> list[Column]:
-    """For each block of rules, the SQL function ``combine`` of every rule's ``outcome``, which is null if it misses.
+def _text_sql(text: str) -> str:
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
+def _in_runs(rules: Sequence[Rule], size: int) -> list[Sequence[Rule]]:
+    return [rules[start : start + size] for start in range(0, len(rules), size)]
+
+
+def _triples(literal: str) -> list[str]:
+    return [literal[start : start + _KEY_CHARS] for start in range(len(literal) - _KEY_CHARS + 1)]
+
+
+class _RuleIndex:
+    """The SQL conditions under which rules are worth trying on the struct ``t`` that ``probe`` makes of a text."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        required = {rule: required_literals(rule.regex) for rule in rules} if len(rules) >= MIN_INDEXED_RULES else {}
+        self._literals = {rule: sorted(own) for rule, own in required.items() if all(map(_triples, own))}
+        literals = {literal for own in self._literals.values() for literal in own}
+        uses = Counter(triple for literal in literals for triple in _triples(literal))
+        self._keys = {literal: min(_triples(literal), key=uses.get) for literal in literals}
+
+    def _is_key(self, literals: Iterable[str]) -> str:
+        return f"key -> key IN ({', '.join(map(_text_sql, sorted({self._keys[literal] for literal in literals})))})"
 
-    An outcome is SQL that may use ``text``, ``{rule_id}`` and ``{regex}``. One SQL text per block is built much
-    faster than a column per rule, and inside a lambda it can't outgrow the size limit of generated code.
+    def probe(self, text: Column) -> Column:
+        def describe(folded: Column) -> Column:
+            triples = F.regexp_extract_all(folded, F.lit(f"(?s)(?=(.{{{_KEY_CHARS}}}))"), 1)
+            keys = F.array_distinct(F.call_function("filter", triples, F.expr(self._is_key(self._keys))))
+            return F.struct(text.alias("text"), folded.alias("folded"), keys.alias("keys"))
+
+        return bind(fold_case(text), describe) if self._keys else F.struct(text.alias("text"))
+
+    def has_key_of(self, rules: Sequence[Rule]) -> str:
+        if any(rule not in self._literals for rule in rules):
+            return "true"
+        return f"exists(t.keys, {self._is_key(literal for rule in rules for literal in self._literals[rule])})"
+
+    def has_literal_of(self, rule: Rule) -> str:
+        tests = [f"contains(t.folded, {_text_sql(literal)})" for literal in self._literals.get(rule, ())]
+        return f"({' OR '.join(tests)})" if 0 < len(tests) <= _RULES_PER_GROUP else self.has_key_of([rule])
+
+
+def _evaluate(text: Column, rules: Sequence[Rule], outcome: str, *, first_only: bool, test: str = _MATCHES) -> Column:
+    """The ``outcome`` of the first rule that passes the index and the ``test``, or those of all in an array with gaps.
+
+    Both are SQL that may use ``t.text``, ``{rule_id}`` and ``{regex}``. One SQL text is built much faster than a column
+    per rule, and inside a lambda it can't outgrow the size limit of generated code.
     """
+    index = _RuleIndex(rules)
+    of_rules, of_parts, nothing = ("coalesce", "coalesce", "NULL") if first_only else ("array", "concat", "array()")
 
     def case(rule: Rule) -> str:
-        regex = f"CAST(X'{rule.regex.encode().hex()}' AS STRING)"
-        return f"CASE WHEN text RLIKE {regex} THEN {outcome.format(rule_id=f'{rule.rule_id}L', regex=regex)} END"
+        values = {"rule_id": f"{rule.rule_id}L", "regex": _text_sql(rule.regex)}
+        return f"CASE WHEN {index.has_literal_of(rule)} AND {test.format(**values)} THEN {outcome.format(**values)} END"
 
-    blocks = (rules[start : start + _RULES_PER_BLOCK] for start in range(0, len(rules), _RULES_PER_BLOCK))
-    functions = (F.expr(f"text -> {combine}({', '.join(map(case, block))})") for block in blocks)
-    return [F.get(F.call_function("transform", F.array(text), function), 0) for function in functions]
+    def guarded(some: Sequence[Rule], combine: str, parts: Iterable[str]) -> str:
+        return f"CASE WHEN {index.has_key_of(some)} THEN {combine}({', '.join(parts)}) ELSE {nothing} END"
 
+    def block(some: Sequence[Rule]) -> str:
+        groups = (guarded(group, of_rules, map(case, group)) for group in _in_runs(some, _RULES_PER_GROUP))
+        return guarded(some, of_parts, groups)
 
-def _first_hit(text: Column, rules: Sequence[Rule], outcome: str, data_type: str) -> Column:
-    return F.coalesce(*_per_block(text, rules, "coalesce", outcome), F.lit(None)).cast(data_type)
+    function = F.expr(f"t -> {of_parts}({', '.join([*map(block, _in_runs(rules, _RULES_PER_BLOCK)), nothing])})")
+    return F.get(F.call_function("transform", F.array(index.probe(text)), function), 0)
 
 
 def first_rule(text: Column, rules: Sequence[Rule]) -> Column:
     """The id of the first rule that matches anywhere in the text, else null."""
-    return _first_hit(text, rules, "{rule_id}", "bigint")
+    return _evaluate(text, rules, "{rule_id}", first_only=True).cast("bigint")
 
 
 def matching_rules(text: Column, rules: Sequence[Rule]) -> Column:
     """The ids of all rules that match, in the list's order."""
-    return F.array_compact(F.concat(*_per_block(text, rules, "array", "{rule_id}"), F.array().cast("array<bigint>")))
+    return F.array_compact(_evaluate(text, rules, "{rule_id}", first_only=False).cast("array<bigint>"))
+
+
+def tried_rules(text: Column, rules: Sequence[Rule]) -> Column:
+    """The ids of the rules whose patterns the index can't spare the text. These are what makes a long list slow."""
+    return F.array_compact(_evaluate(text, rules, "{rule_id}", first_only=False, test="true").cast("array<bigint>"))
 
 
 def first_match(df: DataFrame, column: str, rules: Sequence[Rule], *, counts: Observation | None = None) -> DataFrame:
@@ -81,8 +144,9 @@ def first_match(df: DataFrame, column: str, rules: Sequence[Rule], *, counts: Ob
     ``counts`` holds the numbers of ``rows`` and of ``unmatched`` rows.
     """
     text = to_text(named(column), df.schema[column].dataType)
-    hit = _first_hit(text, rules, "({rule_id}, regexp_extract(text, {regex}, 0))", "struct<rule_id:bigint,tag:string>")
-    tagged = df.withColumn("_hit", hit).select(*map(named, df.columns), "_hit.*")
+    hit = _evaluate(text, rules, "({rule_id}, regexp_extract(t.text, {regex}, 0))", first_only=True)
+    tagged = df.withColumn("_hit", hit.cast("struct<rule_id:bigint,tag:string>"))
+    tagged = tagged.select(*map(named, df.columns), "_hit.*")
     if counts is None:
         return tagged
     return tagged.observe(counts, F.count("*").alias("rows"), F.count_if(F.col("rule_id").isNull()).alias("unmatched"))

@@ -1,9 +1,14 @@
 """Priority lists of patterns."""
 
+import random
+
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from sparkwrangle import operators as ops
+from sparkwrangle.functions.required_literals import required_literals
+from sparkwrangle.operators import tagging
 from sparkwrangle.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame
 
@@ -36,3 +41,40 @@ def test_rules_are_checked_by_java_syntax(spark, caplog):
     rows = [(1, "a", 2, r"\p{IsCyrillic}++"), (2, "a", 1, "(?P<python>x)"), (3, "a", 1, ""), (4, "b", 0, "x")]
     assert [rule.rule_id for rule in ops.load_rules(frame(spark, SCHEMAS["tag_rules"], rows), "a")] == [3, 1]
     assert "invalid patterns: [2]" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "pattern, literals",
+    [
+        (r"(?iu)\bипотек\w*", {"ИПОТЕК"}),
+        (r"colou?r|(?:gr[ae]y )+scale", {"COLO", "SCALE"}),
+        (r"\d+ (?:rooms?|beds)", {"ROOM", "BEDS"}),
+        (r"(?!cheap)(?:luxury )?flat{0,2}\.", {"FLA"}),
+        (r"[]|long]\p{IsCyrillic}\x41ab+c", {"AB"}),
+        (r"word|\d", {"WORD", ""}),
+        (r"(?x) two words", {""}),
+        (r"[a[|]long]", {""}),
+    ],
+)
+def test_only_literals_that_every_match_holds_are_required(pattern, literals):
+    assert required_literals(pattern) == literals
+
+
+def test_the_index_changes_no_result(spark, monkeypatch):
+    pick, words = random.Random(1), ["дом", "ДОМА", "flat", "İLİK", "ilik", "straße", "οδος", "a.b", "12", "Kim", " "]
+    shapes = ["{}", "{}{}", "{}?{}", "(?:{})?{}", "({}|{})+", "{}|{}", "(?!{}){}", "{}.*{}", "[{}]{}", r"{}\s{{0,2}}{}"]
+    flags = ["", "(?i)", "(?iu)"]
+    patterns = [pick.choice(flags) + pick.choice(shapes).format(*pick.choices(words, k=2)) for _ in range(600)]
+    rules = ops.rules_from_patterns(sorted(patterns, key=lambda pattern: -min(map(len, required_literals(pattern)))))
+    spellings = [spell(word) for word in words for spell in (str, str.upper, str.title)]
+    texts = frame(spark, "text string", [(None,), *(("".join(pick.choices(spellings, k=n % 4)),) for n in range(500))])
+    results = ops.first_match(texts, "text", rules).withColumn("all", tagging.matching_rules(F.col("text"), rules))
+    monkeypatch.setattr(tagging, "MIN_INDEXED_RULES", len(rules) + 1)
+    plain = ops.first_match(texts, "text", rules).withColumn("all", tagging.matching_rules(F.col("text"), rules))
+    assert_rows(results, list(map(tuple, plain.collect())))
+
+
+def test_an_untagged_text_meets_few_patterns_of_a_long_list(spark):
+    rules = ops.rules_from_patterns([*(rf"(?iu)\bжк[ -]?парк{n}\b" for n in range(1, 2_000)), r"\d{9}"])
+    texts = frame(spark, "text string", [("квартира у парка",), ("дом Парк77",)])
+    assert_rows(texts.select(tagging.tried_rules(F.col("text"), rules).alias("ids")), [([2_000],), ([7, 77, 2_000],)])
