@@ -25,7 +25,7 @@ def _mark_factor(df: DataFrame, name: str, n_levels: int, ordered: bool, **more:
     return df.withMetadata(code_column(name), {"n_levels": n_levels, "ordered": ordered, **more})
 
 
-def _is_factor(df: DataFrame, name: str) -> bool:
+def is_factor(df: DataFrame, name: str) -> bool:
     return code_column(name) in df.columns and "n_levels" in df.schema[code_column(name)].metadata
 
 
@@ -55,7 +55,7 @@ def encode_factor(
     In the columns named in ``null_level``, null is the last level if it occurs; elsewhere its code is null.
     Columns that are factors already stay as they are.
     """
-    columns = [name for name in columns if not _is_factor(df, name)]
+    columns = [name for name in columns if not is_factor(df, name)]
     if not columns:
         return df
     levels = _numbered_levels(df, columns, null_level)
@@ -83,7 +83,7 @@ def apply_factor_levels(df: DataFrame, levels: Mapping[str, Sequence], *, ordere
 
 def factor_levels(df: DataFrame, name: str) -> DataFrame:
     """A factor's ``code, level`` in order. Given levels are all listed, and others as far as the rows hold them."""
-    if not _is_factor(df, name):
+    if not is_factor(df, name):
         raise ValueError(f"{name} is not a factor")
     if given := df.schema[code_column(name)].metadata.get("levels"):
         listed = df.sparkSession.range(1).select(F.posexplode(F.lit(given)))
@@ -95,7 +95,7 @@ def factor_levels(df: DataFrame, name: str) -> DataFrame:
 
 def relabel_factor(df: DataFrame, name: str, labels: Sequence, *, into: str | None = None) -> DataFrame:
     """Gives a factor's levels new labels by position, in place or in the column ``into``. Codes stay."""
-    if not _is_factor(df, name):
+    if not is_factor(df, name):
         raise ValueError(f"{name} is not a factor")
     metadata = df.schema[code_column(name)].metadata
     n_levels = metadata["n_levels"]

@@ -14,7 +14,7 @@ from sparkwrangle.functions import casts
 from sparkwrangle.functions.columns import bind, named
 from sparkwrangle.functions.json_records import to_json_text
 from sparkwrangle.functions.translit import base_column_names, unique_names
-from sparkwrangle.operators.factors import apply_factor_levels, encode_factor
+from sparkwrangle.operators.factors import apply_factor_levels, encode_factor, is_factor, relabel_factor
 from sparkwrangle.operators.rows import check_choice
 
 log = logging.getLogger(__name__)
@@ -111,13 +111,16 @@ def cast_columns(
     *,
     levels: Mapping[str, Sequence] | None = None,
     ordered: bool = False,
+    null_level: bool = False,
     on_missing: str = "warn",
 ) -> DataFrame:
     """Casts groups of columns, such as ``{"date": ["day"], "integer": ["clicks"]}``; misfits become null.
 
     Groups apply in the order of ``CAST_GROUPS``, so a column named in two is cast twice. The group ``factor`` comes
-    last and makes its columns categorical, with their ``levels`` if given and else with those in the data. Unknown
-    groups are skipped with a warning, and so are columns that the table lacks unless ``on_missing`` is ``error``.
+    last and makes its columns categorical, with their ``levels`` if given and else with those in the data, after which
+    ``null_level`` puts null if it occurs. A column that is categorical already takes ``levels`` as new labels.
+
+    Unknown groups are skipped with a warning, and so are missing columns unless ``on_missing`` is ``error``.
     """
     check_choice("on_missing", on_missing, ("warn", "error"))
     if unknown := [group for group in groups if group not in (*CAST_GROUPS, FACTOR_GROUP)]:
@@ -134,7 +137,10 @@ def cast_columns(
             df = df.withColumns({field.name: cast(named(field.name), field.dataType) for field in fields})
     factors = [name for name in df.columns if name in groups.get(FACTOR_GROUP, ())]
     given = {name: own for name, own in (levels or {}).items() if name in factors}
-    return encode_factor(apply_factor_levels(df, given, ordered=ordered), factors, ordered=ordered)
+    for name in [name for name in given if is_factor(df, name)]:
+        df = relabel_factor(df, name, given.pop(name))
+    levelled = apply_factor_levels(df, given, ordered=ordered)
+    return encode_factor(levelled, factors, null_level=factors if null_level else (), ordered=ordered)
 
 
 def detect_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

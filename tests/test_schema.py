@@ -112,3 +112,13 @@ def test_one_call_mixes_casts_with_given_and_found_levels(spark):
     assert ops.factor_levels(typed, "size").collect() == [(1, "m"), (2, "s")]
     assert ops.factor_levels(typed, "n").collect() == [(1, 9), (2, 10)]
     assert typed.schema["n_code"].metadata["ordered"]
+
+
+def test_one_cast_call_gives_null_a_level_and_relabels_a_factor(spark):
+    stages = frame(spark, "stage string, size string", [("won", "s"), (None, "m"), ("new", "s")])
+    coded = ops.cast_columns(stages, {"factor": ["size"]})
+    typed = ops.cast_columns(coded, {"factor": ["stage", "size"]}, levels={"size": ["mid", "small"]}, null_level=True)
+    assert_rows(
+        typed.select("stage", "stage_code", "size", "size_code"),
+        [("won", 2, "small", 2), (None, 3, "mid", 1), ("new", 1, "small", 2)],
+    )
