@@ -58,6 +58,7 @@ class _Slices:
         placed = df.withColumn(_POSITION, position)
         cuts = self._sample_cuts(placed, df.count() if row_count is None else row_count)
 
+        self._is_cut = bool(cuts)
         self._rows = _with_slice(placed, [cut["position"] for cut in cuts])
         # Only a group that holds a cut can lie in more than one slice.
         self._may_span = hash_among(partition_by, {cut["group"] for cut in cuts}) if partition_by else F.lit(True)
@@ -82,6 +83,8 @@ class _Slices:
         summary = self._rows.where(self._may_span).groupBy(*map(named, keys)).agg(*summaries)
         carry = summary.select(*(named(key).alias(alias) for key, alias in zip(keys, aliases)), *carried)
         rows = self._rows.select("*", *local)
+        if not self._is_cut:
+            return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in carry.schema})
         if not has_fixed_width(carry):
             carry = materialize(carry.withColumnsRenamed(dict(zip(aliases, keys))))
             return join_lookup(rows, carry, keys, null_safe=True)
