@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import contextvars
 import datetime as dt
 import json
 import posixpath
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 # What a writer can do when its target's name is taken.
 CONFLICT_ACTIONS = ("rename", "overwrite", "skip", "error")
 
+# The temporary folders made so far within the innermost ``temporaries_released`` block.
+_TEMPORARIES: contextvars.ContextVar[list[str]] = contextvars.ContextVar("temporaries")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""
@@ -133,9 +137,24 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _TEMPORARIES.get([]).append(path)
     return path
 
 
+@contextlib.contextmanager
+def temporaries_released(spark: SparkSession) -> Iterator[None]:
+    """Removes the temporary folders and tables that this thread makes within the block as soon as it ends."""
+    made: list[str] = []
+    outer = _TEMPORARIES.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARIES.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, *, rows_per_group: int | None = None) -> DataFrame:
     """Computes a frame once into a temporary table and returns a scan of that table.
 
