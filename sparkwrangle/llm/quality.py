@@ -1,14 +1,17 @@
 """A quality classifier: a support vector machine over Naive Bayes features (Wang and Manning, 2012).
 
 Spark counts in how many good and bad examples each n-gram occurs, which gives its log-count ratio. Indicators are
-scaled by these ratios and to unit length. Shards of the examples are then fitted by dual coordinate descent on the
-hinge loss (Hsieh et al., 2008), and their models are averaged. A fifth of the examples is kept apart to turn margins
-into probabilities (Platt, 1999).
+scaled by these ratios and to unit length, and the hinge loss is minimised by dual coordinate descent (Hsieh et al.,
+2008). The descent holds one block of examples at a time (Chang and Roth, 2011): after each, Spark checks all examples
+against the one shared model, and those that it doesn't yet treat optimally make the next block. The size of a block
+thus decides how many it takes, and not the result. A fifth of the examples is kept apart to turn margins into
+probabilities (Platt, 1999).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,14 +24,18 @@ from pyspark.sql import functions as F
 from sparkwrangle.llm.batches import Columns, lists_by_row, map_batches, map_texts
 from sparkwrangle.llm.documents import drop_documents, keyed_texts, stage
 from sparkwrangle.llm.ngram_features import N_FEATURES, NgramIndicators
-from sparkwrangle.operators.sizing import ceil_div
+
+log = logging.getLogger(__name__)
 
 MAX_EXAMPLES = 40_000
-# Bounds the memory of a task that fits a shard, however long the examples are.
-FEATURES_PER_SHARD = 3_000_000
+# Bounds the memory of the descent, however many and however long the examples are.
+FEATURES_PER_BLOCK = 2_000_000
 MIN_SCORE = 0.3
-_MAX_EPOCHS = 30
-_TOLERANCE = 0.02
+# The descent ends when no example's margin is farther than this from where the optimum requires it.
+TOLERANCE = 1e-3
+
+# An example's distinct features, and their values.
+Example = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,30 +69,43 @@ def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
 
-def dual_coordinate_descent(
-    examples: list[tuple[np.ndarray, np.ndarray]], signs: list[int], n_features: int, cost: float
-) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise half their squared length plus ``cost`` times the summed hinge loss.
+def _violations(slopes: np.ndarray, duals: np.ndarray, cost: float) -> np.ndarray:
+    """How far each dual variable is from optimal, given its margin less one; negative if a bound holds it in place."""
+    return np.maximum(np.where(duals < cost, -slopes, -np.inf), np.where(duals > 0, slopes, -np.inf))
+
 
-    An example is its distinct features and their values. Each step solves exactly for one example's dual variable.
+def _descend(
+    examples: Sequence[Example], signs: Sequence[int], duals: np.ndarray, weights: np.ndarray, bias: float, cost: float
+) -> float:
+    """Optimises the examples' duals, with the weights that follow from them, in place, and returns the new bias.
+
+    Each step solves exactly for one dual. Those that a bound holds sit out until all others have settled.
     """
-    weights, bias, duals = np.zeros(n_features), 0.0, [0.0] * len(examples)
-    curvatures = [values @ values + 1 for _, values in examples]
-    random = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
-        largest_step = 0.0
-        for i in random.permutation(len(examples)).tolist():
+    curvatures, slopes = [values @ values + 1 for _, values in examples], np.zeros(len(examples))
+    random, active = np.random.default_rng(0), np.arange(len(examples))
+    while True:
+        for i in random.permutation(active).tolist():
             features, values = examples[i]
-            slope = signs[i] * (weights[features] @ values + bias) - 1
-            step = min(max(duals[i] - slope / curvatures[i], 0.0), cost) - duals[i]
-            if step:
-                duals[i] += step
-                weights[features] += step * signs[i] * values
-                bias += step * signs[i]
-                largest_step = max(largest_step, abs(step))
-        if largest_step < _TOLERANCE:
-            break
-    return weights, bias
+            own = weights.take(features)
+            slopes[i] = slope = signs[i] * (float(own @ values) + bias) - 1
+            optimum = min(max(duals[i] - slope / curvatures[i], 0.0), cost)
+            if step := (optimum - duals[i]) * signs[i]:
+                duals[i], weights[features], bias = optimum, own + step * values, bias + step
+        violations = _violations(slopes[active], duals[active], cost)
+        if (worst := violations.max(initial=0)) > TOLERANCE / 3:
+            active = active[violations > -worst]
+        elif len(active) < len(examples):
+            active = np.arange(len(examples))
+        else:
+            return float(bias)
+
+
+def dual_coordinate_descent(
+    examples: Sequence[Example], signs: Sequence[int], n_features: int, cost: float
+) -> tuple[np.ndarray, float]:
+    """The weights and bias that minimise half their squared length plus ``cost`` times the summed hinge loss."""
+    weights = np.zeros(n_features)
+    return weights, _descend(examples, signs, np.zeros(len(examples)), weights, 0.0, cost)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -128,36 +148,50 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
     return ratios
 
 
-def _fit_shards(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
-    """The mean of the shards' models. The bias travels as one more feature."""
-    n_shards = max(1, ceil_div(examples.agg(F.sum(F.size("features"))).first()[0] or 0, FEATURES_PER_SHARD))
+def _margins(model: QualityModel, examples: DataFrame) -> pa.Table:
+    """``text_hash, good, size, margin`` for every example, in the order of the hashes."""
 
-    def fit(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("text_hash")
-        rows, features = _entries(shard["features"].combine_chunks())
-        cuts = np.searchsorted(rows, np.arange(1, shard.num_rows))
-        vectors = list(zip(np.split(features, cuts), np.split(_scaled(rows, features, ratios), cuts)))
-        signs = [1 if good else -1 for good in shard["good"].to_pylist()]
-        weights = np.append(*dual_coordinate_descent(vectors, signs, N_FEATURES, cost))
-        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+    def judge(batch: pa.RecordBatch) -> Columns:
+        margins = model.margins(*_entries(batch["features"]), batch.num_rows)
+        return [batch["text_hash"], batch["good"], pc.list_value_length(batch["features"]), margins]
 
-    shards = examples.withColumn("shard", F.pmod(F.xxhash64("text_hash"), F.lit(n_shards))).groupBy("shard")
-    # Decimals add up to the same sum in any order.
-    total = F.sum(F.col("weight").cast("decimal(18,12)")).cast("double").alias("weight")
-    table = shards.applyInArrow(fit, "feature long, weight double").groupBy("feature").agg(total).toArrow()
-    weights = np.zeros(N_FEATURES + 1, np.float32)
-    weights[table["feature"].to_numpy()] = table["weight"].to_numpy() / n_shards
-    return QualityModel(ratios, weights[:-1], float(weights[-1]))
+    schema = "text_hash long, good boolean, size long, margin double"
+    return map_batches(examples, partial(map, judge), schema).toArrow().sort_by("text_hash")
 
 
-def _calibrated(model: QualityModel, examples: DataFrame) -> QualityModel:
-    """Fits the sigmoid to examples that the model hasn't seen. With few of them, it stays near the model's own."""
+def _next_block(violations: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The examples to work on next: in turn the worst violators, and those that are closest to becoming one."""
+    order, n_violators = np.argsort(-violations, kind="stable"), (violations > TOLERANCE).sum()
+    in_turn = order[np.argsort(np.r_[:n_violators, : len(order) - n_violators], kind="stable")]
+    return np.sort(in_turn[: np.searchsorted(np.cumsum(sizes[in_turn]), FEATURES_PER_BLOCK) + 1])
 
-    def judge(batch: pa.RecordBatch) -> Columns:
-        return [model.margins(*_entries(batch["features"]), batch.num_rows), batch["good"]]
 
-    table = map_batches(examples, partial(map, judge), "margin double, good boolean").toArrow()
-    table = table.sort_by([("margin", "ascending"), ("good", "ascending")])
+def _load_block(examples: DataFrame, hashes: np.ndarray, ratios: np.ndarray) -> list[Example]:
+    listed = F.expr(f"text_hash IN ({', '.join(f'{value}L' for value in hashes.tolist())})")
+    rows, features = _entries(examples.where(listed).toArrow().sort_by("text_hash")["features"].combine_chunks())
+    cuts = np.searchsorted(rows, np.arange(1, len(hashes)))
+    return list(zip(np.split(features.astype(np.intp), cuts), np.split(_scaled(rows, features, ratios), cuts)))
+
+
+def _fit(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
+    """The one support vector machine of all examples."""
+    table = examples.select("text_hash", "good", F.size("features")).toArrow().sort_by("text_hash")
+    hashes, good, sizes = (column.to_numpy() for column in table.columns)
+    signs, duals, margins = np.where(good, 1, -1), np.zeros(len(hashes)), np.zeros(len(hashes))
+    weights, model = np.zeros(N_FEATURES), QualityModel(ratios, np.zeros(N_FEATURES, np.float32))
+    while (violations := _violations(signs * margins - 1, duals, cost)).max(initial=0) > TOLERANCE:
+        block = _next_block(violations, sizes)
+        own_duals, vectors = duals[block], _load_block(examples, hashes[block], ratios)
+        bias = _descend(vectors, signs[block].tolist(), own_duals, weights, model.bias, cost)
+        duals[block], model = own_duals, QualityModel(ratios, weights.astype(np.float32), bias)
+        margins = _margins(model, examples)["margin"].to_numpy()
+        log.info("fitted a block of %d of %d examples; %d support the model", len(block), len(duals), sum(duals > 0))
+    return model
+
+
+def _calibrated(model: QualityModel, examples: DataFrame) -> QualityModel:
+    """Fits the sigmoid to examples that the model hasn't seen. With few of them, it stays near the model's own."""
+    table = _margins(model, examples)
     inputs, good = np.column_stack([table["margin"].to_numpy(), np.ones(table.num_rows)]), table["good"].to_numpy()
     # Steps by this bound on the curvature can't overshoot, as Newton's do when the classes are well apart.
     step_sizes = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
@@ -179,7 +213,7 @@ def train_quality_model(
     examples = stage(_examples(docs, labels, max_examples))
     kept_apart = F.pmod("text_hash", F.lit(5)) == 0
     training = examples.where(~kept_apart)
-    return _calibrated(_fit_shards(training, _log_count_ratios(training), cost), examples.where(kept_apart))
+    return _calibrated(_fit(training, _log_count_ratios(training), cost), examples.where(kept_apart))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -4,8 +4,9 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from sparkwrangle.llm import jobs
+from sparkwrangle.llm import jobs, quality
 from sparkwrangle.llm.ngram_features import NgramIndicators
 from sparkwrangle.llm.quality import dual_coordinate_descent, score_quality, train_quality_model
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows, table_frame, write_corpus
@@ -29,7 +30,7 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path)
     # The shouting is made-up junk.
     rows = [(i, prose(i) if i % 3 else prose(i).upper().replace(" ", "!! ")) for i in range(120)] + odd_documents()
     labels = [(i, int(i % 3 > 0)) for i in range(100)] + [(None, 1), (1, None), (2, 1), (777, 0), (9001, 0), (9009, 1)]
-    flipped = [(doc_id, 0 if is_held_out(doc_id) else quality) for doc_id, quality in labels]
+    flipped = [(doc_id, 0 if is_held_out(doc_id) else label) for doc_id, label in labels]
     scores = tuples(jobs.quality_scores(spark, write_corpus(tmp_path, documents=rows, labels=labels)).toArrow())
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, _, score, _ in scores)
     assert all(predicted == (doc_id % 3 > 0) for doc_id, _, _, predicted in scores if doc_id in range(120))
@@ -63,3 +64,33 @@ def test_features_depend_on_a_whole_text_and_not_on_its_neighbours():
     alone = [NgramIndicators()(pa.array([text]))[1].tolist() for text in texts]
     assert [features[rows == row].tolist() for row in range(len(texts))] == alone
     assert set(alone[3]) < set(alone[4])
+
+
+@pytest.mark.parametrize("features_per_block", [10**9, 6_000], ids=["one block", "small blocks"])
+def test_scores_match_a_dense_solution_whatever_the_size_of_a_block(spark, monkeypatch, features_per_block):
+    # The shouting is made-up junk, and every eleventh label is wrong on purpose.
+    texts = [prose(i, 30) + prose(-i, 12).upper() * (i % 3 == 0) for i in range(200)]
+    good = np.array([(i % 3 > 0) != (i % 11 == 0) for i in range(200)])
+    rows, features = NgramIndicators()(pa.array([text.encode() for text in texts]))
+    present = np.zeros((200, len(set(features.tolist()))))
+    present[rows, np.unique(features, return_inverse=True)[1]] = 1
+    trains = np.array([xxhash.xxh64_intdigest(text.encode(), 42) for text in texts], np.uint64).view(np.int64) % 5 > 0
+
+    present = present[:, present[trains].sum(axis=0) > 1]
+    in_good, in_bad = (present[trains & (good == side)].sum(axis=0) + 1 for side in (True, False))
+    scaled = present * np.log((in_good / in_good.sum()) / (in_bad / in_bad.sum()))
+    points = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(200)])
+    signed, duals = (points * np.where(good, 1, -1)[:, None])[trains], np.zeros(trains.sum())
+    gram = signed @ signed.T
+    for _ in range(30_000):
+        duals = np.clip(duals - (gram @ duals - 1) / np.trace(gram), 0, 1)
+    inputs, prior = np.column_stack([points @ (duals @ signed), np.ones(200)]), np.array([3.0, 0.0])
+    sigmoid = prior
+    for _ in range(5_000):
+        scores = 1 / (1 + np.exp(-inputs @ sigmoid))
+        sigmoid = sigmoid + 0.02 * ((good - scores)[~trains] @ inputs[~trains] + prior - sigmoid)
+
+    monkeypatch.setattr(quality, "FEATURES_PER_BLOCK", features_per_block)
+    docs, labels = documents(spark, list(enumerate(texts))), list(enumerate(good.astype(int).tolist()))
+    found = sorted(score_quality(docs, train_quality_model(docs, table_frame(spark, "labels", labels))).collect())
+    assert [row.score for row in found] == pytest.approx(scores, abs=0.003)
