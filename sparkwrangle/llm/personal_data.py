@@ -64,11 +64,14 @@ _IDENTIFIER = (
 
 
 def _patterns(match: Column) -> Column:
-    """The word before, the two before, the two after, and the words on both sides, where there are such."""
+    """The word before, the two before, the two after, and the words on both sides, however far away they stand."""
 
     def words(text: Column) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
+    def first_two(text: Column) -> Column:
+        return F.regexp_extract(text, r"\p{L}++(?:\P{L}++\p{L}++)?", 0)
+
     def combine(before: Column, after: Column) -> Column:
         slot, space = F.lit("_"), F.lit(" ")
         left, right = F.concat(F.get(before, 0), space, slot), F.concat(space, F.get(after, 0))
@@ -76,8 +79,8 @@ def _patterns(match: Column) -> Column:
         return F.filter(F.array(left, two_left, two_right, F.concat(left, right)), lambda text: text.isNotNull())
 
     return bind(
-        F.reverse(words(match["before"])),
-        lambda before: bind(words(match["after"]), lambda after: combine(before, after)),
+        F.reverse(words(F.reverse(first_two(F.reverse(match["before"]))))),
+        lambda before: bind(words(first_two(match["after"])), lambda after: combine(before, after)),
     )
 
 
@@ -118,13 +121,14 @@ def _discover(mentions: DataFrame, iterations: int, min_trust: float) -> DataFra
     kind = _seed_kind(F.col("instance")).alias("kind")
     kinds = stage(edges.select("instance").distinct().select("instance", F.lit(1.0).alias("trust"), kind))
     seeds = instances = kinds.where(F.col("kind").isNotNull())
-    n_trusted = seeds.count()
+    all_trust = seeds.count()
     for _ in range(iterations):
         patterns = stage(_trusted_patterns(edges, instances, min_trust))
         reached = join_lookup(edges, patterns, ["pattern"], "inner").drop("pattern")
         instances = stage(_best(reached.unionByName(seeds), "instance"))
-        n_before, n_trusted = n_trusted, instances.count()
-        if n_trusted == n_before:
+        # No instance's trust ever falls, so if their sum stays, they all have settled.
+        before, all_trust = all_trust, instances.agg(total(F.col("trust").cast("decimal(10,9)"))).first()[0]
+        if all_trust == before:
             break
     return instances.where(F.col("trust") < 1)
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import bind
 
-CONTEXT_CHARS = 48
-
 
 def _running_totals(values: Column) -> Column:
     """The prefix sums of a non-empty array, by doubling. Appending one sum at a time would take quadratic time."""
@@ -30,7 +28,7 @@ def _levels(size: Column) -> Column:
 def find_matches(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, value, before, after>>``: the leftmost non-overlapping, non-empty matches.
 
-    ``before`` and ``after`` are the text beside a match, up to ``CONTEXT_CHARS`` or the next match.
+    ``before`` and ``after`` are the text beside a match, up to the next match or the end.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -41,8 +39,8 @@ def find_matches(text: Column, pattern: str) -> Column:
                 (end - F.length(F.get(values, i))).alias("start"),
                 end.alias("end"),
                 F.get(values, i).alias("value"),
-                F.substring(F.get(gaps, i), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(F.get(gaps, i + 1), 1, CONTEXT_CHARS).alias("after"),
+                F.get(gaps, i).alias("before"),
+                F.get(gaps, i + 1).alias("after"),
             ),
         )
 

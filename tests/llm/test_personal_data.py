@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 from sparkwrangle.llm import jobs
 from sparkwrangle.llm.personal_data import find_personal_data
@@ -69,3 +70,25 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers_step_by_step(spark):
 
     assert discovered(1) == {(number, "phone") for number in local}
     assert discovered(3) == {(number, "phone") for number in [*local, "0800-FLOWERS-1"]}
+
+
+def test_trust_matches_a_plain_walk_over_the_graph_however_far_the_cues_stand(spark):
+    draw, cues = random.Random(4), [("call", "me"), ("ring", "me"), ("our", "line"), ("as", "of")]
+    seeds, unseen = [f"+49 30 5550 {1000 + i}" for i in range(60)], [f"AB-{10000 + i}" for i in range(30)]
+    mentions = [(*draw.choice(cues[:3]), seed, draw.choice(["now", "today"])) for seed in seeds]
+    mentions += [(*draw.choice(cues[1:]), other, draw.choice(["now", "later"])) for other in unseen]
+    texts = [f"{far} {near}{' ' * draw.choice([1, 50, 500])}{found} {after}" for far, near, found, after in mentions]
+
+    graph, trust = defaultdict(set), dict.fromkeys(seeds, 1.0)
+    for far, near, found, after in mentions:
+        for pattern in (f"{near} _", f"{far} {near} _", f"{near} _ {after}"):
+            graph[pattern].add(found)
+    for _ in range(4):
+        scores = {pattern: sum(trust.get(one, 0) for one in own) / (len(own) + 3) for pattern, own in graph.items()}
+        best = {other: max(score for pattern, score in scores.items() if other in graph[pattern]) for other in unseen}
+        trust |= {other: score for other, score in best.items() if score >= 0.6}
+
+    expected = [(i, trust[found]) for i, (_, _, found, _) in enumerate(mentions) if 0 < trust.get(found, 0) < 1]
+    assert 5 < len(expected) < len(unseen)
+    found = find_personal_data(documents(spark, list(enumerate(texts))), iterations=4)
+    assert_rows(found.selectExpr("doc_id", "explode(discovered.trust)"), expected)
