@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import operator
+from collections import deque
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -10,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from sparkwrangle.llm.batches import flat_bytes, rows_of, run_starts
+from sparkwrangle.llm.batches import flat_bytes, run_starts
 
 _SPACE = ord(" ")
+# Edges are held for so many bytes at a time.
+WINDOW_BYTES = 2**15
 
 
 @dataclass(frozen=True)
@@ -61,37 +66,90 @@ class SubwordModel:
         return replace(self, log_probs=np.log(smoothed / smoothed.sum()))
 
 
-class Lattice:
-    """For a batch of words, one node per byte boundary and one edge per occurrence of a piece.
+def _edges(model: SubwordModel, data: np.ndarray, low: int, high: int) -> np.ndarray:
+    """The starts, the ends and the numbers of all pieces that begin from ``low`` up to ``high``."""
+    edges, starts, states = [], np.arange(low, high), np.zeros(high - low, np.int64)
+    while len(starts):
+        wanted = 256 * states + data[starts + len(edges)]
+        branch = np.minimum(np.searchsorted(model.branches, wanted), len(model.branches) - 1)
+        exists = model.branches[branch] == wanted
+        starts, branch = starts[exists], branch[exists]
+        states, pieces = model.targets[branch], model.completed[branch]
+        edges.append(np.stack([starts, starts + len(edges) + 1, pieces])[:, pieces >= 0])
+    return np.concatenate(edges, axis=1)
+
+
+def _cuts(edges: np.ndarray, low: int, high: int) -> np.ndarray:
+    """The boundaries from ``low`` to ``high`` that none of the edges spans."""
+    opened, closed = (np.bincount(places - low)[: high - low + 1] for places in (edges[0] + 1, edges[1]))
+    return low + np.flatnonzero(np.cumsum(opened - closed) == 0)
+
 
-    Every path passes through a boundary that no piece spans. The stretches between such boundaries are therefore summed
-    side by side, and a text without spaces takes as few steps as its longest stretch has bytes.
+class _LongStretch:
+    """A stretch that outgrows a window, such as a rule of one character, which is summed one window after the other.
+
+    Only as many values as the longest piece has bytes are carried on, with their common logarithm split off.
     """
 
-    def __init__(self, model: SubwordModel, words: pa.Array):
-        data, offsets = flat_bytes(words)
-        data = np.insert(data, offsets, _SPACE)
-        self._n_pieces = len(model.log_probs)
-
-        edges = []
-        starts, states = np.arange(len(data) - 1), np.zeros(len(data) - 1, np.int64)
-        while len(starts):
-            wanted = 256 * states + data[starts + len(edges)]
-            branch = np.minimum(np.searchsorted(model.branches, wanted), len(model.branches) - 1)
-            exists = model.branches[branch] == wanted
-            starts, branch = starts[exists], branch[exists]
-            states, pieces = model.targets[branch], model.completed[branch]
-            edges.append(np.stack([starts, starts + len(edges) + 1, pieces])[:, pieces >= 0])
-        starts, ends, self._piece = np.concatenate(edges, axis=1)
-        self._weight = model.log_probs[self._piece]
-
-        is_cut = np.cumsum(np.bincount(starts + 1) - np.bincount(ends)) == 0
-        cuts = np.flatnonzero(is_cut)
+    def __init__(self, model: SubwordModel, data: np.ndarray, start: int):
+        self._model, self._data, self._longest = model, data, 1
+        low = reach = start
+        while True:
+            high = min(low + WINDOW_BYTES, len(data) - 1)
+            edges = _edges(model, data, low, high)
+            self._longest = max(self._longest, int((edges[1] - edges[0]).max()))
+            if ends := [cut for cut in _cuts(edges, low, high).tolist() if cut >= max(reach, start + 1)]:
+                break
+            low, reach = high, max(reach, int(edges[1].max()))
+        self.cuts = np.array([start, ends[0]])
+        self._windows = list(pairwise([*range(start, ends[0], WINDOW_BYTES), ends[0]]))
+
+    def _weights(self, low: int, high: int, *, forward: bool) -> np.ndarray:
+        """For each byte in the order of the sweep, the probabilities of the pieces that it completes, by length."""
+        starts, ends, pieces = _edges(self._model, self._data, max(low - self._longest * forward, self.cuts[0]), high)
+        rows, weights = ends - 1 - low if forward else high - 1 - starts, np.zeros((high - low, self._longest))
+        inside = (rows >= 0) & (rows < high - low)
+        weights[rows[inside], (ends - starts - 1)[inside]] = np.exp(self._model.log_probs[pieces[inside]])
+        return weights
+
+    def _sweep(self, *, forward: bool) -> np.ndarray:
+        """The log of the summed weight of all paths from one end to the boundaries at each distance from it."""
+        totals, recent, log_scale = [np.zeros(1)], deque([1.0], self._longest), 0.0
+        for low, high in self._windows if forward else reversed(self._windows):
+            logs = []
+            for weights in self._weights(low, high, forward=forward).tolist():
+                recent.appendleft(total := sum(map(operator.mul, weights, recent)))
+                logs.append(log_scale + math.log(total) if total else -math.inf)
+                if total < 1e-50:
+                    top = max(recent)
+                    recent = deque([value / top for value in recent], self._longest)
+                    log_scale += math.log(top)
+            totals.append(np.array(logs))
+        return np.concatenate(totals)
+
+    def log_marginals(self) -> np.ndarray:
+        return self._sweep(forward=True)[-1:]
+
+    def expected_counts(self, uses: np.ndarray) -> np.ndarray:
+        forward, backward = self._sweep(forward=True), self._sweep(forward=False)
+        (first, last), counts = self.cuts, np.zeros(len(self._model.log_probs))
+        for window in self._windows:
+            starts, ends, pieces = _edges(self._model, self._data, *window)
+            through = forward[starts - first] + self._model.log_probs[pieces] + backward[last - ends] - forward[-1]
+            counts += np.bincount(pieces, np.exp(through), len(counts))
+        return counts * uses[0]
+
+
+class _ShortStretches:
+    """The stretches between some cuts, summed side by side in as few steps as the longest has bytes."""
+
+    def __init__(self, model: SubwordModel, edges: np.ndarray, cuts: np.ndarray):
+        starts, ends, self._piece = edges[:, edges[0] < cuts[-1]]
+        self.cuts, self._weight, self._n_pieces = cuts, model.log_probs[self._piece], len(model.log_probs)
         stretches = np.arange(len(cuts) - 1)
-        self._first, self._last = cuts[:-1] + stretches, cuts[1:] + stretches
-        self._word_of_stretch = rows_of(cuts[:-1], offsets + np.arange(len(offsets)))
-        self._stretch = np.cumsum(is_cut)[starts] - 1
-        self._source, self._target = starts + self._stretch, ends + self._stretch
+        self._first, self._last = cuts[:-1] - cuts[0] + stretches, cuts[1:] - cuts[0] + stretches
+        self._stretch = np.repeat(stretches, np.diff(cuts))[starts - cuts[0]]
+        self._source, self._target = starts - cuts[0] + self._stretch, ends - cuts[0] + self._stretch
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """The log of the summed weight of all paths from a stretch's origin to each node, one distance at a time."""
@@ -109,12 +167,46 @@ class Lattice:
         return totals
 
     def log_marginals(self) -> np.ndarray:
-        """Each word's natural-log probability, summed over all its segmentations by the forward recursion."""
-        return np.bincount(self._word_of_stretch, self._sweep(self._source, self._target, self._first)[self._last])
+        return self._sweep(self._source, self._target, self._first)[self._last]
 
     def expected_counts(self, uses: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the words, each taken ``uses`` times."""
         forward = self._sweep(self._source, self._target, self._first)
         backward = self._sweep(self._target, self._source, self._last)
         through = forward[self._source] + self._weight + backward[self._target] - forward[self._last][self._stretch]
-        return np.bincount(self._piece, np.exp(through) * uses[self._word_of_stretch][self._stretch], self._n_pieces)
+        return np.bincount(self._piece, np.exp(through) * uses[self._stretch], self._n_pieces)
+
+
+class Lattice:
+    """For a batch of words, one node per byte boundary and one edge per occurrence of a piece.
+
+    Every path passes through a *cut*, a boundary that no piece spans, so the stretches between cuts are summed apart.
+    """
+
+    def __init__(self, model: SubwordModel, words: pa.Array):
+        data, offsets = flat_bytes(words)
+        self._model, self._data = model, np.insert(data, offsets, _SPACE)
+        self._offsets = offsets + np.arange(len(offsets))
+
+    def _parts(self) -> Iterator[tuple[_ShortStretches | _LongStretch, np.ndarray]]:
+        """The stretches in order, a window at a time, with the word that each lies in."""
+        low = 0
+        while low < len(self._data) - 1:
+            high = min(low + WINDOW_BYTES, len(self._data) - 1)
+            edges = _edges(self._model, self._data, low, high)
+            if len(cuts := _cuts(edges, low, high)) > 1:
+                part = _ShortStretches(self._model, edges, cuts)
+            else:
+                part = _LongStretch(self._model, self._data, low)
+            yield part, np.searchsorted(self._offsets, part.cuts[:-1], "right") - 1
+            low = int(part.cuts[-1])
+
+    def log_marginals(self) -> np.ndarray:
+        """Each word's natural-log probability, summed over all its segmentations by the forward recursion."""
+        totals = np.zeros(len(self._offsets) - 1)
+        for part, words in self._parts():
+            np.add.at(totals, words, part.log_marginals())
+        return totals
+
+    def expected_counts(self, uses: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, each taken ``uses`` times."""
+        return sum(part.expected_counts(uses[words]) for part, words in self._parts())

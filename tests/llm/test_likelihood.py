@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm import jobs
+from sparkwrangle.llm import jobs, subword_lattice
 from sparkwrangle.llm.likelihood import score_documents
 from sparkwrangle.llm.subword_lattice import Lattice, SubwordModel
 from tests.llm.corpus import documents, odd_documents, prose, words_of, write_corpus
@@ -51,6 +52,28 @@ def test_a_long_text_without_spaces_is_summed_in_short_stretches():
     assert lattice.expected_counts(np.array([1, 1]))[ord("-")] == pytest.approx(repeats, rel=1e-12)
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 500])
+def test_sums_do_not_depend_on_the_size_of_a_window(monkeypatch, window):
+    words, uses = pa.array([b"b", b"ab" * 700 + b"-" + b"ba" * 9, "éabab".encode()]), np.array([1, 2, 3])
+    lattice = Lattice(SubwordModel.from_scores(SCORES), words)
+    marginals, counts = lattice.log_marginals(), lattice.expected_counts(uses)
+    monkeypatch.setattr(subword_lattice, "WINDOW_BYTES", window)
+    assert (lattice.log_marginals(), lattice.expected_counts(uses)) == (pytest.approx(marginals), pytest.approx(counts))
+
+
+def test_a_run_of_one_character_is_summed_exactly_in_little_memory(monkeypatch):
+    monkeypatch.setattr(subword_lattice, "WINDOW_BYTES", 512)
+    length, model = 100_000, SubwordModel.from_scores({b"=" * size: 0.0 for size in range(1, 9)})
+    recurrence = np.vstack([np.full(8, np.exp(model.log_probs[0])), np.eye(8)[:-1]])
+    growth = np.abs(np.linalg.eigvals(recurrence)).max()
+    run = length * math.log(growth) + math.log(np.linalg.matrix_power(recurrence / growth, length)[0, 0])
+    tracemalloc.start()
+    marginals = Lattice(model, pa.array([b"=" * length])).log_marginals()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert marginals == pytest.approx([model.log_probs[0] + run], rel=1e-10) and peak < 40 * length
+
+
 def test_expected_counts_weigh_all_segmentations():
     expected = Counter()
     for word, uses in ((b" abab", 3), (b" b", 2)):
