@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_LEARNING_RATE = 0.5
+from sparkwrangle.llm.batches import ranges
+
+_REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -17,11 +21,49 @@ class ChainCrf:
     transitions: np.ndarray
 
 
+@dataclass(frozen=True)
+class Indicators:
+    """A matrix of zeros and ones, held as the ``columns`` of each row's ones, end to end. No row is empty."""
+
+    columns: np.ndarray
+    row_sizes: np.ndarray
+    n_columns: int
+    # Makes NumPy leave ``array @ indicators`` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[self.columns], np.cumsum(self.row_sizes) - self.row_sizes)
+
+    def __rmatmul__(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(values, self.row_sizes), self.n_columns)
+
+
+def _running_products(matrices: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each item, the product of its sequence's 2 by 2 matrices up to its own, scaled to a sum of one.
+
+    Neighbours are multiplied in pairs, and those pairs in turn, so a long sequence takes only a few more steps.
+    """
+    odd, even = np.flatnonzero(places % 2), np.flatnonzero((places % 2 == 0) & (places > 0))
+    if not len(odd):
+        return matrices
+
+    def extended(earlier: np.ndarray, items: np.ndarray) -> np.ndarray:
+        product = np.einsum("abi,bci->aci", earlier.take(items - 1, axis=2), matrices.take(items, axis=2))
+        return product / product.sum(axis=(0, 1))
+
+    products = matrices.copy()
+    products[:, :, odd] = _running_products(extended(matrices, odd), places[odd] // 2)
+    products[:, :, even] = extended(products, even)
+    return products
+
+
 class Chains:
     """Sequences of items with a row of ``features`` each, stored end to end. Sequences may be empty."""
 
-    def __init__(self, features: np.ndarray, lengths: np.ndarray):
+    def __init__(self, features: np.ndarray | Indicators, lengths: np.ndarray):
         self.features = features
+        self._places = ranges(np.zeros_like(lengths), lengths)
+        self._remaining = np.repeat(lengths, lengths) - 1 - self._places
         starts, lengths = (np.cumsum(lengths) - lengths)[lengths > 0], lengths[lengths > 0]
         longest_first = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[longest_first], lengths[longest_first]
@@ -30,7 +72,7 @@ class Chains:
         self._steps = [starts[:count] + step for step, count in enumerate(reaching, 1)]
 
     def _emissions(self, model: ChainCrf) -> np.ndarray:
-        return np.column_stack([np.zeros(len(self.features)), np.einsum("if,f->i", self.features, model.weights)])
+        return np.column_stack([np.zeros(len(self._places)), self.features @ model.weights])
 
     def viterbi(self, model: ChainCrf) -> np.ndarray:
         """The labels of each sequence's likeliest path. Ties go to label 0."""
@@ -45,32 +87,57 @@ class Chains:
             labels[items - 1] = previous[items, labels[items]]
         return labels
 
-    def gradient(self, model: ChainCrf, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-likelihood's gradient for weights and transitions: observed counts less forward-backward ones."""
-        emissions = self._emissions(model)
-        forward, backward, transitions = emissions.copy(), np.zeros(emissions.shape), np.zeros((2, 2))
-        for items in self._steps:
-            forward[items] += np.logaddexp.reduce(forward[items - 1, :, None] + model.transitions, axis=1)
-        for items in reversed(self._steps):
-            onward = model.transitions + (emissions[items] + backward[items])[:, None, :]
-            backward[items - 1] = np.logaddexp.reduce(onward, axis=2)
-        log_total = np.logaddexp.reduce(forward + backward, axis=1)
-
-        later = np.concatenate([np.zeros(0, np.int64), *self._steps])
-        onward = (emissions + backward - log_total[:, None])[later, None, :]
-        np.add.at(transitions, (labels[later - 1], labels[later]), 1)
-        transitions -= np.exp(forward[later - 1, :, None] + model.transitions + onward).sum(axis=0)
-        errors = labels - np.exp(forward[:, 1] + backward[:, 1] - log_total)
-        return np.einsum("if,i->f", self.features, errors), transitions
-
-
-def fit_crf(chains: Chains, labels: np.ndarray, prior: ChainCrf, *, penalty: float, steps: int = 40) -> ChainCrf:
-    """Maximises the likelihood by AdaGrad, with a squared penalty on the distance from the prior model."""
-    origin = np.append(prior.weights, prior.transitions)
-    parameters, squares, model = origin.copy(), np.ones(len(origin)), prior
-    for _ in range(steps):
-        slope = np.append(*chains.gradient(model, labels)) - penalty * (parameters - origin)
-        squares += slope**2
-        parameters = parameters + _LEARNING_RATE * slope / np.sqrt(squares)
-        model = ChainCrf(parameters[:-4], parameters[-4:].reshape(2, 2))
-    return model
+    def log_likelihood(self, model: ChainCrf, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """That of the labels, and its gradient for weights and transitions: observed counts less expected ones."""
+        emissions, is_later = self._emissions(model).T, self._places > 0
+        scores = model.transitions[:, :, None] * is_later + emissions
+        peaks = scores.max(axis=(0, 1))
+        steps = np.exp(scores - peaks)
+        reached = _running_products(steps, self._places)[0]
+        ahead = _running_products(steps.transpose(1, 0, 2)[:, :, ::-1], self._remaining[::-1])[:, :, ::-1].sum(axis=0)
+        arriving = np.roll(reached / reached.sum(axis=0), 1, axis=1)[:, None] * steps
+        pairs = arriving * np.where(self._remaining > 0, np.roll(ahead, -1, axis=1), 1)
+        pairs /= pairs.sum(axis=(0, 1))
+
+        observed = np.bincount((2 * np.roll(labels, 1) + labels)[is_later], minlength=4)
+        log_total = (np.log(arriving.sum(axis=(0, 1))) + peaks).sum()
+        value = (emissions[1] * labels).sum() + observed @ model.transitions.ravel() - log_total
+        expected = (pairs * is_later).sum(axis=2).ravel()
+        return value, np.append((labels - pairs[:, 1].sum(axis=0)) @ self.features, observed - expected)
+
+
+def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float) -> np.ndarray:
+    """Limited-memory BFGS from zero on a strictly convex function, until ten steps gain less than ``tolerance``."""
+    point, memory = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
+    value, slope = function(point)
+    values = deque([np.inf, value], maxlen=_REMEMBERED_STEPS)
+    while values[0] - value > tolerance * value and np.abs(slope).max() > 1e-6:
+        step, shares = -slope, []
+        for moved, turned in reversed(memory):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        step *= memory[-1][0] @ memory[-1][1] / (memory[-1][1] @ memory[-1][1]) if memory else 1 / np.linalg.norm(slope)
+        for (moved, turned), share in zip(memory, reversed(shares)):
+            step = step + (share - turned @ step / (moved @ turned)) * moved
+        while not (tried := function(point + step))[0] <= value + 1e-4 * slope @ step:
+            step /= 2
+        memory.append((step, tried[1] - slope))
+        point, (value, slope) = point + step, tried
+        values.append(value)
+    return point
+
+
+def fit_crf(chains: Chains, labels: np.ndarray, *, penalty: float, tolerance: float = 0.02) -> ChainCrf:
+    """Maximises the likelihood less ``penalty`` times half the squared parameters."""
+    # Measuring frequent features in smaller units evens out the curvature, which saves most of the steps.
+    uses = np.append(np.ones(len(labels)) @ chains.features, np.full(4, len(labels)))
+    units = (1 + uses / 200) ** -0.5
+
+    def as_model(point: np.ndarray) -> ChainCrf:
+        return ChainCrf((units * point)[:-4], (units * point)[-4:].reshape(2, 2))
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = chains.log_likelihood(as_model(point), labels)
+        return penalty * ((units * point) ** 2).sum() / 2 - value, units * (penalty * units * point - gradient)
+
+    return as_model(_minimise(loss, len(units), tolerance))

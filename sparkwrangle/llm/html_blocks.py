@@ -5,22 +5,19 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from sparkwrangle.functions.text import BYTE_ORDER_MARK
 
-# What the markup around a block says that it is: nothing, part of the main text, or furniture such as a menu.
-UNMARKED, CONTENT, FURNITURE = range(3)
-
 # The HTML elements that begin a new block of text.
-BLOCK_TAGS = (
+BLOCK_TAGS = {
     *("address", "article", "aside", "blockquote", "body", "button", "caption", "center", "dd", "details", "dialog"),
     *("div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6"),
     *("header", "hgroup", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table"),
     *("td", "th", "tr", "ul"),
-)
-TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements whose content a reader doesn't see as text, with the pattern that ends each.
 _UNSEEN = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE)
@@ -28,47 +25,28 @@ _UNSEEN = {
 }
 # Elements that the start of another ends, if they are the innermost open one.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
-
-# Tags, and words of a class, id or role, by which authors mark furniture and main text.
-_FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"}
-_FURNITURE_WORDS = {
-    *("ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment"),
-    *("comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog", "foot"),
-    *("footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice"),
-    *("pagination", "popup", "promo", "related", "replies", "reply", "search", "share", "side", "sidebar", "social"),
-    *("sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"),
-}
+_ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
+
 # Within a block, only these words on these tags take text out: there, a "comment" may be part of a code listing.
-_MUTING_WORDS = {"ad", "ads", "advert", "advertisement", "hidden", "sponsored"}
+_MUTING_WORDS = {"ad", "ads", "advert", "advertisement", "sponsored"}
 _MUTABLE_TAGS = {"a", "ins", "small", "span"}
-_CONTENT_TAGS = {"article", "main"}
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A class such as "has-sidebar" or "comments-open" describes the page around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"\b(?:(?:has|no|with|without|category|tag)[-_][\w-]*|comments[-_](?:open|enabled)\b)")
 # A character reference with more digits than Python will read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Element(NamedTuple):
-    """An open block-level element, with all that its blocks inherit from it and its ancestors."""
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element. Each of its ``names``, from its class, id and role, is a tuple of lower-case words."""
 
     tag: str
-    number: int
-    parent_tag: str = "body"
-    parent_number: int = 0
-    ancestor_tags: int = 0
-    zone: int = UNMARKED
-    in_article: bool = False
-    # Some sites wrap a whole page in a form, and an article's own header holds its title.
-    furniture_may_end: bool = False
+    parent: Element | None = field(default=None, repr=False)
+    names: tuple[tuple[str, ...], ...] = ()
     hidden: bool = False
 
 
@@ -78,29 +56,17 @@ class Block(NamedTuple):
     element: Element
 
 
-def _hints(attributes: str) -> set[str]:
-    """The words of the class, id and role, and ``hidden`` if the element isn't shown."""
+def _read_attributes(attributes: str) -> tuple[tuple[tuple[str, ...], ...], bool]:
+    """An element's names, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _LAYOUT_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return {word.lower() for word in _WORD.findall(names)} - {"hidden"} | ({"hidden"} if hidden else set())
-
-
-def _child(parent: Element, tag: str, hints: set[str], number: int) -> Element:
-    zone, may_end = parent.zone, parent.furniture_may_end
-    marks = (hints & _FURNITURE_WORDS) | (hints & {"hidden"}) | ({tag} & _FURNITURE_TAGS)
-    hidden = parent.hidden or "hidden" in hints
-    if tag == "main" and not hidden:
-        # A page shows only one such element, so it outweighs a wrapper named, say, "content-sidebar-wrap".
-        zone, may_end = CONTENT, False
-    elif zone != FURNITURE or may_end:
-        if marks:
-            zone, may_end = FURNITURE, marks == ({"header"} if parent.in_article else {"form"})
-        elif tag in _CONTENT_TAGS or hints & _CONTENT_WORDS or (parent.in_article and tag in _HEADINGS):
-            zone, may_end = CONTENT, False
-    ancestors = parent.ancestor_tags | 1 << TAG_NUMBERS[parent.tag]
-    in_article = parent.in_article or bool((hints | {tag}) & _ARTICLE_WORDS)
-    return Element(tag, number, parent.tag, parent.number, ancestors, zone, in_article, may_end, hidden)
+    spelt = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    names = (tuple(word.lower() for word in _WORD.findall(name)) for name in spelt)
+    return tuple(filter(None, names)), "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _is_muted(attributes: str) -> bool:
+    names, hidden = _read_attributes(attributes)
+    return hidden or any(_MUTING_WORDS.intersection(name) for name in names)
 
 
 class _BlockCutter:
@@ -109,13 +75,13 @@ class _BlockCutter:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self.in_link = False
-        self._stack, self._open, self._n_elements = [Element("body", 0)], Counter(), 0
+        self._stack, self._open = [Element("body")], Counter()
         self._parts: list[str] = []
         self._link_chars = 0
         self._muted_by: list[str] = []
 
     def add_text(self, text: str) -> None:
-        if self._muted_by:
+        if self._muted_by or self._stack[-1].hidden:
             return
         self._parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         self._link_chars += len(self._parts[-1].strip()) if self.in_link else 0
@@ -130,7 +96,7 @@ class _BlockCutter:
         if tag == "a":
             self.in_link = not closing
         if not self._muted_by:
-            if not closing and attributes and _hints(attributes) & _MUTING_WORDS:
+            if not closing and attributes and _is_muted(attributes):
                 self._muted_by.append(tag)
         elif tag == self._muted_by[0] and closing:
             self._muted_by.pop()
@@ -141,9 +107,9 @@ class _BlockCutter:
         self.end_block()
         while self._stack[-1].tag in _ENDED_BY.get(tag, ()) or (self._stack[-1].tag == "p" and tag != "button"):
             self._pop()
-        self._n_elements += 1
         self._open[tag] += 1
-        self._stack.append(_child(self._stack[-1], tag, _hints(attributes) if attributes else set(), self._n_elements))
+        names, hidden = _read_attributes(attributes) if attributes else ((), False)
+        self._stack.append(Element(tag, self._stack[-1], names, hidden or self._stack[-1].hidden))
 
     def close(self, tag: str) -> None:
         self.end_block()
@@ -159,7 +125,7 @@ class _BlockCutter:
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The non-empty blocks in page order, with character references decoded and white space made single spaces."""
+    """The visible blocks in page order, with character references decoded and white space made single spaces."""
     cutter, position = _BlockCutter(), int(page.startswith(BYTE_ORDER_MARK))
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -169,9 +135,9 @@ def leaf_blocks(page: str) -> list[Block]:
         tag = tag.lower()
         if tag in ("body", "hr"):
             cutter.end_block()
-        elif tag in TAG_NUMBERS and closing:
+        elif tag in BLOCK_TAGS and closing:
             cutter.close(tag)
-        elif tag in TAG_NUMBERS:
+        elif tag in BLOCK_TAGS:
             cutter.open(tag, attributes)
         elif tag in _MUTABLE_TAGS:
             cutter.pass_inline(tag, bool(closing), attributes)

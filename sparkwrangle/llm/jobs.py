@@ -22,7 +22,7 @@ from sparkwrangle.llm.documents import DOCUMENT_KEY, in_fold, read_corpus_table,
 from sparkwrangle.llm.exact_copies import find_exact_copies
 from sparkwrangle.llm.hard_negatives import mine_hard_negatives
 from sparkwrangle.llm.likelihood import score_documents
-from sparkwrangle.llm.main_text import extract_main_text, label_by_markup, sample_pages, train_extractor
+from sparkwrangle.llm.main_text import extract_main_text, train_extractor, training_pages
 from sparkwrangle.llm.manifest import Manifest, build_manifest
 from sparkwrangle.llm.near_copies import find_near_copies
 from sparkwrangle.llm.quality import MIN_SCORE, QualityModel, score_quality, train_quality_model
@@ -82,9 +82,9 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every web page, by a model trained on a sample of the pages that mark their own article."""
+    """The main text of every web page, by a model trained on a sample of the articles, set into many layouts."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    model = train_extractor(stage(label_by_markup(sample_pages(pages.select("html")))))
+    model = train_extractor(training_pages(pages))
     return extract_main_text(pages, model).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,13 +1,12 @@
 """Extracts the main text of web pages with a conditional random field over their leaf blocks.
 
-The model is trained on pages whose main text is known. Where nobody has labelled any, ``label_by_markup`` takes the
-labels from pages whose authors marked the article themselves. Training sees each page a second time with such marks
-hidden, which teaches the model to do without them.
+The model knows nothing until it is trained on pages whose main text is known. Where nobody has labelled any,
+``training_pages`` makes some from the corpus: its plainest articles as they stand, and their words in other layouts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,86 +16,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.batches import Columns, flat_bytes, map_batches, map_texts
-from sparkwrangle.llm.chain_crf import ChainCrf, Chains, fit_crf
-from sparkwrangle.llm.html_blocks import BLOCK_TAGS, CONTENT, FURNITURE, TAG_NUMBERS, UNMARKED, Block, leaf_blocks
+from sparkwrangle.llm.batches import Columns, map_batches, map_texts
+from sparkwrangle.llm.block_features import N_FEATURES, block_features
+from sparkwrangle.llm.chain_crf import ChainCrf, Chains, Indicators, fit_crf
+from sparkwrangle.llm.documents import stage
+from sparkwrangle.llm.html_blocks import HEADINGS, Block, leaf_blocks
+from sparkwrangle.llm.page_layouts import compose_page
+from sparkwrangle.operators.rows import deal_out
 
 BLOCK_SEPARATOR = "\n\n"
-TRAINING_BYTES = 4 * 2**20
+# Training reads so many bytes of labelled pages at most.
+TRAINING_BYTES = 32 * 2**20
+# ``training_pages`` looks for plain articles in so many bytes of the corpus, and composes so many pages besides.
+SAMPLE_BYTES = 2**20
+COMPOSED_PAGES = 3_200
+
 _BATCH_BYTES = 2 * 2**20
-_PENALTY_PER_BLOCK = 0.003
-# Training takes a step per block of the longest chain, so it sees a longer page as several. Decoding doesn't.
-_BLOCKS_PER_TRAINING_CHAIN = 200
-
-# The zone of an unmarked block on a page that marks its main text elsewhere.
-_BESIDE_CONTENT = 3
-# Each of a block's properties takes one of so many values. The tags of all its ancestors follow as further features.
-_PROPERTIES = {
-    "zone": 4,
-    "tag": len(BLOCK_TAGS),
-    "parent_tag": len(BLOCK_TAGS),
-    "words": 8,
-    "link_share": 4,
-    "ends_sentence": 2,
-    "sibling_share": 4,
-    "page_fifth": 5,
-}
-_FIRST = dict(zip([*_PROPERTIES, "ancestor"], np.cumsum([0, *_PROPERTIES.values()]).tolist()))
-_N_FEATURES = _FIRST["ancestor"] + len(BLOCK_TAGS)
-_SECTIONING_TAGS = ("article", "aside", "footer", "header", "main", "nav", "section")
-
-
-def _properties(blocks: Sequence[Block]) -> list[tuple[int, ...]]:
-    """Each block's ``_PROPERTIES``, and its ancestors' tags as bits."""
-    prose: Counter[int] = Counter()
-    for text, link_share, element in blocks:
-        prose[element.parent_number] += len(text) * (1 - link_share) * (element.zone != FURNITURE)
-    total = sum(prose.values()) + 1
-    unmarked = _BESIDE_CONTENT if any(block.element.zone == CONTENT for block in blocks) else UNMARKED
-    return [
-        (
-            unmarked if element.zone == UNMARKED else element.zone,
-            TAG_NUMBERS[element.tag],
-            TAG_NUMBERS[element.parent_tag],
-            min(text.count(" ").bit_length(), 7),
-            int(3.99 * link_share),
-            text[-1] in ".!?…。\"”»",
-            int(4 * prose[element.parent_number] / total),
-            5 * place // len(blocks),
-            element.ancestor_tags,
-        )
-        for place, (text, link_share, element) in enumerate(blocks)
-    ]
-
-
-def _features(properties: np.ndarray) -> np.ndarray:
-    properties = properties.reshape(-1, len(_FIRST))
-    features = np.zeros((len(properties), _N_FEATURES), np.uint8)
-    np.put_along_axis(features, properties[:, :-1] + [_FIRST[name] for name in _PROPERTIES], 1, axis=1)
-    features[:, _FIRST["ancestor"] :] = properties[:, -1:] >> np.arange(len(BLOCK_TAGS)) & 1
-    return features
-
-
-def _without_marks(features: np.ndarray) -> np.ndarray:
-    """The features that the blocks would have on a page built of unnamed ``div`` elements."""
-    plain = features.copy()
-    merges = [("zone", [CONTENT, FURNITURE, _BESIDE_CONTENT], UNMARKED)]
-    sectioning = [TAG_NUMBERS[tag] for tag in _SECTIONING_TAGS]
-    merges += [(name, sectioning, TAG_NUMBERS["div"]) for name in ("tag", "parent_tag", "ancestor")]
-    for name, hidden, shown in merges:
-        columns = np.add(hidden, _FIRST[name])
-        plain[:, _FIRST[name] + shown] |= plain[:, columns].any(axis=1)
-        plain[:, columns] = 0
-    return plain
+_PENALTY = 0.3
+# A feature of fewer pages, such as a made-up name, would only let the model learn those pages by heart.
+_MIN_PAGES_PER_FEATURE = 3
 
 
 def untrained_extractor() -> ChainCrf:
-    """What is assumed before training: that markup is truthful, and that main text is long and has few links."""
-    weights = np.zeros(_N_FEATURES)
-    weights[np.add([CONTENT, FURNITURE, _BESIDE_CONTENT], _FIRST["zone"])] = 12, -12, -8
-    for name, lowest, highest in (("words", -1, 1), ("link_share", 0, -2), ("sibling_share", -1, 1)):
-        weights[_FIRST[name] : _FIRST[name] + _PROPERTIES[name]] = np.linspace(lowest, highest, _PROPERTIES[name])
-    return ChainCrf(weights, np.zeros((2, 2)))
+    """The model without any weights. It is undecided on every block, and so finds no main text."""
+    return ChainCrf(np.zeros(N_FEATURES), np.zeros((2, 2)))
 
 
 def _html() -> Column:
@@ -107,58 +50,92 @@ def _blocks_of(pages: pa.Array) -> list[list[Block]]:
     return [leaf_blocks(page.decode(errors="replace")) for page in pages.to_pylist()]
 
 
-def sample_pages(pages: DataFrame, max_bytes: int = TRAINING_BYTES) -> DataFrame:
+def sample_pages(pages: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct pages with about ``max_bytes`` of ``html`` in all, chosen by a hash of it."""
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1
     share = F.pmod(F.xxhash64(_html()), F.lit(2**53)) / 2**53
     return pages.where((share < max_bytes / total) & (F.octet_length("html") <= max_bytes)).dropDuplicates(["html"])
 
 
-def label_by_markup(pages: DataFrame) -> DataFrame:
-    """``html, main_text`` for the pages that mark their own main text, such as by an ``article`` element."""
+def _plain_article(blocks: Sequence[Block]) -> str | None:
+    """The text of a page's only ``article`` element, if that holds nothing but unnamed headings and paragraphs."""
+    articles, within = {None: None}, []
+    for block in blocks:
+        unseen = [block.element]
+        while unseen[-1] not in articles:
+            unseen.append(unseen[-1].parent)
+        for element in reversed(unseen[:-1]):
+            articles[element] = element if element.tag == "article" else articles[element.parent]
+        within += [block] if articles[block.element] else []
+    is_plain = all(element.tag in (*HEADINGS, "p") and not element.names and links < 1 for _, links, element in within)
+    parents = {block.element.parent for block in within}
+    is_single = len(parents) == 1 and parents.pop().tag == "article"
+    return BLOCK_SEPARATOR.join(block.text for block in within) if is_plain and is_single else None
+
+
+def training_pages(
+    pages: DataFrame, *, sample_bytes: int = SAMPLE_BYTES, n_composed: int = COMPOSED_PAGES
+) -> DataFrame:
+    """Labelled pages ``html, main_text``: the plain articles of a sample, and pages composed of their words."""
 
     def label(texts: pa.Array) -> Columns:
-        marked = ([block.text for block in blocks if block.element.zone == CONTENT] for blocks in _blocks_of(texts))
-        return [[BLOCK_SEPARATOR.join(content) for content in marked]]
+        return [list(map(_plain_article, _blocks_of(texts)))]
+
+    sample = sample_pages(pages.select("html"), sample_bytes).withColumn("text", F.col("html"))
+    known = stage(map_texts(sample, label, "main_text string").dropna())
+    articles = sorted(known.select("main_text").toArrow()["main_text"].to_pylist())
+    paragraphs = [paragraph for article in articles for paragraph in article.split(BLOCK_SEPARATOR)]
 
-    labelled = map_texts(pages.select("html", _html().alias("text")), label, "main_text string")
-    return labelled.where(F.col("main_text") != "")
+    def compose(batch: pa.RecordBatch) -> Columns:
+        composed = [compose_page(paragraphs, seed) for seed in batch["id"].to_pylist()]
+        return [[page for page, _ in composed], [BLOCK_SEPARATOR.join(blocks) for _, blocks in composed]]
+
+    seeds = pages.sparkSession.range(n_composed)
+    return stage(map_batches(seeds, partial(map, compose), "html string, main_text string")).union(known)
 
 
 def _examples(batch: pa.RecordBatch) -> Columns:
-    """Per chain, its blocks' properties and labels. A block is labelled 1 if it is a paragraph of the main text."""
-    properties, labels = [], []
+    """Per page, its blocks' features and labels. A block is labelled 1 if it is a paragraph of the main text."""
+    features, labels = [], []
     for blocks, main_text in zip(_blocks_of(batch["html"]), batch["main_text"].to_pylist()):
         paragraphs = {" ".join(paragraph.split()) for paragraph in main_text.split(BLOCK_SEPARATOR)}
-        described = np.array(_properties(blocks), np.int64)
-        for start in range(0, len(blocks), _BLOCKS_PER_TRAINING_CHAIN):
-            chain = slice(start, start + _BLOCKS_PER_TRAINING_CHAIN)
-            properties.append(described[chain].tobytes())
-            labels.append(bytes(block.text in paragraphs for block in blocks[chain]))
-    return [properties, labels]
+        features.append([sorted(own) for own in block_features(blocks)])
+        labels.append([int(block.text in paragraphs) for block in blocks])
+    return [batch["key"], features, [list(set().union(*page)) for page in features], labels]
+
+
+def _fit(examples: pa.Table) -> ChainCrf:
+    blocks, on_page, labels = (examples[name].combine_chunks().flatten() for name in ("features", "on_page", "labels"))
+    n_pages = np.bincount(on_page.to_numpy(), minlength=N_FEATURES)
+    is_used = n_pages >= min(_MIN_PAGES_PER_FEATURE, n_pages.max())
+    columns, rows = blocks.flatten().to_numpy(), pc.list_parent_indices(blocks).to_numpy()
+    kept = is_used[columns]
+    features = Indicators((np.cumsum(is_used) - 1)[columns[kept]], np.bincount(rows[kept]), is_used.sum())
+    chains = Chains(features, pc.list_value_length(examples["labels"]).to_numpy())
+    fitted, weights = fit_crf(chains, labels.to_numpy(), penalty=_PENALTY), np.zeros(N_FEATURES)
+    weights[is_used] = fitted.weights
+    return ChainCrf(weights, fitted.transitions)
 
 
 def train_extractor(labelled: DataFrame, *, max_bytes: int = TRAINING_BYTES) -> ChainCrf:
-    """Fits the model to a sample of about ``max_bytes`` of pages ``html, main_text``. Null labels are ignored.
+    """Fits the model to a sample of about ``max_bytes`` of whole pages ``html, main_text``. Null labels are ignored.
 
     Without labelled pages, the result is the ``untrained_extractor``.
     """
     known = labelled.where(F.col("main_text").isNotNull()).select(_html().alias("html"), "main_text")
-    sample = sample_pages(known, max_bytes).withColumn("html", F.col("html").cast("binary"))
-    examples = map_batches(sample, partial(map, _examples), "properties binary, labels binary").toArrow()
-    if not examples.num_rows:
-        return untrained_extractor()
-    examples = examples.sort_by([("properties", "ascending"), ("labels", "ascending")])
-    properties, labels = (flat_bytes(column.combine_chunks())[0] for column in examples.columns)
-    features, lengths = _features(properties.view(np.int64)), pc.binary_length(examples["labels"]).to_numpy()
-    chains = Chains(np.concatenate([features, _without_marks(features)]), np.tile(lengths, 2))
-    return fit_crf(chains, np.tile(labels, 2), untrained_extractor(), penalty=1 + _PENALTY_PER_BLOCK * len(labels))
+    sample = deal_out(sample_pages(known, max_bytes))
+    sample = sample.select(F.xxhash64("html").alias("key"), F.col("html").cast("binary"), "main_text")
+    schema = "key long, features array<array<int>>, on_page array<int>, labels array<int>"
+    examples = map_batches(sample, partial(map, _examples), schema).where(F.size("labels") > 0).toArrow()
+    return _fit(examples.sort_by("key")) if examples.num_rows else untrained_extractor()
 
 
 def _extract(texts: pa.Array, model: ChainCrf) -> Columns:
     pages = _blocks_of(texts)
-    properties = np.array([row for blocks in pages for row in _properties(blocks)], np.int64)
-    labels = iter(Chains(_features(properties), np.array([len(blocks) for blocks in pages])).viterbi(model).tolist())
+    rows = [own for blocks in pages for own in block_features(blocks)]
+    columns = np.fromiter(itertools.chain.from_iterable(rows), np.int64)
+    features = Indicators(columns, np.fromiter(map(len, rows), np.int64), N_FEATURES)
+    labels = iter(Chains(features, np.array([len(blocks) for blocks in pages])).viterbi(model).tolist())
     return [[BLOCK_SEPARATOR.join(block.text for block in blocks if next(labels)) for blocks in pages]]
 
 

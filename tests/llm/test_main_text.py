@@ -39,6 +39,31 @@ LAYOUTS = {
     "": "",
     None: "",
 }
+STORY, TOLD = f"<h1>A title of some words</h1><p>{A}</p><p>{B}</p>", f"A title of some words\n\n{A}\n\n{B}"
+LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story {n}</a></li>' for n in range(5)) + "</ul>"
+REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(10 + n, 30)}</p></div>" for n in range(6))
+# Names that mislead or that training has never seen, each bare and between a menu and a footer.
+TRICKY = {
+    f'<div class="layout sidebar-right"><article>{STORY}</article><div class="sidebar"><p>{C}</p></div></div>': TOLD,
+    f'<div class="layout sidebar-right"><div>{STORY}</div></div>': TOLD,
+    f'<div class="content-sidebar-wrap"><article><p>{A}</p><div class="ad">{C}</div></article></div>': A,
+    f'<article class="post share-enabled">{STORY}</article>': TOLD,
+    f'<div class="modal-ready menu-collapsed"><div id="bericht">{STORY}</div></div>': TOLD,
+    f'<div class="content">Skip</div><div>{STORY}</div>': TOLD,
+    f'<article>{STORY}<h2 id="related-work">Related work</h2><p>{C}</p></article>': f"{TOLD}\n\nRelated work\n\n{C}",
+    f"<main>{STORY}{LINKS}</main>": TOLD,
+    f"<main>{LINKS}<article>{STORY}</article></main>": TOLD,
+    f'<main>{STORY}<div id="disqus_thread"><p>{C}</p></div></main>': TOLD,
+    f'<article>{STORY}<div class="kommentare"><h3>Kommentare</h3>{REMARKS}</div></article>': TOLD,
+    f'<main><article>{STORY}</article><div class="kommentare"><p>{C}</p></div></main>': TOLD,
+    f'<div id="inhalt">{STORY}</div><div id="leser">{REMARKS}</div><div id="rand"><h3>Mehr</h3>{LINKS}</div>': TOLD,
+    f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr></table>": TOLD,
+    f'<article>{STORY}<section id="aims"><h2>Aims</h2><p>{C}</p></section></article>': f"{TOLD}\n\nAims\n\n{C}",
+    f'<article><h1>T</h1><div class="x"><p>{A}</p></div><div class="x"><p>{B}</p></div></article>': f"T\n\n{A}\n\n{B}",
+    f"<article>{STORY}<table><tr><th>k<td>v</table><pre>x = 1</pre></article>": f"{TOLD}\n\nk\n\nv\n\nx = 1",
+    STORY: TOLD,
+}
+LAYOUTS |= TRICKY | {f"<nav>{LINKS}</nav>{page}<footer>© Someone</footer>": text for page, text in TRICKY.items()}
 
 
 def test_sample_pages_and_other_layouts_give_their_articles(spark, tmp_path):
@@ -81,14 +106,16 @@ def test_viterbi_and_the_gradient_match_a_sum_over_all_paths():
         steps = [list(pairwise(path)).count(step) for step in product((0, 1), repeat=2)]
         return np.append(path @ features[start : start + len(path)], steps)
 
+    total = 0
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         paths = np.array(list(product((0, 1), repeat=end - start)), int)
         all_counts = np.array([counts(start, path) for path in paths])
         odds = np.exp(all_counts @ np.append(model.weights, model.transitions))
         best.extend(paths[odds.argmax()])
+        total += np.log(odds[paths.tolist().index(labels[start:end].tolist())] / odds.sum())
         gradient += counts(start, labels[start:end]) - odds @ all_counts / odds.sum()
     assert Chains(features, lengths).viterbi(model).tolist() == best
-    assert np.append(*Chains(features, lengths).gradient(model, labels)) == pytest.approx(gradient)
+    assert Chains(features, lengths).log_likelihood(model, labels) == (pytest.approx(total), pytest.approx(gradient))
 
 
 @pytest.mark.parametrize(
