@@ -1,15 +1,16 @@
 """Finds benchmark items in training documents, even where their numbers, names and units were changed.
 
-Both sides are cut into windows of tokens, word for word and as templates, and the windows are joined by hash. A Bloom
-filter of fixed size keeps the corpus's other windows out of that join. The windows that align a document with an item
-then show what fills each slot. A re-parameterised question fills them consistently: where the item has one name twice,
-so has the copy, and two names stay two. The pieces into which added or missing words break a copy count together.
+Both sides are cut into windows of tokens, word for word and as templates, and the windows are joined by hash. Items of
+the same form are searched for once, and only by their rarest windows, the *seeds*: a leak must hold the item's own
+wording, so an instruction that all items share joins with nothing. A Bloom filter of fixed size keeps the corpus's
+other windows out of the join. Each seed is then extended over the whole item, which shows what fills each slot. A
+re-parameterised question fills them consistently: where the item has one name twice, so has the copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,64 +18,90 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.batches import Columns, bounded, lists_by_row, map_batches
-from sparkwrangle.llm.documents import DOCUMENT_KEY, document_key, drop_documents, keyed_texts, stage, whole_text
-from sparkwrangle.llm.templates import LITERAL, NUMBER, Canonicaliser, SlotWords, Tokens
+from sparkwrangle.llm.alignment import LeakRule, Passage, best_leak
+from sparkwrangle.llm.batches import Columns, bounded, lists_by_row, map_batches, ranges, run_starts
+from sparkwrangle.llm.documents import (
+    DOCUMENT_KEY,
+    document_key,
+    drop_documents,
+    keyed_texts,
+    stage,
+    stage_numbered,
+    whole_text,
+)
+from sparkwrangle.llm.templates import LITERAL, Canonicaliser, Tokens
 from sparkwrangle.operators.joins import join_lookup
+from sparkwrangle.operators.rows import deal_out
 
+log = logging.getLogger(__name__)
+
+DEFAULT_RULE = LeakRule()
 # The filter takes 16 MB at most. With more windows than it is made for, it only passes more on to the join.
 MAX_FILTER_BITS = 2**27
 _FILTER_BITS_PER_WINDOW = 256
-_PROBE_SHIFTS = (0, 32)
-_WINDOW = "templated boolean, window long, place int, slots array<struct<offset: int, kind: int, value: long>>"
-# One view of one document, held against one item.
-_COMPARISON = (*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", "width", "templated")
+_PROBE_SHIFTS = (0, 18, 37)
+_SEED = ["templated", "window"]
+_TOKENS = "templated boolean, kinds array<tinyint>, values array<long>"
 
 
-@dataclass(frozen=True)
-class LeakRule:
-    """What counts as a leak: ``min_tokens`` aligned tokens of an item, or ``min_share`` of a shorter one.
+def _token_lists(tokens: Tokens, starts: np.ndarray, lengths: np.ndarray) -> Columns:
+    """The ``kinds`` and the ``values`` of some runs of tokens."""
+    places, rows = ranges(starts, lengths), np.repeat(np.arange(len(starts)), lengths)
+    return [lists_by_row(rows, len(starts), own[places]) for own in (tokens.kind, tokens.value.view(np.int64))]
 
-    Items with fewer tokens than a ``window`` must match whole, and those with fewer than ``min_item_tokens`` are too
-    common to prove anything. At least ``min_consistency`` of the aligned slots must be filled consistently. Slots
-    alone prove nothing either, so the whole match must hold half a window's worth of literal tokens.
-    """
 
-    window: int = 8
-    min_tokens: int = 13
-    min_share: float = 0.8
-    min_item_tokens: int = 5
-    min_consistency: float = 0.85
-    words: SlotWords = field(default_factory=SlotWords)
+def _cut_items(batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, rule: LeakRule) -> Iterator[Columns]:
+    for batch in bounded(batches):
+        for templated, tokens in zip((False, True), canonicaliser.views(batch["text"])):
+            sizes, hashes = np.bincount(tokens.row, minlength=len(batch)), np.zeros(len(tokens.row), np.uint64)
+            begins_window = np.zeros(len(hashes), bool)
+            for width in range(rule.min_item_tokens, rule.window + 1):
+                starts, windows = tokens.windows(width)
+                fitting = np.minimum(sizes, rule.window)[tokens.row[starts]] == width
+                begins_window[starts[fitting]], hashes[starts[fitting]] = True, windows[fitting]
+            windows = lists_by_row(tokens.row[begins_window], len(batch), hashes[begins_window].view(np.int64))
+            described = _token_lists(tokens, np.cumsum(sizes) - sizes, sizes)
+            yield [batch["item_id"], batch["item_hash"], [templated] * len(batch), *described, windows]
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.min_item_tokens <= self.window:
-            raise ValueError("min_item_tokens must be from 1 to window")
 
+def _item_views(benchmark: DataFrame, canonicaliser: Canonicaliser, rule: LeakRule) -> DataFrame:
+    """Two rows per item with its ``_TOKENS`` and ``windows``, and the hashes of its ``wording`` and its ``template``.
 
-DEFAULT_RULE = LeakRule()
+    A view's ``form`` is one of the two. A template also records which of its slots hold the same value.
+    """
+    text = whole_text().cast("binary")
+    items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64(text).alias("item_hash"), text.alias("text"))
+    cut = partial(_cut_items, canonicaliser=canonicaliser, rule=rule)
+    views = map_batches(items.distinct(), cut, f"item_id long, item_hash long, {_TOKENS}, windows array<long>")
 
+    def shape(kind: Column, value: Column) -> Column:
+        return F.when(kind == LITERAL, value).otherwise(F.array_position("values", value))
 
-def _describe(tokens: Tokens, templated: bool, width: int, starts: np.ndarray, hashes: np.ndarray) -> Columns:
-    """The ``_WINDOW`` columns of some windows."""
-    windows, offsets = np.nonzero(tokens.kind[starts[:, None] + np.arange(width)] != LITERAL)
-    at = starts[windows] + offsets
-    fields = [offsets.astype(np.int32), tokens.kind[at].astype(np.int32), tokens.value[at].view(np.int64)]
-    slots = lists_by_row(windows, len(starts), pa.StructArray.from_arrays(fields, ["offset", "kind", "value"]))
-    return [np.full(len(starts), templated), hashes.view(np.int64), tokens.places()[starts], slots]
+    formed = views.withColumn("form", F.xxhash64("templated", "kinds", F.zip_with("kinds", "values", shape)))
+    both = Window.partitionBy("item_id", "item_hash")
+    hashes = {"wording": F.min_by("form", "templated").over(both), "template": F.max_by("form", "templated").over(both)}
+    return stage(formed.withColumns(hashes))
 
 
-def _item_windows(batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, rule: LeakRule) -> Iterator[Columns]:
-    for batch in bounded(batches):
-        for templated, tokens in zip((False, True), canonicaliser.views(batch["text"])):
-            sizes = np.bincount(tokens.row, minlength=batch.num_rows)
-            for width in range(rule.min_item_tokens, rule.window + 1):
-                starts, hashes = tokens.windows(width)
-                fitting = np.minimum(sizes, rule.window)[tokens.row[starts]] == width
-                rows = tokens.row[starts[fitting]]
-                item = [batch["item_id"].take(rows), batch["item_hash"].take(rows), sizes[rows]]
-                described = _describe(tokens, templated, width, starts[fitting], hashes[fitting])
-                yield [*item, np.full(len(rows), width), *described]
+def _forms(views: DataFrame, rule: LeakRule) -> DataFrame:
+    """One row per form that is long enough, with the number of different items ``sharing`` each of its ``windows``."""
+    view = F.min(F.struct("template", "kinds", "values", "windows")).alias("view")
+    forms = views.where(F.size("windows") > 0).groupBy("templated", "form")
+    forms = forms.agg(view, F.count_distinct("wording").alias("n_items")).select("*", "view.*").drop("view")
+    used = forms.select("templated", "form", "n_items", F.explode(F.array_distinct("windows")).alias("window"))
+    counts = used.groupBy(_SEED).agg(F.sum("n_items").alias("sharing"))
+    common = stage(counts.where(F.col("sharing") > rule.max_sharing))
+    placed = forms.select("templated", "form", F.posexplode("windows").alias("at", "window"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.coalesce("sharing", F.lit(1)).alias("n"))))["n"]
+    sharing = join_lookup(placed, common, _SEED).groupBy("templated", "form")
+    return stage(forms.join(sharing.agg(in_order.alias("sharing")), ["templated", "form"]))
+
+
+def _seeds(forms: DataFrame) -> DataFrame:
+    """``templated, form, at, window`` for the rarest windows of every form."""
+    zipped = F.posexplode(F.arrays_zip("windows", "sharing")).alias("at", "own")
+    placed = forms.select("templated", "form", F.array_min("sharing").alias("fewest"), zipped)
+    return placed.where("own.sharing = fewest").selectExpr("templated", "form", "at", "own.windows AS window")
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -88,126 +115,102 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
     return bloom.view(np.uint8)
 
 
-def _suspect_windows(
-    batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, widths: Sequence[int], bloom: np.ndarray
+def _passing_windows(tokens: Tokens, widths: Sequence[int], bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending starts and the hashes of the windows that may be seeds."""
+    found = [np.zeros((2, 0), np.int64)]
+    for width in widths:
+        starts, hashes = tokens.windows(width)
+        for shift in _PROBE_SHIFTS:
+            bits = (hashes >> shift).view(np.int64) & (8 * len(bloom) - 1)
+            passing = np.flatnonzero(bloom[bits >> 3] >> (bits & 7) & 1)
+            starts, hashes = starts[passing], hashes[passing]
+        found.append(np.stack([starts, hashes.view(np.int64)]))
+    starts, hashes = np.concatenate(found, axis=1)
+    return np.sort(starts), hashes[np.argsort(starts)]
+
+
+def _suspect_passages(
+    batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, sift: Callable, reach: int
 ) -> Iterator[Columns]:
+    """For each ``reach`` tokens of a text in which possible ``seeds`` begin, those with ``reach`` more on each side."""
     for batch in bounded(batches):
         for templated, tokens in zip((False, True), canonicaliser.views(batch["text"])):
-            for width in widths:
-                starts, hashes = tokens.windows(width)
-                for shift in _PROBE_SHIFTS:
-                    bits = (hashes >> shift).view(np.int64) & (8 * len(bloom) - 1)
-                    passing = np.flatnonzero(bloom[bits >> 3] >> (bits & 7) & 1)
-                    starts, hashes = starts[passing], hashes[passing]
-                if len(starts):
-                    keys = batch.select(DOCUMENT_KEY).take(tokens.row[starts])
-                    yield [*keys.columns, *_describe(tokens, templated, width, starts, hashes)]
-
-
-def _consistency(bindings: Column) -> Column:
-    """The share of the slots that don't contradict another. Two different numbers may become the same by chance."""
-
-    def distinct(among: Column, *names: str) -> Column:
-        return F.size(F.array_distinct(F.transform(among, lambda slot: F.xxhash64(*(slot[name] for name in names)))))
-
-    named = F.filter(bindings, lambda slot: slot["kind"] != NUMBER)
-    split = distinct(bindings, "kind", "original", "filler") - distinct(bindings, "kind", "original")
-    merged = distinct(named, "kind", "original", "filler") - distinct(named, "kind", "filler")
-    return F.greatest(1 - (split + merged) / F.greatest(F.size(bindings), F.lit(1)), F.lit(0.0))
-
-
-def _alignments(pairs: DataFrame) -> DataFrame:
-    """Gathers matching windows that lie at the same distance from each other in document and item.
-
-    A group thus holds at most one window for each token of an item, however long or often repeated the document is.
-    """
-    binding = F.zip_with(
-        "item_slots",
-        "slots",
-        lambda original, filler: F.struct(
-            (F.col("item_place") + original["offset"]).alias("place"),
-            original["kind"].alias("kind"),
-            original["value"].alias("original"),
-            filler["value"].alias("filler"),
-        ),
-    )
-    covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    return pairs.groupBy(*_COMPARISON, shift).agg(
-        F.array_distinct(F.flatten(F.collect_set(covered))).alias("item_places"),
-        F.array_distinct(F.flatten(F.collect_set(binding))).alias("bindings"),
-    )
+            starts, hashes = sift(tokens)
+            if not len(starts):
+                continue
+            rows = tokens.row[starts]
+            text_starts, text_ends = (np.searchsorted(tokens.row, rows, side) for side in ("left", "right"))
+            firsts = run_starts(starts - (starts - text_starts) % reach)
+            counts = np.diff(firsts, append=len(starts))
+            lows = np.maximum(starts - reach, text_starts)[firsts]
+            highs = np.minimum(starts + reach, text_ends)[firsts + counts - 1]
+            seeds = pa.StructArray.from_arrays([hashes, starts - np.repeat(lows, counts)], ["window", "place"])
+            listed = pa.ListArray.from_arrays(np.append(firsts, len(starts)).astype(np.int32), seeds)
+            keys = batch.select(DOCUMENT_KEY).take(rows[firsts]).columns
+            yield [*keys, [templated] * len(firsts), *_token_lists(tokens, lows, highs - lows), listed]
+
+
+def _judge(batch: pa.RecordBatch, rule: LeakRule) -> Columns:
+    def passages(name: str) -> Iterator[Passage]:
+        return (Passage(*(own.values.to_numpy().tolist() for own in row.values())) for row in batch[name])
+
+    cases = zip(passages("item"), batch["sharing"], passages("text"), batch["ats"], batch["places"])
+    leaks = [
+        best_leak(item, sharing.as_py(), text, zip(ats.as_py(), places.as_py()), rule) or (None, None)
+        for item, sharing, text, ats, places in cases
+    ]
+    return [*batch.select([*DOCUMENT_KEY, "templated", "form", "template"]).columns, *zip(*leaks)]
+
+
+def _comparisons(docs: DataFrame, forms: DataFrame, canonicaliser: Canonicaliser, rule: LeakRule) -> DataFrame:
+    """Each passage of a ``text`` beside each ``item`` of which it holds a seed, with one seed for every shift."""
+    width, size = F.size("kinds") - F.size("windows") + 1, F.size("kinds")
+    totals = forms.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size)), F.collect_set(width))
+    n_tokens, longest, widths = totals.first()
+    sift = partial(_passing_windows, widths=widths, bloom=_bloom_filter(_seeds(forms), n_tokens))
+    cut = partial(_suspect_passages, canonicaliser=canonicaliser, sift=sift, reach=2 * (longest + rule.window))
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    schema = f"doc_id long, text_hash long, {_TOKENS}, seeds array<struct<window: long, place: long>>"
+    passages = stage_numbered(map_batches(texts, cut, schema))
 
+    hits = join_lookup(passages.select("row_id", "templated", F.inline("seeds")), _seeds(forms), _SEED, "inner")
+    shifts = hits.groupBy("row_id", "form", F.expr("place - at")).agg(F.min(F.struct("at", "place")).alias("seed"))
+    pairs = shifts.groupBy("row_id", "form").agg(F.collect_list("seed").alias("seeds"))
+    tokens = F.struct("kinds", "values")
+    with_texts = pairs.join(passages.select("row_id", *DOCUMENT_KEY, tokens.alias("text")).hint("merge"), "row_id")
+    items = forms.select("form", "templated", "template", "sharing", tokens.alias("item"))
+    paired = join_lookup(deal_out(with_texts), items, ["form"], "inner")
+    return paired.withColumns({"ats": F.col("seeds.at"), "places": F.col("seeds.place")}).drop("seeds")
 
-def _with_neighbours(aligned: DataFrame) -> DataFrame:
-    """Repeats each alignment for every ``match`` that it is part of: alone, with either neighbour, and in their chain.
 
-    Two are neighbours if their shifts differ by no more tokens than they cover together. The smaller matches stay, so
-    that a stray piece with other values in its slots can't clear a copy.
-    """
-    by_shift = Window.partitionBy(*_COMPARISON).orderBy("shift")
-    shift, size = F.col("shift"), F.size("item_places")
-
-    def neighbour(step: int) -> Column:
-        other = F.lead(shift, step).over(by_shift)
-        return F.when(F.abs(other - shift) <= size + F.lead(size, step).over(by_shift), other).otherwise(shift)
-
-    linked = aligned.withColumns({"previous": neighbour(-1), "next": neighbour(1)})
-    chained = linked.withColumn("chain", F.max(F.when(F.col("previous") == shift, shift)).over(by_shift))
-    matches = F.array(F.array(shift, shift), F.array("previous", shift), F.array(shift, "next"), F.array("chain"))
-    return chained.withColumn("match", F.explode(F.array_distinct(matches)))
-
-
-def _matches(aligned: DataFrame) -> DataFrame:
-    """Unites each match's alignments. An item's token goes to the fullest of them, and a document's counts once."""
-    tokens = _with_neighbours(aligned).select(
-        *_COMPARISON,
-        "match",
-        "shift",
-        F.size("item_places").alias("fullness"),
-        F.array_except("item_places", F.col("bindings.place")).alias("literals"),
-        "bindings",
-    )
-    literals = F.transform("literals", lambda place: F.struct(place.alias("place"), F.lit(None).alias("binding")))
-    slots = F.transform("bindings", lambda slot: F.struct(slot["place"].alias("place"), slot.alias("binding")))
-    tokens = tokens.select(*_COMPARISON, "match", "shift", "fullness", F.inline(F.concat(literals, slots)))
-    token = F.struct((F.col("place") + F.col("shift")).alias("place"), "binding")
-    fullest = F.max_by(token, F.struct("fullness", "shift")).alias("token")
-    chosen = tokens.groupBy(*_COMPARISON, "match", "place").agg(fullest)
-    united = chosen.groupBy(*_COMPARISON, "match").agg(
-        F.size(F.collect_set("token.place")).alias("matched_tokens"),
-        F.size(F.collect_set(F.when(F.col("token.binding").isNull(), F.col("token.place")))).alias("literal_tokens"),
-        F.collect_list("token.binding").alias("bindings"),
-    )
-    changed = F.filter("bindings", lambda slot: slot["original"] != slot["filler"])
-    return united.withColumns({"changed_slots": F.size(changed), "consistency": _consistency(F.col("bindings"))})
+def describe_items(benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
+    """``item_id, n_tokens``, whether the item ``is_searched`` or too short, and the ``template`` that it may share."""
+    wordings = _item_views(benchmark, Canonicaliser(rule.words), rule).where(~F.col("templated"))
+    return wordings.selectExpr("item_id", "size(kinds) AS n_tokens", "size(windows) > 0 AS is_searched", "template")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
     """``doc_id, text_hash, item_id, item_share, changed_slots`` for each item ``item_id, text`` in each document.
 
-    The figures are those of the fullest match, and among equally full ones of that with the fewest changes.
+    The figures are those of the fullest match, and among equally full ones of that with the fewest changes. Of items
+    that share a template, those are named that the text holds word for word, or else the one with the smallest id;
+    ``describe_items`` tells the others. How many items are too short to be searched for is logged.
     """
     canonicaliser = Canonicaliser(rule.words)
-    text = whole_text().cast("binary")
-    items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64(text).alias("item_hash"), text.alias("text"))
-    cut_items = partial(_item_windows, canonicaliser=canonicaliser, rule=rule)
-    schema = f"item_id long, item_hash long, item_tokens int, width int, {_WINDOW}"
-    wanted = stage(map_batches(items.distinct(), cut_items, schema))
-    n_windows, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
-
-    sift = partial(_suspect_windows, canonicaliser=canonicaliser, widths=widths, bloom=_bloom_filter(wanted, n_windows))
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    suspects = stage(map_batches(texts, sift, f"doc_id long, text_hash long, {_WINDOW}"))
-    wanted = wanted.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    matches = _matches(_alignments(join_lookup(suspects, wanted, ["templated", "window"], "inner")))
-
-    share = F.col("matched_tokens") / F.col("item_tokens")
-    enough = (F.col("matched_tokens") >= rule.min_tokens) | (share >= rule.min_share)
-    worded = 2 * F.col("literal_tokens") >= F.col("width")
-    leaks = matches.where(enough & worded & (F.col("consistency") >= rule.min_consistency))
-    best = F.max_by(F.struct(share.alias("item_share"), "changed_slots"), F.struct(share, -F.col("changed_slots")))
-    return leaks.groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best")).select(*DOCUMENT_KEY, "item_id", "best.*")
+    views = _item_views(benchmark, canonicaliser, rule)
+    if n_short := views.where("NOT templated AND size(windows) = 0").count():
+        log.warning("%d items have fewer than %d tokens and aren't searched for", n_short, rule.min_item_tokens)
+
+    comparisons = _comparisons(docs, _forms(views, rule), canonicaliser, rule)
+    schema = "doc_id long, text_hash long, templated boolean, form long, template long, share double, changed int"
+    leaks = map_batches(comparisons, partial(map, partial(_judge, rule=rule)), schema).dropna(subset="share")
+    copied = F.max(F.when(~F.col("templated"), F.col("share"))).over(Window.partitionBy(*DOCUMENT_KEY, "template"))
+    leaks = leaks.withColumn("copied", F.zeroifnull(copied)).where("NOT templated OR share > copied")
+    named = views.groupBy("form", F.when(~F.col("templated"), F.col("item_id"))).agg(F.min("item_id").alias("item_id"))
+    listed = join_lookup(stage(leaks), named.select("form", "item_id"), ["form"], "inner")
+    figures = F.struct(F.col("share").alias("item_share"), F.col("changed").alias("changed_slots"))
+    best = F.max_by(figures, F.struct("share", -F.col("changed"))).alias("best")
+    return listed.groupBy(*DOCUMENT_KEY, "item_id").agg(best).select(*DOCUMENT_KEY, "item_id", "best.*")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:

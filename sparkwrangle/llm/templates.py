@@ -18,7 +18,10 @@ _CODE_POINTS = 2**16
 
 @dataclass(frozen=True)
 class SlotWords:
-    """The English words that count as numbers and units, and those that a capital letter doesn't make a name."""
+    """The English words that count as numbers and units, and those that a capital letter doesn't make a name.
+
+    Any other word is a unit too if it directly follows a number, unless it is among the openers and the connectives.
+    """
 
     numbers: str = """
         zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -35,6 +38,8 @@ class SlotWords:
         a after all an and are as at before but by calculate can compute did do does each every find for from given he
         her his how i if in is it its let no of on she so suppose that the their then there these they this to was we
         what when where which while who why will with you"""
+    connectives: str = """
+        be divided equals has have into less minus more multiplied or over per plus than times were"""
 
 
 class Tokens(NamedTuple):
@@ -44,18 +49,14 @@ class Tokens(NamedTuple):
     kind: np.ndarray
     value: np.ndarray
 
-    def places(self) -> np.ndarray:
-        """Each token's position in its own text."""
-        firsts = run_starts(self.row)
-        return np.arange(len(self.row)) - np.repeat(firsts, np.diff(firsts, append=len(self.row)))
+    def canonical(self) -> np.ndarray:
+        """What tokens are compared by: a literal's value, but only a slot's kind."""
+        return np.where(self.kind == LITERAL, self.value, self.kind)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and hashes of the windows that lie within one text.
-
-        Of a slot, only the kind goes into the hash.
-        """
+        """The starts and hashes of the windows of canonical tokens that lie within one text."""
         count = max(len(self.row) - width + 1, 0)
-        canonical = np.where(self.kind == LITERAL, self.value, self.kind)
+        canonical = self.canonical()
         hashes = np.full(count, width, np.uint64)
         for offset in range(width):
             hashes *= GOLDEN
@@ -79,10 +80,11 @@ class Canonicaliser:
         self._classes = np.array([_character_class(character) for character in characters], np.uint8)
         self._folded = np.array([ord(character.casefold()[0]) for character in characters], np.uint32)
         self._capital = np.array([character.isupper() for character in characters])
+        self._space = np.array([unicodedata.category(character) == "Zs" for character in characters])
         self._hash = SpanHasher()
 
-        listed = {LITERAL: words.openers, UNIT: words.units, NUMBER: words.numbers}
-        tokens, _ = self._split(list(listed.values()))
+        listed = {LITERAL: words.openers + " " + words.connectives, UNIT: words.units, NUMBER: words.numbers}
+        tokens, *_ = self._split(list(listed.values()))
         order = np.argsort(tokens.value)
         self._listed, self._listed_kinds = tokens.value[order], np.array(list(listed), np.uint8)[tokens.row[order]]
         self._maybe_listed = np.zeros(2**16, bool)
@@ -90,8 +92,8 @@ class Canonicaliser:
         # A new hasher has no tables yet, which would otherwise travel with every task.
         self._hash = SpanHasher()
 
-    def _split(self, texts: list[str]) -> tuple[Tokens, np.ndarray]:
-        """The tokens, with digits as numbers, and whether each is a capitalised word."""
+    def _split(self, texts: list[str]) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens, with digits as numbers, and which are capitalised, a lone capital, or next to the one before."""
         # The sharp s is the one common letter that changing its case makes longer.
         texts = [text.replace("ß", "ss") for text in texts]
         codes = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
@@ -103,16 +105,22 @@ class Canonicaliser:
         starts, ends = edges[:-1][is_token], edges[1:][is_token]
         kinds = np.where(classes[starts] == _DIGIT, np.uint8(NUMBER), np.uint8(LITERAL))
         capitalised = self._capital[codes[starts]] & ~self._capital[codes[ends - 1]]
-        return Tokens(rows_of(starts, offsets), kinds, self._hash(self._folded[codes], starts, ends)), capitalised
+        tokens = Tokens(rows_of(starts, offsets), kinds, self._hash(self._folded[codes], starts, ends))
+        gaps = starts - np.roll(ends, 1)
+        adjoining = (gaps == 0) | (gaps == 1) & self._space[codes[starts - 1]] & (tokens.row == np.roll(tokens.row, 1))
+        return tokens, capitalised, self._capital[codes[starts]] & (ends - starts == 1), adjoining
 
     def views(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         """The texts word for word, and as templates in which a run of numbers, of names or of units is one slot."""
-        tokens, capitalised = self._split([text.decode(errors="replace") for text in texts.to_pylist()])
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        tokens, capitalised, is_symbol, adjoining = self._split(decoded)
         kinds = np.where(capitalised, np.uint8(NAME), tokens.kind)
         suspects = np.flatnonzero(self._maybe_listed[tokens.value >> 48])
         entries = np.minimum(np.searchsorted(self._listed, tokens.value[suspects]), len(self._listed) - 1)
         listed = self._listed[entries] == tokens.value[suspects]
         kinds[suspects[listed]] = self._listed_kinds[entries[listed]]
+        adjoining[suspects[listed]] &= is_symbol[suspects[listed]]
+        kinds[adjoining & (np.roll(kinds, 1) == NUMBER) & (kinds != NUMBER)] = UNIT
 
         begins = kinds == LITERAL
         begins[run_starts(4 * tokens.row + kinds)] = True

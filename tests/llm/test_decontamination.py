@@ -1,9 +1,10 @@
 """All questions here are made up for the tests."""
 
+import random
 import re
 
-from sparkwrangle.llm import jobs
-from sparkwrangle.llm.decontamination import LeakRule, drop_contaminated, flag_contaminated
+from sparkwrangle.llm import decontamination, jobs
+from sparkwrangle.llm.decontamination import LeakRule, describe_items, drop_contaminated, flag_contaminated
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows, table_frame
 from tests.support import assert_rows, sample_data
 
@@ -105,3 +106,52 @@ def test_the_sample_matches_a_plain_search_for_each_item(spark):
     expected = [(doc_id, [i for i, item in items if item in text]) for doc_id, text in texts("documents", "doc_id")]
     assert sum(bool(found) for _, found in expected) > 10
     assert_rows(jobs.contamination_report(spark, sample_data("sf0.01")).select("doc_id", "item_ids"), expected)
+
+
+INSTRUCTION = "read the following question with care and then answer it in one short sentence without giving reasons"
+
+
+def test_shared_wording_proves_nothing_and_costs_nothing(spark, monkeypatch):
+    questions = [prose(i, 4 + i % 20) for i in range(100)]
+    items = [(i, f"{INSTRUCTION}: {question}") for i, question in enumerate(questions)]
+    items += [(200 + i, f"{INSTRUCTION}: {RACE.format('Tom', 100 + i, 2, 'Ann', 300 + i, 3)}") for i in range(100)]
+    cases = [(INSTRUCTION, [], False)] * 200 + [(items[i][1], [items[i][0]], False) for i in (0, 19, 157)]
+    cases += [(questions[6], [6], False), (RACE.format("Raj", 45, 4, "Mia", 70, 5), [200], True)]
+    docs = documents(spark, [(i, f"{prose(500 + i)}. {text} so {prose(900)}") for i, (text, *_) in enumerate(cases)])
+
+    compare, compared = decontamination._comparisons, []
+    monkeypatch.setattr(decontamination, "_comparisons", lambda *given: compared.append(compare(*given)) or compared[0])
+    flagged = flag_contaminated(docs, table_frame(spark, "benchmark", items)).drop("item_share")
+    assert_rows(flagged, [(i, bool(ids), ids, changed) for i, (_, ids, changed) in enumerate(cases)])
+    assert compared[0].where("doc_id < 200").isEmpty() and compared[0].count() < 20
+
+
+def test_an_added_word_anywhere_and_units_of_no_list_hide_no_copy(spark):
+    words = [f"word{letter}" for letter in "abcdefghijklmnopqr"]
+    current = "A current of {} flows for {} at {}. What is the energy?"
+    items = [(1, " ".join(words)), (2, current.format("2 amperes", "3 hours", "12 volts")), (3, "too short")]
+    texts = [" ".join([*words[:place], "extra", *words[place:]]) for place in range(1, 18)]
+    texts += [current.format("5 A", "4 h", "3 kV"), current.format("40mA", "nine fortnights", "2 Megavolts")]
+    benchmark = table_frame(spark, "benchmark", items)
+    flagged = flag_contaminated(documents(spark, list(enumerate(texts))), benchmark)
+    assert_rows(flagged, [(i, True, [1 + (i > 16)], 1.0, i > 16) for i in range(len(texts))])
+    assert_rows(describe_items(benchmark).drop("template"), [(1, 18, True), (2, 16, True), (3, 2, False)])
+
+
+def test_templates_match_a_plain_comparison_of_every_text_with_every_item(spark):
+    draw, names = random.Random(8), ["Ada", "Ben", "Cy"]
+    frames = [" {} ".join(prose(10 * n + part, 2).replace(".", "") for part in range(4)) for n in range(6)]
+
+    def filled():
+        return draw.randrange(len(frames)), draw.choices(names, k=3)
+
+    def is_consistent(original, copy):
+        return len(set(original)) == len(set(copy)) == len(set(zip(original, copy)))
+
+    items, texts = [(n, filled()[1]) for n in range(4)], [filled() for _ in range(150)]
+    expected = [[n for n, own in items if n == frame and is_consistent(own, copy)] for frame, copy in texts]
+    docs = documents(spark, [(i, frames[frame].format(*copy)) for i, (frame, copy) in enumerate(texts)])
+    benchmark = table_frame(spark, "benchmark", [(n, frames[n].format(*own)) for n, own in items])
+    flagged = flag_contaminated(docs, benchmark, LeakRule(min_share=1))
+    assert 10 < sum(map(len, expected)) < 100
+    assert_rows(flagged.select("doc_id", "item_ids"), list(enumerate(expected)))
