@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import string
 
 import numpy as np
@@ -24,21 +25,22 @@ ENCODINGS = {
 }
 # Short strings have too few characters to test each symbol's share, but enough to test these classes' shares.
 _CLASSES = (string.digits, "aeiou", "AEIOU", string.ascii_lowercase, string.ascii_uppercase, "+/-_")
+_ALPHABETS = re.compile("|".join(f"(?P<{name}>[{re.escape(alphabet)}]+)" for name, alphabet in ENCODINGS.items()))
 
 
 def infer_encoding(token: str) -> str | None:
     """The smallest alphabet that holds all characters of a token, if any does."""
-    used = set(token)
-    return next((name for name, alphabet in ENCODINGS.items() if used.issubset(alphabet)), None)
+    found = _ALPHABETS.fullmatch(token)
+    return found and found.lastgroup
 
 
-def to_symbols(text: str, encoding: str) -> np.ndarray:
-    """Each character's place in the alphabet, changing its case if need be. Characters without one are left out."""
+def to_symbols(text: str | np.ndarray, encoding: str) -> np.ndarray:
+    """Each character's place in the alphabet, changing its case if need be. Those without one are left out."""
     alphabet = ENCODINGS[encoding]
     places = np.full(128, -1, np.int8)
     for spelling in (alphabet.swapcase(), alphabet):
         places[list(spelling.encode())] = range(len(alphabet))
-    symbols = places[np.frombuffer(text.encode("ascii", "ignore"), np.uint8)]
+    symbols = places[np.frombuffer(text.encode("ascii", "ignore"), np.uint8) if isinstance(text, str) else text]
     return symbols[symbols >= 0]
 
 
@@ -66,6 +68,17 @@ def _runs_test(high: np.ndarray) -> np.ndarray:
     return np.where(mixed_pairs > 0, p, 0.5 ** (length - 1))
 
 
+def _syllable_runs_test(symbols: np.ndarray, alphabet: str) -> np.ndarray:
+    """The one-sided test of how often runs of vowels and of consonants give way to each other within a word."""
+    is_letter, is_upper, is_vowel = np.array([(c.isalpha(), c.isupper(), c in "aeiouAEIOU") for c in alphabet]).T
+    goes_on = is_letter & (is_upper != any(map(str.islower, alphabet)))
+    turns = np.outer(is_letter, goes_on) & (is_vowel[:, None] != is_vowel)
+    n_pairs, share = symbols.shape[1] - 1, turns.mean()
+    covariance = turns.mean(axis=0) @ turns.mean(axis=1) / len(alphabet) - share**2
+    deviation = math.sqrt(n_pairs * share * (1 - share) + 2 * (n_pairs - 1) * covariance)
+    return _normal_tail((turns[symbols[:, :-1], symbols[:, 1:]].sum(axis=1) - n_pairs * share) / deviation)
+
+
 def _serial_correlation_test(symbols: np.ndarray) -> np.ndarray:
     """The two-sided test of the circular correlation between each symbol and the next (Knuth, volume 2, 3.3.2)."""
     length = symbols.shape[1]
@@ -89,5 +102,6 @@ def randomness(symbols: np.ndarray, encoding: str) -> np.ndarray:
     ]
     if len(class_sizes) > 1:
         tests.append(_chi_squared_test(classes[symbols], class_sizes / len(alphabet)))
+        tests.append(_syllable_runs_test(symbols, alphabet))
     surprise = -np.log(np.maximum(tests, 1e-60)).sum(axis=0)
     return np.exp(-surprise) * sum(surprise**i / math.factorial(i) for i in range(len(tests)))

@@ -1,9 +1,9 @@
 """Finds secrets by rules, and keys of unknown formats by how random they look.
 
-Passing the tests of randomness isn't enough, since short pieces of prose often pass them too. So each candidate is
-held against decoys: pieces of its own document's other text, in the same alphabet and of the same length. The share of
-decoys that look as random is its p-value, and the Benjamini-Hochberg procedure sets a threshold for each encoding and
-band of lengths over the whole corpus. Short tokens, which prose imitates well, thus need stronger evidence.
+Passing the tests of randomness isn't enough, since short names such as ``setRetryInterval`` sometimes pass them too. So
+the candidates are held against decoys: made-up names in the same alphabet and of the same lengths. The share of decoys
+that look as random is a candidate's p-value, and the adaptive Benjamini-Hochberg procedure sets a threshold for each
+encoding and band of lengths over the whole corpus. Short tokens, which names imitate well, thus need stronger evidence.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.batches import Columns, map_texts
+from sparkwrangle.llm.batches import Columns, map_batches, map_texts
+from sparkwrangle.llm.decoys import draw_decoys
 from sparkwrangle.llm.documents import stage, whole_text
 from sparkwrangle.llm.randomness import ENCODINGS, infer_encoding, randomness, to_symbols
 from sparkwrangle.llm.spans import Rule, apply_rules, by_start, span
+from sparkwrangle.operators.rows import deal_out
 
 RANDOM_KIND = "random"
-# The least length of each band. Decoys stop growing at the last, since longer prose only looks less random.
+# The least length of each band.
 LENGTH_BANDS = (20, 24, 32, 48, 64, 128, 256)
-# For each distinct candidate, so that the least possible p-value falls as fast as the number of tests grows.
-DECOYS = 128
+# A stratum draws so many times the decoys that its keys' p-values take, and if they are short, some more.
+_SPARE_DECOYS = 16
+_DECOY_CHARS = 2**17
 # Level 0 is the most random. A token at the last level fails the battery at p < 0.001 and is never a discovery.
 _LEVELS_PER_DECADE = 20
 _FAILED = 3 * _LEVELS_PER_DECADE
@@ -46,26 +50,11 @@ RULES = (
 )
 
 _CANDIDATES = """candidates array<struct<
-    start: int, end: int, encoding: string, p_random: double, token_hash: binary, stratum: int, level: int,
-    decoy_counts: array<smallint>>>"""
+    start: int, end: int, encoding: string, p_random: double, token_hash: binary, stratum: int, level: int>>"""
 
 
-def _levels(p_values: np.ndarray) -> list[int]:
-    return np.minimum(-_LEVELS_PER_DECADE * np.log10(p_values), _FAILED).astype(int).tolist()
-
-
-def _decoy_counts(prose: np.ndarray, encoding: str, tokens: Sequence[str]) -> Iterator[list[int]]:
-    """For each token, how many of its ``DECOYS`` pieces of the prose lie at each level.
-
-    The tokens take turns at places spread evenly over the prose, which wraps around at its end.
-    """
-    for turn, token in enumerate(tokens):
-        levels = [_FAILED] * DECOYS
-        if len(prose):
-            starts = (np.arange(DECOYS) * len(tokens) + turn) * len(prose) // (DECOYS * len(tokens))
-            places = starts[:, None] + np.arange(min(len(token), LENGTH_BANDS[-1]))
-            levels = _levels(randomness(prose[places % len(prose)], encoding))
-        yield np.bincount(levels, minlength=_FAILED + 1).tolist()
+def _levels(p_values: np.ndarray) -> np.ndarray:
+    return np.minimum(-_LEVELS_PER_DECADE * np.log10(p_values), _FAILED).astype(int)
 
 
 def _long_parts(run: str) -> list[tuple[int, int]]:
@@ -80,34 +69,32 @@ def _long_parts(run: str) -> list[tuple[int, int]]:
 
 
 def _candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Where the candidates stand. A run that fits no alphabet, such as a URL's path, gives its long parts instead."""
+    """Where the candidates stand. A run with separators, such as a URL's path, gives all its long parts."""
     for run in re.finditer(_CANDIDATE, text):
-        if infer_encoding(run[0]):
+        if run[0].isalnum():
             yield run.span()
         else:
             yield from ((run.start() + start, run.start() + end) for start, end in _long_parts(run[0]))
 
 
-def _test_candidates(text: str) -> list[tuple]:
-    """Runs the battery on every candidate. Each distinct one brings its own decoys, where it first stands."""
-    spans, strata = defaultdict(list), defaultdict(list)
-    for start, end in _candidate_spans(text):
-        spans[text[start:end]].append((start, end))
-    for token in spans:
-        strata[infer_encoding(token), bisect_right(LENGTH_BANDS, len(token)) - 1].append(token)
-
-    prose, tested = re.sub(_CANDIDATE, " ", text), []
-    for (encoding, band), tokens in strata.items():
-        stratum = list(ENCODINGS).index(encoding) * len(LENGTH_BANDS) + band
-        for token, decoys in zip(tokens, _decoy_counts(to_symbols(prose, encoding), encoding, tokens)):
-            p_values = randomness(to_symbols(token, encoding)[None, :], encoding)
-            result = (encoding, p_values[0], xxhash.xxh3_128_digest(token.encode()), stratum, _levels(p_values)[0])
-            tested += [(*place, *result, None if repeat else decoys) for repeat, place in enumerate(spans[token])]
-    return sorted(tested, key=lambda candidate: candidate[:2])
+def _test_tokens(tokens: Iterable[str]) -> dict[str, tuple]:
+    """Runs the battery, at once on all tokens of an encoding and a length."""
+    alike, results = defaultdict(list), {}
+    for token in tokens:
+        alike[infer_encoding(token), len(token)].append(token)
+    for (encoding, length), own in alike.items():
+        stratum = list(ENCODINGS).index(encoding) * len(LENGTH_BANDS) + bisect_right(LENGTH_BANDS, length) - 1
+        p_values = randomness(to_symbols("".join(own), encoding).reshape(-1, length), encoding)
+        for token, p_value, level in zip(own, p_values.tolist(), _levels(p_values).tolist()):
+            results[token] = encoding, p_value, xxhash.xxh3_128_digest(token.encode()), stratum, level
+    return results
 
 
 def _test_texts(texts: pa.Array) -> Columns:
-    return [[_test_candidates(text.decode(errors="replace")) for text in texts.to_pylist()]]
+    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+    found = [[(start, end, text[start:end]) for start, end in _candidate_spans(text)] for text in decoded]
+    results = _test_tokens({token for candidates in found for _, _, token in candidates})
+    return [[[(start, end, *results[token]) for start, end, token in candidates] for candidates in found]]
 
 
 def last_accepted_level(tokens: np.ndarray, decoys: np.ndarray, false_discovery_rate: float) -> int:
@@ -117,17 +104,55 @@ def last_accepted_level(tokens: np.ndarray, decoys: np.ndarray, false_discovery_
     return int(passing[-1]) if len(passing) else -1
 
 
+def _share_of_names(tokens: np.ndarray, decoys: np.ndarray) -> float:
+    """How many of the tokens aren't keys, judging by those that are as plain as most decoys (Storey et al., 2004)."""
+    if not tokens.any() or not decoys.any():
+        return 1.0
+    is_plain = 2 * np.cumsum(decoys) > decoys.sum()
+    return min((1 + tokens[is_plain].sum()) / tokens.sum() / (decoys[is_plain].sum() / decoys.sum()), 1.0)
+
+
+def _test_decoys(batch: pa.RecordBatch) -> Columns:
+    """For the rows ``stratum, length, count, share``, how many of the decoys of each stratum lie at each level."""
+    counts = np.zeros((_N_STRATA, _FAILED + 1), np.int64)
+    for stratum, length, count, share in zip(*batch.to_pydict().values()):
+        encoding = list(ENCODINGS)[stratum // len(LENGTH_BANDS)]
+        decoys = draw_decoys(encoding, length, count, [stratum, length, share])
+        counts[stratum] += np.bincount(_levels(randomness(decoys, encoding)), minlength=_FAILED + 1)
+    return [*np.nonzero(counts), counts[counts > 0]]
+
+
+def _histograms(counted: DataFrame) -> np.ndarray:
+    histograms = np.zeros((_N_STRATA, _FAILED + 1))
+    for stratum, level, count in counted.groupBy("stratum", "level").agg(F.sum("count")).collect():
+        histograms[stratum, level] = count
+    return histograms
+
+
 def _thresholds(candidates: DataFrame, false_discovery_rate: float) -> list[int]:
-    """Each stratum's last accepted level. A token counts once, and only a histogram of fixed size is collected."""
-    # Of the documents that hold a token, a hash chooses the one whose decoys count, however random they look.
-    chosen = F.max_by("decoy_counts", F.xxhash64("decoy_counts")).alias("decoy_counts")
-    tokens = candidates.where(F.col("decoy_counts").isNotNull()).groupBy("token_hash", "stratum", "level").agg(chosen)
-    cells = tokens.select("stratum", "level", F.posexplode("decoy_counts").alias("cell", "decoys"))
-    counts = cells.groupBy("stratum", "cell").agg(F.count_if(F.col("level") == F.col("cell")), F.sum("decoys"))
-    histograms = defaultdict(lambda: np.zeros((2, _FAILED + 1)))
-    for stratum, level, n_tokens, n_decoys in counts.collect():
-        histograms[stratum][:, level] = n_tokens, n_decoys
-    return [last_accepted_level(*histograms[stratum], false_discovery_rate) for stratum in range(_N_STRATA)]
+    """Each stratum's last accepted level. A token counts once, and only histograms of fixed size are collected.
+
+    The rarer random tokens are in a stratum, the smaller the p-values that they need, and the more decoys it draws.
+    """
+    length = (F.col("end") - F.col("start")).alias("length")
+    distinct = candidates.select("token_hash", "stratum", "level", length).distinct()
+    counted = stage(distinct.groupBy("stratum", "level", "length").count())
+    tokens = _histograms(counted)
+    # Nine in ten keys, but few names, lie within the first decade of levels. A lone key gets twice what it takes.
+    n_keys = np.maximum(tokens[:, :_LEVELS_PER_DECADE].sum(axis=1), _SPARE_DECOYS / 2)
+    per_token = F.get(F.lit(_SPARE_DECOYS / false_discovery_rate / n_keys), "stratum")
+    at_least = F.get(F.lit(_DECOY_CHARS / np.maximum(tokens.sum(axis=1), 1)), "stratum") / F.col("length")
+
+    hopeful = F.col("stratum").isin(np.flatnonzero(tokens[:, :_FAILED].any(axis=1)).tolist())
+    chance = F.xxhash64("stratum", "length") / 2.0**64 + 0.5
+    total = F.floor(F.sum("count") * F.greatest(per_token, at_least) + chance).alias("total")
+    wanted = counted.where(hopeful).groupBy("stratum", "length").agg(total).where("total > 0")
+    step = F.ceil(_DECOY_CHARS / F.col("length"))
+    shares = wanted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("total") - 1, step)))
+    orders = deal_out(shares.withColumn("total", F.least(step, F.col("total") - F.col("share"))))
+    decoys = _histograms(map_batches(orders, partial(map, _test_decoys), "stratum int, level int, count long"))
+    strata = zip(tokens, decoys)
+    return [last_accepted_level(*stratum, false_discovery_rate / _share_of_names(*stratum)) for stratum in strata]
 
 
 def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -135,7 +160,7 @@ def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
 
     ``rule_spans`` are the assignments, access keys and long hexadecimal strings that ``RULES`` find.
     ``random_tokens`` holds ``start, end, encoding, p_random`` for the tokens that look random, of which about
-    ``false_discovery_rate`` are expected to be prose. ``spans`` holds both by start, the latter as ``random``, so the
+    ``false_discovery_rate`` are expected to be names. ``spans`` holds both by start, the latter as ``random``, so the
     two kinds may overlap. So may the tokens within a path, since a separator there may belong to a key.
 
     Null and empty texts have no spans, and long texts and tokens are tested whole. Copies and repeated rows get the

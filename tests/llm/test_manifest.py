@@ -3,7 +3,6 @@
 import hashlib
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm import jobs

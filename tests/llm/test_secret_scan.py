@@ -1,13 +1,21 @@
 """All passwords and keys here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+import statistics
+import time
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyspark
 import pytest
 
-from sparkwrangle.llm import jobs
+from sparkwrangle.llm import jobs, secret_scan
 from sparkwrangle.llm.randomness import ENCODINGS, infer_encoding, randomness, to_symbols
 from sparkwrangle.llm.secret_scan import find_secrets, last_accepted_level
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows, write_corpus
@@ -114,3 +122,40 @@ def test_thresholds_match_the_procedure_on_single_p_values():
         p_values = [(1 + decoys[: level + 1].sum()) / (1 + decoys.sum()) for level in levels]
         n_found = max((rank for rank, p in enumerate(p_values, 1) if p <= 0.05 * rank / len(levels)), default=0)
         assert (levels <= last_accepted_level(tokens, decoys, 0.05)).sum() == n_found
+
+
+def test_real_names_from_code_are_rarely_taken_for_keys_and_a_key_in_a_url_is_found(spark):
+    code = " ".join(file.read_text() for file in sorted(Path(pyspark.__file__).parent.rglob("*.py")))
+    names = sorted(set(re.findall(r"\b[A-Za-z][a-z]+[A-Z_]\w{17,}\b", code, re.ASCII)))
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(ENCODINGS[name], k=n)) for name in ("base62", "base64url") for n in range(22, 62)]
+    url = f"https://example.com/services/incoming/webhooks/production/{keys[10]}"
+    found = random_tokens(spark, [*names, *keys[:10], url, *keys[11:]])
+    assert len(names) > 500 and keys[10] in found
+    assert len(set(found) & set(keys)) >= 0.9 * len(keys)
+    assert sum(not any(token in key for key in keys) for token in found) <= 0.02 * len(found)
+
+
+def test_a_long_list_of_digests_takes_little_time():
+    digests = "\n".join(hashlib.sha1(bytes(str(i), "ascii")).hexdigest() for i in range(20_000))
+    start = time.process_time()
+    ([tested],) = secret_scan._test_texts(pa.array([digests.encode()]))
+    assert len(tested) == 20_000 and time.process_time() - start < 3
+
+
+def test_the_battery_matches_its_formulas_on_single_tokens():
+    draw, tail = random.Random(6), lambda z: statistics.NormalDist().cdf(-z)
+    for n in range(20, 60):
+        digits = [draw.randrange(10) for _ in range(n)]
+        squares = sum((Counter(digits)[digit] - n / 10) ** 2 / (n / 10) for digit in range(10))
+        mixed, runs = 2 * sum(d > 4 for d in digits) * sum(d < 5 for d in digits), 1
+        runs += sum((a > 4) != (b > 4) for a, b in pairwise(digits))
+        correlation = statistics.correlation(digits, digits[1:] + digits[:1])
+        p_values = [
+            tail(((squares / 9) ** (1 / 3) - 1 + 2 / 81) / math.sqrt(2 / 81)),
+            2 * tail(abs(runs - 1 - mixed / n) / math.sqrt(mixed * (mixed - n) / (n * n * (n - 1)))),
+            2 * tail(abs(correlation * (n - 1) + 1) / math.sqrt(n * (n - 3) / (n + 1))),
+        ]
+        surprise = -math.log(math.prod(p_values))
+        expected = math.prod(p_values) * (1 + surprise + surprise**2 / 2)
+        assert randomness(np.array([digits]), "decimal")[0] == pytest.approx(expected)
