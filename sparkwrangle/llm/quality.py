@@ -75,11 +75,17 @@ def _violations(slopes: np.ndarray, duals: np.ndarray, cost: float) -> np.ndarra
 
 
 def _descend(
-    examples: Sequence[Example], signs: Sequence[int], duals: np.ndarray, weights: np.ndarray, bias: float, cost: float
+    examples: Sequence[Example],
+    signs: Sequence[int],
+    duals: np.ndarray,
+    weights: np.ndarray,
+    bias: float,
+    cost: float,
+    tolerance: float = TOLERANCE,
 ) -> float:
     """Optimises the examples' duals, with the weights that follow from them, in place, and returns the new bias.
 
-    Each step solves exactly for one dual. Those that a bound holds sit out until all others have settled.
+    Each step solves exactly for one dual. Those that a bound holds sit out until the others are ten times better.
     """
     curvatures, slopes = [values @ values + 1 for _, values in examples], np.zeros(len(examples))
     random, active = np.random.default_rng(0), np.arange(len(examples))
@@ -92,12 +98,12 @@ def _descend(
             if step := (optimum - duals[i]) * signs[i]:
                 duals[i], weights[features], bias = optimum, own + step * values, bias + step
         violations = _violations(slopes[active], duals[active], cost)
-        if (worst := violations.max(initial=0)) > TOLERANCE / 3:
-            active = active[violations > -worst]
-        elif len(active) < len(examples):
-            active = np.arange(len(examples))
-        else:
-            return float(bias)
+        worst = violations.max(initial=0)
+        if len(active) == len(examples):
+            if worst <= tolerance:
+                return float(bias)
+            goal = max(worst / 10, tolerance)
+        active = active[violations >= 0] if worst > goal else np.arange(len(examples))
 
 
 def dual_coordinate_descent(
@@ -166,11 +172,16 @@ def _next_block(violations: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.sort(in_turn[: np.searchsorted(np.cumsum(sizes[in_turn]), FEATURES_PER_BLOCK) + 1])
 
 
-def _load_block(examples: DataFrame, hashes: np.ndarray, ratios: np.ndarray) -> list[Example]:
+def _load_block(examples: DataFrame, hashes: np.ndarray, ratios: np.ndarray) -> tuple[list[Example], np.ndarray]:
+    """The examples, and the features that they use. These are numbered anew, commonest first, to stay in the cache."""
     listed = F.expr(f"text_hash IN ({', '.join(f'{value}L' for value in hashes.tolist())})")
     rows, features = _entries(examples.where(listed).toArrow().sort_by("text_hash")["features"].combine_chunks())
-    cuts = np.searchsorted(rows, np.arange(1, len(hashes)))
-    return list(zip(np.split(features.astype(np.intp), cuts), np.split(_scaled(rows, features, ratios), cuts)))
+    telling = ratios[features] != 0
+    rows, features = rows[telling], features[telling]
+    uses, cuts = np.bincount(features, minlength=N_FEATURES), np.searchsorted(rows, np.arange(1, len(hashes)))
+    used, numbers = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)], np.zeros(N_FEATURES, np.intp)
+    numbers[used] = np.arange(len(used))
+    return list(zip(np.split(numbers[features], cuts), np.split(_scaled(rows, features, ratios), cuts))), used
 
 
 def _fit(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
@@ -181,9 +192,13 @@ def _fit(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
     weights, model = np.zeros(N_FEATURES), QualityModel(ratios, np.zeros(N_FEATURES, np.float32))
     while (violations := _violations(signs * margins - 1, duals, cost)).max(initial=0) > TOLERANCE:
         block = _next_block(violations, sizes)
-        own_duals, vectors = duals[block], _load_block(examples, hashes[block], ratios)
-        bias = _descend(vectors, signs[block].tolist(), own_duals, weights, model.bias, cost)
-        duals[block], model = own_duals, QualityModel(ratios, weights.astype(np.float32), bias)
+        vectors, used = _load_block(examples, hashes[block], ratios)
+        # While other examples are far off, a block's exact optimum would only be undone by the next.
+        tolerance = max(TOLERANCE / 2, violations.max() / 50 * (len(block) < len(duals)))
+        own_duals, own_weights = duals[block], weights[used]
+        bias = _descend(vectors, signs[block].tolist(), own_duals, own_weights, model.bias, cost, tolerance)
+        duals[block], weights[used] = own_duals, own_weights
+        model = QualityModel(ratios, weights.astype(np.float32), bias)
         margins = _margins(model, examples)["margin"].to_numpy()
         log.info("fitted a block of %d of %d examples; %d support the model", len(block), len(duals), sum(duals > 0))
     return model
