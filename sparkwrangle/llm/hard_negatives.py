@@ -42,6 +42,8 @@ MAX_CLUSTERS = 512
 # These size the tasks: the components in a block of anchors, and those in a stripe of candidates.
 BLOCK_COMPONENTS = 2**23
 STRIPE_COMPONENTS = 2**26
+# Beyond so many pairs of a block and a stripe, each task works through several.
+MAX_TASKS = 2**17
 # An anchor's results take about as much memory as so many more components.
 _RESULT_COMPONENTS = 32
 
@@ -79,12 +81,12 @@ def _cluster_anchors(anchors: DataFrame, n_anchors: int, width: int) -> DataFram
     return stage(map_batches(anchors, partial(map, assign), "id long, label long, vector array<long>, cluster int"))
 
 
-def _block_number(clustered: DataFrame, n_anchors: int, n_blocks: int) -> Column:
+def _block_number(clustered: DataFrame, n_blocks: int) -> Column:
     """Lines the anchors up by cluster, and within it by a hash, and cuts that line into equal blocks."""
     counted = dict(clustered.groupBy("cluster").count().collect())
     sizes = np.array([counted.get(cluster, 0) for cluster in range(max(counted) + 1)])
     start, size = (F.get(F.lit(values), F.col("cluster")) for values in (np.cumsum(sizes) - sizes, sizes))
-    return F.floor((start + F.pmod(F.xxhash64("id"), size)) / ceil_div(n_anchors, n_blocks))
+    return F.floor((start + F.pmod(F.xxhash64("id"), size)) / ceil_div(int(sizes.sum()), n_blocks))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -135,7 +137,7 @@ class _Index:
         self._n_blocks = ceil_div(n_anchors * width, BLOCK_COMPONENTS)
         self._n_stripes = max(ceil_div(seen.get["components"], STRIPE_COMPONENTS), ceil_div(cores, self._n_blocks))
         clustered = _cluster_anchors(self._anchors, n_anchors, width)
-        self._anchors = clustered.withColumn("block", _block_number(clustered, n_anchors, self._n_blocks))
+        self._anchors = clustered.withColumn("block", _block_number(clustered, self._n_blocks))
 
     def search(self, bands: DataFrame | None, k: int, same_label: bool) -> DataFrame:
         """``anchor_id, band, rank, id, score`` for the ``k`` best rows in each of ``id, bands``, or of any score."""
@@ -151,9 +153,10 @@ class _Index:
         stripe = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(self._n_stripes))
         pages = self._pages.withColumn("stripe", stripe).withColumn("block", each_of(self._n_blocks))
         both = anchors.withColumn("stripe", each_of(self._n_stripes)).unionByName(pages, allowMissingColumns=True)
+        n_tasks = min(self._n_blocks * self._n_stripes, MAX_TASKS)
         cells = (
             both.withColumn("cell", F.col("block") * self._n_stripes + F.col("stripe"))
-            .repartitionById(self._n_blocks * self._n_stripes, F.col("cell").cast("int"))
+            .repartitionById(n_tasks, (F.col("cell") % n_tasks).cast("int"))
             .withColumn("turn", 2 * F.col("cell") + F.isnotnull("matrix").cast("int"))
             .sortWithinPartitions("turn")
         )

@@ -143,7 +143,7 @@ class Manifest:
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         in_runs = leaves.withColumn("index", F.expr(f"position div {self.fan_out}"))
         proof = F.concat(_segment((F.col("position") % self.fan_out).cast("int")), "segment")
-        return in_runs.join(self.runs.hint("merge"), ["tree", "index"]).withColumn("proof", proof)
+        return join_lookup(in_runs, self.runs, ["tree", "index"], "inner").withColumn("proof", proof)
 
     def proofs(self) -> DataFrame:
         """``doc_id, leaf, subroot, root, proof`` for every row of the corpus."""
