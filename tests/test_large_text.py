@@ -94,6 +94,14 @@ def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, caplog, r
     assert "2 fields begin with an unclosed quote" in caplog.text
 
 
+def test_stray_quotes_that_pair_up_are_reported_and_can_be_kept_apart(spark, tmp_path, caplog):
+    path = fill(tmp_path, {"a.csv": '\nid,size\n1,"5 inch\n2,six\n3,7"\n4,"a,b"\n'})
+    assert sources.read_sheet_export(spark, path).count() == 2 and "lines that look like records" in caplog.text
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "8"}):
+        table = sources.read_sheet_export(spark, path, "ic", multiline=False)
+    assert_rows(table, [(1, '"5 inch'), (2, "six"), (3, '7"'), (4, "a,b")])
+
+
 LAYOUTS = {
     "name;cost, rub, net\na;1\nb;2\n": (";", [], ["name", "cost, rub, net"]),
     "name;cost, rub, net\n": (";", [], ["name", "cost, rub, net"]),
