@@ -34,12 +34,19 @@ def _partition_of(bound: dt.date, shift: dt.timedelta, unit: str) -> str:
     return moment.date().replace(**first_day).isoformat()
 
 
-def _scan_folders(table: FolderTable, partitioning: TimePartitioning, first: str, last: str) -> DataFrame:
-    """Names the folders, because Spark would list the files of all partitions before it pruned any."""
-    folders = [name for name in table.partition_folders() if first <= (partition_value(name) or "") <= last]
-    schema = partitioning.add_to(table.spark.createDataFrame([], table.data_schema())).schema
-    reader = table.spark.read.schema(schema).option("basePath", table.path)
-    return reader.parquet(*(f"{table.path}/{name}" for name in folders))
+def _partition_range(start: dt.date | None, end: dt.date | None, unit: str, margin: dt.timedelta) -> tuple[str, str]:
+    first = _partition_of(start or dt.datetime.min, -margin, unit)
+    return first, _partition_of(end or dt.datetime.max, margin - _TICK, unit)
+
+
+def _scan(table: FolderTable | CatalogTable, partitioning: TimePartitioning, first: str, last: str) -> DataFrame:
+    """Names the folders of a folder table, because Spark would list the files of all before it pruned any."""
+    if isinstance(table, CatalogTable):
+        return table.read()
+    folders = (name for name in table.partition_folders() if first <= (partition_value(name) or "") <= last)
+    paths, spark = [f"{table.path}/{name}" for name in folders], table.spark
+    like = spark.read.parquet(paths[0]) if paths else spark.createDataFrame([], table.data_schema())
+    return spark.read.schema(partitioning.add_to(like).schema).option("basePath", table.path).parquet(*paths)
 
 
 def read_time_range(
@@ -55,11 +62,11 @@ def read_time_range(
     partitioning = table.partitioning()
     if partitioning is None:
         raise ValueError(f"{source} is not a time-partitioned table")
-    is_zoned = isinstance(table.data_schema()[partitioning.column].dataType, T.TimestampType)
-    margin = _ZONE_SPREAD if is_zoned else dt.timedelta()
-    first = _partition_of(start or dt.datetime.min, -margin, partitioning.unit)
-    last = _partition_of(end or dt.datetime.max, margin - _TICK, partitioning.unit)
-    rows = _scan_folders(table, partitioning, first, last) if isinstance(table, FolderTable) else table.read()
+    first, last = _partition_range(start, end, partitioning.unit, dt.timedelta())
+    rows = _scan(table, partitioning, first, last)
+    if is_zoned := isinstance(rows.schema[partitioning.column].dataType, T.TimestampType):
+        first, last = _partition_range(start, end, partitioning.unit, _ZONE_SPREAD)
+        rows = _scan(table, partitioning, first, last)
 
     def moment(bound: dt.date) -> Column:
         return F.lit(_as_moment(bound).isoformat()).cast("timestamp_ltz" if is_zoned else "timestamp_ntz")

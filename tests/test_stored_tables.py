@@ -153,6 +153,9 @@ TIMES = [moment("2022-12-30") + dt.timedelta(hours=5 * n) for n in range(24)]
 def test_a_time_range_opens_only_its_partitions(spark, tmp_path, unit, start, end, opened):
     times = frame(spark, "at timestamp_ntz", [(time,) for time in [*TIMES, None]])
     sinks.write_time_partitioned(times, str(tmp_path / "t"), unit, "at")
+    for file in files_below(tmp_path) if opened else ():
+        if file.parent.name.partition("=")[2] not in opened:
+            file.write_text("corrupted for the test, so that opening it would fail")
     rows = sinks.read_time_range(spark, str(tmp_path / "t"), start, end)
     assert_rows(rows, [(time,) for time in TIMES if str(start or "0") <= str(time) < str(end or "9")])
     assert {Path(file).parent.name.partition("=")[2] for file in rows.inputFiles()} == opened
