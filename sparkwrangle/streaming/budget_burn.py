@@ -15,7 +15,7 @@ from sparkwrangle.sinks.versioned import AccumulatingTable, month_partition
 from sparkwrangle.streaming.batches import start_batches
 
 _MONTH = ["project_id", "spend_month"]
-# Stored figures are sorted by a hash of their campaign, so a batch's scan can skip those of most other campaigns.
+# Stored figures are sorted by day and by a hash of their campaign, so a batch's scan skips all but those near its own.
 _BUCKETS = 1_024
 
 
@@ -27,13 +27,19 @@ def _totals(spark: SparkSession, out_dir: str) -> AccumulatingTable:
     return AccumulatingTable(spark, f"{out_dir}/burn", _add_up)
 
 
-def _earlier_versions(figures: AccumulatingTable, arrived: DataFrame) -> DataFrame:
-    """What earlier batches said about the figures that arrived. Only their months and buckets are read."""
-    if not figures.exists():
+def _nearby_figures(figures: AccumulatingTable, arrived: DataFrame) -> DataFrame:
+    """The stored figures of the days and buckets that arrived. However many campaigns report, no other day is read."""
+    wanted = month_partition(F.col("stat_day")), F.unix_date("stat_day"), F.col("bucket")
+    months, days, buckets = arrived.agg(*map(F.collect_set, wanted)).first()
+    if not days or not figures.exists():
         return arrived.limit(0)
-    months, buckets = arrived.agg(F.collect_set(month_partition(F.col("stat_day"))), F.collect_set("bucket")).first()
-    in_buckets = F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
-    earlier = figures.deltas(months).where(in_buckets)
+    on_days = F.expr(f"stat_day IN ({', '.join(f'date_from_unix_date({day})' for day in days)})")
+    return figures.deltas(months).where(on_days & F.expr(f"bucket IN ({', '.join(map(str, buckets))})"))
+
+
+def _earlier_versions(figures: AccumulatingTable, arrived: DataFrame) -> DataFrame:
+    """What earlier batches said about the figures that arrived."""
+    earlier = _nearby_figures(figures, arrived)
     return earlier.join(arrived, [earlier[name].eqNullSafe(arrived[name]) for name in STAT_KEY], "left_semi")
 
 
@@ -53,8 +59,8 @@ def follow_budget_burn(stats: DataFrame, plans: DataFrame, out_dir: str, *, ever
     difference from the stored ``figures``, and then joins those. What it writes grows with the batch, not the history.
     """
     spark = stats.sparkSession
-    by_month = month_partition(F.col("stat_day"))
-    figures = AccumulatingTable(spark, f"{out_dir}/figures", latest_versions, partition=by_month, sort_by=["bucket"])
+    layout = {"partition": month_partition(F.col("stat_day")), "sort_by": ["stat_day", "bucket"]}
+    figures = AccumulatingTable(spark, f"{out_dir}/figures", latest_versions, **layout)
     publish(monthly_budgets(plans, "project_id").withColumnRenamed("month", "spend_month"), f"{out_dir}/budgets")
 
     def store(batch: DataFrame, batch_id: int) -> None:

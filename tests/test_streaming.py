@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 from sparkwrangle import streaming
 from sparkwrangle.sinks import versioned
 from sparkwrangle.sources.tables import SCHEMAS
-from tests.support import arrow_table, assert_rows, day, frame, moment
+from sparkwrangle.streaming import budget_burn
+from tests.support import arrow_table, assert_rows, day, frame, moment, physical_plan
 
 JANUARY, FEBRUARY, MARCH = moment("2023-01-10"), moment("2023-02-10"), moment("2023-03-10")
 
@@ -145,3 +146,18 @@ def test_restatements_stay_right_while_small_batches_are_merged(spark, tmp_path,
     assert_rows(streaming.read_budget_burn(spark, str(out)).select("spend"), [(10**5 + 10**6,)])
     # Deltas this small have one of two orders of size, and at most two of each are left unmerged.
     assert len(versioned.AccumulatingTable(spark, f"{out}/figures", None).deltas().inputFiles()) <= 4
+
+
+def test_a_batch_of_many_campaigns_reads_no_more_as_the_month_fills(spark, tmp_path, monkeypatch):
+    nearby, scans = budget_burn._nearby_figures, []
+    monkeypatch.setattr(budget_burn, "_nearby_figures", lambda *given: scans.append(nearby(*given)) or scans[-1])
+    (tmp_path / "landing").mkdir()
+    for today in range(2, 6):
+        version = {"row_id": today, "spend": str(today), "loaded_at": MARCH}
+        days = [version | {"stat_date": f"2023-01-{date}"} for date in (today - 1, today)]
+        figures = [figure | {"campaign_id": campaign} for figure in days for campaign in range(5_000)]
+        pq.write_table(arrow_table("ad_stats", figures), tmp_path / "landing" / f"{today}.parquet")
+    stats = streaming.read_landing_folder(spark, str(tmp_path / "landing"), "ad_stats", files_per_batch=1)
+    streaming.follow_budget_burn(stats, frame(spark, SCHEMAS["media_plans"], []), str(tmp_path)).awaitTermination()
+    assert_rows(streaming.read_budget_burn(spark, str(tmp_path)).select("spend"), [(5_000 * (2 + 3 + 4 + 5 + 5),)])
+    assert [scan.count() for scan in scans[1:]] == [5_000] * 3 and "In(stat_day" in physical_plan(scans[-1])
