@@ -56,7 +56,8 @@ def load_rules(table: DataFrame, rule_set: str) -> list[Rule]:
 
 
 def _text_sql(text: str) -> str:
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+    """A plain literal is planned much faster, but how backslashes and dollars are read in one depends on settings."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)" if set(text) & set("'\\$") else f"'{text}'"
 
 
 def _in_runs(rules: Sequence[Rule], size: int) -> list[Sequence[Rule]]:
