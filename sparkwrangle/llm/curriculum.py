@@ -13,14 +13,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwrangle.functions.columns import named
+from sparkwrangle.functions.json_records import to_json_text
 from sparkwrangle.llm.documents import (
     DOCUMENT_KEY,
     WORD,
     document_key,
     stage,
     stage_numbered,
+    whole_row,
     whole_text,
-    with_input_row,
 )
 from sparkwrangle.operators.joins import join_lookup
 
@@ -29,18 +31,19 @@ _SLICES_PER_TASK = 4
 _ORDER = ("moment", "doc_id", "row_hash", "copy", "epoch")
 
 
-def _row_hash() -> Column:
-    """Tells apart rows that differ in id, text or source. Unlike a plain hash, it also tells null from absent."""
-    return F.xxhash64(*document_key(), F.col("doc_id").isNull(), F.col("source"), F.col("source").isNull())
+def _row_hash(docs: DataFrame) -> Column:
+    """Tells apart rows that differ in any column. Unlike a plain hash, it also tells null from absent."""
+    others = to_json_text(F.struct(*(named(name) for name in docs.columns if name != "text")))
+    return F.xxhash64(whole_text(), others).alias("row_hash")
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """A working table ``doc_id, text_hash, row_hash, source, size, row_id``. The size is a text's number of words.
 
-    A null text has none, and a long one is counted to its end. Other columns are ignored.
+    A null text has none, and a long one is counted to its end. Other columns only go into the hash.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    return stage_numbered(docs.select(*document_key(), _row_hash().alias("row_hash"), "source", size.alias("size")))
+    return stage_numbered(docs.select(*document_key(), _row_hash(docs), "source", size.alias("size")))
 
 
 def _running_integral(weights: Column) -> Column:
@@ -160,7 +163,11 @@ def training_stream(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` in the order of a plan, once per showing, with its ``epoch``, ``words`` and ``moment``.
 
     These three replace input columns of the same names. Texts stay whole; a reader stops after ``words`` of them.
-    Rows that agree in id, text and source are all shown with the other columns of one of them.
+    Every row keeps its own other columns, even beside one with the same id, text and source.
     """
-    shown = with_input_row(plan.where(F.col("words") > 0), docs.drop("epoch", "words", "moment"), "source")
+    # Choosing one of equal rows and joining share a shuffle, because the key is a single column.
+    key = F.concat_ws(" ", "text_hash", "row_hash").alias("key")
+    rows = docs.select(*document_key(), _row_hash(docs), whole_row(docs.drop("epoch", "words", "moment")))
+    distinct = rows.groupBy(key).agg(F.first("row").alias("row"))
+    shown = plan.where(F.col("words") > 0).select("*", key).join(distinct.hint("merge"), "key")
     return _in_training_order(shown).select("row.*", "epoch", "words", "moment")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import named
 from sparkwrangle.operators.joins import join_lookup
 from sparkwrangle.session import changed_settings
-from sparkwrangle.storage import materialize
+from sparkwrangle.storage import materialize, temporaries_released, temporary_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Names a document in every scan of its table, even where ids repeat or are null.
@@ -55,14 +57,27 @@ def stage(df: DataFrame, *, rows_per_group: int | None = None) -> DataFrame:
         return materialize(df, rows_per_group=rows_per_group)
 
 
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stages what a function returns, and at once removes the working tables that it needed on the way."""
+    path = temporary_folder(spark, "stage")
+    with temporaries_released(spark), changed_settings(spark, _STAGE_SETTINGS):
+        result = compute()
+        result.write.mode("append").parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def stage_numbered(df: DataFrame) -> DataFrame:
     """``stage`` with a unique ``row_id``. Once written, it stays the same whichever tasks are run again."""
     return stage(df.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def _packed_rows(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id, text_hash, *more, row``. Inside the struct ``row``, the input's names can't clash with any others."""
-    return docs.select(*document_key(), *more, F.struct(*map(named, docs.columns)).alias("row"))
+def whole_row(docs: DataFrame) -> Column:
+    """The struct ``row``, inside which the input's names can't clash with any others."""
+    return F.struct(*map(named, docs.columns)).alias("row")
+
+
+def _packed_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(*document_key(), whole_row(docs))
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -72,18 +87,18 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return marked.where(F.col("unwanted").isNull()).select("row.*")
 
 
-def with_input_row(wanted: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
-    """Adds to rows with a document key, and ``more`` columns of ``docs``, the one ``row`` of ``docs`` that they name.
+def keep_documents_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row for each document key that is ``kept`` in the decisions, of which there is one per input row.
 
-    Of several such rows, the other columns choose one. The key is a single text, so that choosing and joining share
-    one shuffle of the documents.
+    Only the keys that go or repeat are looked up, so if they are few, no text is shuffled but that of repeated rows.
+    Of those, the other columns choose one.
     """
-    key = F.concat_ws(" ", "text_hash", F.to_json(F.struct("doc_id", *more))).alias("key")
+    by_key = decisions.groupBy(*DOCUMENT_KEY).agg(F.some("kept").alias("kept"), F.count("*").alias("n_rows"))
+    marks = stage(by_key.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows"))
+    marked = join_lookup(_packed_rows(docs), marks, DOCUMENT_KEY, null_safe=True)
+    single = marked.where(F.isnull("kept")).select("row.*")
+    if marks.where("kept").isEmpty():
+        return single
+    repeated = join_lookup(_packed_rows(docs), marks.where("kept"), DOCUMENT_KEY, "inner", null_safe=True)
     others = F.to_json(F.struct(*(F.col("row")[name] for name in docs.columns if name != "text")))
-    single = _packed_rows(docs, *more).groupBy(key).agg(F.min_by("row", others).alias("row"))
-    return wanted.select("*", key).join(single.hint("merge"), "key")
-
-
-def keep_documents_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each of the distinct, wanted document keys."""
-    return with_input_row(wanted.select(*DOCUMENT_KEY), docs).select("row.*")
+    return single.union(repeated.groupBy(*DOCUMENT_KEY).agg(F.min_by("row", others).alias("row")).select("row.*"))

@@ -121,4 +121,4 @@ def find_exact_copies(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> Da
 
 def drop_exact_copies(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return keep_documents_once(docs, find_exact_copies(docs, chunker).where("kept"))
+    return keep_documents_once(docs, find_exact_copies(docs, chunker))

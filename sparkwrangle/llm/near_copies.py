@@ -177,5 +177,4 @@ def find_near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: i
 
 def drop_near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The one row of each component that ``find_near_copies`` keeps, with all its columns."""
-    found = find_near_copies(docs, shingle_words=shingle_words, max_distance=max_distance)
-    return keep_documents_once(docs, found.where("kept"))
+    return keep_documents_once(docs, find_near_copies(docs, shingle_words=shingle_words, max_distance=max_distance))

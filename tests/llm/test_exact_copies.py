@@ -1,3 +1,7 @@
+import hashlib
+import random
+from collections import defaultdict
+
 import duckdb
 import pytest
 
@@ -41,10 +45,23 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a b", "y"), (1, "a b", "x"), (1, "a b", "x"), (0, "ab", "z"), (None, None, None)])
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert physical_plan(kept).count(") Exchange") == 2, "one shuffle for the documents and one for the decisions"
+    assert physical_plan(kept).count(") Exchange") == 1, "only the repeated rows are shuffled"
     assert_rows(kept.select("doc_id", "text", "source", "row"), [(1, "a b", "x", "row"), (None, None, None, "row")])
 
 
 def test_chunks_are_bounded_on_periodic_text():
     chunks = Chunker(mean_bytes=64).cut(b"ab" * 50_000)
     assert max(map(len, chunks)) <= 512 and len(chunks) < 250
+
+
+def test_groups_match_plain_python_and_dropping_shuffles_no_text(spark):
+    draw, groups = random.Random(1), defaultdict(list)
+    passages = [prose(seed, 400) for seed in range(3)]
+    rows = [(i, draw.choice(["", " ", "\n\t"]).join(draw.choices(passages, k=i % 4))) for i in range(150)]
+    for doc_id, text in sorted(rows, key=lambda row: -len(row[1])):
+        groups[hashlib.sha256("".join(text.split()).encode()).hexdigest()].append(doc_id)
+    expected = [(i, ids[0], len(ids), i == ids[0], digest) for digest, ids in groups.items() for i in ids]
+    assert_rows(find_exact_copies(documents(spark, rows)).drop("text_hash"), expected)
+    kept = drop_exact_copies(documents(spark, rows))
+    assert ") Exchange" not in physical_plan(kept)
+    assert_rows(kept.select("doc_id"), [(ids[0],) for ids in groups.values()])

@@ -1,12 +1,14 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from sparkwrangle.llm import jobs
+from sparkwrangle.llm.documents import stage_alone
 from sparkwrangle.session import changed_settings
-from tests.llm.corpus import odd_documents, prose, write_corpus
-from tests.support import NO_BROADCAST
+from tests.llm.corpus import documents, odd_documents, prose, write_corpus
+from tests.support import NO_BROADCAST, frame
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -54,3 +56,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     result = job(spark, write_corpus(tmp_path))
     assert result.columns[0] in ("doc_id", "page_id") and result.collect() == []
+
+
+def test_mixing_keeps_each_rows_own_columns_but_those_that_it_adds(spark):
+    rows = [(1, prose(1), "a", url, "mine") for url in ("x", "y")]
+    docs = frame(spark, "doc_id long, text string, source string, url string, epoch string", rows)
+    stream = corpus_pipeline.mix_sources(spark, docs, "")
+    assert stream.columns == ["doc_id", "text", "source", "url", "epoch", "words", "moment"]
+    assert sorted(row.url for row in stream.collect() if row.epoch == 0) == ["x", "y"]
+
+
+def test_a_stage_leaves_only_its_result_behind(spark):
+    scratch, docs = Path(spark.conf.get("spark.checkpoint.dir")), documents(spark, [(1, "a"), (2, "a")])
+    before = set(scratch.glob("*"))
+    kept = stage_alone(spark, lambda: corpus_pipeline.remove_exact_copies(spark, docs, ""))
+    assert len(set(scratch.glob("*")) - before) == 1 and kept.count() == 1
