@@ -7,11 +7,13 @@ texts are read whole, other values may be null, and an empty input gives an empt
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwrangle.llm.curriculum import training_stream
 from sparkwrangle.llm.decontamination import drop_contaminated
-from sparkwrangle.llm.documents import read_corpus_table, stage
+from sparkwrangle.llm.documents import read_corpus_table, stage_alone
 from sparkwrangle.llm.exact_copies import drop_exact_copies
 from sparkwrangle.llm.jobs import learn_quality, plan_standard_mix
 from sparkwrangle.llm.near_copies import drop_near_copies
@@ -39,7 +41,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, once per showing, with ``epoch, words, moment``. Blank ones are never shown."""
+    """The documents in training order, once per showing, with ``epoch, words, moment``.
+
+    These three replace input columns of the same names. Blank documents are never shown, and repeated rows are
+    separate documents, each with its own other columns.
+    """
     return training_stream(docs, plan_standard_mix(docs))
 
 
@@ -55,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for number, (_, apply) in enumerate(STAGES):
-        docs = apply(spark, stage(docs) if number else docs, sf_dir)
-    return docs
+    *filters, (_, mix) = STAGES
+    for _, apply in filters:
+        docs = stage_alone(spark, partial(apply, spark, docs, sf_dir))
+    return mix(spark, docs, sf_dir)
