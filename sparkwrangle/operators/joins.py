@@ -38,6 +38,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def fits_broadcast(spark: SparkSession, size: TableSize) -> bool:
+    return size.bytes + size.rows * _HASH_TABLE_BYTES_PER_ROW <= _broadcast_limit(spark)
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The salts that the most frequent keys in a sample need, by hash. Missing one costs balance, never rows."""
     needed = F.least(F.ceil(F.count("*") / SAMPLE_FRACTION / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("salts")
@@ -73,8 +77,7 @@ def join_lookup(
         named(name).eqNullSafe(F.col(alias)) if null_safe else named(name) == F.col(alias)
         for name, alias in zip(on, aliases)
     ]
-    size = lookup_size or measure(lookup)
-    if size.bytes + size.rows * _HASH_TABLE_BYTES_PER_ROW <= _broadcast_limit(facts.sparkSession):
+    if fits_broadcast(facts.sparkSession, lookup_size or measure(lookup)):
         return facts.join(F.broadcast(lookup), matches, how).drop(*aliases)
 
     # The merge hints keep Spark from broadcasting after all: its estimates overlook compression and exploded rows.
