@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.llm.alignment import LeakRule, Passage, best_leak
 from sparkwrangle.llm.batches import Columns, bounded, lists_by_row, map_batches, ranges, run_starts
+from sparkwrangle.llm.bloom import BloomFilter
 from sparkwrangle.llm.documents import (
     DOCUMENT_KEY,
     document_key,
@@ -36,10 +37,7 @@ from sparkwrangle.operators.rows import deal_out
 log = logging.getLogger(__name__)
 
 DEFAULT_RULE = LeakRule()
-# The filter takes 16 MB at most. With more windows than it is made for, it only passes more on to the join.
-MAX_FILTER_BITS = 2**27
 _FILTER_BITS_PER_WINDOW = 256
-_PROBE_SHIFTS = (0, 18, 37)
 _SEED = ["templated", "window"]
 _TOKENS = "templated boolean, kinds array<tinyint>, values array<long>"
 
@@ -104,27 +102,13 @@ def _seeds(forms: DataFrame) -> DataFrame:
     return placed.where("own.sharing = fewest").selectExpr("templated", "form", "at", "own.windows AS window")
 
 
-def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
-    n_bits = min(MAX_FILTER_BITS, 2 ** (_FILTER_BITS_PER_WINDOW * (n_windows + 1)).bit_length())
-    probes = F.array(*(F.shiftrightunsigned("window", shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS))
-    bits = windows.select(F.explode(probes).alias("bit"))
-    mask = F.expr("shiftleft(1L, int(bit % 64))")
-    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
-    table, bloom = words.toArrow(), np.zeros(n_bits // 64, "<i8")
-    bloom[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return bloom.view(np.uint8)
-
-
-def _passing_windows(tokens: Tokens, widths: Sequence[int], bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passing_windows(tokens: Tokens, widths: Sequence[int], bloom: BloomFilter) -> tuple[np.ndarray, np.ndarray]:
     """The ascending starts and the hashes of the windows that may be seeds."""
     found = [np.zeros((2, 0), np.int64)]
     for width in widths:
         starts, hashes = tokens.windows(width)
-        for shift in _PROBE_SHIFTS:
-            bits = (hashes >> shift).view(np.int64) & (8 * len(bloom) - 1)
-            passing = np.flatnonzero(bloom[bits >> 3] >> (bits & 7) & 1)
-            starts, hashes = starts[passing], hashes[passing]
-        found.append(np.stack([starts, hashes.view(np.int64)]))
+        passing = bloom.passing(hashes)
+        found.append(np.stack([starts[passing], hashes[passing].view(np.int64)]))
     starts, hashes = np.concatenate(found, axis=1)
     return np.sort(starts), hashes[np.argsort(starts)]
 
@@ -167,7 +151,8 @@ def _comparisons(docs: DataFrame, forms: DataFrame, canonicaliser: Canonicaliser
     width, size = F.size("kinds") - F.size("windows") + 1, F.size("kinds")
     totals = forms.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size)), F.collect_set(width))
     n_tokens, longest, widths = totals.first()
-    sift = partial(_passing_windows, widths=widths, bloom=_bloom_filter(_seeds(forms), n_tokens))
+    bloom = BloomFilter.of(_seeds(forms), F.col("window"), _FILTER_BITS_PER_WINDOW * n_tokens)
+    sift = partial(_passing_windows, widths=widths, bloom=bloom)
     cut = partial(_suspect_passages, canonicaliser=canonicaliser, sift=sift, reach=2 * (longest + rule.window))
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     schema = f"doc_id long, text_hash long, {_TOKENS}, seeds array<struct<window: long, place: long>>"

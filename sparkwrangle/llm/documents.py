@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.columns import named
-from sparkwrangle.operators.joins import join_lookup
+from sparkwrangle.llm.bloom import BloomFilter
+from sparkwrangle.operators.joins import fits_broadcast, join_lookup
+from sparkwrangle.operators.sizing import measure
 from sparkwrangle.session import changed_settings
 from sparkwrangle.storage import materialize, temporaries_released, temporary_folder
 
@@ -16,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Names a document in every scan of its table, even where ids repeat or are null.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_FILTER_BITS_PER_KEY = 16
 _STAGE_SETTINGS = {
     # Once a table is written, nothing needs the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -80,23 +83,36 @@ def _packed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), whole_row(docs))
 
 
+def _without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leaves out stored, distinct keys. If they are too many to broadcast, only rows that may have one are joined."""
+    marks = keys.select(*DOCUMENT_KEY, F.lit(True).alias("unwanted"))
+    spark, size = docs.sparkSession, measure(marks)
+
+    def unmarked(rows: DataFrame) -> DataFrame:
+        marked = join_lookup(_packed_rows(rows), marks, DOCUMENT_KEY, null_safe=True, lookup_size=size)
+        return marked.where(F.col("unwanted").isNull()).select("row.*")
+
+    if fits_broadcast(spark, size):
+        return unmarked(docs)
+    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
+    is_suspect = BloomFilter.of(marks, id_hash, _FILTER_BITS_PER_KEY * size.rows).may_hold(spark, id_hash)
+    return docs.where(~is_suspect).union(unmarked(docs.where(is_suspect)))
+
+
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose document key isn't among the unwanted ones."""
-    marks = stage(unwanted.select(*DOCUMENT_KEY, F.lit(True).alias("unwanted")).distinct())
-    marked = join_lookup(_packed_rows(docs), marks, DOCUMENT_KEY, null_safe=True)
-    return marked.where(F.col("unwanted").isNull()).select("row.*")
+    return _without_keys(docs, stage(unwanted.select(*DOCUMENT_KEY).distinct()))
 
 
 def keep_documents_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row for each document key that is ``kept`` in the decisions, of which there is one per input row.
 
-    Only the keys that go or repeat are looked up, so if they are few, no text is shuffled but that of repeated rows.
-    Of those, the other columns choose one.
+    Only the keys that go or repeat are looked up, so the texts of other rows aren't shuffled. Of repeated rows, the
+    other columns choose one.
     """
     by_key = decisions.groupBy(*DOCUMENT_KEY).agg(F.some("kept").alias("kept"), F.count("*").alias("n_rows"))
     marks = stage(by_key.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows"))
-    marked = join_lookup(_packed_rows(docs), marks, DOCUMENT_KEY, null_safe=True)
-    single = marked.where(F.isnull("kept")).select("row.*")
+    single = _without_keys(docs, marks)
     if marks.where("kept").isEmpty():
         return single
     repeated = join_lookup(_packed_rows(docs), marks.where("kept"), DOCUMENT_KEY, "inner", null_safe=True)
