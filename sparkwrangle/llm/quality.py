@@ -175,13 +175,14 @@ def _next_block(violations: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _load_block(examples: DataFrame, hashes: np.ndarray, ratios: np.ndarray) -> tuple[list[Example], np.ndarray]:
     """The examples, and the features that they use. These are numbered anew, commonest first, to stay in the cache."""
     listed = F.expr(f"text_hash IN ({', '.join(f'{value}L' for value in hashes.tolist())})")
-    rows, features = _entries(examples.where(listed).toArrow().sort_by("text_hash")["features"].combine_chunks())
-    telling = ratios[features] != 0
-    rows, features = rows[telling], features[telling]
-    uses, cuts = np.bincount(features, minlength=N_FEATURES), np.searchsorted(rows, np.arange(1, len(hashes)))
-    used, numbers = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)], np.zeros(N_FEATURES, np.intp)
+    stored = [row.values.to_numpy() for row in examples.where(listed).toArrow().sort_by("text_hash")["features"]]
+    telling, uses = [features[ratios[features] != 0] for features in stored], np.zeros(N_FEATURES, np.int32)
+    for features in telling:
+        uses[features] += 1
+    used, numbers = np.flatnonzero(uses), np.zeros(N_FEATURES, np.intp)
+    used = used[np.argsort(-uses[used], kind="stable")]
     numbers[used] = np.arange(len(used))
-    return list(zip(np.split(numbers[features], cuts), np.split(_scaled(rows, features, ratios), cuts))), used
+    return [(numbers[features], _scaled(np.zeros_like(features), features, ratios)) for features in telling], used
 
 
 def _fit(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
@@ -198,6 +199,7 @@ def _fit(examples: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
         own_duals, own_weights = duals[block], weights[used]
         bias = _descend(vectors, signs[block].tolist(), own_duals, own_weights, model.bias, cost, tolerance)
         duals[block], weights[used] = own_duals, own_weights
+        del vectors
         model = QualityModel(ratios, weights.astype(np.float32), bias)
         margins = _margins(model, examples)["margin"].to_numpy()
         log.info("fitted a block of %d of %d examples; %d support the model", len(block), len(duals), sum(duals > 0))
