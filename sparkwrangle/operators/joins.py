@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwrangle.functions.columns import named, quote
 from sparkwrangle.operators.rows import check_choice, deal_out
@@ -20,6 +22,8 @@ MAX_HOT_KEYS = 1_000
 ROWS_PER_BLOCK = 32
 MAX_BLOCKS = 1_024
 _HASH_TABLE_BYTES_PER_ROW = 32
+# Sums of floats and collected arrays may differ when a lost task is run again, so only these types choose a salt.
+_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.DatetimeType, T.StringType, T.BinaryType)
 
 
 def _hash_sql(names: Sequence[str]) -> str:
@@ -55,6 +59,22 @@ def _salts_of(names: Sequence[str], hot: Mapping[int, int]) -> Column:
     return F.when(hash_among(names, hot), F.expr(f"map({entries})[{_hash_sql(names)}]")).otherwise(1)
 
 
+def _exact_fields(schema: T.StructType, parent: Column | None = None) -> Iterator[Column]:
+    uses = Counter(name.lower() for name in schema.names)
+    for field in (field for field in schema if uses[field.name.lower()] == 1):
+        value = named(field.name) if parent is None else parent[field.name]
+        if isinstance(field.dataType, T.StructType):
+            yield from _exact_fields(field.dataType, value)
+        elif isinstance(field.dataType, _EXACT_TYPES):
+            yield value
+
+
+def _salt(facts: DataFrame, on: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """A hot fact's values part it from the others in its input partition, and that partition from its copies."""
+    mixed = F.xxhash64(F.lit(0), *_exact_fields(facts.schema)) % 2**32 + F.spark_partition_id()
+    return F.when(hash_among(on, hot), F.pmod(mixed, _salts_of(on, hot)).cast("int")).otherwise(0)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -89,8 +109,7 @@ def join_lookup(
     hashed = {f"{key}_hashed": F.col(key).try_cast(facts.schema[name].dataType) for name, key in zip(on, aliases)}
     last_salt = _salts_of(list(hashed), hot) - 1
     repeated = lookup.withColumns(hashed).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    # Salting by input partition also parts exact copies of a row, and a retried task picks the same salt again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % _salts_of(on, hot))
+    salted = facts.withColumn("_salt", _salt(facts, on, hot))
     joined = salted.join(repeated.hint("merge"), [*matches, F.col("_salt") == F.col("_lookup_salt")], how)
     return joined.drop(*aliases, *hashed, "_salt", "_lookup_salt")
 

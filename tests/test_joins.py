@@ -39,6 +39,17 @@ def test_a_hot_key_is_shared_between_tasks(spark, hot_key, null_safe, matched):
     assert max(task[1] for task in tasks) < 300_000
 
 
+def test_a_hot_key_is_shared_even_if_its_facts_lie_in_one_partition(spark):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key")
+    details = F.struct(F.col("id").alias("a.b")).alias("detail"), F.create_map("id", "id").alias("unhashable")
+    facts = spark.range(900_000).select(key, *details).repartition("key")
+    lookup = spark.range(0, 900_000, 10).select(F.col("id").alias("key"), "id")
+    with changed_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = ops.join_lookup(facts, lookup, ["key"])
+        tasks = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("id")).collect()]
+    assert sum(tasks) == 900_000 and max(tasks) < 300_000
+
+
 def test_link_groups_equal_label_spreading(spark):
     pick = random.Random(6)
     chain = pick.sample(range(-500, 500), 300)
