@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -118,3 +118,14 @@ def narrowest_type(fits: ColumnOrName, among: Iterable[str] = tuple(LITERAL_READ
     """Aggregates ``fitting_types`` to the name of the first type that fits every value, as all do if there is none."""
     shared = F.coalesce(F.bit_and(fits), F.lit(-1))
     return F.coalesce(*(F.when(shared.bitwiseAND(_TYPE_BIT[name]) != 0, name) for name in among))
+
+
+def likeliest_type(counts: Mapping[int, int], max_stray_share: float) -> str:
+    """The first type that fits the most values, given how many have each ``fitting_types``.
+
+    It is ``string`` if more than that share of the values would be left over, or if there are none.
+    """
+    fitting = {name: sum(n for fits, n in counts.items() if fits & bit) for name, bit in _TYPE_BIT.items()}
+    n_values = fitting.pop("string")
+    best = max(fitting, key=fitting.get)
+    return best if fitting[best] and n_values - fitting[best] <= max_stray_share * n_values else "string"

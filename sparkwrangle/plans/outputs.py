@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwrangle.session import run_together
 from sparkwrangle.sinks.tables import publish
+from sparkwrangle.sources.stacking import StackedFiles
 from sparkwrangle.storage import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -27,3 +29,14 @@ def report(findings: DataFrame, path: str) -> int:
     rows = written.get["rows"]
     log.log(logging.WARNING if rows else logging.INFO, "%d findings in %s", rows, path)
     return rows
+
+
+def publish_stacked(stacked: StackedFiles, out_dir: str, table: str) -> DataFrame:
+    """Publishes the rows of stacked files as a table, beside their ``quarantine`` and their ``stray_cells``."""
+    stored, *_ = run_together(
+        stacked.rows.sparkSession,
+        lambda: publish(stacked.rows, f"{out_dir}/{table}"),
+        lambda: report(stacked.rejects, f"{out_dir}/quarantine"),
+        lambda: report(stacked.strays, f"{out_dir}/stray_cells"),
+    )
+    return stored

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.casts import LITERAL_READERS, fitting_types, narrowest_type
-from sparkwrangle.plans.outputs import output_folder, report
+from sparkwrangle.plans.outputs import output_folder, publish_stacked, report
 from sparkwrangle.session import run_together
 from sparkwrangle.sinks.tables import publish
-from sparkwrangle.sources import DelimitedFiles, TextBlocks
+from sparkwrangle.sources import DelimitedFiles, TextBlocks, stack_folder
+from sparkwrangle.sources.encodings import FALLBACK_ENCODING
 from sparkwrangle.storage import materialize
 
 
@@ -54,3 +55,24 @@ def recover_exports(
     )
     fields = (LITERAL_READERS[kind](F.get("values", i)).alias(f"V{i + 1}") for i, kind in sorted(types))
     return records.select("path", "separator", "column_names", "record_no", *fields)
+
+
+def stack_exports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    default_names: str | None = None,
+    decimal_comma: bool = False,
+    max_stray_share: float = 0.01,
+    fallback: str = FALLBACK_ENCODING,
+) -> DataFrame:
+    """Publishes the files below ``data_dir``, whatever their layouts and encodings, as one typed table ``stacked``.
+
+    Columns are matched by name. ``default_names``, separated by commas, are those of files without a header. Total
+    lines, repeated headers and other records that don't fit their file go to ``quarantine``. Up to
+    ``max_stray_share`` of a column's values may miss its type; they are null, and listed in ``stray_cells``.
+    """
+    names = default_names.split(",") if default_names else ()
+    typing = {"decimal_comma": decimal_comma, "max_stray_share": max_stray_share}
+    stacked = stack_folder(spark, data_dir, fallback=fallback, default_names=names, **typing)
+    return publish_stacked(stacked, out_dir, "stacked")

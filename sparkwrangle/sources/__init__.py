@@ -17,12 +17,14 @@ from sparkwrangle.sources.sheets import (
     tab_headers,
 )
 from sparkwrangle.sources.sql import read_sql_query
+from sparkwrangle.sources.stacking import StackedFiles, stack_by_name, stack_folder
 from sparkwrangle.sources.tables import read_table
 
 __all__ = [
     "Database",
     "DelimitedFiles",
     "ExportMirror",
+    "StackedFiles",
     "TextBlocks",
     "convert_to_utf8",
     "detect_encodings",
@@ -46,6 +48,8 @@ __all__ = [
     "save_files",
     "select_file",
     "split_ragged",
+    "stack_by_name",
+    "stack_folder",
     "tab_cells",
     "tab_headers",
 ]
