@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkwrangle.sources.database import Database
+from sparkwrangle.sources.database import Database, read_in_ranges
 
 
 def read_sql_query(
@@ -17,17 +17,23 @@ def read_sql_query(
     tables: Mapping[str, DataFrame] | None = None,
     parameters: Mapping[str, Any] | None = None,
     database: Database | None = None,
+    split_on: str | None = None,
 ) -> DataFrame:
     """The whole result of a query on Spark's catalog or, if one is given, inside a database. Errors are raised.
 
     On Spark, ``tables`` become temporary views of the session and ``parameters`` fill ``:name`` markers.
+
+    A database's result comes over one connection, unless ``split_on`` names an integer column of it. Each of several
+    tasks then runs the query for one range of that column, so the tables must not change meanwhile.
     """
     if not isinstance(sql, str):
         raise TypeError(f"the query must be SQL text, not {type(sql).__name__}")
     if database is not None:
         if tables or parameters:
             raise ValueError("a query that runs inside a database takes neither tables nor parameters")
-        return database.reader(spark).option("query", sql).load()
+        return read_in_ranges(spark, database, f"({sql}\n) query_result", split_on)
+    if split_on is not None:
+        raise ValueError("split_on is for queries that run inside a database; Spark splits its own")
     for name, table in (tables or {}).items():
         table.createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(parameters or {}))
