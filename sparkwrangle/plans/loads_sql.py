@@ -39,3 +39,13 @@ SELECT load_no, project_id, n_columns, count(*) AS n_rows, count(note) AS n_note
 FROM stored
 GROUP BY ALL
 """
+
+CONTACTS_IN_RANGE = """
+SELECT table_name, project_id, count(*) AS n_rows, min(moment) AS first_at, max(moment) AS last_at
+FROM (
+    SELECT 'call_log' AS table_name, project_id, started_at AS moment FROM call_log
+    UNION ALL SELECT 'site_visits', project_id, visited_at FROM site_visits
+)
+WHERE moment >= '2023-01-09 09:00:00' AND moment < '2023-04-01'
+GROUP BY ALL
+"""

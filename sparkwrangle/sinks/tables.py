@@ -190,6 +190,9 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.name}_new_{swap} SET TBLPROPERTIES ('{_PENDING_SWAP}' = '{swap}')")
         self._finish_swap(swap)
 
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")
+
     def _finish_swap(self, swap: str) -> None:
         """Takes the steps of a swap that haven't been taken yet. The mark goes last."""
         new, old, is_there = f"{self.name}_new_{swap}", f"{self.name}_replaced_{swap}", self.spark.catalog.tableExists
@@ -197,8 +200,8 @@ class CatalogTable:
             if is_there(self.name) and is_there(old):
                 raise RuntimeError(f"another writer made {self.name} during a swap; move its rows to {new} and drop it")
             if is_there(self.name):
-                self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {old}")
-            self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")
+                self._rename(self.name, old)
+            self._rename(new, self.name)
         for table in (self.name, old):
             # Not every catalog moves the partitions' locations along with a table's.
             if is_there(table) and CatalogTable(self.spark, table)._partition_columns():

@@ -13,6 +13,7 @@ import pytest
 from sparkwrangle import sinks, storage
 from sparkwrangle.operators.widening import union_versions
 from sparkwrangle.plans.deals import publish_history
+from sparkwrangle.plans.loads import load_catalog_table
 from sparkwrangle.session import changed_settings
 from tests.support import assert_rows, day, frame, moment, physical_plan
 
@@ -137,6 +138,15 @@ def test_a_catalog_replace_that_is_stopped_loses_no_rows_to_the_next_append(spar
     assert table.partitioning() == sinks.TimePartitioning("DAY", "at")
 
 
+def test_an_input_table_is_appended_to_the_catalog_or_replaces_it(spark, odd_dir):
+    def load(**options):
+        return load_catalog_table(spark, odd_dir, "media_plans", "stored_plans", **options).count()
+
+    n_rows = load(unit="YEAR", column="plan_month")
+    assert n_rows > 0 and [load(), load(replace=True)] == [2 * n_rows, n_rows]
+    assert sinks.CatalogTable(spark, "stored_plans").partitioning() == sinks.TimePartitioning("YEAR", "plan_month")
+
+
 TIMES = [moment("2022-12-30") + dt.timedelta(hours=5 * n) for n in range(24)]
 
 
