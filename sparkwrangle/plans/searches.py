@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sparkwrangle import models
 from sparkwrangle import operators as ops
 from sparkwrangle.operators.rows import with_computed
-from sparkwrangle.operators.tagging import first_rule
+from sparkwrangle.operators.tagging import first_rule, text_counts
 from sparkwrangle.sources.tables import read_table
 from sparkwrangle.storage import materialize
 
 _TRIES = ("typed", "retyped")
+# Such words hold nothing that is special in a pattern.
+_KEYWORD_PART = "[a-zа-яё0-9]+"
 
 
 def _words(phrase: str) -> Column:
@@ -47,6 +49,30 @@ def search_rewrites(spark: SparkSession, data_dir: str, min_searches: int = 3) -
     return commonest.where((F.col("n_searches") >= min_searches) & (F.col("share") > 0.5))
 
 
+def popular_keywords(searches: DataFrame, n_keywords: int) -> list[str]:
+    """The pairs of neighbouring words that the most second tries hold, in that order and then by the alphabet."""
+    words = F.regexp_extract_all(F.lower("retyped_phrase"), F.lit(_KEYWORD_PART), 0)
+    phrases = with_computed(text_counts(searches, "retyped_phrase"), "words", words)
+    pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
+    keywords = phrases.select(F.explode(F.array_distinct(F.array_compact(pairs))).alias("keyword"), "n_rows")
+    counted = keywords.groupBy("keyword").agg(F.sum("n_rows").alias("n_rows"))
+    return [row["keyword"] for row in counted.orderBy(F.desc("n_rows"), "keyword").take(n_keywords)]
+
+
+def search_keyword_tags(spark: SparkSession, data_dir: str, n_keywords: int = 1_000) -> DataFrame:
+    """Tags every search with the most popular keyword that it holds, in any case and with any spaces or none.
+
+    The keywords are the ``n_keywords`` commonest word pairs of visitors' second tries, as a bid list would have them.
+    A list this long is indexed, so each search meets only the few patterns whose words it holds.
+    """
+    searches = read_table(spark, data_dir, "site_searches")
+    keywords = popular_keywords(searches, n_keywords)
+    rules = ops.rules_from_patterns(["(?iu)" + keyword.replace(" ", r"\p{Z}*") for keyword in keywords])
+    tagged = ops.first_match(searches.select("search_id", "typed_phrase"), "typed_phrase", rules)
+    keyword = F.get(F.split(F.lit(",".join(keywords)), ","), F.col("rule_id").cast("int") - 1)
+    return tagged.withColumn("keyword", keyword).withColumnRenamed("rule_id", "keyword_rank")
+
+
 def suggested_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the rule suggested for an untagged search is the one that tags the visitor's second try.
 

@@ -1,4 +1,4 @@
-"""The result of ``searches.search_rewrites`` as DuckDB SQL."""
+"""The results of the jobs in ``searches`` as DuckDB SQL."""
 
 
 def _common_start(left: str, right: str) -> str:
@@ -24,3 +24,23 @@ WHERE typed <> '' AND retyped <> ''
 GROUP BY typed, retyped
 QUALIFY n_searches >= 3 AND share > 0.5
 """
+
+KEYWORD_TAGS = r"""
+WITH pairs AS (
+    SELECT unnest(list_distinct(list_transform(words, lambda word, i: word || ' ' || words[i + 1]))) AS keyword
+    FROM (SELECT regexp_extract_all(lower(retyped_phrase), '[a-zа-яё0-9]+') AS words FROM site_searches)
+), keywords AS (
+    SELECT keyword, row_number() OVER (ORDER BY count(*) DESC, keyword) AS keyword_rank
+    FROM pairs GROUP BY keyword QUALIFY keyword_rank <= 1000
+), phrases AS (
+    SELECT DISTINCT typed_phrase, regexp_replace(lower(typed_phrase), '\pZ', '', 'g') AS unspaced FROM site_searches
+), candidates AS MATERIALIZED (
+    SELECT typed_phrase, keyword_rank, keyword
+    FROM phrases JOIN keywords ON contains(unspaced, replace(keyword, ' ', ''))
+), hits AS (
+    SELECT *, regexp_extract(typed_phrase, '(?i)' || replace(keyword, ' ', '\pZ*')) AS tag
+    FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY typed_phrase ORDER BY tag = '', keyword_rank) = 1 AND tag <> ''
+)
+SELECT search_id, typed_phrase, keyword_rank, tag, keyword FROM site_searches LEFT JOIN hits USING (typed_phrase)
+"""
