@@ -1,13 +1,14 @@
 """Finds equal texts by their recipes: the ordered identifiers of their content-defined chunks.
 
-Text crosses the network once, as chunks that every task has already reduced to its distinct ones, to prove that no
-identifier stands for two different chunks. From then on only recipes move, about a sixtieth of the text, and equal
-recipes mean equal texts with certainty.
+Recipes are about a sixtieth of the text, and equal ones mean equal texts once no identifier stands for two different
+chunks. Only an identifier that is used twice can, so only the bytes of such chunks cross the network to be compared,
+after every task has reduced them to its distinct ones.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -17,12 +18,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.batches import GOLDEN, Columns, eight_bytes_at, map_texts
+from sparkwrangle.llm.batches import GOLDEN, Columns, bounded, eight_bytes_at, map_batches, map_texts
+from sparkwrangle.llm.bloom import BloomFilter
 from sparkwrangle.llm.documents import id_order, keep_documents_once, keyed_texts, stage, stage_numbered, whole_text
 from sparkwrangle.operators.joins import join_lookup
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _WIDEST_ID = 16
+_FILTER_BITS_PER_ID = 16
+# The seed of Spark's xxhash64.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -57,31 +62,28 @@ class Chunker:
 DEFAULT_CHUNKER = Chunker()
 
 
-def chunk_store(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFrame:
-    """``chunk_id, chunk, uses, verified``. An identifier is verified if all chunks that bear it have equal bytes."""
+def chunk_store(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER, among: BloomFilter | None = None) -> DataFrame:
+    """``chunk_id, chunk, uses, verified``. An identifier is verified if all chunks that bear it have equal bytes.
 
-    def cut(texts: pa.Array) -> Columns:
-        return [[[(chunker.identify(chunk), chunk) for chunk in chunker.cut(text)] for text in texts.to_pylist()]]
+    With a filter of the ``xxhash64`` of some identifiers, the chunks that can't be ``among`` those stay in their tasks.
+    """
 
-    chunks = map_texts(docs.select(whole_text().alias("text")), cut, "chunks array<struct<id: binary, bytes: binary>>")
-    return (
-        chunks.select(F.inline("chunks"))
-        .groupBy(F.col("id").alias("chunk_id"))
-        .agg(
-            F.min("bytes").alias("chunk"),
-            F.count("*").alias("uses"),
-            (F.min("bytes") == F.max("bytes")).alias("verified"),
-        )
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in bounded(batches):
+            chunks = [chunk for text in batch["text"].to_pylist() for chunk in chunker.cut(text)]
+            ids = [chunker.identify(chunk) for chunk in chunks]
+            hashes = (xxhash.xxh64_intdigest(chunk_id, _SPARK_SEED) for chunk_id in ids)
+            places = among.passing(np.fromiter(hashes, np.uint64)) if among else range(len(ids))
+            yield [[ids[place] for place in places], [chunks[place] for place in places]]
+
+    chunks = map_batches(docs.select(whole_text().cast("binary").alias("text")), cut, "chunk_id binary, bytes binary")
+    return chunks.groupBy("chunk_id").agg(
+        F.min("bytes").alias("chunk"),
+        F.count("*").alias("uses"),
+        (F.min("bytes") == F.max("bytes")).alias("verified"),
     )
 
 
-def verified_chunker(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> Chunker:
-    """The chunker, given wider identifiers and a new seed for as long as two chunks of the corpus share one."""
-    while not stage(chunk_store(docs, chunker).where(~F.col("verified")).select("chunk_id")).isEmpty():
-        chunker = replace(chunker, id_bytes=min(2 * chunker.id_bytes, _WIDEST_ID), seed=chunker.seed + 1)
-    return chunker
-
-
 def chunk_recipes(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFrame:
     """``doc_id, text_hash, n_chars, recipe, text_sha256``. The recipe's chunks, joined, give the normalised text."""
 
@@ -96,6 +98,26 @@ def chunk_recipes(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFr
     return map_texts(texts, describe, "recipe array<binary>, text_sha256 string")
 
 
+def reused_chunks(docs: DataFrame, recipes: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFrame:
+    """The ``chunk_store`` of every identifier that the documents' recipes use more than once, and of a few others.
+
+    The filter that picks them has a bounded size. Beyond some ten million such identifiers it lets ever more others
+    through, which costs time but never leaves a chunk unverified.
+    """
+    used = recipes.select(F.explode("recipe").alias("chunk_id")).groupBy(F.xxhash64("chunk_id").alias("id_hash"))
+    reused = stage(used.count().where(F.col("count") > 1))
+    return chunk_store(docs, chunker, BloomFilter.of(reused, F.col("id_hash"), _FILTER_BITS_PER_ID * reused.count()))
+
+
+def verified_recipes(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFrame:
+    """Stored ``chunk_recipes`` with a ``row_id``. Identifiers are widened and reseeded while two chunks share one."""
+    while True:
+        recipes = stage_numbered(chunk_recipes(docs, chunker))
+        if stage(reused_chunks(docs, recipes, chunker).where(~F.col("verified")).select("chunk_id")).isEmpty():
+            return recipes
+        chunker = replace(chunker, id_bytes=min(2 * chunker.id_bytes, _WIDEST_ID), seed=chunker.seed + 1)
+
+
 def find_exact_copies(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> DataFrame:
     """``doc_id, text_hash, keep_id, group_size, kept, text_sha256`` for every row.
 
@@ -104,7 +126,7 @@ def find_exact_copies(docs: DataFrame, chunker: Chunker = DEFAULT_CHUNKER) -> Da
     ``kept``, even among repeated rows. ``text_sha256`` is that of the normalised text, however long it is. Other
     columns are ignored, and an empty table gives no rows.
     """
-    recipes = stage_numbered(chunk_recipes(docs, verified_chunker(docs, chunker)))
+    recipes = verified_recipes(docs, chunker)
     preference = F.struct((-F.col("n_chars")).alias("shortness"), *id_order(), "row_id")
     groups = recipes.groupBy("recipe").agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
     placed = join_lookup(recipes, stage(groups.where(F.col("group_size") > 1)), ["recipe"])

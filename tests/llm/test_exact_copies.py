@@ -12,6 +12,7 @@ from sparkwrangle.llm.exact_copies import (
     chunk_store,
     drop_exact_copies,
     find_exact_copies,
+    reused_chunks,
 )
 from tests.llm.corpus import documents, odd_documents, prose, write_corpus
 from tests.support import assert_rows, physical_plan, sample_data
@@ -41,6 +42,16 @@ def test_colliding_identifiers_never_merge_texts(spark):
     assert_rows(find_exact_copies(docs, narrow).select("doc_id", "keep_id"), [(i, i % 600) for i in range(700)])
 
 
+def test_every_reused_chunk_is_compared_and_hardly_any_other(spark):
+    texts = [prose(i, 600) for i in range(100)] + [prose(0, 600), f"{prose(200, 50)} {prose(1, 600)}", None]
+    docs, chunker = documents(spark, list(enumerate(texts))), Chunker(mean_bytes=128)
+    uses = {row.chunk_id: row.uses for row in chunk_store(docs, chunker).collect()}
+    compared = {row.chunk_id: row.uses for row in reused_chunks(docs, chunk_recipes(docs, chunker), chunker).collect()}
+    reused = {chunk_id: count for chunk_id, count in uses.items() if count > 1}
+    assert len(reused) > 20 and reused.items() <= compared.items()
+    assert len(compared) - len(reused) < 0.02 * len(uses)
+
+
 def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a b", "y"), (1, "a b", "x"), (1, "a b", "x"), (0, "ab", "z"), (None, None, None)])
     kept = drop_exact_copies(docs)
