@@ -7,16 +7,17 @@ valid UTF-8. Every other file is taken to be in the caller's fallback encoding.
 from __future__ import annotations
 
 import codecs
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.text import BYTE_ORDER_MARK
 from sparkwrangle.operators.sizing import tasks_for
-from sparkwrangle.sources.blocks import BLOCK_BYTES, TextBlocks, byte_ranges, check_encoding
+from sparkwrangle.sources.blocks import BLOCK_BYTES, TextBlocks, byte_ranges, check_encoding, has_plain_line_feeds
 from sparkwrangle.sources.downloads import Row, TaskFolder, map_files
 from sparkwrangle.sources.ragged import cells_to_columns, split_ragged
 from sparkwrangle.storage import make_folder, materialize, qualify
@@ -77,6 +78,21 @@ def _with_encodings(outcomes: DataFrame, folder: str, encoding: str | None, fall
     return outcomes.where("success").withColumn("encoding", F.lit(encoding))
 
 
+def blocks_at(spark: SparkSession, path: str, encoding: str | None, fallback: str = FALLBACK_ENCODING) -> TextBlocks:
+    """The blocks of a file, a folder or a glob in any encoding; with none, each file's own is detected.
+
+    For detection and for wide encodings such as UTF-16LE, tasks read byte ranges, so the files can't be compressed.
+    """
+    if encoding and has_plain_line_feeds(encoding):
+        return TextBlocks.from_path(spark, path, encoding=encoding)
+    folder = re.match(r"[^*?\[{]*/", qualify(spark, path))[0]
+    files = spark.read.format("binaryFile").load(path)
+    relative = F.substr("path", F.lit(len(folder) + 1)).alias("path")
+    listing = files.select(relative, F.col("length").alias("n_bytes"), F.lit(True).alias("success"))
+    encoded = _with_encodings(listing, folder, encoding, fallback)
+    return TextBlocks.from_saved(encoded, folder, ["path"], encoding=F.col("encoding"))
+
+
 def _as_utf8(file: BinaryIO, encoding: str) -> Iterator[bytes]:
     """Drops all leading byte order marks, not just one, so that converting a copy again changes nothing."""
     has_begun = False
